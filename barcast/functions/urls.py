@@ -24,15 +24,21 @@ def url_query(url: Column) -> Column:
 
 def form_decode(text: Column) -> Column:
     """Decode ``+`` and ``%XX``; a broken escape stands for itself."""
-    return F.try_url_decode(F.regexp_replace(text, _BROKEN_ESCAPE, "%25"))
+    unescaped = F.try_url_decode(F.regexp_replace(text, _BROKEN_ESCAPE, "%25"))
+    return F.when(text.contains("%"), unescaped).otherwise(F.replace(text, F.lit("+"), F.lit(" ")))
 
 
-def first_parameter(query: Column, name: str) -> Column:
-    """The decoded first value of an ASCII-named parameter: null if absent, empty without ``=``.
+def find_parameter(query: Column, name: str) -> Column:
+    """What follows the first pair's name: ``=`` and its value, ``&`` without one, else nothing.
 
-    The pattern accepts each character of the name plain or escaped, so only the one matching pair
-    is decoded, however long the rest of the query is.
+    The pattern accepts each character of the ASCII name plain or escaped, so the rest of the query
+    is never decoded, however long it is.
     """
     spellings = "".join(f"(?:{re.escape(char)}|(?i:%{ord(char):02x}))" for char in name)
-    pair = F.regexp_substr(F.concat(F.lit("&"), query), F.lit(rf"&{spellings}(?![^=&])[^&]*+"))
-    return form_decode(F.regexp_replace(pair, r"\A[^=]*+=?", ""))
+    pattern = rf"&(?:{re.escape(name)}|{spellings})(=[^&]*+|&)"
+    return F.regexp_extract(F.concat(F.lit("&"), query, F.lit("&")), pattern, 1)
+
+
+def parameter_value(found: Column) -> Column:
+    """The decoded value of a ``find_parameter``: null if absent, empty without ``=``."""
+    return F.when(found != "", form_decode(F.substr(found, F.lit(2))))

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barcast.operators.rows import with_columns_once
+
 BLOCK_ROWS_SETTING = "spark.barcast.blockRows"
 BLOCK_ROWS = 50_000
 
@@ -98,7 +100,7 @@ def with_count_at_most(
         further = F.col(name) + (1 << power)
         reached = F.get(ascending, further - 1) <= value
         found = found.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-    return found
+    return with_columns_once(found, {name: F.col(name)})
 
 
 def _choose_edges(

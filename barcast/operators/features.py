@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import finite_or_null
-from barcast.operators.rolling import Trailing, rolling, rolling_within
+from barcast.operators.rolling import Trailing, rolling, rolling_mean, rolling_within
 from barcast.operators.rows import first_per_key
 from barcast.schemas import INSTRUMENT, SESSION, WINDOW, sequence_column
 
@@ -78,12 +78,13 @@ def symbol_volume_average(bars: DataFrame, window: int = WINDOW) -> DataFrame:
     return rolling_within(pooled, average, ["symbol", "security_name"], ["trade_date"])
 
 
-def unusual_volume(features: DataFrame, top: int = 10) -> DataFrame:
+def unusual_volume(bars: DataFrame, top: int = 10, window: int = WINDOW) -> DataFrame:
     """Per session, the ``top`` instruments by the ``ratio`` of volume to its moving average."""
-    rated = features.where(F.col("vol_moving_avg") > 0).withColumn(
+    averaged = rolling_mean(bars, "volume", "vol_moving_avg", _BY_INSTRUMENT, bar_order(bars), window)
+    rated = averaged.where(F.col("vol_moving_avg") > 0).withColumn(
         "ratio", F.try_divide("volume", "vol_moving_avg")
     )
-    best_first = [F.desc("ratio"), sequence_column(features)]
+    best_first = [F.desc("ratio"), sequence_column(bars)]
     per_instrument = first_per_key(rated, ["trade_date", *INSTRUMENT], best_first)
     return first_per_key(per_instrument, ["trade_date"], best_first, top, "place")
 

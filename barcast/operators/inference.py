@@ -23,6 +23,9 @@ _TYPES = (
     (_DATE, "date", DateType()),
 )
 
+_NOT_ZERO_PADDED = "(?![+-]?0[0-9])"
+_SAFE_DIGITS = 18
+
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """Per price file and header field: its name, its type and how often it has a value."""
@@ -60,10 +63,11 @@ def infer_schema(texts: DataFrame) -> StructType:
     Unlike Spark's own inference, this keeps codes such as ``007`` or ``7D`` and whole numbers
     beyond 64 bits as text.
     """
-    masks = [F.bit_and(_lossless_types(texts[index])) for index in range(len(texts.columns))]
+    values = texts.select(F.posexplode(F.array("*")).alias("index", "value"))
+    fits = dict(values.groupBy("index").agg(F.bit_and(_lossless_types(F.col("value")))).collect())
     fields = []
-    for name, fit in zip(texts.columns, texts.agg(*masks).first()):
-        kinds = [kind for bit, _, kind in _TYPES if (fit or 0) & bit]
+    for index, name in enumerate(texts.columns):
+        kinds = [kind for bit, _, kind in _TYPES if (fits.get(index) or 0) & bit]
         fields.append(StructField(name, kinds[0] if kinds else StringType()))
     return StructType(fields)
 
@@ -74,16 +78,17 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
     return texts.select(*(texts[index].cast(f.dataType).alias(f.name) for index, f in fields))
 
 
-def _types_fitting(value: Column) -> Column:
+def _types_fitting(value: Column, integer: str = INTEGER, decimal: str = DECIMAL) -> Column:
     return (
-        F.when(is_spelled_as(value, INTEGER), _INTEGER | _DOUBLE)
-        .when(is_spelled_as(value, DECIMAL, INFINITY), _DOUBLE)
+        F.when(~value.contains(".") & is_spelled_as(value, integer), _INTEGER | _DOUBLE)
+        .when(is_spelled_as(value, decimal, INFINITY), _DOUBLE)
         .when(csv_text.parse_date(value).isNotNull(), _DATE)
         .when(value.isNotNull(), 0)
     )
 
 
 def _lossless_types(value: Column) -> Column:
-    is_zero_padded = value.rlike(r"\A *+[+-]?0[0-9]")
-    overflows = is_spelled_as(value, r"[+-]?[0-9]{19,}+") & value.try_cast("bigint").isNull()
-    return F.when(is_zero_padded | overflows, 0).otherwise(_types_fitting(value))
+    is_long = F.octet_length(value) > _SAFE_DIGITS
+    overflows = is_long & is_spelled_as(value, INTEGER) & value.try_cast("bigint").isNull()
+    fitting = _types_fitting(value, _NOT_ZERO_PADDED + INTEGER, _NOT_ZERO_PADDED + DECIMAL)
+    return F.when(overflows, 0).otherwise(fitting)

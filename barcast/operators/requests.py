@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,23 +27,23 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     url = F.col("url")
     routes = F.create_map(*(F.lit(text) for pair in ROUTES.items() for text in pair))
-    routed = requests.withColumn("route", F.coalesce(routes[urls.url_path(url)], F.lit("other")))
+    route = F.coalesce(routes[urls.url_path(url)], F.lit("other"))
     is_predict, is_reload = F.col("route") == "predict", F.col("route") == "reload"
-
-    query = urls.url_query(url)
-    texts = {f"{name}_text": F.when(is_predict, urls.first_parameter(query, name)) for name in FEATURES}
-    values = {name: _finite_decimal(F.col(f"{name}_text")) for name in FEATURES}
-    typed = with_columns_once(with_columns_once(routed, texts), values)
-
+    wanted = dict.fromkeys(FEATURES, is_predict) | {MODEL_PARAMETER: is_reload}
+    steps = (
+        {"route": route, "query": urls.url_query(url)},
+        {name: F.when(on, urls.find_parameter(F.col("query"), name)) for name, on in wanted.items()},
+        {f"{name}_text": urls.parameter_value(F.col(name)) for name in wanted},
+        {name: _finite_decimal(F.col(f"{name}_text")) for name in FEATURES},
+    )
     faults = [F.when(F.isnull(name), _fault(F.col(f"{name}_text"))) for name in FEATURES]
-    model_path = F.nullif(urls.first_parameter(query, MODEL_PARAMETER), F.lit(""))
-    return typed.select(
+    return reduce(with_columns_once, steps, requests).select(
         "request_id",
         "received_at",
         "route",
         *FEATURES,
         F.when(is_predict, F.coalesce(*faults)).alias("error"),
-        F.when(is_reload, model_path).alias("model_path"),
+        F.nullif(f"{MODEL_PARAMETER}_text", F.lit("")).alias("model_path"),
     )
 
 

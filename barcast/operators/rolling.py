@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from barcast.functions.numbers import is_finite, nan_to_null
 from barcast.operators.blocks import IS_COPY, Blocks
+from barcast.operators.rows import with_columns_once
 from barcast.schemas import struct_of
 
 # Spark gathers and sorts each frame anew. Beyond this length that costs more than handing the
@@ -113,7 +114,7 @@ def _gather_frames(df: DataFrame, outputs: Mapping[str, Trailing], window: Windo
         else:
             gathered[name] = F.sort_array(F.collect_list(name).over(frame))
             finished[name] = F.when(F.size(name) == spec.rows, middle_of(F.col(name)))
-    return df.withColumns(gathered).withColumns(finished).drop(_DEPTH)
+    return with_columns_once(df.withColumns(gathered), finished).drop(_DEPTH)
 
 
 def _slide_frames(df: DataFrame, outputs: Mapping[str, Trailing]) -> DataFrame:

@@ -78,7 +78,7 @@ def symbol_volume_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the ten instruments that traded most relative to their moving average."""
-    return features.unusual_volume(inputs.features(spark, data_dir)).select(
+    return features.unusual_volume(inputs.bars(spark, data_dir)).select(
         "trade_date", "place", "bar_id", *INSTRUMENT, "volume", "vol_moving_avg", "ratio"
     )
 
