@@ -47,8 +47,8 @@ def symbol_from_file_name(file_name: Column) -> Column:
 
 
 def clean_line(line: Column) -> Column:
-    """The line without a leading byte-order mark and trailing carriage returns."""
-    return F.rtrim(F.ltrim(line, F.lit("\ufeff")), F.lit("\r"))
+    """The line without the byte-order marks and carriage returns at its ends."""
+    return F.btrim(line, F.lit("\ufeff\r"))
 
 
 def is_blank(line: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,12 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def constant_array(values: Iterable[float]) -> Column:
+    """An array of doubles, sent as one string because ``lit`` makes a JVM call per element."""
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
+
+
 def uniform_draw(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) that depends only on the seed and the keys.
 

@@ -13,11 +13,10 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.numbers import finite_or_null
+from barcast.operators.rows import with_bin
 from barcast.schemas import FEATURES
 
 MAX_SUMMARY_CELLS = 1 << 20
@@ -43,20 +42,9 @@ class Grid:
 
     def with_cell(self, df: DataFrame, name: str = "cell") -> DataFrame:
         """Add the number of each row's cell; null unless both features are finite."""
-        inputs = {f"{column}_input": finite_or_null(f) for column, f in zip(_BINS, FEATURES)}
-        # Buckets exclude their upper end and bins include it, so each split is the next double.
-        splits = [
-            [-math.inf, *(math.nextafter(limit, math.inf) for limit in limits[:-1]), math.inf]
-            for limits in self.limits
-        ]
-        binned = df.withColumns(inputs)
-        for source, column, at in zip(inputs, _BINS, splits):
-            if len(at) > 2:
-                binned = Bucketizer(splits=at, inputCol=source, outputCol=column).transform(binned)
-            else:
-                binned = binned.withColumn(column, F.when(F.isnotnull(source), 0))
-        cell = (F.col(_BINS[0]) * self.shape[1] + F.col(_BINS[1])).cast("int")
-        return binned.withColumn(name, cell).drop(*inputs, *_BINS)
+        for feature, limits, bin_name in zip(FEATURES, self.limits, _BINS):
+            df = with_bin(df, F.col(feature), limits, bin_name)
+        return df.withColumn(name, F.col(_BINS[0]) * self.shape[1] + F.col(_BINS[1])).drop(*_BINS)
 
     def summarise(self, examples: DataFrame, by: Sequence[str] = ()) -> pd.DataFrame:
         """Per occupied ``cell``: the count ``n``, ``mean`` and ``variance`` of its labels."""

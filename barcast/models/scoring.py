@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.numbers import constant_array
 from barcast.models.forest import Forest
 from barcast.schemas import FEATURES
 
@@ -33,15 +34,10 @@ def _with_outputs(df: DataFrame, forest: Forest, outputs: Outputs) -> DataFrame:
     if grid.size > MAX_LOOKUP_CELLS:
         return _walk_trees(df, outputs)
     per_cell = outputs(grid.points(np.arange(grid.size)))
-    looked_up = {name: F.get(_constant(values), "_cell") for name, values in per_cell.items()}
+    looked_up = {name: F.get(constant_array(values), "_cell") for name, values in per_cell.items()}
     return grid.with_cell(df, "_cell").withColumns(looked_up).drop("_cell")
 
 
-def _constant(values: np.ndarray) -> Column:
-    """An array constant, sent as one string because ``lit`` makes a JVM call per element."""
-    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
-
-
 def _walk_trees(df: DataFrame, outputs: Outputs) -> DataFrame:
     """Walk the trees on batches of rows, for a forest with too many cells to tabulate."""
     names = list(outputs(np.empty((0, len(FEATURES)))))

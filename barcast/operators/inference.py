@@ -74,8 +74,11 @@ def infer_schema(texts: DataFrame) -> StructType:
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """A table of text columns, cast to the types that ``infer_schema`` finds."""
-    fields = enumerate(infer_schema(texts))
-    return texts.select(*(texts[index].cast(f.dataType).alias(f.name) for index, f in fields))
+    schema = infer_schema(texts)
+    # A header may hold any name, even one with a dot, so the columns are addressed by position.
+    by_position = texts.toDF(*map(str, range(len(schema))))
+    typed = (by_position[index].cast(field.dataType) for index, field in enumerate(schema))
+    return by_position.select(*typed).toDF(*schema.names)
 
 
 def _types_fitting(value: Column, integer: str = INTEGER, decimal: str = DECIMAL) -> Column:

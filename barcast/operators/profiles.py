@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import finite_or_null, is_infinite, is_missing
 from barcast.operators.examples import example_draw
 from barcast.operators.features import dated
-from barcast.operators.ranks import with_mean_ranks
+from barcast.operators.ranks import ValueBands
 from barcast.operators.rows import one_row_each
 from barcast.schemas import FEATURES, NUMBERS
 from barcast.sources.scratch import materialize
@@ -39,7 +39,7 @@ def profile_numbers(features: DataFrame) -> DataFrame:
 def feature_correlations(examples: DataFrame) -> DataFrame:
     """Per feature, its Pearson and Spearman correlation with the label."""
     values = materialize(examples.select(*FEATURES, "label", example_draw(examples).alias("draw")))
-    ranked = with_mean_ranks(values, [*FEATURES, "label"], "draw")
+    ranked = ValueBands(values, [*FEATURES, "label"]).with_mean_ranks("draw")
     report = {
         name: {
             "n_examples": F.count("*"),

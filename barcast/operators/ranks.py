@@ -1,65 +1,91 @@
-"""Exact ranks and order statistics over a whole table, without a single-task sort."""
+"""Exact ranks and order statistics over a whole table, without a single-task sort or a join."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.blocks import BLOCK, Blocks
-from barcast.sources.scratch import materialize
+from barcast.functions.numbers import constant_array
+from barcast.operators.rows import with_bin
 
+MIN_CUTS = 128
+MAX_CUTS = 20_000
 
-def with_mean_ranks(df: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
-    """Add ``<column>_rank`` for each non-null column; equal values share the mean of their ranks.
 
-    Values are counted, the counts are ranked, and the ranks are joined back. Counting per value and
-    a salt drawn from ``row_key`` spreads a very common value over all tasks of that join.
+class ValueBands:
+    """The finite values of some columns, cut into bands whose exact sizes are known.
+
+    The cuts are approximate quantiles. Each has a band to itself, so a very common value, which is
+    bound to be a cut, is never sorted. The bands in between are small, and a rank is the number of
+    values in lower bands plus a rank within one band. ``df`` is read twice right away, so it should
+    be stored data.
     """
-    n_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(n_salts)))
-    counts = materialize(
-        salted.unpivot("_salt", list(columns), "name", "value")
-        .groupBy("name", "value", "_salt")
-        .agg(F.count("*").alias("n"))
-    )
-    blocks = Blocks(counts, ["name"], ["value"])
-    at_most = F.sum("n").over(blocks.window)
-    equal = F.sum("n").over(blocks.window.rangeBetween(Window.currentRow, Window.currentRow))
-    rank = F.coalesce("earlier", F.lit(0)) + at_most - (equal - 1) / 2
-    ranks = blocks.with_earlier("earlier", F.sum("n")).withColumn("rank", rank)
-
-    for column in columns:
-        of_column = ranks.where(F.col("name") == column).select(
-            F.col("value").alias(column), "_salt", F.col("rank").alias(f"{column}_rank")
-        )
-        salted = salted.join(of_column, [column, "_salt"])
-    return salted.select(*df.columns, *(f"{column}_rank" for column in columns))
 
+    def __init__(self, df: DataFrame, columns: Sequence[str]):
+        self._n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_cuts = min(max(MIN_CUTS, 4 * self._n_tasks), MAX_CUTS)
+        shares = constant_array(np.linspace(0, 1, n_cuts))
+        quantiles = df.agg(*(F.percentile_approx(c, shares, 4 * n_cuts) for c in columns)).first()
 
-def values_at_positions(
-    df: DataFrame, columns: Sequence[str], positions: Sequence[int], row_key: str
-) -> dict[str, list[float]]:
-    """For each non-null column, the values at the 1-based ``positions`` of its ascending order.
+        self._rows, self._is_cut, self._sizes = df, {}, {}
+        for name, found in zip(columns, quantiles):
+            cuts = np.array(found or [])
+            limits = np.union1d(cuts, np.nextafter(cuts, -math.inf))
+            self._rows = with_bin(self._rows, F.col(name), limits, f"{name}_band")
+            self._is_cut[name] = np.append(np.isin(limits, cuts), False)
+            self._sizes[name] = np.zeros(len(limits) + 1, dtype=np.int64)
 
-    Counting the blocks shows which of them hold a wanted position, and only those are sorted.
-    """
-    values = df.unpivot(row_key, list(columns), "name", "value")
-    blocks = Blocks(values, ["name"], ["value", row_key])
-    so_far = Window.partitionBy("name").orderBy(BLOCK)
-    first, last = F.col("earlier") + 1, F.col("earlier") + F.col("n")
-    wanted = (
-        blocks.rows.groupBy("name", BLOCK)
-        .agg(F.count("*").alias("n"))
-        .withColumn("earlier", F.sum("n").over(so_far) - F.col("n"))
-        .where(F.exists(F.lit(list(positions)), lambda position: position.between(first, last)))
-    )
-    found = (
-        blocks.rows.join(F.broadcast(wanted), ["name", BLOCK])
-        .withColumn("position", F.col("earlier") + F.row_number().over(blocks.window))
-        .where(F.col("position").isin(*positions))
-        .select("name", "position", "value")
-    )
-    value_at = {(name, position): value for name, position, value in found.collect()}
-    return {name: [value_at[name, position] for position in positions] for name in columns}
+        bands = self._rows.select(F.posexplode(F.array(*(f"{name}_band" for name in columns))))
+        for index, band, size in bands.groupBy(*bands.columns).count().collect():
+            self._sizes[columns[index]][band] = size
+        self.n_rows = int(self._sizes[columns[0]].sum())
+
+    def with_mean_ranks(self, row_key: str) -> DataFrame:
+        """The rows with ``<column>_rank``; equal values share the mean of their ranks.
+
+        The rows of a cut are spread over all tasks by a salt drawn from ``row_key``.
+        """
+        rows = self._rows
+        salt = F.pmod(F.xxhash64(row_key), F.lit(4 * self._n_tasks))
+        for name, sizes in self._sizes.items():
+            is_cut = self._of_band(name, self._is_cut[name]) == 1
+            in_band = Window.partitionBy(f"{name}_band", F.when(is_cut, salt)).orderBy(name)
+            mean_of_peers = (F.rank().over(in_band) + F.count("*").over(in_band)) / 2
+            within = F.when(is_cut, (self._of_band(name, sizes) + 1) / 2).otherwise(mean_of_peers)
+            rows = rows.withColumn(f"{name}_rank", self._below(name) + within).drop(f"{name}_band")
+        return rows
+
+    def values_at(self, positions: Sequence[int]) -> dict[str, list[Row]]:
+        """Per column and 1-based position, its ``value`` and how many values are ``at_most`` that.
+
+        Only the bands that hold a position are shuffled.
+        """
+        found = reduce(DataFrame.union, (self._select(name, positions) for name in self._sizes))
+        at = {(row.name, row.position): row for row in found.collect()}
+        return {name: [at[name, position] for position in positions] for name in self._sizes}
+
+    def _select(self, name: str, positions: Sequence[int]) -> DataFrame:
+        band = f"{name}_band"
+        wanted = np.searchsorted(self._sizes[name].cumsum(), positions).tolist()
+        at_most = self._below(name) + F.sum("count").over(Window.partitionBy(band).orderBy(name))
+        return (
+            self._rows.where(F.col(band).isin(*wanted))
+            .groupBy(band, name)
+            .count()
+            .withColumn("at_most", at_most.cast("bigint"))
+            .withColumn("position", F.explode(F.lit(list(positions))))
+            .where(F.col("position").between(F.col("at_most") - F.col("count") + 1, F.col("at_most")))
+            .select(F.lit(name).alias("name"), "position", F.col(name).alias("value"), "at_most")
+        )
+
+    def _below(self, name: str) -> Column:
+        return self._of_band(name, self._sizes[name].cumsum() - self._sizes[name])
+
+    @staticmethod
+    def _of_band(name: str, per_band: np.ndarray) -> Column:
+        return F.get(constant_array(per_band), f"{name}_band")

@@ -11,24 +11,26 @@ from barcast.models.catalog import Catalog
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
 from barcast.operators.blocks import Blocks, block_size, with_count_at_most
+from barcast.operators.requests import parse_requests
 from barcast.sources.local import small_table
 from barcast.sources.scratch import materialize
 
 LOG_ORDER = ("received_at", "request_id")
 
 
-def judge_reloads(parsed: DataFrame, catalog: Catalog) -> DataFrame:
+def judge_reloads(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Each reload once, with the ``model_id`` it activates or the ``refusal`` that stops it.
 
     A reload that names no model goes back to the start-up model.
     """
     saved = small_table(
-        parsed.sparkSession, catalog.entries, "model_path string, model_id bigint, status string"
+        requests.sparkSession, catalog.entries, "model_path string, model_id bigint, status string"
     )
     names_none, status = F.isnull("model_path"), F.coalesce("status", F.lit("unknown_model"))
     model_id = F.when(names_none, catalog.startup_id).when(status == "ok", F.col("model_id"))
     return (
-        parsed.where(F.col("route") == "reload")
+        parse_requests(requests)
+        .where(F.col("route") == "reload")
         .select(*LOG_ORDER, "model_path")
         .distinct()
         .join(saved, "model_path", "left")

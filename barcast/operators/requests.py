@@ -12,7 +12,7 @@ from barcast.functions.responses import response_json
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
 from barcast.operators.rows import with_columns_once
-from barcast.schemas import FEATURES
+from barcast.schemas import FEATURES, REQUESTS, require_columns
 
 # The service's paths and the route each belongs to, and the parameter of a reload.
 ROUTES = {"/": "health", "/health": "health", "/predict": "predict", "/loadNewModel": "reload"}
@@ -25,6 +25,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``error`` describes the first faulty input of a prediction request: ``missing``, ``not_finite``
     or ``not_a_number``.
     """
+    require_columns(requests, REQUESTS, "the request log")
     url = F.col("url")
     routes = F.create_map(*(F.lit(text) for pair in ROUTES.items() for text in pair))
     route = F.coalesce(routes[urls.url_path(url)], F.lit("other"))
@@ -47,20 +48,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def prediction_requests(parsed: DataFrame) -> DataFrame:
-    """Every logged call of the prediction route, faulty and repeated ones included."""
-    return parsed.where(F.col("route") == "predict").drop("route", "model_path")
+def prediction_requests(requests: DataFrame) -> DataFrame:
+    """Every logged call of the prediction route, parsed; faulty and repeated ones included."""
+    return parse_requests(requests).where(F.col("route") == "predict").drop("route", "model_path")
 
 
-def valid_requests(parsed: DataFrame) -> DataFrame:
+def valid_requests(requests: DataFrame) -> DataFrame:
     """The faultless prediction requests, once each however often they were logged."""
-    faultless = prediction_requests(parsed).dropna(subset=list(FEATURES)).drop("error")
+    faultless = prediction_requests(requests).dropna(subset=list(FEATURES)).drop("error")
     return faultless.dropDuplicates(["request_id"])
 
 
 def score_requests(requests: DataFrame, forest: Forest) -> DataFrame:
     """Each prediction request with its inputs and either a ``prediction`` or an ``error``."""
-    scored = with_prediction(prediction_requests(parse_requests(requests)), forest)
+    scored = with_prediction(prediction_requests(requests), forest)
     return scored.select("request_id", *FEATURES, "prediction", "error")
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.numbers import finite_or_null
+
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions too costly to evaluate twice.
@@ -20,6 +24,18 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.select(*kept, F.inline(F.array(values)))
 
 
+def with_bin(df: DataFrame, value: Column, limits: Iterable[float], name: str) -> DataFrame:
+    """Add ``name``: how many of the ascending ``limits`` lie below a finite ``value``, else null."""
+    # A bucket excludes its upper end and a bin includes it, so each split is the next double.
+    # Adding zero turns minus zero, which the bucketizer would sort first, into zero.
+    splits = sorted({-math.inf, *(math.nextafter(x, math.inf) + 0.0 for x in limits), math.inf})
+    rows = df.withColumn("_value", finite_or_null(value) + 0.0)
+    if len(splits) == 2:
+        return rows.withColumn(name, F.when(F.isnotnull("_value"), 0)).drop("_value")
+    binned = Bucketizer(splits=splits, inputCol="_value", outputCol="_bin").transform(rows)
+    return binned.withColumn(name, F.col("_bin").cast("int")).drop("_value", "_bin")
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,8 +53,10 @@ def first_per_key(
     return kept.drop("_place")
 
 
-def one_row_each(df: DataFrame, key: str, report: Mapping[Any, Mapping[str, Column]]) -> DataFrame:
-    """Aggregate all of ``df`` in one pass into one row per entry of ``report``.
+def one_row_each(
+    df: DataFrame, key: str, report: Mapping[Any, Mapping[str, Column]], per: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate ``df``, or each of its groups, in one pass into one row per entry of ``report``.
 
     Each entry maps a value of the column ``key`` to that row's named aggregates.
     """
@@ -46,7 +64,7 @@ def one_row_each(df: DataFrame, key: str, report: Mapping[Any, Mapping[str, Colu
         F.struct(F.lit(value).alias(key), *(column.alias(name) for name, column in columns.items()))
         for value, columns in report.items()
     ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return df.groupBy(*per).agg(F.array(*rows).alias("rows")).select(*per, F.inline("rows"))
 
 
 def preview(df: DataFrame, order: Sequence[Column | str], count: int = 10) -> DataFrame:

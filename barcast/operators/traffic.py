@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.examples import example_draw
-from barcast.operators.ranks import values_at_positions
+from barcast.operators.ranks import ValueBands
+from barcast.operators.rows import one_row_each
 from barcast.schemas import FEATURES
 from barcast.sources.scratch import materialize
 
@@ -21,30 +22,19 @@ def input_drift(valid: DataFrame, examples: DataFrame, n_bins: int = 10) -> Data
 
     The bins lie between exact quantiles of the examples; without examples ``psi`` is null.
     """
-    inputs = valid.withColumn("request_date", F.col("received_at").cast("date")).unpivot(
-        "request_date", list(FEATURES), "feature_name", "value"
-    )
-    day = ["request_date", "feature_name"]
-    values = materialize(examples.select(*FEATURES, example_draw(examples).alias("draw")))
-    n_examples = values.count()
-    if n_examples == 0:
-        counted = inputs.groupBy(*day).agg(F.count("*").alias("n_requests"))
-        return counted.withColumn("psi", F.lit(None).cast("double"))
+    bands = ValueBands(materialize(examples.select(*FEATURES)), FEATURES)
+    indices = dict.fromkeys(FEATURES, F.lit(None).cast("double"))
+    if bands.n_rows:
+        positions = [-(-k * bands.n_rows // n_bins) for k in range(1, n_bins)]
+        for name, edges in bands.values_at(positions).items():
+            seen = [0, *(F.count_if(F.col(name) <= edge.value) for edge in edges), F.count("*")]
+            expected = [0, *(edge.at_most for edge in edges), bands.n_rows]
+            shares = zip(_bin_shares(seen), _bin_shares(expected))
+            indices[name] = sum((p - q) * F.log(p / q) for p, q in shares)
 
-    positions = [-(-k * n_examples // n_bins) for k in range(1, n_bins)]
-    edges = values_at_positions(values, FEATURES, positions, "draw")
-    training = values.unpivot([], list(FEATURES), "feature_name", "value")
-    expected = _bin_shares(training, ["feature_name"], edges, "expected").drop("n")
-    terms = F.zip_with("seen", "expected", lambda p, q: (p - q) * F.log(p / q))
-    return (
-        _bin_shares(inputs, day, edges, "seen")
-        .join(F.broadcast(expected), "feature_name")
-        .select(
-            *day,
-            F.col("n").alias("n_requests"),
-            F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"),
-        )
-    )
+    report = {name: {"n_requests": F.count("*"), "psi": psi} for name, psi in indices.items()}
+    by_day = valid.withColumn("request_date", F.col("received_at").cast("date"))
+    return one_row_each(by_day, "feature_name", report, per=["request_date"])
 
 
 def frequent_inputs(valid: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -56,25 +46,7 @@ def frequent_inputs(valid: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def _bin_shares(
-    values: DataFrame, keys: Sequence[str], edges: Mapping[str, Sequence[float]], name: str
-) -> DataFrame:
-    n_bins = len(edges[FEATURES[0]]) + 1
-    shares = [
-        (F.count_if(F.col("bin") == index) + SMOOTHING) / (F.count("*") + n_bins * SMOOTHING)
-        for index in range(n_bins)
-    ]
-    return (
-        values.withColumn("bin", _edges_below(edges))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.array(*shares).alias(name))
-    )
-
-
-def _edges_below(edges: Mapping[str, Sequence[float]]) -> Column:
-    return F.coalesce(
-        *(
-            F.when(F.col("feature_name") == name, sum((F.col("value") > e).cast("int") for e in at))
-            for name, at in edges.items()
-        )
-    )
+def _bin_shares(at_most: Sequence[Column | int]) -> list[Column | float]:
+    """Each bin's smoothed share, from the counts up to each edge that run from 0 to the total."""
+    total = at_most[-1] + (len(at_most) - 1) * SMOOTHING
+    return [(upper - lower + SMOOTHING) / total for lower, upper in pairwise(at_most)]

@@ -12,6 +12,7 @@ from barcast.operators.features import with_features, with_file_order_features
 from barcast.operators.rows import preview
 from barcast.schemas import BAR_VALUES, FEATURES, FILE, INSTRUMENT, WINDOW, require_columns
 from barcast.sources import csv_files
+from barcast.sources.publishing import published
 from barcast.sources.raw_files import read_lines
 from barcast.sources.scratch import materialize, scratch_scope
 from barcast.sources.tables import read_table, upsert_table, write_table
@@ -70,13 +71,15 @@ def run_archive_etl(
     """Rebuild everything in the folder ``output`` from the raw files, and return the features.
 
     Beside the tables of ``publish_archive`` it writes the merged exports ``prices_csv`` and
-    ``features_csv`` and, with ``series_csv``, ``prices_by_series`` and ``features_by_series``.
-    Each output is replaced whole, so a stopped run is simply started again.
+    ``features_csv``. With ``series_csv``, or if an earlier run left them, it also writes
+    ``prices_by_series`` and ``features_by_series``. Each output is replaced whole, so a stopped run
+    is simply started again.
     """
     prices, features = publish_archive(read_lines(spark, folders), output, window)
     for name, table in {"prices": prices, "features": features}.items():
-        if series_csv:
-            csv_files.write_series_csv(table, f"{output}/{name}_by_series", ["row_no"])
+        by_series = f"{output}/{name}_by_series"
+        if series_csv or published(spark, by_series).exists():
+            csv_files.write_series_csv(table, by_series, ["row_no"])
         csv_files.write_csv(csv_files.to_merged_layout(table), f"{output}/{name}_csv", single_file)
     preview(prices, [*INSTRUMENT, "row_no"]).show(truncate=False)
     return features

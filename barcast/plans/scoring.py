@@ -7,17 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barcast.models.catalog import Catalog
+from barcast.models.catalog import load_catalog
 from barcast.models.scoring import with_prediction
 from barcast.models.store import load_model
 from barcast.operators import reloads
-from barcast.operators.requests import (
-    format_responses,
-    parse_requests,
-    score_requests,
-    valid_requests,
-)
-from barcast.schemas import FEATURES, REQUESTS, SESSION, require_columns, sequence_column
+from barcast.operators.requests import format_responses, score_requests, valid_requests
+from barcast.schemas import FEATURES, SESSION, sequence_column
 from barcast.sources.json_lines import read_json_responses, write_json_responses
 from barcast.sources.scratch import scratch_scope
 from barcast.sources.tables import write_table
@@ -25,7 +20,6 @@ from barcast.sources.tables import write_table
 
 def score_table(requests: DataFrame, model_path: str, output: str) -> DataFrame:
     """Publish a response, or an error, for every logged prediction request."""
-    require_columns(requests, REQUESTS, "the request table")
     forest = load_model(requests.sparkSession, model_path)
     return write_table(format_responses(score_requests(requests, forest)), output)
 
@@ -33,7 +27,7 @@ def score_table(requests: DataFrame, model_path: str, output: str) -> DataFrame:
 def export_json_responses(requests: DataFrame, model_path: str, output: str) -> DataFrame:
     """Publish one JSON line with inputs and prediction per valid request; return them read back."""
     spark = requests.sparkSession
-    scored = with_prediction(_valid(requests), load_model(spark, model_path))
+    scored = with_prediction(valid_requests(requests), load_model(spark, model_path))
     write_json_responses(format_responses(scored, echo_inputs=True), output)
     return read_json_responses(spark, output)
 
@@ -41,21 +35,23 @@ def export_json_responses(requests: DataFrame, model_path: str, output: str) ->
 def rescore(requests: DataFrame, old_model_path: str, new_model_path: str, output: str) -> DataFrame:
     """Publish the answers of two models to every valid request, side by side."""
     spark = requests.sparkSession
-    scored = _valid(requests).drop("received_at")
+    scored = valid_requests(requests).drop("received_at")
     for name, path in {"old_prediction": old_model_path, "new_prediction": new_model_path}.items():
         scored = with_prediction(scored, load_model(spark, path), name)
     return write_table(scored, output)
 
 
 @scratch_scope()
-def replay_service_log(requests: DataFrame, catalog: Catalog, output: str) -> DataFrame:
+def replay_service_log(
+    requests: DataFrame, saved_models: DataFrame, forest_nodes: DataFrame, output: str
+) -> DataFrame:
     """Score each valid request with the model that reload requests had made active by then.
 
     Publishes two tables in ``output``: ``reloads``, with the reason for each refusal, and
     ``responses``, which is returned.
     """
-    valid = _valid(requests)
-    judged = write_table(reloads.judge_reloads(parse_requests(requests), catalog), f"{output}/reloads")
+    valid, catalog = valid_requests(requests), load_catalog(saved_models, forest_nodes)
+    judged = write_table(reloads.judge_reloads(requests, catalog), f"{output}/reloads")
     assigned = reloads.with_active_model(valid, judged, catalog.startup_id)
     return write_table(reloads.score_by_model(assigned, catalog.servable), f"{output}/responses")
 
@@ -65,8 +61,3 @@ def predict_history(features: DataFrame, model_path: str, output: str) -> DataFr
     forest = load_model(features.sparkSession, model_path)
     bars = features.select(sequence_column(features), *SESSION, "volume", *FEATURES)
     return write_table(with_prediction(bars, forest), output)
-
-
-def _valid(requests: DataFrame) -> DataFrame:
-    require_columns(requests, REQUESTS, "the request table")
-    return valid_requests(parse_requests(requests))

@@ -6,3 +6,24 @@ in a new folder under ``spark.checkpoint.dir``, which lasts as long as the appli
 A module ``<area>_sql`` states the same results in DuckDB's SQL, where SQL can state them. The tests
 compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("ingest", "prices", "features", "training", "evaluation", "serving", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all areas, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -12,13 +12,11 @@ from barcast.operators.features import latest_features
 from barcast.plans import scoring
 from barcast.queries import inputs
 from barcast.schemas import FEATURES, SESSION
-from barcast.sources.dataset import load
 
 
 def validate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved model can be served, its size and its feature importances."""
-    saved_models = load(spark, data_dir, "saved_models")
-    return catalog.validate_models(saved_models, load(spark, data_dir, "forest_nodes"))
+    return catalog.validate_models(*inputs.catalog_tables(spark, data_dir))
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +53,7 @@ def mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every loadable model on the same examples."""
-    forests = inputs.model_catalog(spark, data_dir).loadable
+    forests = catalog.load_catalog(*inputs.catalog_tables(spark, data_dir)).loadable
     return evaluation.compare_models(inputs.examples(spark, data_dir), forests)
 
 

@@ -10,8 +10,8 @@ from barcast.operators import requests
 from barcast.operators.examples import examples_of
 from barcast.operators.features import with_features
 from barcast.operators.ingest import tag_asset_class
+from barcast.plans.restore import restore_files
 from barcast.sources.dataset import load
-from barcast.sources.raw_files import restore_files
 from barcast.sources.scratch import new_folder
 
 
@@ -47,12 +47,11 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.valid_requests(requests.parse_requests(request_log(spark, data_dir)))
+    return requests.valid_requests(request_log(spark, data_dir))
 
 
-def model_catalog(spark: SparkSession, data_dir: str) -> catalog.Catalog:
-    saved_models = load(spark, data_dir, "saved_models")
-    return catalog.load_catalog(saved_models, load(spark, data_dir, "forest_nodes"))
+def catalog_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "saved_models"), load(spark, data_dir, "forest_nodes")
 
 
 def startup_model(spark: SparkSession, data_dir: str) -> Forest:

@@ -63,8 +63,8 @@ def rescore_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_model_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request, scored by the model that was active when it was received."""
-    log, catalog = inputs.request_log(spark, data_dir), inputs.model_catalog(spark, data_dir)
-    return scoring.replay_service_log(log, catalog, inputs.new_path(spark, "service"))
+    log, catalog = inputs.request_log(spark, data_dir), inputs.catalog_tables(spark, data_dir)
+    return scoring.replay_service_log(log, *catalog, inputs.new_path(spark, "service"))
 
 
 def raw_files_to_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barcast.models import registry
 from barcast.operators.updates import as_updatable
+from barcast.plans.restore import restore_files
 from barcast.queries import inputs
 from barcast.schemas import BAR_VALUES, FEATURES, SESSION
 from barcast.sources.dataset import load, table_path
@@ -25,7 +26,8 @@ from barcast.streaming.replay import DELIVERIES, deliver, replay
 
 def ingest_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices table after all raw files have been loaded in several batches."""
-    folders, output = inputs.raw_folders(spark, data_dir), new_folder(spark, "stream")
+    archive, output = _feed_and_output(spark)
+    folders = restore_files(load(spark, data_dir, "price_lines"), archive, in_parts=False)
     largest = max(SharedPath(spark, folder).size() for folder in folders.values())
     pace = Pace(bytes_per_batch=largest // DELIVERIES + 1)
     prices.ingest_files(spark, folders, output, pace).awaitTermination()

@@ -3,6 +3,10 @@
 Spark's CSV reader binds the columns of all files by position and forgets the order of the lines.
 Raw files differ in layout and their order matters, so they are read as text, which Spark still
 splits across tasks, and typed by ``barcast.operators.ingest``.
+
+A file that is too large for one writer may go on in ``parts/<number>-<URL-encoded name>`` within
+its folder, numbered from 1. Part 0 stands in for a file that Spark would not list, which is one
+whose name starts with ``_`` or ``.`` or holds a colon.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.csv_text import SUFFIX
@@ -18,100 +22,82 @@ from barcast.schemas import ASSET_CLASSES, FILE
 from barcast.sources.paths import SharedPath
 
 TEXT_SCHEMA = "line_text string"
+PARTS = "parts"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}"}
+_PART_NAME = r"\A([0-9]+)-(.*)"
 _POSITION_IN_TASK = (1 << 33) - 1
 
 
+def archive_folders(root: str) -> dict[str, str]:
+    """The folder of each asset class in an archive with the usual layout."""
+    return {asset_class: f"{root}/{folder}" for folder, asset_class in ASSET_CLASSES.items()}
+
+
 def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Every line of the CSV files in ``folders``, which maps an asset class to its folder.
 
     Returns ``line_id``, ``security_name``, ``folder``, ``file_name`` and ``line_text``.
     """
-    reader = spark.read.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS)
-    return number_lines(_scan(reader.text, folders))
+    read = spark.read.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS).text
+    scans = []
+    for asset_class, folder in folders.items():
+        scans.append(_scan(read, str(folder), asset_class, folder))
+        if SharedPath(spark, f"{folder}/{PARTS}").exists():
+            scans.append(_as_parts(_scan(read, f"{folder}/{PARTS}", asset_class, folder)))
+    return number_lines(reduce(DataFrame.unionByName, scans))
 
 
 def stream_lines(
-    spark: SparkSession, folders: Mapping[str, str], bytes_per_batch: int | None = None
+    spark: SparkSession, folders: Mapping[str, str], options: Mapping[str, object]
 ) -> DataFrame:
-    """The lines of CSV files as they land; ``number_lines`` orders each micro-batch."""
-    reader = spark.readStream.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS, maxFileAge="36500d")
-    if bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _scan(reader.text, folders)
+    """The lines of whole CSV files as they land; ``number_lines`` orders each micro-batch."""
+    read = spark.readStream.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS, **options).text
+    scans = []
+    for asset_class, folder in folders.items():
+        scans.append(_scan(read, str(folder), asset_class, folder))
+        # Written as a glob, the folder of parts need not exist when the stream starts.
+        parts = _as_parts(_scan(read, f"{folder}/{{{PARTS}}}", asset_class, folder))
+        is_whole = F.assert_true(F.col("part_no") == 0, "a stream cannot load a file in parts")
+        scans.append(parts.where(is_whole.isNull()))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give freshly scanned lines a ``line_id`` that ascends within each file.
 
-    It combines the byte offset of the file's split with the line's position in its task, so it
+    It combines the part, the byte offset of the split and the line's position in its task, so it
     needs no shuffle and is the same in a retried task.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_IN_TASK)
-    line_id = F.shiftleft("split_start", 10) + position
+    line_id = F.shiftleft("part_no", 46) + F.shiftleft("split_start", 6) + position
     return scanned.select(line_id.alias("line_id"), "security_name", *FILE, "line_text")
 
 
-def _scan(read: Callable[[str], DataFrame], folders: Mapping[str, str]) -> DataFrame:
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    scans = [
-        read(str(folder)).select(
-            F.lit(asset_class).alias("security_name"),
-            F.lit(str(folder)).alias("folder"),
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            "line_text",
-        )
-        for asset_class, folder in folders.items()
-    ]
-    return reduce(DataFrame.unionByName, scans)
-
+def part_path(file_name: Column, part_no: Column) -> Column:
+    """Where, within its folder, a part of a file belongs."""
+    is_listed = ~file_name.rlike(r"\A[_.]|:")
+    as_part = F.format_string(f"{PARTS}/%05d-%s", part_no, F.url_encode(file_name))
+    return F.when((part_no == 0) & is_listed, file_name).otherwise(as_part)
 
-def archive_folders(root: str) -> dict[str, str]:
-    """The folder of each asset class in an archive with the usual layout."""
-    return {asset_class: f"{root}/{folder}" for folder, asset_class in ASSET_CLASSES.items()}
 
+def _scan(read: Callable[[str], DataFrame], path: str, asset_class: str, folder: str) -> DataFrame:
+    # Spark reports names percent-encoded, but leaves a plus sign as it is.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return read(path).select(
+        F.lit(asset_class).alias("security_name"),
+        F.lit(str(folder)).alias("folder"),
+        file_name.alias("file_name"),
+        F.lit(0).cast("bigint").alias("part_no"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "line_text",
+    )
 
-def restore_files(lines: DataFrame, root: str) -> dict[str, str]:
-    """Write archived lines back as the files they came from, and return ``archive_folders``.
 
-    Spark's writers cannot name a file, so tasks stream their sorted lines out themselves. A file
-    gets its name only when it is whole, which makes retries and watching streams safe.
-    """
-    spark = lines.sparkSession
-    folders = archive_folders(root)
-    for folder in folders.values():
-        SharedPath(spark, folder).make_folder()
-    uri = str(SharedPath(spark, root)).removeprefix("file:").replace("s3a://", "s3://", 1)
-
-    def write_files(batches):
-        import itertools
-        import uuid
-
-        import pyarrow.fs
-
-        storage, base = pyarrow.fs.FileSystem.from_uri(uri)
-        pieces = (piece for batch in batches for piece in batch.groupby("path", sort=False))
-        for path, parts in itertools.groupby(pieces, key=lambda piece: piece[0]):
-            if path.count("/") != 1:
-                raise ValueError(f"not a file of the archive: {path!r}")
-            unfinished = f"{base}/.{uuid.uuid4().hex}"
-            with storage.open_output_stream(unfinished, compression=None) as out:
-                for _, part in parts:
-                    out.write(("\n".join(part["line_text"]) + "\n").encode())
-            storage.move(unfinished, f"{base}/{path}")
-        yield from ()
-
-    (
-        lines.where(F.col("folder").isin(*ASSET_CLASSES))
-        .select(F.concat_ws("/", *FILE).alias("path"), "line_id", "line_text")
-        .repartition("path")
-        .sortWithinPartitions("path", "line_id")
-        .mapInPandas(write_files, "path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
+def _as_parts(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumns(
+        {
+            "part_no": F.regexp_extract("file_name", _PART_NAME, 1).try_cast("bigint"),
+            "file_name": F.url_decode(F.regexp_extract("file_name", _PART_NAME, 2)),
+        }
     )
-    return folders

@@ -65,10 +65,10 @@ def monitor_errors(
         features = _absorb_bars(batch, batch_no, output, window)
         revised = features.where(F.col("batch_no") == batch_no)
         first, last = revised.agg(F.min("trade_date"), F.max("trade_date")).first()
-        dates = F.broadcast(revised.select("trade_date").distinct())
+        dates = revised.select("trade_date").distinct()
         in_range = features.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
-        scored = with_prediction(examples_of(in_range.join(dates, "trade_date", "semi")), forest)
-        errors = errors_by_session(scored)
+        sessions = in_range.join(F.broadcast(dates), "trade_date", "left_semi")
+        errors = errors_by_session(with_prediction(examples_of(sessions), forest))
         tables.upsert_table(errors, f"{output}/errors", ["trade_date"], removed=dates)
 
     return for_each_batch(read_feed(spark, feed, BARS, pace), track, output, pace)

@@ -27,16 +27,19 @@ class Pace:
     interval: str | None = None
     bytes_per_batch: int | None = None
 
+    def source_options(self) -> dict[str, object]:
+        """Options of a file source. By default Spark would skip files that look a week old."""
+        limit = {} if self.bytes_per_batch is None else {"maxBytesPerTrigger": self.bytes_per_batch}
+        return {"maxFileAge": "36500d", **limit}
+
 
 UNTIL_DRAINED = Pace()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
     """The rows of the files at or below ``folder``, as they land and however old they are."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if pace.bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema).options(**pace.source_options())
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def stream_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter:

@@ -26,7 +26,7 @@ def ingest_files(
         append_batch(ingest.rejected_lines(classified), f"{output}/quarantine", batch_no)
         append_batch(ingest.accepted_bars(classified), f"{output}/prices", batch_no)
 
-    return for_each_batch(stream_lines(spark, folders, pace.bytes_per_batch), load, output, pace)
+    return for_each_batch(stream_lines(spark, folders, pace.source_options()), load, output, pace)
 
 
 def upsert_feed(

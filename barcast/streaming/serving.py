@@ -71,11 +71,10 @@ def answer_with_reloads(
             tables.read_table(session, saved_models, SAVED_MODELS),
             tables.read_table(session, forest_nodes, FOREST_NODES),
         )
-        parsed = parse_requests(batch)
-        tables.append_batch(reloads.judge_reloads(parsed, catalog), reloads_path, batch_no)
+        tables.append_batch(reloads.judge_reloads(batch, catalog), reloads_path, batch_no)
         history = tables.read_table(session, reloads_path)
 
-        pending = valid_requests(parsed).withColumn("answered_by", F.lit(None).cast("bigint"))
+        pending = valid_requests(batch).withColumn("answered_by", F.lit(None).cast("bigint"))
         if tables.table_exists(session, responses_path):
             switches = history.where((F.col("batch_no") == batch_no) & F.isnotnull("model_id"))
             since = switches.agg(F.min("received_at").cast("string")).first()[0]
