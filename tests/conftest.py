@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from barcast.operators.blocks import BLOCK_ROWS_SETTING
 from barcast.operators.joins import BROADCAST_BYTES_SETTING
+from barcast.sources.paths import SharedPath
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,23 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_before_rename(monkeypatch):
+    """Simulate a crash: fail, once, the first rename whose target contains the given text."""
+    rename = SharedPath.rename
+
+    def arm(text):
+        def failing(self, target):
+            if text not in str(target):
+                return rename(self, target)
+            monkeypatch.setattr(SharedPath, "rename", rename)
+            raise OSError("stopped on purpose")
+
+        monkeypatch.setattr(SharedPath, "rename", failing)
+
+    return arm
+
+
 @pytest.fixture
 def as_if_large(configure):
     """Make small inputs take the paths meant for large ones: split keys and salted joins."""

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barcast import schemas
 from barcast.sources.dataset import TABLES, table_path
 from barcast.sources.local import small_table
+from barcast.sources.raw_files import archive_folders
 
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 FIRST_DAY = date(2020, 1, 1)
@@ -92,6 +93,28 @@ def requests_table(spark, rows):
     return small_table(spark, rows, schemas.REQUESTS)
 
 
+def catalog_tables(spark, models):
+    """``saved_models`` and ``forest_nodes`` from ``{path: (metadata, forest or None)}``."""
+    saved, nodes = [], []
+    for model_id, (path, (metadata, forest)) in enumerate(models.items(), 1):
+        saved.append({"model_id": model_id, "model_path": path, "metadata_json": metadata})
+        if forest is not None:
+            nodes += forest.nodes.assign(model_id=model_id).to_dict("records")
+    return (
+        small_table(spark, saved, schemas.SAVED_MODELS),
+        small_table(spark, nodes, schemas.FOREST_NODES),
+    )
+
+
+def write_archive(root, files):
+    """Write ``{"folder/name": [lines]}`` below ``root`` and return the asset classes' folders."""
+    for folder in schemas.ASSET_CLASSES:
+        (root / folder).mkdir(parents=True, exist_ok=True)
+    for path, lines in files.items():
+        (root / path).write_bytes("\n".join(lines).encode())
+    return archive_folders(str(root))
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
