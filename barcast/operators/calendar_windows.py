@@ -44,9 +44,9 @@ def calendar_day_features(bars: DataFrame, days: int = WINDOW) -> DataFrame:
     if busy.isEmpty():
         features = _quiet_features(quotes, days)
     else:
-        quiet_quotes = join_lookup(quotes, busy, _PERIOD, "left_anti")
-        busy_quotes = join_lookup(quotes, busy, _PERIOD, "left_semi")
-        features = _quiet_features(quiet_quotes, days).unionByName(_busy_features(busy_quotes, days))
+        gathered = _quiet_features(join_lookup(quotes, busy, _PERIOD, "left_anti"), days)
+        selected = _busy_features(join_lookup(quotes, busy, _PERIOD, "left_semi"), days)
+        features = gathered.unionByName(selected)
     return features.select(
         *INSTRUMENT, F.date_from_unix_date("day").alias("trade_date"), "n_bars", *FEATURES
     )

@@ -118,12 +118,12 @@ def permutation_importance(examples: DataFrame, forest: Forest) -> DataFrame:
         {f: F.when(name == f, F.col("value")).otherwise(F.col(f)) for f in FEATURES}
     )
     n_examples = F.count_if(name.isNull())
-    weighted_error = absolute_error() * F.col("share")
+    weighted = absolute_error() * F.col("share")
     report = {
         feature: {
             "n_examples": n_examples,
             "mae": mae(F.when(name.isNull(), F.col("prediction"))),
-            "shuffled_mae": F.try_divide(F.sum(F.when(name == feature, weighted_error)), n_examples),
+            "shuffled_mae": F.try_divide(F.sum(F.when(name == feature, weighted)), n_examples),
         }
         for feature in FEATURES
     }

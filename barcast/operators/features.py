@@ -80,7 +80,8 @@ def symbol_volume_average(bars: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def unusual_volume(bars: DataFrame, top: int = 10, window: int = WINDOW) -> DataFrame:
     """Per session, the ``top`` instruments by the ``ratio`` of volume to its moving average."""
-    averaged = rolling_mean(bars, "volume", "vol_moving_avg", _BY_INSTRUMENT, bar_order(bars), window)
+    order = bar_order(bars)
+    averaged = rolling_mean(bars, "volume", "vol_moving_avg", _BY_INSTRUMENT, order, window)
     rated = averaged.where(F.col("vol_moving_avg") > 0).withColumn(
         "ratio", F.try_divide("volume", "vol_moving_avg")
     )

@@ -79,7 +79,7 @@ class ValueBands:
             .count()
             .withColumn("at_most", at_most.cast("bigint"))
             .withColumn("position", F.explode(F.lit(list(positions))))
-            .where(F.col("position").between(F.col("at_most") - F.col("count") + 1, F.col("at_most")))
+            .where((F.col("at_most") - F.col("position")).between(0, F.col("count") - 1))
             .select(F.lit(name).alias("name"), "position", F.col(name).alias("value"), "at_most")
         )
 

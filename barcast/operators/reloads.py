@@ -86,4 +86,5 @@ def _carry_switches(requests: DataFrame, switches: DataFrame) -> DataFrame:
     last_switch = F.max_by("model_id", F.when(is_switch, F.struct(*LOG_ORDER)))
     rows = blocks.with_earlier("inherited", last_switch, lambda name: F.last(name, True))
     active = F.coalesce(F.last("model_id", True).over(blocks.window), "inherited")
-    return rows.withColumn("active", active).where(~is_switch).withColumn("model_id", F.col("active"))
+    carried = rows.withColumn("active", active).where(~is_switch)
+    return carried.withColumn("model_id", F.col("active"))

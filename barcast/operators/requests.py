@@ -33,7 +33,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     wanted = dict.fromkeys(FEATURES, is_predict) | {MODEL_PARAMETER: is_reload}
     steps = (
         {"route": route, "query": urls.url_query(url)},
-        {name: F.when(on, urls.find_parameter(F.col("query"), name)) for name, on in wanted.items()},
+        {
+            name: F.when(on_route, urls.find_parameter(F.col("query"), name))
+            for name, on_route in wanted.items()
+        },
         {f"{name}_text": urls.parameter_value(F.col(name)) for name in wanted},
         {name: _finite_decimal(F.col(f"{name}_text")) for name in FEATURES},
     )
@@ -78,5 +81,6 @@ def _finite_decimal(text: Column) -> Column:
 
 def _fault(text: Column) -> Column:
     """Why a parameter gave no value; a well-formed decimal can only have overflowed."""
-    is_numeric = numbers.is_spelled_as(text, numbers.DECIMAL, numbers.INFINITY, numbers.NOT_A_NUMBER)
+    spellings = numbers.DECIMAL, numbers.INFINITY, numbers.NOT_A_NUMBER
+    is_numeric = numbers.is_spelled_as(text, *spellings)
     return F.when(text.isNull(), "missing").when(is_numeric, "not_finite").otherwise("not_a_number")

@@ -25,7 +25,7 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
 
 
 def with_bin(df: DataFrame, value: Column, limits: Iterable[float], name: str) -> DataFrame:
-    """Add ``name``: how many of the ascending ``limits`` lie below a finite ``value``, else null."""
+    """Add ``name``: how many of the distinct ``limits`` are below ``value``, if it is finite."""
     # A bucket excludes its upper end and a bin includes it, so each split is the next double.
     # Adding zero turns minus zero, which the bucketizer would sort first, into zero.
     splits = sorted({-math.inf, *(math.nextafter(x, math.inf) + 0.0 for x in limits), math.inf})

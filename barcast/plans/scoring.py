@@ -32,7 +32,9 @@ def export_json_responses(requests: DataFrame, model_path: str, output: str) ->
     return read_json_responses(spark, output)
 
 
-def rescore(requests: DataFrame, old_model_path: str, new_model_path: str, output: str) -> DataFrame:
+def rescore(
+    requests: DataFrame, old_model_path: str, new_model_path: str, output: str
+) -> DataFrame:
     """Publish the answers of two models to every valid request, side by side."""
     spark = requests.sparkSession
     scored = valid_requests(requests).drop("received_at")

@@ -14,7 +14,14 @@ from barcast.models.fitting import DEFAULT_SETTINGS, ForestSettings, fit_forest,
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
 from barcast.operators.examples import cut_off_date, examples_of, next_bar_examples, with_side
-from barcast.schemas import FEATURE_VALUES, FEATURES, NODES, WINDOW, require_columns, sequence_column
+from barcast.schemas import (
+    FEATURE_VALUES,
+    FEATURES,
+    NODES,
+    WINDOW,
+    require_columns,
+    sequence_column,
+)
 from barcast.sources.local import small_table
 from barcast.sources.scratch import materialize, scratch_scope
 
@@ -38,7 +45,8 @@ def train_volume_model(
     """
     spark = features.sparkSession
     store.require_free_path(spark, model_path, overwrite)
-    report = _train_and_measure(_split_examples(features, settings), model_path, overwrite, settings)
+    examples = _split_examples(features, settings)
+    report = _train_and_measure(examples, model_path, overwrite, settings)
     return small_table(spark, [report], _REPORT)
 
 

@@ -15,7 +15,7 @@ from barcast.schemas import BAR_VALUES, FEATURES, INSTRUMENT, SESSION, WINDOW
 from barcast.sources.dataset import load
 from barcast.sources.tables import write_table
 
-_BAR_ORDER = ["trade_date", "bar_id"]
+_ORDER = ["trade_date", "bar_id"]
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +26,13 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def vol_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's 30-bar moving average of volume."""
     bars = inputs.bars(spark, data_dir).select("bar_id", *SESSION, "volume")
-    return rolling_mean(bars, "volume", "vol_moving_avg", INSTRUMENT, _BAR_ORDER, WINDOW)
+    return rolling_mean(bars, "volume", "vol_moving_avg", INSTRUMENT, _ORDER, WINDOW)
 
 
 def adj_close_rolling_med(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's 30-bar rolling median of adjusted close."""
     bars = inputs.bars(spark, data_dir).select("bar_id", *SESSION, "adj_close")
-    return rolling_median(bars, "adj_close", "adj_close_rolling_med", INSTRUMENT, _BAR_ORDER, WINDOW)
+    return rolling_median(bars, "adj_close", "adj_close_rolling_med", INSTRUMENT, _ORDER, WINDOW)
 
 
 def features_for_date_range(

@@ -125,7 +125,9 @@ def retrain_on_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = (
         read_table(spark, f"{answered}/responses")
         .groupBy("batch_no", F.col("model_path").alias("served_model"))
-        .agg(F.count("prediction").alias("n_answered"), F.avg("prediction").alias("mean_prediction"))
+        .agg(
+            F.count("prediction").alias("n_answered"), F.avg("prediction").alias("mean_prediction")
+        )
     )
     return (
         read_table(spark, f"{trained}/retrainings")

@@ -117,7 +117,8 @@ def _absorb_bars(bars: DataFrame, batch_no: int, output: str, window: int) -> Da
     tables.append_batch(incremental.count_by_month(bars), counts_table, batch_no)
 
     if not tables.table_exists(spark, table):
-        tables.write_table(with_features(bars, window).withColumn("batch_no", stamp), table, change_id)
+        first = with_features(bars, window).withColumn("batch_no", stamp)
+        tables.write_table(first, table, change_id)
     elif tables.last_change_id(spark, table) != change_id:
         stored = tables.read_table(spark, table, STREAMED_FEATURES).withColumn(IS_NEW, F.lit(False))
         rows = stored.unionByName(bars.withColumn(IS_NEW, F.lit(True)), allowMissingColumns=True)

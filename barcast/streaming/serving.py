@@ -82,8 +82,9 @@ def answer_with_reloads(
                 tables.read_table(session, responses_path)
                 .where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
                 .withColumnRenamed("model_id", "answered_by")
+                .drop("prediction")
             )
-            pending = pending.unionByName(answered.drop("prediction")).dropDuplicates(["request_id"])
+            pending = pending.unionByName(answered).dropDuplicates(["request_id"])
 
         assigned = reloads.with_active_model(pending, history, catalog.startup_id)
         changed = assigned.where(~F.equal_null("model_id", "answered_by")).drop("answered_by")

@@ -122,7 +122,8 @@ def _sort_key(row):
 
 def _close(got, wanted, tolerance):
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance) or math.isnan(got) and math.isnan(wanted)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance)
     return got == wanted

@@ -27,5 +27,5 @@ def test_jobs_chain_through_their_paths(spark, small_dir, tmp_path):
     spark.read.parquet(table_path(small_dir, "api_requests")).write.parquet(str(tmp_path / "feed"))
     run("answer-requests --feed ~/feed --model-path ~/model --output ~/service")
     run(f"query --name score_requests --data-dir {small_dir} --output ~/scored")
-    streamed, batch = (spark.read.parquet(str(tmp_path / n)) for n in ("service/responses", "scored"))
-    assert streamed.count() == batch.count() > 0
+    streamed = spark.read.parquet(str(tmp_path / "service/responses"))
+    assert streamed.count() == spark.read.parquet(str(tmp_path / "scored")).count() > 0

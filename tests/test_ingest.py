@@ -133,7 +133,8 @@ def test_features_can_be_built_from_loaded_prices_but_not_from_other_tables(spar
     folders = write_archive(tmp_path, {"stocks/A.csv": [HEADER, line(1, "30"), line(0, "10")]})
     prices = etl.build_prices(spark, folders, str(tmp_path / "prices"))
     features = etl.build_features(prices, str(tmp_path / "features"), window=2)
-    assert_same_rows(features.select("trade_date", "vol_moving_avg"), [(day(0), None), (day(1), 20)])
+    averages = features.select("trade_date", "vol_moving_avg")
+    assert_same_rows(averages, [(day(0), None), (day(1), 20.0)])
 
     bars = bars_table(spark, [bar(1, 0)])
     wrong = bars.drop("symbol").withColumn("volume", bars["volume"].cast("string"))
@@ -141,7 +142,7 @@ def test_features_can_be_built_from_loaded_prices_but_not_from_other_tables(spar
         etl.build_features(wrong, str(tmp_path / "features"))
 
 
-def test_the_whole_run_follows_file_order_and_a_rerun_forgets_removed_files(spark, tmp_path, capsys):
+def test_a_run_follows_file_order_and_a_rerun_forgets_removed_files(spark, tmp_path, capsys):
     newest_first = [HEADER, line(2, "10"), line(1, "x"), "soon,1,2,3,4,5,30", line(0, "50")]
     files = {"stocks/A.csv": newest_first, "etfs/GONE.csv": [HEADER, line(0)]}
     output = str(tmp_path / "out")

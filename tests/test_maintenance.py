@@ -21,7 +21,8 @@ def table(tmp_path):
 
 
 def test_the_latest_message_replaces_its_session_whenever_it_is_merged(spark, table):
-    write_table(bars_table(spark, [bar(1, 0), bar(2, 0), bar(3, 1), bar(4, 1), bar(5, None)]), table)
+    bars = [bar(1, 0), bar(2, 0), bar(3, 1), bar(4, 1), bar(5, None)]
+    write_table(bars_table(spark, bars), table)
     first = [update(2, 9, 0, volume=None), update(1, 9, 0), update(8, 1, 0), update(6, 1, None)] * 2
     second = [update(9, 5, 0, volume=9.0), update(3, 0, 7, volume=3.0), update(6, 1, None)]
     for messages in (first, second, first):
@@ -72,7 +73,8 @@ def test_a_refresh_writes_only_the_windows_that_an_update_enters(spark, table):
 
 def test_a_backfill_reaches_back_over_any_gap_and_replaces_only_its_range(spark, table):
     bars = random_bars(1, 300, n_days=100)
-    bars += [bar(9000 + n, n - 5000, series="IDLE") for n in range(9)] + [bar(9999, 55, series="IDLE")]
+    bars += [bar(9000 + n, n - 5000, series="IDLE") for n in range(9)]
+    bars += [bar(9999, 55, series="IDLE")]
     stale = [bar(-1, 49), bar(-2, 50), bar(-3, 60), bar(-4, 61), bar(-5, None)]
     etl.build_features(bars_table(spark, stale), table)
 

@@ -93,7 +93,8 @@ def test_a_planted_step_function_is_recovered_exactly(spark):
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, rows, fitted):
     shallow = trees_of(spark, fit_forest(examples_table(spark, rows), ForestSettings(max_depth=3)))
     points = np.array(rows)[:, :2]
-    assert trees_of(spark, fitted).cut_at(3).predict(points) == pytest.approx(shallow.predict(points))
+    top = trees_of(spark, fitted).cut_at(3)
+    assert top.predict(points) == pytest.approx(shallow.predict(points))
 
 
 def test_an_existing_path_is_refused_and_a_stopped_save_is_not_loadable(

@@ -37,7 +37,8 @@ def test_inputs_and_the_first_fault(spark):
         predict_call("2.22", ".5"): (2.22, 0.5, None),
         predict_call("+12.%20", "1e%2B3"): (12, 1000, None),
         "/predict?adj_close_rolling_med=5&&vol%5fmoving%5Favg=-1&note=100%": (-1, 5, None),
-        "/predict?x_vol_moving_avg=9&vol_moving_avg2=9&adj_close_rolling_med=1": (None, 1, "missing"),
+        "/predict?old_vol_moving_avg=9&vol_moving_avg2=9": (None, None, "missing"),
+        "/predict?adj_close_rolling_med=1": (None, 1, "missing"),
         predict_call(1, 2) + "&vol_moving_avg=3&next=/predict?" + "x" * 90_000: (1, 2, None),
         "/predict": (None, None, "missing"),
         "/predict?VOL_MOVING_AVG=1&adj_close_rolling_med=x": (None, None, "missing"),
@@ -73,7 +74,8 @@ def test_bad_requests_are_kept_and_a_bad_model_writes_nothing(spark, tmp_path):
     forest = save_model(spark, random_forest(1), model)
     log = log_of(spark, [predict_call(12345678.5, 9), "/health", predict_call("*", "*")])
 
-    good, _, bad, _ = scoring.score_table(log.union(log), model, output).sort("request_id").collect()
+    responses = scoring.score_table(log.union(log), model, output)
+    good, _, bad, _ = responses.orderBy("request_id").collect()
     assert good.prediction == pytest.approx(predictor(forest)(12345678.5, 9))
     assert json.loads(good.response) == {"predictions": [[good.prediction]]}
     assert (bad.prediction, bad.response, bad.error) == (None, None, "not_a_number")
@@ -120,7 +122,8 @@ def test_each_request_gets_the_model_active_at_its_time(
                 refusals.append((request_id, outcomes[path]))
         else:
             log.append(request(request_id, minute, predict_call(200 * request_id, minute)))
-            answers.append((request_id, active, predictor(forests[active])(200 * request_id, minute)))
+            prediction = predictor(forests[active])(200 * request_id, minute)
+            answers.append((request_id, active, prediction))
 
     table = requests_table(spark, log[::-1] + log[::3])
     result = scoring.replay_service_log(table, *catalog_tables(spark, models), str(tmp_path))
@@ -130,6 +133,6 @@ def test_each_request_gets_the_model_active_at_its_time(
 
 
 def test_frequent_pairs_are_compared_as_numbers(spark):
-    calls = [predict_call("-0", "1e1"), predict_call(0.0, 10), predict_call(1, 1), predict_call(1, "")]
+    calls = [predict_call(*pair) for pair in [("-0", "1e1"), (0.0, 10), (1, 1), (1, "")]]
     frequent = traffic.frequent_inputs(valid_requests(log_of(spark, calls)), min_share=0.5)
     assert rows_of(frequent) == [(0, 10, 2, 3)]

@@ -114,7 +114,8 @@ def test_a_window_needs_a_known_statistic_and_a_row():
 
 def test_latest_features_are_the_last_bars_even_when_null(spark):
     bars = random_bars(3, 300, n_days=40, odd_share=0.2)
-    latest = [history[-1] for history in brute_force.histories(brute_force.features(bars, 5)).values()]
+    histories = brute_force.histories(brute_force.features(bars, 5))
+    latest = [history[-1] for history in histories.values()]
     result = features.latest_features(bars_table(spark, bars), 5).select("bar_id", *FEATURES)
     assert any(row["vol_moving_avg"] is None for row in latest)
     assert_same_rows(result, pick(latest, "bar_id", *FEATURES))
@@ -142,7 +143,8 @@ def test_calendar_windows_equal_brute_force(spark, configure, block_rows):
 
 def test_unusual_volume_keeps_one_bar_per_instrument_and_breaks_ties_by_load_order(spark):
     bars = [bar(n, 0, 10.0, series=name) for n, name in enumerate("ABC")]
-    bars += [bar(5, 1, 30.0, series="B"), bar(6, 1, 30.0), bar(7, 1, 90.0), bar(8, 1, 10.0, series="C")]
+    bars += [bar(5, 1, 30.0, series="B"), bar(6, 1, 30.0), bar(7, 1, 90.0)]
+    bars += [bar(8, 1, 10.0, series="C")]
     result = features.unusual_volume(bars_table(spark, bars), top=2, window=2)
     assert_same_rows(
         result.select("place", "bar_id", *INSTRUMENT, "ratio"),

@@ -105,7 +105,8 @@ def test_scratch_data_lives_in_the_shared_folder_until_its_scope_ends(spark):
 
 @pytest.fixture
 def odd_bars():
-    names = ["NA", "NULL", "TRUE", "007", "a", "A", " pad ", 'q"r, s', "5%20", "#x", "\\", "", "süd"]
+    names = ["NA", "NULL", "TRUE", "007", "a", "A"]
+    names += [" pad ", 'q"r, s', "5%20", "#x", "\\", "", "süd"]
     numbers = [math.inf, -math.inf, None, math.nan, 0.1 + 0.2, 1e22, 5e-324]
     return [
         bar(i, None if i % 5 == 0 else 30 - i, numbers[i % 7], series=names[i % len(names)])
@@ -130,7 +131,8 @@ def test_series_export_is_an_exact_round_trip_in_date_order(spark, path, odd_bar
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_merged_export_has_one_header_per_file(spark, path, odd_bars, single_file):
-    result = exports.export_merged_csv(bars_table(spark, odd_bars).repartition(3), path, single_file)
+    bars = bars_table(spark, odd_bars).repartition(3)
+    result = exports.export_merged_csv(bars, path, single_file)
     assert_same_rows(result, pick(without_nan(odd_bars), *result.columns), tolerance=0)
     files = [file.read_text() for file in Path(path).glob("*.csv")]
     assert len(files) == (1 if single_file else 3)
@@ -154,7 +156,8 @@ def test_conversion_infers_types_from_all_values_and_loses_nothing(spark, path,
 def test_conversion_with_a_schema_refuses_what_does_not_fit(spark, path, tmp_path):
     source = tmp_path / "in.csv"
     source.write_text("a,b\n1,x\n")
-    assert rows_of(exports.csv_to_parquet(spark, str(source), path, "a int, b string")) == [(1, "x")]
+    converted = exports.csv_to_parquet(spark, str(source), path, "a int, b string")
+    assert rows_of(converted) == [(1, "x")]
     for schema in ("a int, b int", "b string, a string"):
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             exports.csv_to_parquet(spark, str(source), path, schema)

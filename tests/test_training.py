@@ -70,7 +70,8 @@ def test_the_trained_model_beats_the_mean(spark, data_dir, examples):
     (report,) = training.train_volume_model(spark, data_dir).collect()
     assert report.n_examples == report.n_train + report.n_test == len(examples)
     assert is_about_a_fifth(report.n_test, len(examples))
-    assert report.baseline_mae == pytest.approx((examples.label - examples.label.mean()).abs().mean())
+    labels = examples.label
+    assert report.baseline_mae == pytest.approx((labels - labels.mean()).abs().mean())
     assert report.mae**2 <= report.mse
     assert report.mae < 0.6 * report.baseline_mae
 
@@ -104,7 +105,8 @@ def test_the_published_trees_are_whole_and_fit_the_examples(spark, data_dir, exa
     leaves = forest.nodes[forest.nodes.feature_no == -1]
     assert set(np.unique(forest.leaves(points))) == set(leaves.index)
     assert set(zip(leaves.threshold, leaves.left_no, leaves.right_no)) == {(0, -1, -1)}
-    assert ((forest.predict(points) - examples.label) ** 2).mean() < 0.6 * examples.label.var(ddof=0)
+    errors = forest.predict(points) - examples.label
+    assert (errors**2).mean() < 0.6 * examples.label.var(ddof=0)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -162,7 +164,8 @@ def test_the_backtest_trains_on_earlier_quarters_only(spark, data_dir, examples)
         test = examples[len(train) : len(train) + quarter.n_test]
         assert quarter.n_train == len(train)
         assert quarter.mean_mae == pytest.approx((test.label - train.label.mean()).abs().mean())
-        assert quarter.moving_avg_mae == pytest.approx((test.label - test.vol_moving_avg).abs().mean())
+        moving_avg_errors = (test.label - test.vol_moving_avg).abs()
+        assert quarter.moving_avg_mae == pytest.approx(moving_avg_errors.mean())
     assert quarters.mae.sum() < 0.7 * quarters.mean_mae.sum()
 
 
@@ -272,7 +275,8 @@ def test_the_archive_summary_is_within_its_error_bounds(spark, data_dir):
 def test_raw_files_lead_to_sensible_answers(spark, data_dir):
     result = serving.raw_files_to_responses(spark, data_dir)
     same = ["request_id", *FEATURES, "error"]
-    assert_same_rows(result.select(same), run_sql(serving_sql.SCORED_REQUESTS, data_dir).select(same))
+    parsed = run_sql(serving_sql.SCORED_REQUESTS, data_dir)
+    assert_same_rows(result.select(same), parsed.select(same))
 
     features = run_sql(ARCHIVE_FEATURES, data_dir).to_pandas()
     labels = features.dropna(subset=[*FEATURES, "trade_date"]).volume
@@ -285,7 +289,7 @@ def test_raw_files_lead_to_sensible_answers(spark, data_dir):
     assert predictions.tail(quarter).mean() > 3 * predictions.head(quarter).mean()
 
 
-def test_a_stopped_run_does_not_redo_finished_stages(spark, small_dir, tmp_path, stop_before_rename):
+def test_a_restarted_run_skips_finished_stages(spark, small_dir, tmp_path, stop_before_rename):
     log, output = inputs.request_log(spark, small_dir), tmp_path / "run"
     stop_before_rename("run/responses")
     with pytest.raises(OSError, match="on purpose"):
