@@ -46,24 +46,30 @@ def count_by_month(bars: DataFrame) -> DataFrame:
     return _with_month(dated(bars)).groupBy(*_MONTH).agg(F.count("*").alias("n_bars"))
 
 
-def revise_features(
-    rows: DataFrame, arrived: DataFrame, month_counts: DataFrame, window: int = WINDOW
+def rows_in_reach(
+    stored: DataFrame, arrived: DataFrame, month_counts: DataFrame, window: int = WINDOW
 ) -> DataFrame:
-    """The dated rows that are new or whose features have changed, with their current features.
+    """A stored copy of the part of a features table that matters to the ``arrived`` bars.
 
-    ``rows`` is a features table that already includes the ``arrived`` bars, marked by ``IS_NEW``.
-    ``month_counts`` is its ``count_by_month``, possibly in several parts per month. Only the months
-    that an arrived bar can affect, and those that their windows reach into, are shuffled.
+    That is the months whose windows those bars can enter, marked ``is_affected``, and the months
+    that these windows reach back into. ``month_counts`` is the table's ``count_by_month``, possibly
+    in several parts per month; whether it includes the arrived bars makes no difference.
     """
     months = materialize(_months_in_reach(arrived, month_counts, window - 1))
     earliest = months.agg(F.min("month")).first()[0] or date.max
-    nearby = join_lookup(_with_month(rows.where(F.col("trade_date") >= earliest)), months, _MONTH)
-    stored = materialize(nearby).withColumn("stored", F.struct(*FEATURES))
-    differs = F.col("stored") != F.struct(*FEATURES)
+    since = _with_month(stored.where(F.col("trade_date") >= earliest))
+    return materialize(join_lookup(since, months, _MONTH).select(*stored.columns, "is_affected"))
+
+
+def revise_features(in_reach: DataFrame, arrived: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The arrived bars, marked ``IS_NEW``, and the ``rows_in_reach`` whose features they change."""
+    new = arrived.withColumn(IS_NEW, F.lit(True))
+    rows = in_reach.withColumn(IS_NEW, F.lit(False)).unionByName(new, allowMissingColumns=True)
+    has_changed = F.col("is_affected") & (F.col("stored") != F.struct(*FEATURES))
     return (
-        with_features(stored, window)
-        .where(F.col("is_affected") & (F.col(IS_NEW) | differs))
-        .select(*rows.columns)
+        with_features(rows.withColumn("stored", F.struct(*FEATURES)), window)
+        .where(F.col(IS_NEW) | has_changed)
+        .drop("is_affected", "stored")
     )
 
 
@@ -85,8 +91,10 @@ def _with_month(bars: DataFrame) -> DataFrame:
 def _months_in_reach(arrived: DataFrame, month_counts: DataFrame, reach: int) -> DataFrame:
     touched = _with_month(dated(arrived)).select(*_MONTH, F.lit(True).alias("is_touched"))
     months = (
-        month_counts.select(*_MONTH, "n_bars")
+        join_lookup(month_counts, touched.select(*INSTRUMENT).distinct(), INSTRUMENT, "left_semi")
+        .select(*_MONTH, "n_bars")
         .unionByName(touched, allowMissingColumns=True)
+        .fillna(0, ["n_bars"])
         .groupBy(*_MONTH)
         .agg(F.sum("n_bars").alias("n_bars"), F.max("is_touched").alias("is_touched"))
     )
@@ -102,7 +110,7 @@ def _months_in_reach(arrived: DataFrame, month_counts: DataFrame, reach: int) ->
             "is_affected",
             F.coalesce("is_touched", start - last_touched_end < reach, F.lit(False)),
         )
-        .withColumn("is_needed", next_affected_start - end < reach)
+        .withColumn("is_needed", F.col("is_affected") | (next_affected_start - end < reach))
         .where(F.col("is_needed"))
         .select(*_MONTH, "is_affected")
     )

@@ -51,12 +51,14 @@ def effective_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.alias("new").join(applied.alias("old"), [*same_session, not_newer], "left_anti")
 
 
-def replace_sessions(stored: DataFrame, effective: DataFrame) -> DataFrame:
-    """``stored`` with each updated session reduced to its update; other columns are null there."""
-    kept = join_lookup(stored, effective.select(*SESSION), SESSION, "left_anti")
-    return kept.unionByName(effective, allowMissingColumns=True).select(*stored.columns)
+def mark_replaced(stored: DataFrame, effective: DataFrame) -> DataFrame:
+    """Add ``is_replaced``: whether one of the ``effective_updates`` takes the row's place."""
+    sessions = effective.select(*SESSION, F.lit(True).alias("is_replaced"))
+    marked = join_lookup(stored, sessions, SESSION, "left").fillna(False, ["is_replaced"])
+    return marked.select(*stored.columns, "is_replaced")
 
 
-def replaced_rows(stored: DataFrame, effective: DataFrame) -> DataFrame:
-    """The rows of ``stored`` that the updates take the place of."""
-    return join_lookup(stored, effective.select(*SESSION), SESSION, "left_semi")
+def replace_sessions(stored: DataFrame, effective: DataFrame) -> DataFrame:
+    """``stored`` with each updated session reduced to its update."""
+    kept = mark_replaced(stored, effective).where(~F.col("is_replaced"))
+    return kept.drop("is_replaced").unionByName(effective)

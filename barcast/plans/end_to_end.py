@@ -12,9 +12,11 @@ from barcast.plans.training import train_volume_model
 from barcast.schemas import WINDOW
 from barcast.sources.publishing import published
 from barcast.sources.raw_files import read_lines
+from barcast.sources.scratch import scratch_scope
 from barcast.sources.tables import read_table
 
 
+@scratch_scope()
 def raw_files_to_responses(
     folders: Mapping[str, str], requests: DataFrame, output: str, window: int = WINDOW
 ) -> DataFrame:
@@ -30,7 +32,7 @@ def raw_files_to_responses(
     if not published(spark, prices).exists():
         publish_archive(read_lines(spark, folders), output, window)
     if not published(spark, model).exists():
-        train_volume_model(read_table(spark, features), model)
+        train_volume_model(spark, features, model)
     if not published(spark, responses).exists():
         return score_table(requests, model, responses)
     return read_table(spark, responses)

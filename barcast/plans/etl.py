@@ -60,6 +60,7 @@ def build_features(prices: DataFrame, output: str, window: int = WINDOW) -> Data
     return write_table(with_features(prices, window), output)
 
 
+@scratch_scope()
 def run_archive_etl(
     spark: SparkSession,
     folders: Mapping[str, str],

@@ -42,12 +42,12 @@ def refresh_features(
     require_columns(stored, FEATURE_VALUES, "the features table")
     effective = materialize(feed.effective_updates(updates, stored))
 
-    merged = feed.replace_sessions(
-        stored.withColumn(IS_NEW, F.lit(False)), effective.withColumn(IS_NEW, F.lit(True))
-    )
-    month_counts = incremental.count_by_month(merged)
-    revised = materialize(incremental.revise_features(merged, effective, month_counts, window))
-    outdated = feed.replaced_rows(stored, effective).unionByName(revised.drop(IS_NEW))
+    month_counts = incremental.count_by_month(stored)
+    nearby = incremental.rows_in_reach(stored, effective, month_counts, window)
+    marked = feed.mark_replaced(nearby, effective)
+    kept = marked.where(~F.col("is_replaced")).drop("is_replaced")
+    revised = materialize(incremental.revise_features(kept, effective, window))
+    outdated = revised.unionByName(marked.where(F.col("is_replaced")), allowMissingColumns=True)
     upsert_table(revised.drop(IS_NEW), table, feed.ROW_KEY, removed=outdated)
     return read_table(spark, table, stored.schema)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.errors import mae, mse
@@ -24,6 +24,7 @@ from barcast.schemas import (
 )
 from barcast.sources.local import small_table
 from barcast.sources.scratch import materialize, scratch_scope
+from barcast.sources.tables import read_table
 
 MIN_CLASS_EXAMPLES = 100
 
@@ -32,9 +33,9 @@ _REPORT = (
 )
 
 
-@scratch_scope()
 def train_volume_model(
-    features: DataFrame,
+    spark: SparkSession,
+    features_table: str,
     model_path: str,
     overwrite: bool = False,
     settings: ForestSettings = DEFAULT_SETTINGS,
@@ -43,9 +44,8 @@ def train_volume_model(
 
     Returns those errors in one row; ``baseline_mae`` is that of always predicting the mean label.
     """
-    spark = features.sparkSession
     store.require_free_path(spark, model_path, overwrite)
-    examples = _split_examples(features, settings)
+    examples = _split_examples(read_table(spark, features_table), settings)
     report = _train_and_measure(examples, model_path, overwrite, settings)
     return small_table(spark, [report], _REPORT)
 
@@ -59,7 +59,7 @@ def train_per_asset_class(
 ) -> DataFrame:
     """``train_volume_model`` for each asset class with enough examples, stored under its name."""
     spark = features.sparkSession
-    examples = _split_examples(features, settings, "security_name")
+    examples = materialize(_split_examples(features, settings, "security_name"))
     sizes = examples.groupBy("security_name").count().where(F.col("count") >= MIN_CLASS_EXAMPLES)
 
     def train(asset_class: str) -> dict[str, Any]:
@@ -80,7 +80,7 @@ def predict_holdout(
     """Train and store a forest, and return every example with its side and stored prediction."""
     spark = features.sparkSession
     store.require_free_path(spark, model_path, overwrite)
-    examples = _split_examples(features, settings, sequence_column(features))
+    examples = materialize(_split_examples(features, settings, sequence_column(features)))
     fitted = fit_forest(examples.where(F.col("side") == "train"), settings)
     return with_prediction(examples, store.save_model(spark, fitted, model_path, overwrite))
 
@@ -123,7 +123,7 @@ def train_forecast_model(
 def _split_examples(features: DataFrame, settings: ForestSettings, *kept: str) -> DataFrame:
     require_columns(features, FEATURE_VALUES, "the features table")
     examples = with_side(examples_of(features), seed=settings.seed)
-    return materialize(examples.select(*kept, *FEATURES, "label", "side"))
+    return examples.select(*kept, *FEATURES, "label", "side")
 
 
 def _train_and_measure(

@@ -12,15 +12,16 @@ from barcast.operators.updates import as_updatable
 from barcast.plans import etl, maintenance
 from barcast.queries import inputs
 from barcast.schemas import BAR_VALUES, FEATURES, INSTRUMENT, SESSION, WINDOW
-from barcast.sources.dataset import load
-from barcast.sources.tables import write_table
+from barcast.sources.dataset import load, table_path
+from barcast.sources.tables import read_table, write_table
 
 _ORDER = ["trade_date", "bar_id"]
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published features table: every bar with both 30-bar features."""
-    return etl.build_features(inputs.bars(spark, data_dir), inputs.new_path(spark, "features"))
+    prices = read_table(spark, table_path(data_dir, "price_bars"))
+    return etl.build_features(prices, inputs.new_path(spark, "features"))
 
 
 def vol_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from barcast.operators import baselines, examples, profiles
 from barcast.plans import etl, model_selection, training
 from barcast.queries import inputs
 from barcast.schemas import FEATURES, SESSION
-from barcast.sources.tables import read_table
 
 
 def select_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def train_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors of a forest trained from the stored features table."""
     table = inputs.new_path(spark, "features")
     etl.build_features(inputs.bars(spark, data_dir), table)
-    return training.train_volume_model(read_table(spark, table), inputs.new_path(spark, "model"))
+    return training.train_volume_model(spark, table, inputs.new_path(spark, "model"))
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barcast.functions.csv_text import SUFFIX
 from barcast.schemas import ASSET_CLASSES, FILE
 from barcast.sources.paths import SharedPath
+from barcast.sources.scratch import materialize
 
 TEXT_SCHEMA = "line_text string"
 PARTS = "parts"
@@ -37,7 +38,9 @@ def archive_folders(root: str) -> dict[str, str]:
 def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Every line of the CSV files in ``folders``, which maps an asset class to its folder.
 
-    Returns ``line_id``, ``security_name``, ``folder``, ``file_name`` and ``line_text``.
+    Returns ``line_id``, ``security_name``, ``folder``, ``file_name`` and ``line_text``. The lines
+    are numbered once and stored, because a second scan may be split differently after executors
+    have come or gone.
     """
     read = spark.read.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS).text
     scans = []
@@ -45,7 +48,7 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         scans.append(_scan(read, str(folder), asset_class, folder))
         if SharedPath(spark, f"{folder}/{PARTS}").exists():
             scans.append(_as_parts(_scan(read, f"{folder}/{PARTS}", asset_class, folder)))
-    return number_lines(reduce(DataFrame.unionByName, scans))
+    return materialize(number_lines(reduce(DataFrame.unionByName, scans)))
 
 
 def stream_lines(

@@ -67,6 +67,7 @@ def monitor_errors(
         first, last = revised.agg(F.min("trade_date"), F.max("trade_date")).first()
         dates = revised.select("trade_date").distinct()
         in_range = features.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
+        # At most one row per calendar day is broadcast.
         sessions = in_range.join(F.broadcast(dates), "trade_date", "left_semi")
         errors = errors_by_session(with_prediction(examples_of(sessions), forest))
         tables.upsert_table(errors, f"{output}/errors", ["trade_date"], removed=dates)
@@ -113,21 +114,17 @@ def _absorb_bars(bars: DataFrame, batch_no: int, output: str, window: int) -> Da
     """Add a micro-batch to the features table exactly once, and return the table."""
     spark = bars.sparkSession
     table, counts_table = f"{output}/features", f"{output}/month_counts"
-    change_id, stamp = f"batch {batch_no}", F.lit(batch_no).cast("bigint")
-    tables.append_batch(incremental.count_by_month(bars), counts_table, batch_no)
+    change_id, stamp = f"batch {batch_no}", F.lit(batch_no).cast("bigint").alias("batch_no")
+    counts = incremental.count_by_month(bars).select("*", stamp)
+    tables.upsert_table(counts, counts_table, ["batch_no"], spark.range(1).select(stamp))
 
     if not tables.table_exists(spark, table):
-        first = with_features(bars, window).withColumn("batch_no", stamp)
-        tables.write_table(first, table, change_id)
+        tables.write_table(with_features(bars, window).select("*", stamp), table, change_id)
     elif tables.last_change_id(spark, table) != change_id:
-        stored = tables.read_table(spark, table, STREAMED_FEATURES).withColumn(IS_NEW, F.lit(False))
-        rows = stored.unionByName(bars.withColumn(IS_NEW, F.lit(True)), allowMissingColumns=True)
-        month_counts = tables.read_table(spark, counts_table)
-        undated = rows.where(F.col(IS_NEW) & F.isnull("trade_date"))
-        changed = materialize(
-            incremental.revise_features(rows, bars, month_counts, window).unionByName(undated)
-        )
-        outdated = changed.where(~F.col(IS_NEW))
-        current = changed.drop(IS_NEW).withColumn("batch_no", stamp)
-        tables.upsert_table(current, table, ["bar_id"], outdated, change_id)
+        stored = tables.read_table(spark, table, STREAMED_FEATURES)
+        month_counts = tables.read_table(spark, counts_table, counts.schema)
+        nearby = incremental.rows_in_reach(stored, bars, month_counts, window)
+        revised = materialize(incremental.revise_features(nearby, bars, window))
+        current = revised.drop(IS_NEW).withColumn("batch_no", stamp)
+        tables.upsert_table(current, table, ["bar_id"], revised.where(~F.col(IS_NEW)), change_id)
     return tables.read_table(spark, table, STREAMED_FEATURES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,8 @@ from barcast.sources.publishing import published
 from barcast.sources.tables import append_batch
 from barcast.streaming.feeds import UNTIL_DRAINED, Pace, for_each_batch, read_feed
 
+logger = logging.getLogger(__name__)
+
 
 def retrain_periodically(
     spark: SparkSession,
@@ -39,7 +43,11 @@ def retrain_periodically(
         if published(spark, challenger).exists():
             report = promote_if_better(spark, model_registry, challenger)
         else:
-            report = retrain_and_promote(features, model_registry, challenger)
+            try:
+                report = retrain_and_promote(features, model_registry, challenger)
+            except NoExamplesError:
+                logger.warning("batch %d: no examples yet, so the served model stays", batch_no)
+                return
         served = F.lit(served_model_path(spark, model_registry))
         append_batch(report.withColumn("served_model", served), f"{output}/retrainings", batch_no)
 

@@ -71,8 +71,9 @@ def answer_with_reloads(
             tables.read_table(session, saved_models, SAVED_MODELS),
             tables.read_table(session, forest_nodes, FOREST_NODES),
         )
-        tables.append_batch(reloads.judge_reloads(batch, catalog), reloads_path, batch_no)
-        history = tables.read_table(session, reloads_path)
+        judged = reloads.judge_reloads(batch, catalog).withColumn("batch_no", F.lit(batch_no))
+        tables.upsert_table(judged, reloads_path, ["request_id"])
+        history = tables.read_table(session, reloads_path, judged.schema)
 
         pending = valid_requests(batch).withColumn("answered_by", F.lit(None).cast("bigint"))
         if tables.table_exists(session, responses_path):

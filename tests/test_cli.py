@@ -21,7 +21,7 @@ def test_jobs_chain_through_their_paths(spark, small_dir, tmp_path):
     run(f"restore-files --lines {table_path(small_dir, 'price_lines')} --root ~/raw")
     run("build-prices --folders stocks=~/raw/stocks ETFs=~/raw/etfs --output ~/prices")
     run("build-features --prices ~/prices --output ~/features --window 5")
-    run("train-volume-model --features ~/features --model-path ~/model --n-trees 3")
+    run("train-volume-model --features-table ~/features --model-path ~/model --n-trees 3")
     assert len(load_model(spark, str(tmp_path / "model")).tree_nos) == 3
 
     spark.read.parquet(table_path(small_dir, "api_requests")).write.parquet(str(tmp_path / "feed"))

@@ -117,6 +117,14 @@ def test_line_order_survives_parts_and_splits(spark, configure, tmp_path):
     ]
 
 
+def test_headers_stay_put_when_the_cluster_shrinks_during_a_load(spark, configure, tmp_path):
+    files = {f"stocks/S{n}.csv": [HEADER, *map(line, range(n))] for n in range(20)}
+    lines = read_lines(spark, write_archive(tmp_path, files))
+    described = ingest.describe_files(lines)
+    configure("spark.sql.leafNodeDefaultParallelism", 1)
+    assert rows_of(ingest.classify_lines(lines, described).select("reason")) == [(None,)] * 190
+
+
 def test_a_strict_load_publishes_nothing_and_a_lenient_one_quarantines(spark, tmp_path):
     folders = write_archive(tmp_path, {"stocks/A.csv": [HEADER, line(0), line(0), line(1, "x")]})
     output = tmp_path / "out/prices"

@@ -215,8 +215,9 @@ def test_a_single_session_of_equal_bars_can_be_trained_on(spark, tmp_path):
     forest = store.load_model(spark, str(tmp_path / "boosted"))
     assert with_prediction(examples_of(flat), forest).agg(mse()).first()[0] == 0
 
+    flat.where("bar_id < 29").write.parquet(str(tmp_path / "warming up"))
     with pytest.raises(NoExamplesError):
-        train_volume_model(flat.where(F.lit(False)), str(tmp_path / "none"))
+        train_volume_model(spark, str(tmp_path / "warming up"), str(tmp_path / "none"))
     assert not (tmp_path / "none").exists()
 
 
