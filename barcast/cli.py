@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -88,6 +89,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barcast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"barcast {job.__name__}").getOrCreate()
     result = _call(job, spark, options)
     if isinstance(result, StreamingQuery):

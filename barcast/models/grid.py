@@ -61,17 +61,6 @@ class Grid:
         )
         return cells.toArrow().to_pandas().sort_values([*by, "cell"], ignore_index=True)
 
-    def bin_shares(self, examples: DataFrame) -> list[tuple[str, float, float]]:
-        """Per feature and occupied bin: the feature, a value in the bin, and its share of rows."""
-        cells = self.summarise(examples)
-        shares = cells["n"] / cells["n"].sum()
-        points = self.points(cells["cell"])
-        return [
-            (name, float(value), float(share))
-            for index, name in enumerate(FEATURES)
-            for value, share in shares.groupby(points[:, index]).sum().items()
-        ]
-
 
 def squared_errors(cells: pd.DataFrame, predictions: np.ndarray) -> list[float | None]:
     """Per column of cell predictions, the summarised examples' mean squared error, if any."""

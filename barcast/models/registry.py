@@ -20,7 +20,7 @@ _NOTE = "promotion.json"
 def promote(spark: SparkSession, registry: str, model_path: str) -> None:
     """Serve the model at ``model_path`` from now on, provided that it loads."""
     load_model(spark, model_path)
-    number = len(_promotions(spark, registry)) + 1
+    number = max(map(int, _promotions(spark, registry)), default=0) + 1
     with publishing(spark, f"{registry}/promotions/{number:06d}", overwrite=False) as staging:
         (staging / _NOTE).write_json({"model_path": str(SharedPath(spark, model_path))})
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.errors import absolute_error, mae, mse
 from barcast.models.forest import Forest
+from barcast.models.grid import Grid
 from barcast.models.scoring import with_prediction
 from barcast.operators.rows import one_row_each
 from barcast.schemas import FEATURES, INSTRUMENT
@@ -108,23 +111,34 @@ def permutation_importance(examples: DataFrame, forest: Forest) -> DataFrame:
     bin. The result is the exact expectation, without sampling noise.
     """
     values = materialize(examples.select(*FEATURES, "label"))
-    stand_ins = [(None, None, 1.0), *forest.grid.bin_shares(values)]
-    options = [
-        F.struct(*(F.lit(item).alias(key) for key, item in zip(("name", "value", "share"), option)))
-        for option in stand_ins
-    ]
-    name = F.col("name")
-    varied = values.select("*", F.inline(F.array(*options))).withColumns(
-        {f: F.when(name == f, F.col("value")).otherwise(F.col(f)) for f in FEATURES}
+    as_it_is = {"swapped": None, "value": None, "share": 1.0}
+    swaps = F.from_json(
+        F.lit(json.dumps([as_it_is, *_bin_shares(values, forest.grid)])),
+        "array<struct<swapped: string, value: double, share: double>>",
+    )
+    swapped = F.col("swapped")
+    varied = values.select("*", F.inline(swaps)).withColumns(
+        {name: F.when(swapped == name, F.col("value")).otherwise(F.col(name)) for name in FEATURES}
     )
-    n_examples = F.count_if(name.isNull())
+    n_examples = F.count_if(swapped.isNull())
     weighted = absolute_error() * F.col("share")
     report = {
-        feature: {
+        name: {
             "n_examples": n_examples,
-            "mae": mae(F.when(name.isNull(), F.col("prediction"))),
-            "shuffled_mae": F.try_divide(F.sum(F.when(name == feature, weighted)), n_examples),
+            "mae": F.try_divide(F.sum(F.when(swapped.isNull(), weighted)), n_examples),
+            "shuffled_mae": F.try_divide(F.sum(F.when(swapped == name, weighted)), n_examples),
         }
-        for feature in FEATURES
+        for name in FEATURES
     }
     return one_row_each(with_prediction(varied, forest), "feature_name", report)
+
+
+def _bin_shares(examples: DataFrame, grid: Grid) -> list[dict[str, Any]]:
+    """Per feature and occupied bin, a value in that bin and the bin's share of the examples."""
+    cells = grid.summarise(examples)
+    shares, points = cells["n"] / cells["n"].sum(), grid.points(cells["cell"])
+    return [
+        {"swapped": name, "value": value, "share": share}
+        for index, name in enumerate(FEATURES)
+        for value, share in shares.groupby(points[:, index]).sum().items()
+    ]

@@ -47,15 +47,15 @@ def count_by_month(bars: DataFrame) -> DataFrame:
 
 
 def rows_in_reach(
-    stored: DataFrame, arrived: DataFrame, month_counts: DataFrame, window: int = WINDOW
+    stored: DataFrame, stored_counts: DataFrame, arrived_counts: DataFrame, window: int = WINDOW
 ) -> DataFrame:
-    """A stored copy of the part of a features table that matters to the ``arrived`` bars.
+    """A stored copy of the part of a features table that matters to newly arrived bars.
 
     That is the months whose windows those bars can enter, marked ``is_affected``, and the months
-    that these windows reach back into. ``month_counts`` is the table's ``count_by_month``, possibly
-    in several parts per month; whether it includes the arrived bars makes no difference.
+    that these windows reach back into. The counts are those of ``count_by_month``. The table's may
+    come in several parts per month, and may or may not include the arrived bars.
     """
-    months = materialize(_months_in_reach(arrived, month_counts, window - 1))
+    months = materialize(_months_in_reach(stored_counts, arrived_counts, window - 1))
     earliest = months.agg(F.min("month")).first()[0] or date.max
     since = _with_month(stored.where(F.col("trade_date") >= earliest))
     return materialize(join_lookup(since, months, _MONTH).select(*stored.columns, "is_affected"))
@@ -88,15 +88,14 @@ def _with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.trunc("trade_date", "month"))
 
 
-def _months_in_reach(arrived: DataFrame, month_counts: DataFrame, reach: int) -> DataFrame:
-    touched = _with_month(dated(arrived)).select(*_MONTH, F.lit(True).alias("is_touched"))
+def _months_in_reach(stored_counts: DataFrame, arrived_counts: DataFrame, reach: int) -> DataFrame:
+    instruments = arrived_counts.select(*INSTRUMENT).distinct()
     months = (
-        join_lookup(month_counts, touched.select(*INSTRUMENT).distinct(), INSTRUMENT, "left_semi")
-        .select(*_MONTH, "n_bars")
-        .unionByName(touched, allowMissingColumns=True)
-        .fillna(0, ["n_bars"])
+        join_lookup(stored_counts, instruments, INSTRUMENT, "left_semi")
+        .select(*_MONTH, "n_bars", F.lit(False).alias("is_touched"))
+        .union(arrived_counts.select(*_MONTH, "n_bars", F.lit(True)))
         .groupBy(*_MONTH)
-        .agg(F.sum("n_bars").alias("n_bars"), F.max("is_touched").alias("is_touched"))
+        .agg(F.sum("n_bars").alias("n_bars"), F.bool_or("is_touched").alias("is_touched"))
     )
     forwards = Window.partitionBy(*INSTRUMENT).orderBy("month")
     backwards = Window.partitionBy(*INSTRUMENT).orderBy(F.desc("month"))
@@ -106,11 +105,8 @@ def _months_in_reach(arrived: DataFrame, month_counts: DataFrame, reach: int) ->
     next_affected_start = F.min(F.when(F.col("is_affected"), start)).over(backwards)
     return (
         months.withColumn("end", F.sum("n_bars").over(forwards))
-        .withColumn(
-            "is_affected",
-            F.coalesce("is_touched", start - last_touched_end < reach, F.lit(False)),
-        )
-        .withColumn("is_needed", F.col("is_affected") | (next_affected_start - end < reach))
+        .withColumn("is_affected", F.coalesce(start - last_touched_end < reach, F.lit(False)))
+        .withColumn("is_needed", next_affected_start - end < reach)
         .where(F.col("is_needed"))
         .select(*_MONTH, "is_affected")
     )

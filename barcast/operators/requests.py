@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from barcast.models.scoring import with_prediction
 from barcast.operators.rows import with_columns_once
 from barcast.schemas import FEATURES, REQUESTS, require_columns
 
-# The service's paths and the route each belongs to, and the parameter of a reload.
+# The service's paths and parameters, and the route that each belongs to.
 ROUTES = {"/": "health", "/health": "health", "/predict": "predict", "/loadNewModel": "reload"}
-MODEL_PARAMETER = "modelPath"
+PARAMETERS = dict.fromkeys(FEATURES, "predict") | {"modelPath": "reload"}
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -26,28 +24,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     or ``not_a_number``.
     """
     require_columns(requests, REQUESTS, "the request log")
-    url = F.col("url")
-    routes = F.create_map(*(F.lit(text) for pair in ROUTES.items() for text in pair))
-    route = F.coalesce(routes[urls.url_path(url)], F.lit("other"))
-    is_predict, is_reload = F.col("route") == "predict", F.col("route") == "reload"
-    wanted = dict.fromkeys(FEATURES, is_predict) | {MODEL_PARAMETER: is_reload}
-    steps = (
-        {"route": route, "query": urls.url_query(url)},
-        {
-            name: F.when(on_route, urls.find_parameter(F.col("query"), name))
-            for name, on_route in wanted.items()
-        },
-        {f"{name}_text": urls.parameter_value(F.col(name)) for name in wanted},
-        {name: _finite_decimal(F.col(f"{name}_text")) for name in FEATURES},
-    )
+    texts = _with_parameter_texts(requests)
+    values = {name: _finite_decimal(F.col(f"{name}_text")) for name in FEATURES}
     faults = [F.when(F.isnull(name), _fault(F.col(f"{name}_text"))) for name in FEATURES]
-    return reduce(with_columns_once, steps, requests).select(
+    return with_columns_once(texts, values).select(
         "request_id",
         "received_at",
         "route",
         *FEATURES,
-        F.when(is_predict, F.coalesce(*faults)).alias("error"),
-        F.nullif(f"{MODEL_PARAMETER}_text", F.lit("")).alias("model_path"),
+        F.when(F.col("route") == "predict", F.coalesce(*faults)).alias("error"),
+        F.nullif("modelPath_text", F.lit("")).alias("model_path"),
     )
 
 
@@ -74,6 +60,20 @@ def format_responses(scored: DataFrame, echo_inputs: bool = False) -> DataFrame:
     return scored.withColumn("response", response_json(F.col("prediction"), *echoed))
 
 
+def _with_parameter_texts(requests: DataFrame) -> DataFrame:
+    """Add ``route`` and, for each parameter of that route, its decoded ``<name>_text``."""
+    url = F.col("url")
+    routes = F.create_map(*(F.lit(text) for pair in ROUTES.items() for text in pair))
+    route = F.coalesce(routes[urls.url_path(url)], F.lit("other"))
+    routed = with_columns_once(requests, {"route": route, "query": urls.url_query(url)})
+    found = {
+        name: F.when(F.col("route") == own_route, urls.find_parameter(F.col("query"), name))
+        for name, own_route in PARAMETERS.items()
+    }
+    texts = {f"{name}_text": urls.parameter_value(F.col(name)) for name in PARAMETERS}
+    return with_columns_once(with_columns_once(routed, found), texts)
+
+
 def _finite_decimal(text: Column) -> Column:
     is_decimal = numbers.is_spelled_as(text, numbers.DECIMAL)
     return F.when(is_decimal, numbers.finite_or_null(text.try_cast("double")))

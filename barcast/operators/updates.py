@@ -59,6 +59,6 @@ def mark_replaced(stored: DataFrame, effective: DataFrame) -> DataFrame:
 
 
 def replace_sessions(stored: DataFrame, effective: DataFrame) -> DataFrame:
-    """``stored`` with each updated session reduced to its update."""
-    kept = mark_replaced(stored, effective).where(~F.col("is_replaced"))
-    return kept.drop("is_replaced").unionByName(effective)
+    """``stored``, whose sessions must be small, with each updated one reduced to its update."""
+    kept = stored.join(effective, list(SESSION), "left_anti")
+    return kept.select(*stored.columns).unionByName(effective)

@@ -15,7 +15,7 @@ from barcast.operators import updates as feed
 from barcast.operators.incremental import IS_NEW
 from barcast.schemas import BAR_VALUES, FEATURE_VALUES, SESSION, UPDATES, WINDOW, require_columns
 from barcast.sources.scratch import materialize, scratch_scope
-from barcast.sources.tables import read_table, upsert_table, write_table
+from barcast.sources.tables import read_for_update, read_table, upsert_table, write_table
 
 
 def upsert_prices(updates: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
@@ -42,8 +42,8 @@ def refresh_features(
     require_columns(stored, FEATURE_VALUES, "the features table")
     effective = materialize(feed.effective_updates(updates, stored))
 
-    month_counts = incremental.count_by_month(stored)
-    nearby = incremental.rows_in_reach(stored, effective, month_counts, window)
+    counts = incremental.count_by_month(stored), incremental.count_by_month(effective)
+    nearby = incremental.rows_in_reach(stored, *counts, window)
     marked = feed.mark_replaced(nearby, effective)
     kept = marked.where(~F.col("is_replaced")).drop("is_replaced")
     revised = materialize(incremental.revise_features(kept, effective, window))
@@ -76,6 +76,6 @@ def _set_aside_undated(updates: DataFrame, table: str, quarantine: str | None) -
 
 def _open_for_updates(spark: SparkSession, table: str) -> DataFrame:
     """The stored table; one that has never taken updates is first given the columns for them."""
-    stored = read_table(spark, table)
+    stored = read_for_update(spark, table)
     require_columns(stored, BAR_VALUES, table)
     return stored if "origin" in stored.columns else write_table(feed.as_updatable(stored), table)

@@ -48,7 +48,8 @@ def restore_files(lines: DataFrame, root: str, in_parts: bool = True) -> dict[st
 def _file_writer(root: SharedPath) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Spark's writers cannot name a file, so tasks stream their sorted lines out themselves.
 
-    A file gets its name only when it is whole, which makes retries and watching streams safe.
+    They use Arrow's clients for the file system. A file gets its name only when it is whole, which
+    makes retries and watching streams safe.
     """
     uri = str(root).removeprefix("file:").replace("s3a://", "s3://", 1)
 

@@ -9,6 +9,7 @@ This relies on atomic folder renames, as in HDFS, and on one writer per path at
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from barcast.sources.paths import SharedPath
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def publishing(spark: SparkSession, path: object, overwrite: bool = True) -> Iterator[SharedPath]:
@@ -33,6 +36,7 @@ def publishing(spark: SparkSession, path: object, overwrite: bool = True) -> Ite
         raise
     staging.rename(_ready(target) if target.exists() else target)
     settle(spark, path)
+    logger.info("published %s", target)
 
 
 def published(spark: SparkSession, path: object) -> SharedPath:

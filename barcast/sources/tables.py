@@ -64,6 +64,12 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return small_table(spark, [], schema)
 
 
+def read_for_update(spark: SparkSession, path: str) -> DataFrame:
+    """``read_table`` for the table's writer: the files it reads stay put until its next change."""
+    settle(spark, path)
+    return read_table(spark, path)
+
+
 def write_table(df: DataFrame, path: str, change_id: str | None = None) -> DataFrame:
     """Publish ``df`` as the whole table and return the stored rows."""
     spark = df.sparkSession

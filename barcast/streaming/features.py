@@ -96,12 +96,12 @@ def latest_predictions(
         return with_prediction(latest_features(recent, window).select(*SESSION, *FEATURES), forest)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = materialize(batch.select(*INSTRUMENT).distinct())
+        touched = batch.select(*INSTRUMENT).distinct()
         stored = tables.read_table(batch.sparkSession, recent_path)
         before = join_lookup(stored, touched, INSTRUMENT, "left_semi").select(*stored.columns)
         merged = updates.replace_sessions(before, updates.effective_updates(batch, before))
         recent = materialize(incremental.recent_rows(merged, window))
-        tables.upsert_table(recent, recent_path, INSTRUMENT, removed=touched)
+        tables.upsert_table(recent, recent_path, INSTRUMENT)
         tables.upsert_table(predict(recent), latest_path, INSTRUMENT)
 
     if not tables.table_exists(spark, latest_path):
@@ -122,8 +122,9 @@ def _absorb_bars(bars: DataFrame, batch_no: int, output: str, window: int) -> Da
         tables.write_table(with_features(bars, window).select("*", stamp), table, change_id)
     elif tables.last_change_id(spark, table) != change_id:
         stored = tables.read_table(spark, table, STREAMED_FEATURES)
-        month_counts = tables.read_table(spark, counts_table, counts.schema)
-        nearby = incremental.rows_in_reach(stored, bars, month_counts, window)
+        all_counts = tables.read_table(spark, counts_table, counts.schema)
+        own_counts = all_counts.where(F.col("batch_no") == batch_no)
+        nearby = incremental.rows_in_reach(stored, all_counts, own_counts, window)
         revised = materialize(incremental.revise_features(nearby, bars, window))
         current = revised.drop(IS_NEW).withColumn("batch_no", stamp)
         tables.upsert_table(current, table, ["bar_id"], revised.where(~F.col(IS_NEW)), change_id)

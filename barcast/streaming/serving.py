@@ -80,7 +80,7 @@ def answer_with_reloads(
             switches = history.where((F.col("batch_no") == batch_no) & F.isnotnull("model_id"))
             since = switches.agg(F.min("received_at").cast("string")).first()[0]
             answered = (
-                tables.read_table(session, responses_path)
+                tables.read_for_update(session, responses_path)
                 .where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
                 .withColumnRenamed("model_id", "answered_by")
                 .drop("prediction")
@@ -109,7 +109,7 @@ def monitor_requests(
     """
     parsed = parse_requests(read_feed(spark, feed, REQUESTS, pace))
     hour = hour_start(F.col("received_at")).alias("hour_start")
-    distinct = parsed.select("request_id", hour, "route", *FEATURES).dropDuplicates(["request_id"])
+    distinct = _once_each(parsed.select("request_id", hour, "route", *FEATURES))
     hourly = (
         with_prediction(distinct, load_model(spark, model_path))
         .groupBy("hour_start")
@@ -134,3 +134,19 @@ def monitor_requests(
         return for_each_batch(hourly, store, output, pace, "update")
     finally:
         spark.conf.unset(_STATE_STORE_SETTING)
+
+
+def _once_each(requests: DataFrame) -> DataFrame:
+    """Drop repeated requests from a stream.
+
+    A stream's ``dropDuplicates`` has no step before the shuffle, so a much-repeated request would
+    swamp one task. Each task therefore thins out its own copies first.
+    """
+
+    def thin_out(batches):
+        import numpy as np
+
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    return requests.mapInArrow(thin_out, requests.schema).dropDuplicates(["request_id"])

@@ -1,13 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from barcast.operators.blocks import BLOCK_ROWS_SETTING
-from barcast.operators.joins import BROADCAST_BYTES_SETTING
 from barcast.sources.paths import SharedPath
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -71,7 +75,5 @@ def stop_before_rename(monkeypatch):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths meant for large ones: split keys and salted joins."""
-    configure(BLOCK_ROWS_SETTING, 40)
-    configure(BROADCAST_BYTES_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

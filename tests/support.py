@@ -7,6 +7,8 @@ import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast import schemas
+from barcast.operators.blocks import BLOCK_ROWS_SETTING
+from barcast.operators.joins import BROADCAST_BYTES_SETTING
 from barcast.sources.dataset import TABLES, table_path
 from barcast.sources.local import small_table
 from barcast.sources.raw_files import archive_folders
@@ -15,6 +17,13 @@ HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 FIRST_DAY = date(2020, 1, 1)
 NOON = datetime(2025, 3, 3, 12)
 
+# Settings under which small inputs take the paths meant for large ones: split keys, salted joins.
+AS_IF_LARGE = {
+    BLOCK_ROWS_SETTING: "40",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""

@@ -35,6 +35,19 @@ def test_the_latest_message_replaces_its_session_whenever_it_is_merged(spark, ta
     assert rows_of(undated.select("update_id", "reason")) == [(6, "undated")]
 
 
+@pytest.mark.parametrize("stopped_before", ["_replaced", "table/_changes/0"])
+def test_a_stopped_merge_leaves_the_table_whole_and_can_be_rerun(
+    spark, table, stop_before_rename, stopped_before
+):
+    write_table(bars_table(spark, [bar(1, 0), bar(2, 1)]), table)
+    updates = updates_table(spark, [update(1, 0, 1, volume=5.0)])
+    stop_before_rename(stopped_before)
+    with pytest.raises(OSError, match="on purpose"):
+        maintenance.upsert_prices(updates, table)
+    assert rows_of(read_table(spark, table).select("volume")) == [(1,), (1,)]
+    assert_same_rows(maintenance.upsert_prices(updates, table).select("volume"), [(1.0,), (5.0,)])
+
+
 def test_updates_of_the_wrong_shape_are_refused(spark, table):
     with pytest.raises(SchemaError, match="received_at is missing"):
         maintenance.upsert_prices(updates_table(spark, []).drop("received_at"), table)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.operators.blocks import BLOCK_ROWS_SETTING
+from barcast.operators.features import with_features
 from barcast.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
 from barcast.queries import evaluation, ingest, inputs, serving
-from tests.support import assert_same_rows
+from barcast.sources.scratch import materialize
+from tests.support import assert_same_rows, bar, bars_table
 
 # The JVM does not compile longer methods, and runs them many times slower.
 JIT_LIMIT = 8000
@@ -22,6 +24,10 @@ def plan_of(df, mode="simple"):
     return text.getvalue()
 
 
+def longest_method(df):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))))
+
+
 def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
@@ -48,8 +54,15 @@ def test_scoring_and_parsing_are_compiled_and_need_no_shuffle(spark, small_dir,
     result = query(spark, small_dir)
     assert shuffles(plan_of(result)) == 0
     assert "Python" not in plan_of(result)
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
-    assert max(map(int, sizes)) < JIT_LIMIT
+    assert longest_method(result) < JIT_LIMIT
+
+
+def test_the_search_among_very_many_blocks_is_compiled(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure(BLOCK_ROWS_SETTING, 2)
+    one_bar = bars_table(spark, [bar(0, 0)])
+    bars = materialize(one_bar.withColumn("bar_id", F.explode(F.sequence(F.lit(1), F.lit(10**5)))))
+    assert longest_method(with_features(bars, window=2)) < JIT_LIMIT
 
 
 def test_latest_bars_are_picked_before_the_shuffle(spark, small_dir):
