@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barcast.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.barcast.broadcastBytes"
-BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES = 64 << 20
 
 # Only the most frequent keys are salted; any other holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
@@ -35,13 +35,10 @@ def join_lookup(
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n")))
-    share = F.col("_n") / counts.agg(F.sum("_n")).scalar()
-    frequent = F.broadcast(
-        counts.orderBy(F.desc("_n"), *keys)
-        .limit(SALTED_KEYS)
-        .select(*keys, F.ceil(share * 4 * n_tasks).alias("_n_salts"))
-    )
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
+    top = materialize(counts.orderBy(F.desc("_n")).limit(SALTED_KEYS))
+    share = F.col("_n") / top.agg(F.sum("_n")).scalar()
+    frequent = F.broadcast(top.select(*keys, F.ceil(share * 4 * n_tasks).alias("_n_salts")))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = rows.join(frequent, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt")

@@ -31,6 +31,11 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._path.getParent().toString())
 
+    @property
+    def depth(self) -> int:
+        """How many names the path has below the root."""
+        return self._path.depth()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

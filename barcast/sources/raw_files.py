@@ -11,11 +11,12 @@ whose name starts with ``_`` or ``.`` or holds a colon.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barcast.functions.csv_text import SUFFIX
 from barcast.schemas import ASSET_CLASSES, FILE
@@ -25,8 +26,8 @@ from barcast.sources.scratch import materialize
 TEXT_SCHEMA = "line_text string"
 PARTS = "parts"
 
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}"}
-_PART_NAME = r"\A([0-9]+)-(.*)"
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+_PART = rf"\A{PARTS}/([0-9]+)-([^/]*)\z"
 _POSITION_IN_TASK = (1 << 33) - 1
 
 
@@ -42,28 +43,15 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     are numbered once and stored, because a second scan may be split differently after executors
     have come or gone.
     """
-    read = spark.read.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS).text
-    scans = []
-    for asset_class, folder in folders.items():
-        scans.append(_scan(read, str(folder), asset_class, folder))
-        if SharedPath(spark, f"{folder}/{PARTS}").exists():
-            scans.append(_as_parts(_scan(read, f"{folder}/{PARTS}", asset_class, folder)))
-    return materialize(number_lines(reduce(DataFrame.unionByName, scans)))
+    return materialize(number_lines(_scan(spark, spark.read, folders)))
 
 
 def stream_lines(
     spark: SparkSession, folders: Mapping[str, str], options: Mapping[str, object]
 ) -> DataFrame:
     """The lines of whole CSV files as they land; ``number_lines`` orders each micro-batch."""
-    read = spark.readStream.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS, **options).text
-    scans = []
-    for asset_class, folder in folders.items():
-        scans.append(_scan(read, str(folder), asset_class, folder))
-        # Written as a glob, the folder of parts need not exist when the stream starts.
-        parts = _as_parts(_scan(read, f"{folder}/{{{PARTS}}}", asset_class, folder))
-        is_whole = F.assert_true(F.col("part_no") == 0, "a stream cannot load a file in parts")
-        scans.append(parts.where(is_whole.isNull()))
-    return reduce(DataFrame.unionByName, scans)
+    is_whole = F.assert_true(F.col("part_no") == 0, "a stream cannot load a file in parts")
+    return _scan(spark, spark.readStream.options(**options), folders).where(is_whole.isNull())
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -84,23 +72,36 @@ def part_path(file_name: Column, part_no: Column) -> Column:
     return F.when((part_no == 0) & is_listed, file_name).otherwise(as_part)
 
 
-def _scan(read: Callable[[str], DataFrame], path: str, asset_class: str, folder: str) -> DataFrame:
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return read(path).select(
-        F.lit(asset_class).alias("security_name"),
-        F.lit(str(folder)).alias("folder"),
-        file_name.alias("file_name"),
-        F.lit(0).cast("bigint").alias("part_no"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        "line_text",
+def _scan(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folders: Mapping[str, str]
+) -> DataFrame:
+    """One scan per folder, however many files it holds; other subfolders are ignored."""
+    reader = reader.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS)
+    scans = [
+        reader.text(str(folder)).select(
+            F.lit(asset_class).alias("security_name"),
+            F.lit(str(folder)).alias("folder"),
+            _path_within(SharedPath(spark, folder)).alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            "line_text",
+        )
+        for asset_class, folder in folders.items()
+    ]
+    path = F.col("path")
+    is_file = ~path.contains("/")
+    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    name_of_part = F.url_decode(F.regexp_extract(decoded, _PART, 2))
+    number_of_part = F.regexp_extract(path, _PART, 1).try_cast("bigint")
+    return (
+        reduce(DataFrame.unionByName, scans)
+        .where(is_file | path.rlike(_PART))
+        .withColumn("file_name", F.when(is_file, decoded).otherwise(name_of_part))
+        .withColumn("part_no", F.when(is_file, 0).otherwise(number_of_part))
+        .drop("path")
     )
 
 
-def _as_parts(scanned: DataFrame) -> DataFrame:
-    return scanned.withColumns(
-        {
-            "part_no": F.regexp_extract("file_name", _PART_NAME, 1).try_cast("bigint"),
-            "file_name": F.url_decode(F.regexp_extract("file_name", _PART_NAME, 2)),
-        }
-    )
+def _path_within(folder: SharedPath) -> Column:
+    up_to_folder = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{{folder.depth}}}/"
+    return F.regexp_replace("_metadata.file_path", up_to_folder, "")

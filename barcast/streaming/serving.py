@@ -100,16 +100,18 @@ def monitor_requests(
     feed: str,
     model_path: str,
     output: str,
+    max_lateness: str | None = None,
     pace: Pace = UNTIL_DRAINED,
 ) -> StreamingQuery:
     """Keep the table ``hourly`` current: traffic, rejections and the level of the predictions.
 
     A request counts once however late its copy comes, so the ids seen are never forgotten. They are
-    kept in RocksDB, on disk and off the heap, unless the session names another state store.
+    kept in RocksDB, on disk and off the heap, unless the session names another state store. A
+    ``max_lateness`` such as ``"30 days"`` bounds that state, and ignores requests later than that.
     """
     parsed = parse_requests(read_feed(spark, feed, REQUESTS, pace))
     hour = hour_start(F.col("received_at")).alias("hour_start")
-    distinct = _once_each(parsed.select("request_id", hour, "route", *FEATURES))
+    distinct = _once_each(parsed.select("request_id", hour, "route", *FEATURES), max_lateness)
     hourly = (
         with_prediction(distinct, load_model(spark, model_path))
         .groupBy("hour_start")
@@ -136,7 +138,7 @@ def monitor_requests(
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def _once_each(requests: DataFrame) -> DataFrame:
+def _once_each(requests: DataFrame, max_lateness: str | None) -> DataFrame:
     """Drop repeated requests from a stream.
 
     A stream's ``dropDuplicates`` has no step before the shuffle, so a much-repeated request would
@@ -149,4 +151,9 @@ def _once_each(requests: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
 
-    return requests.mapInArrow(thin_out, requests.schema).dropDuplicates(["request_id"])
+    thinned = requests.mapInArrow(thin_out, requests.schema)
+    if max_lateness is None:
+        return thinned.dropDuplicates(["request_id"])
+    hour_end = F.timestamp_add("HOUR", F.lit(1), "hour_start").cast("timestamp")
+    timed = thinned.withColumn("hour_end", hour_end).withWatermark("hour_end", max_lateness)
+    return timed.dropDuplicates(["request_id", "hour_end"])

@@ -120,6 +120,7 @@ def write_archive(root, files):
     for folder in schemas.ASSET_CLASSES:
         (root / folder).mkdir(parents=True, exist_ok=True)
     for path, lines in files.items():
+        (root / path).parent.mkdir(exist_ok=True)
         (root / path).write_bytes("\n".join(lines).encode())
     return archive_folders(str(root))
 

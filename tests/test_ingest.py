@@ -14,6 +14,7 @@ from barcast.sources.csv_files import read_csv
 from barcast.sources.local import small_table
 from barcast.sources.raw_files import read_lines
 from barcast.sources.tables import read_table
+from barcast.streaming.prices import ingest_files
 from tests.support import HEADER, assert_same_rows, bar, bars_table, day, rows_of, write_archive
 
 
@@ -92,10 +93,12 @@ def test_odd_file_names_survive_real_files(spark, tmp_path):
     files |= {"etfs/NA.csv": [HEADER, line(0)], "etfs/NA.csv.tmp": [HEADER, line(0)]}
     folders = restore_files(lines_table(spark, files), str(tmp_path / "raw files"))
     prices = etl.build_prices(spark, folders, str(tmp_path / "prices"))
-    assert_same_rows(
-        prices.select("security_name", "symbol", "series"),
-        [("stocks", name.split(".")[0], name) for name in names] + [("ETFs", "NA", "NA")],
-    )
+    ingest_files(spark, folders, str(tmp_path / "stream")).awaitTermination()
+    for table in (prices, read_table(spark, str(tmp_path / "stream/prices"))):
+        assert_same_rows(
+            table.select("security_name", "symbol", "series"),
+            [("stocks", name.split(".")[0], name) for name in names] + [("ETFs", "NA", "NA")],
+        )
 
 
 def test_a_name_cannot_lead_out_of_its_folder(spark, tmp_path):

@@ -70,10 +70,9 @@ def run(feed, stop_before_rename):
 def test_each_landing_file_is_loaded_once(spark, tmp_path, output, stop_before_rename):
     folders = write_archive(tmp_path, {"stocks/A+B.csv": [HEADER, ",1", ",1", ",junk"]})
     prices.ingest_files(spark, folders, output).awaitTermination()
-    (tmp_path / "etfs/parts").mkdir()
     later = {"etfs/A B.csv": ["Open,Date,High,Low,Close,Adj Close,Volume", "2"]}
     later |= {"etfs/C.csv.tmp": [HEADER, ",3"], "etfs/parts/00000-_D.csv": [HEADER, ",4"]}
-    write_archive(tmp_path, later)
+    write_archive(tmp_path, later | {"etfs/old/E.csv": [HEADER, ",5"]})
 
     stop_before_rename("prices/batch_no=1")
     with pytest.raises(StreamingQueryException, match="on purpose"):
@@ -85,7 +84,6 @@ def test_each_landing_file_is_loaded_once(spark, tmp_path, output, stop_before_r
 
 
 def test_a_file_in_parts_is_not_loaded_in_part(spark, tmp_path, output):
-    (tmp_path / "etfs/parts").mkdir(parents=True)
     files = {"etfs/A.csv": [HEADER, ",1"], "etfs/parts/00001-A.csv": [",2"]}
     with pytest.raises(StreamingQueryException, match="cannot load a file in parts"):
         prices.ingest_files(spark, write_archive(tmp_path, files), output).awaitTermination()
@@ -203,6 +201,20 @@ def test_hours_count_each_request_once_in_any_time_zone(spark, configure, run, f
     )
 
 
+def test_a_lateness_limit_bounds_the_ids_that_are_remembered(spark, run, feed, output, model):
+    runs = []
+
+    def start():
+        runs.append(serving.monitor_requests(spark, feed, model, output, max_lateness="1 day"))
+        return runs[-1]
+
+    old, new = request(1, 0, "/"), request(2, 7 * 24 * 60, "/")
+    run(start, [requests_table(spark, [old, old, new])] * 2)
+    remembered = {op.operatorName: op.numRowsTotal for op in runs[-1].lastProgress.stateOperators}
+    assert remembered["dedupe"] == 1
+    assert rows_of(read_table(spark, f"{output}/hourly").select("n_requests")) == [(1,), (1,)]
+
+
 def test_a_retraining_that_stopped_before_promotion_is_completed(spark, run, feed, output, model):
     table, served = f"{output}/features", f"{output}/registry"
     build_features(bars_table(spark, [bar(n, n, 5.0) for n in range(80)]), table)

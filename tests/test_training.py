@@ -1,5 +1,6 @@
 """Jobs that draw, estimate or fit: exact counts, stated error bounds and held-out accuracy."""
 
+import json
 import math
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.errors import mse
 from barcast.models import registry, store
-from barcast.models.fitting import NoExamplesError
+from barcast.models.fitting import ForestSettings, NoExamplesError
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
 from barcast.operators.baselines import fit_instrument_baselines
@@ -21,11 +22,19 @@ from barcast.queries.ingest_sql import ARCHIVE_FEATURES
 from barcast.schemas import FEATURES, INSTRUMENT
 from barcast.sources.scratch import materialize
 from tests import brute_force
+from tests.small_market import write_small_market
 from tests.support import assert_same_rows, bar, bars_table, day, run_sql
 
 INPUTS = list(FEATURES)
 
 
+@pytest.fixture(scope="module", params=["small market", "full tables"])
+def data_dir(request, data_dir, tmp_path_factory):
+    if request.param == "small market":
+        return write_small_market(tmp_path_factory.mktemp("market"))
+    return data_dir
+
+
 @pytest.fixture(scope="module")
 def examples(data_dir):
     """All examples with the start-up model's prediction, as DuckDB finds them."""
@@ -201,13 +210,54 @@ def test_only_a_better_model_is_promoted(spark, tmp_path, features, earlier_and_
     assert first.promoted and first.new_mse < first.mean_mse
 
     second = model_selection.retrain_and_promote(
-        features, served, str(tmp_path / "second"), model_selection.ForestSettings(max_depth=1)
+        features, served, str(tmp_path / "second"), ForestSettings(max_depth=1)
     ).first()
     assert second.served_mse == pytest.approx(first.new_mse)
     assert not second.promoted
     assert registry.served_model_path(spark, served).endswith("first")
 
 
+def test_edited_models_are_stored_apart(spark, tmp_path, data_dir, features, examples):
+    def error_of(path):
+        predictions = store.load_model(spark, path).predict(examples[INPUTS].to_numpy())
+        return ((predictions - examples.label) ** 2).mean()
+
+    original = inputs.startup_model_path(spark, data_dir)
+    pruned, refreshed = str(tmp_path / "pruned"), str(tmp_path / "refreshed")
+    steps = model_selection.select_forest_trees(features, original, pruned).toPandas()
+    model_selection.refresh_leaf_values(features, original, refreshed)
+    assert error_of(original) == pytest.approx(((examples.prediction - examples.label) ** 2).mean())
+    assert error_of(original) == pytest.approx(steps.mse.iloc[-1])
+    assert error_of(pruned) == pytest.approx(steps.mse.min())
+    assert error_of(refreshed) < error_of(original)
+    assert training.select_forest_trees(spark, data_dir).toPandas().tree_no.equals(steps.tree_no)
+
+
+def test_each_stored_tree_is_whole_and_saw_a_bootstrap_sample(spark, data_dir, examples):
+    trees = training.save_model(spark, data_dir).collect()
+    assert sorted(tree.tree_no for tree in trees) == list(range(20))
+    for _, n_nodes, n_volume_splits, n_price_splits, n_samples in trees:
+        assert n_nodes == 2 * (n_volume_splits + n_price_splits) + 1
+        assert n_samples == pytest.approx(len(examples), abs=5 * math.sqrt(len(examples)))
+
+
+def test_shuffled_errors_agree_with_real_shuffles(spark, data_dir, examples):
+    forest, rng = inputs.startup_model(spark, data_dir), np.random.default_rng(0)
+    repeated = examples.loc[examples.index.repeat(5)]
+    for row in evaluation.permutation_importance(spark, data_dir).collect():
+        name = row.feature_name
+        shuffled = repeated.assign(**{name: rng.permutation(repeated[name])})
+        errors = forest.predict(shuffled[INPUTS].to_numpy()) - shuffled.label
+        assert row.mae == pytest.approx((examples.prediction - examples.label).abs().mean())
+        assert row.shuffled_mae == pytest.approx(errors.abs().mean(), rel=0.02)
+
+
+def test_responses_parse_back_to_their_predictions(spark, data_dir):
+    rows = serving.format_responses(spark, data_dir).collect()
+    assert rows
+    assert all(json.loads(row.response) == {"predictions": [[row.prediction]]} for row in rows)
+
+
 def test_a_single_session_of_equal_bars_can_be_trained_on(spark, tmp_path):
     flat = with_features(bars_table(spark, [bar(n, 0, 5.0) for n in range(60)]))
     stages = model_selection.boost_volume_model(flat, str(tmp_path / "boosted"), n_trees=2)
