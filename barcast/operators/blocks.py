@@ -16,28 +16,23 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast import settings
 from barcast.operators.rows import with_columns_once
 
-BLOCK_ROWS_SETTING = "spark.barcast.blockRows"
-BLOCK_ROWS = 50_000
-
 # Blocks grow once the sample would exceed this size, so there are at most about 50,000 cuts
 # whatever the size of the table. That bounds everything that is broadcast here.
 MAX_SAMPLE_ROWS = 10_000_000
 SAMPLES_PER_BLOCK = 200
+# About one in this many rows of a large key is copied into the next block.
+ROWS_PER_COPY = 8
 
 BLOCK = "_block"
 IS_COPY = "_is_copy"
 
 
-def block_size(spark: SparkSession) -> int:
-    """How many rows of one key a task is given before the key is shared among tasks."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
-
-
 class Blocks:
     """``df`` cut into blocks; evaluate expressions over ``window`` on ``rows``, then ``finish``.
 
@@ -112,12 +107,13 @@ def _choose_edges(
     They lie ``lookback`` sampled rows apart, hence at least that many real rows.
     """
     spark = df.sparkSession
-    block_rows = block_size(spark)
+    block_rows = settings.block_rows(spark)
     n_rows = df.count()
     if n_rows <= block_rows:
         return None, 0
 
-    stride = max(min(SAMPLES_PER_BLOCK, block_rows), min(8 * lookback, block_rows), lookback + 1)
+    wanted = max(SAMPLES_PER_BLOCK, ROWS_PER_COPY * lookback)
+    stride = max(min(wanted, block_rows), lookback + 1)
     fraction = min(1.0, stride / block_rows, MAX_SAMPLE_ROWS / n_rows)
     in_order = Window.partitionBy(*keys).orderBy(*order)
     position = F.struct(*order)

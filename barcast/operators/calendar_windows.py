@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast import settings
 from barcast.functions.numbers import finite_or_null
-from barcast.operators.blocks import block_size, with_count_at_most
+from barcast.operators.blocks import with_count_at_most
 from barcast.operators.features import dated
 from barcast.operators.joins import join_lookup
 from barcast.operators.rolling import middle_of
@@ -39,7 +40,7 @@ def calendar_day_features(bars: DataFrame, days: int = WINDOW) -> DataFrame:
         F.explode(periods).alias("period"),
     )
     sizes = quotes.groupBy(*_PERIOD).count()
-    busy = materialize(sizes.where(F.col("count") > block_size(bars.sparkSession)))
+    busy = materialize(sizes.where(F.col("count") > settings.block_rows(bars.sparkSession)))
 
     if busy.isEmpty():
         features = _quiet_features(quotes, days)

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import settings
 from barcast.sources.scratch import materialize
 
-BROADCAST_BYTES_SETTING = "spark.barcast.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
-
 # Only the most frequent keys are salted; any other holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
 
@@ -26,7 +24,7 @@ def join_lookup(
     ``lookup`` is measured first, so it should be stored data. If it is small it is broadcast.
     Otherwise each frequent key is spread over as many tasks as its share of the rows calls for.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    limit = settings.broadcast_bytes(rows.sparkSession)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -34,7 +32,7 @@ def join_lookup(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = settings.shuffle_tasks(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
     top = materialize(counts.orderBy(F.desc("_n")).limit(SALTED_KEYS))
     share = F.col("_n") / top.agg(F.sum("_n")).scalar()

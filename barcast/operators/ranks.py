@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from barcast import settings
 from barcast.functions.numbers import constant_array
 from barcast.operators.rows import with_bin
 
@@ -27,7 +28,7 @@ class ValueBands:
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
-        self._n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._n_tasks = settings.shuffle_tasks(df.sparkSession)
         n_cuts = min(max(MIN_CUTS, 4 * self._n_tasks), MAX_CUTS)
         shares = constant_array(np.linspace(0, 1, n_cuts))
         quantiles = df.agg(*(F.percentile_approx(c, shares, 4 * n_cuts) for c in columns)).first()

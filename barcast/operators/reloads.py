@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import settings
 from barcast.models.catalog import Catalog
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
-from barcast.operators.blocks import Blocks, block_size, with_count_at_most
+from barcast.operators.blocks import Blocks, with_count_at_most
 from barcast.operators.requests import parse_requests
 from barcast.sources.local import small_table
 from barcast.sources.scratch import materialize
@@ -52,7 +53,7 @@ def with_active_model(requests: DataFrame, reloads: DataFrame, startup_id: int)
     """
     switches = reloads.where(F.col("model_id").isNotNull()).select(*LOG_ORDER, "model_id")
     n_switches = switches.count()
-    if n_switches <= block_size(requests.sparkSession):
+    if n_switches <= settings.block_rows(requests.sparkSession):
         assigned = _search_switches(requests, switches, n_switches)
     else:
         assigned = _carry_switches(requests, switches)

@@ -9,6 +9,9 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -121,10 +124,6 @@ def _slide_frames(df: DataFrame, outputs: Mapping[str, Trailing]) -> DataFrame:
     specs = {name: astuple(spec) for name, spec in outputs.items()}
 
     def slide(batches):
-        import numpy as np
-        import pandas as pd
-        import pyarrow as pa
-
         tails = {name: np.full(rows - 1, np.nan) for name, (_, _, rows) in specs.items()}
         for batch in batches:
             depth = batch[_DEPTH].to_numpy()

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import posixpath
+import uuid
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +43,7 @@ def restore_files(lines: DataFrame, root: str, in_parts: bool = True) -> dict[st
         .repartition(*piece)
         .sortWithinPartitions(*piece, "line_id")
         .select(F.concat_ws("/", "folder", path).alias("path"), "line_text")
-        .mapInPandas(_file_writer(SharedPath(spark, root)), "path string")
+        .mapInArrow(_file_writer(SharedPath(spark, root)), "path string")
         .write.format("noop")
         .mode("append")
         .save()
@@ -45,7 +51,7 @@ def restore_files(lines: DataFrame, root: str, in_parts: bool = True) -> dict[st
     return folders
 
 
-def _file_writer(root: SharedPath) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _file_writer(root: SharedPath) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
     """Spark's writers cannot name a file, so tasks stream their sorted lines out themselves.
 
     They use Arrow's clients for the file system. A file gets its name only when it is whole, which
@@ -53,20 +59,19 @@ def _file_writer(root: SharedPath) -> Callable[[Iterator[pd.DataFrame]], Iterato
     """
     uri = str(root).removeprefix("file:").replace("s3a://", "s3://", 1)
 
-    def write_files(batches):
-        import itertools
-        import posixpath
-        import uuid
-
-        import pyarrow.fs
+    def texts_by_path(batches):
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line_text"])
+            yield from zip(runs.values.to_pylist(), pc.binary_join(lines, "\n"))
 
-        storage, base = pyarrow.fs.FileSystem.from_uri(uri)
-        runs = (run for batch in batches for run in batch.groupby("path", sort=False))
-        for path, of_file in itertools.groupby(runs, key=lambda run: run[0]):
+    def write_files(batches):
+        storage, base = FileSystem.from_uri(uri)
+        for path, texts in itertools.groupby(texts_by_path(batches), key=itemgetter(0)):
             unfinished = f"{base}/.{uuid.uuid4().hex}"
             with storage.open_output_stream(unfinished, compression=None) as out:
-                for _, run in of_file:
-                    out.write(("\n".join(run["line_text"]) + "\n").encode())
+                for _, text in texts:
+                    out.writelines([text.as_buffer(), b"\n"])
             storage.create_dir(posixpath.dirname(f"{base}/{path}"))
             storage.move(unfinished, f"{base}/{path}")
         yield from ()

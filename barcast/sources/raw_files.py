@@ -12,12 +12,14 @@ whose name starts with ``_`` or ``.`` or holds a colon.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from barcast import settings
 from barcast.functions.csv_text import SUFFIX
 from barcast.schemas import ASSET_CLASSES, FILE
 from barcast.sources.paths import SharedPath
@@ -43,7 +45,8 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     are numbered once and stored, because a second scan may be split differently after executors
     have come or gone.
     """
-    return materialize(number_lines(_scan(spark, spark.read, folders)))
+    with packing_small_files(spark):
+        return materialize(number_lines(_scan(spark, spark.read, folders)))
 
 
 def stream_lines(
@@ -54,6 +57,15 @@ def stream_lines(
     return _scan(spark, spark.readStream.options(**options), folders).where(is_whole.isNull())
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, scans share out files by their true size.
+
+    Spark counts 4 MB extra for every file, far more than a daily history holds. That would make a
+    multitude of tiny tasks, and leave the few large files together in one.
+    """
+    return settings.unless_set(spark, "spark.sql.files.openCostInBytes", "32k")
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give freshly scanned lines a ``line_id`` that ascends within each file.
 
@@ -103,5 +115,7 @@ def _scan(
 
 
 def _path_within(folder: SharedPath) -> Column:
-    up_to_folder = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{{folder.depth}}}/"
-    return F.regexp_replace("_metadata.file_path", up_to_folder, "")
+    """The scanned file's path below ``folder``, from ``file:/path`` or ``scheme://host/path``."""
+    uri = F.col("_metadata.file_path")
+    n_before = F.when(uri.contains("://"), folder.depth + 3).otherwise(folder.depth + 1)
+    return F.element_at(F.split(uri, "/", n_before + 1), -1)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barcast.operators import ingest
 from barcast.plans.maintenance import upsert_prices
 from barcast.schemas import UPDATES
-from barcast.sources.raw_files import number_lines, stream_lines
+from barcast.sources.raw_files import number_lines, packing_small_files, stream_lines
 from barcast.sources.scratch import materialize
 from barcast.sources.tables import append_batch
 from barcast.streaming.feeds import UNTIL_DRAINED, Pace, for_each_batch, read_feed
@@ -26,7 +26,9 @@ def ingest_files(
         append_batch(ingest.rejected_lines(classified), f"{output}/quarantine", batch_no)
         append_batch(ingest.accepted_bars(classified), f"{output}/prices", batch_no)
 
-    return for_each_batch(stream_lines(spark, folders, pace.source_options()), load, output, pace)
+    lines = stream_lines(spark, folders, pace.source_options())
+    with packing_small_files(spark):
+        return for_each_batch(lines, load, output, pace)
 
 
 def upsert_feed(

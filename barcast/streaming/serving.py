@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast import settings
 from barcast.functions.times import hour_start
 from barcast.models.catalog import load_catalog
 from barcast.models.registry import served_model_path
@@ -128,14 +130,8 @@ def monitor_requests(
     def store(changed_hours: DataFrame, _: int) -> None:
         tables.upsert_table(changed_hours, f"{output}/hourly", ["hour_start"])
 
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+    with settings.unless_set(spark, _STATE_STORE_SETTING, _ROCKSDB):
         return for_each_batch(hourly, store, output, pace, "update")
-    # A stream copies the session's settings as it starts, so the choice need not outlast that.
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return for_each_batch(hourly, store, output, pace, "update")
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def _once_each(requests: DataFrame, max_lateness: str | None) -> DataFrame:
@@ -146,8 +142,6 @@ def _once_each(requests: DataFrame, max_lateness: str | None) -> DataFrame:
     """
 
     def thin_out(batches):
-        import numpy as np
-
         for batch in batches:
             yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
 

@@ -7,8 +7,7 @@ import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast import schemas
-from barcast.operators.blocks import BLOCK_ROWS_SETTING
-from barcast.operators.joins import BROADCAST_BYTES_SETTING
+from barcast.settings import BLOCK_ROWS, BROADCAST_BYTES
 from barcast.sources.dataset import TABLES, table_path
 from barcast.sources.local import small_table
 from barcast.sources.raw_files import archive_folders
@@ -19,8 +18,8 @@ NOON = datetime(2025, 3, 3, 12)
 
 # Settings under which small inputs take the paths meant for large ones: split keys, salted joins.
 AS_IF_LARGE = {
-    BLOCK_ROWS_SETTING: "40",
-    BROADCAST_BYTES_SETTING: "0",
+    BLOCK_ROWS: "40",
+    BROADCAST_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

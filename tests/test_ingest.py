@@ -1,15 +1,19 @@
 """Loading raw files. All file contents, the broken ones too, are made up for these tests."""
 
+import csv
+import io
 import math
+import random
 from datetime import date
 
 import pytest
 
+from barcast.functions.csv_text import split_fields
 from barcast.operators import file_reports, inference, ingest
-from barcast.operators.blocks import BLOCK_ROWS_SETTING
 from barcast.plans import etl
 from barcast.plans.restore import restore_files
 from barcast.schemas import LINES, NUMBERS, SchemaError
+from barcast.settings import BLOCK_ROWS
 from barcast.sources.csv_files import read_csv
 from barcast.sources.local import small_table
 from barcast.sources.raw_files import read_lines
@@ -46,6 +50,21 @@ def test_spellings_of_a_number(spark):
     )
 
 
+def test_fields_split_as_the_csv_module_wrote_them(spark):
+    rng, pieces = random.Random(0), ["", ",", '"', " ", "1.5", "ü", "\\", "$1", "\u2028", "'"]
+    records = [
+        ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randrange(1, 6))]
+        for _ in range(2000)
+    ]
+    text = io.StringIO()
+    for record in records:
+        quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(text, quoting=quoting, lineterminator="\n").writerow(record)
+    lines = lines_table(spark, {"stocks/A.csv": text.getvalue().split("\n")[:-1]})
+    fields = lines.orderBy("line_id").select(split_fields(lines["line_text"]))
+    assert rows_of(fields) == [(record,) for record in records]
+
+
 def test_only_a_whole_valid_date_is_a_date(spark):
     bad = ["2023-02-29", "2020-07", "2020-1-2", " 2020-01-02", "2020-01-02T10", "0000-01-01", ""]
     result = classified(spark, HEADER, *(f"{text},1" for text in ["2024-02-29", *bad]))
@@ -108,7 +127,7 @@ def test_a_name_cannot_lead_out_of_its_folder(spark, tmp_path):
 
 
 def test_line_order_survives_parts_and_splits(spark, configure, tmp_path):
-    configure(BLOCK_ROWS_SETTING, 700)
+    configure(BLOCK_ROWS, 700)
     configure("spark.sql.files.maxPartitionBytes", 3000)
     texts = [HEADER, *(line(i % 9, str(i)) for i in range(2000))]
     folders = restore_files(lines_table(spark, {"etfs/A B.csv": texts}), str(tmp_path))

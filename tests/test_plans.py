@@ -7,10 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.operators.blocks import BLOCK_ROWS_SETTING
 from barcast.operators.features import with_features
-from barcast.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
+from barcast.operators.joins import join_lookup
 from barcast.queries import evaluation, ingest, inputs, serving
+from barcast.settings import BLOCK_ROWS, BROADCAST_BYTES
 from barcast.sources.scratch import materialize
 from tests.support import assert_same_rows, bar, bars_table
 
@@ -36,7 +36,7 @@ def shuffles(plan):
 def test_features_take_one_shuffle_and_one_sort_of_each_frame(
     spark, small_dir, configure, block_rows
 ):
-    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure(BLOCK_ROWS, block_rows)
     plan = plan_of(inputs.examples(spark, small_dir))
     assert shuffles(plan) == plan.count("- Window ") == plan.count("sort_array") == 1
     assert "open_price" not in plan
@@ -44,7 +44,7 @@ def test_features_take_one_shuffle_and_one_sort_of_each_frame(
 
 
 def test_a_filter_on_the_instrument_reaches_the_scan(spark, small_dir, configure):
-    configure(BLOCK_ROWS_SETTING, 100)
+    configure(BLOCK_ROWS, 100)
     assert "EqualTo(series,NA)" in plan_of(inputs.features(spark, small_dir).where("series = 'NA'"))
 
 
@@ -59,7 +59,7 @@ def test_scoring_and_parsing_are_compiled_and_need_no_shuffle(spark, small_dir,
 
 def test_the_search_among_very_many_blocks_is_compiled(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
-    configure(BLOCK_ROWS_SETTING, 2)
+    configure(BLOCK_ROWS, 2)
     one_bar = bars_table(spark, [bar(0, 0)])
     bars = materialize(one_bar.withColumn("bar_id", F.explode(F.sequence(F.lit(1), F.lit(10**5)))))
     assert longest_method(with_features(bars, window=2)) < JIT_LIMIT
@@ -79,7 +79,7 @@ def test_a_lookup_is_broadcast_only_when_small_and_salted_otherwise(spark, confi
     lookup = spark.range(30).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     assert shuffles(plan_of(join_lookup(rows, lookup, ["key"], how))) == 0
 
-    configure(BROADCAST_BYTES_SETTING, 100)
+    configure(BROADCAST_BYTES, 100)
     salted = join_lookup(rows, lookup, ["key"], how)
     assert re.search(r"SortMergeJoin \[key#\w+, _salt", plan_of(salted))
     assert_same_rows(salted, rows.join(lookup, "key", how))

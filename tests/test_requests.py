@@ -2,16 +2,17 @@
 
 import json
 import random
+from urllib.parse import parse_qs
 
 import pytest
 
 from barcast.models.forest import ModelError
 from barcast.models.store import save_model
 from barcast.operators import traffic
-from barcast.operators.blocks import BLOCK_ROWS_SETTING
 from barcast.operators.requests import parse_requests, valid_requests
 from barcast.plans import scoring
 from barcast.schemas import FEATURES
+from barcast.settings import BLOCK_ROWS
 from tests.brute_force import predictor, random_forest
 from tests.support import (
     assert_same_rows,
@@ -69,6 +70,18 @@ def test_routes_follow_the_exact_path(spark):
     assert set(parsed(spark, expected, *FEATURES, "error").values()) == {(None, None, None)}
 
 
+def test_parameters_decode_as_the_standard_library_decodes_them(spark):
+    rng = random.Random(0)
+    pieces = ["&modelPath=", "&%6dodel%50ath=", "modelPath", "&", "=", "+", " ", "?", "#", "ü", "a"]
+    pieces += ["%", "%2", "%2B", "%26", "%3d", "%25", "%C3%BC", "%+1", "%-1", "$1", "\\", "\n"]
+    queries = {"".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(3000)}
+    expected = {
+        f"/loadNewModel?{query}": (parse_qs(query, True).get("modelPath", [""])[0] or None,)
+        for query in queries
+    }
+    assert parsed(spark, expected, "model_path") == expected
+
+
 def test_bad_requests_are_kept_and_a_bad_model_writes_nothing(spark, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "responses")
     forest = save_model(spark, random_forest(1), model)
@@ -100,7 +113,7 @@ def test_json_lines_carry_the_inputs_without_loss(spark, tmp_path):
 def test_each_request_gets_the_model_active_at_its_time(
     spark, configure, tmp_path, block_rows, reload_share
 ):
-    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure(BLOCK_ROWS, block_rows)
     forests = {model_id: random_forest(model_id) for model_id in (1, 2, 3)}
     models = {
         "first": ("{", forests[1]),

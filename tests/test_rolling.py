@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barcast.operators import features
-from barcast.operators.blocks import BLOCK_ROWS_SETTING, IS_COPY, Blocks, with_previous
+from barcast.operators.blocks import IS_COPY, Blocks, with_previous
 from barcast.operators.calendar_windows import calendar_day_features
 from barcast.operators.ranks import ValueBands
 from barcast.operators.rolling import Trailing, rolling
 from barcast.schemas import FEATURES, INSTRUMENT
+from barcast.settings import BLOCK_ROWS
 from barcast.sources.local import small_table
 from tests import brute_force
 from tests.brute_force import pick, random_bars
@@ -63,7 +64,7 @@ def test_share_classes_cases_and_asset_classes_never_mix(spark):
     block_rows=st.sampled_from([2, 7, 1000]),
 )
 def test_any_window_and_block_size_equal_brute_force(spark, configure, values, window, block_rows):
-    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure(BLOCK_ROWS, block_rows)
     rows = [{"key": 1, "at": at, "value": value} for at, value in enumerate(values, 1)]
     outputs = {name: Trailing(name, "value", window) for name in ("mean", "median")}
     table = small_table(spark, rows, "key int, at bigint, value double")
@@ -76,7 +77,7 @@ def test_any_window_and_block_size_equal_brute_force(spark, configure, values, w
 
 @pytest.mark.parametrize("window", [30, 65, 100])
 def test_split_keys_and_small_arrow_batches_equal_brute_force(spark, configure, window):
-    configure(BLOCK_ROWS_SETTING, 300)
+    configure(BLOCK_ROWS, 300)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     bars = random_bars(window, 3000, n_days=5, odd_share=0.004)
     result = features.with_features(bars_table(spark, bars), window).select("bar_id", *FEATURES)
@@ -84,7 +85,7 @@ def test_split_keys_and_small_arrow_batches_equal_brute_force(spark, configure,
 
 
 def test_one_session_with_a_third_of_all_rows_is_shared_evenly(spark, configure):
-    configure(BLOCK_ROWS_SETTING, 5000)
+    configure(BLOCK_ROWS, 5000)
     row = F.col("id")
     table = spark.range(300_000).select(
         F.when(row % 3 == 0, -1).otherwise(row % 1000).alias("key"),
@@ -123,7 +124,7 @@ def test_latest_features_are_the_last_bars_even_when_null(spark):
 
 @pytest.mark.parametrize("block_rows", [60, 1_000_000])
 def test_calendar_windows_equal_brute_force(spark, configure, block_rows):
-    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure(BLOCK_ROWS, block_rows)
     bars = random_bars(5, 900, n_days=400, odd_share=0.1)
     bars += [bar(10_000 + i, 200, 1.0, 7.0 + i % 2, "HOT", "ETFs") for i in range(400)]
     bars += [bar(20_000 + i, -20_000, None, math.nan, "HOT", "ETFs") for i in range(70)]

@@ -210,8 +210,9 @@ def test_a_lateness_limit_bounds_the_ids_that_are_remembered(spark, run, feed, o
 
     old, new = request(1, 0, "/"), request(2, 7 * 24 * 60, "/")
     run(start, [requests_table(spark, [old, old, new])] * 2)
-    remembered = {op.operatorName: op.numRowsTotal for op in runs[-1].lastProgress.stateOperators}
-    assert remembered["dedupe"] == 1
+    state = {operator.operatorName: operator for operator in runs[-1].lastProgress.stateOperators}
+    assert state["dedupe"].numRowsTotal == 1
+    assert "rocksdbSstFileSize" in state["dedupe"].customMetrics
     assert rows_of(read_table(spark, f"{output}/hourly").select("n_requests")) == [(1,), (1,)]
 
 
