@@ -39,15 +39,16 @@ class Catalog:
 
 
 def load_catalog(saved_models: DataFrame, forest_nodes: DataFrame) -> Catalog:
-    """Validate and load every saved model."""
+    """Validate and load every saved model; one whose trees do not load is marked, not fatal."""
     statuses = _with_status(saved_models, forest_nodes).select("model_id", "model_path", "status")
-    return Catalog(statuses.toArrow().to_pylist(), load_forests(forest_nodes))
-
-
-def load_forests(forest_nodes: DataFrame) -> dict[int, Forest]:
-    """The forest of each ``model_id``, oldest first."""
-    by_model = collect_nodes(forest_nodes).groupby("model_id")
-    return {int(model_id): Forest(nodes) for model_id, nodes in by_model}
+    entries = {entry["model_id"]: entry for entry in statuses.toArrow().to_pylist()}
+    forests = {}
+    for model_id, nodes in collect_nodes(forest_nodes).groupby("model_id"):
+        try:
+            forests[int(model_id)] = Forest(nodes)
+        except ModelError:
+            entries.get(model_id, {})["status"] = "broken_trees"
+    return Catalog(list(entries.values()), forests)
 
 
 def startup_forest(forest_nodes: DataFrame) -> Forest:
@@ -56,6 +57,12 @@ def startup_forest(forest_nodes: DataFrame) -> Forest:
     return Forest(nodes[nodes["model_id"] == nodes["model_id"].min()])
 
 
+def newest_forest(forest_nodes: DataFrame) -> Forest:
+    """The forest with the highest ``model_id``."""
+    nodes = collect_nodes(forest_nodes)
+    return Forest(nodes[nodes["model_id"] == nodes["model_id"].max()])
+
+
 def validate_models(saved_models: DataFrame, forest_nodes: DataFrame) -> DataFrame:
     """Per saved model: its size, whether it can be served, and how much each feature matters.
 

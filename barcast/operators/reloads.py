@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast import settings
 from barcast.models.catalog import Catalog
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
@@ -17,6 +16,7 @@ from barcast.sources.local import small_table
 from barcast.sources.scratch import materialize
 
 LOG_ORDER = ("received_at", "request_id")
+MAX_SEARCHED_RELOADS = 5000
 
 
 def judge_reloads(requests: DataFrame, catalog: Catalog) -> DataFrame:
@@ -53,7 +53,7 @@ def with_active_model(requests: DataFrame, reloads: DataFrame, startup_id: int)
     """
     switches = reloads.where(F.col("model_id").isNotNull()).select(*LOG_ORDER, "model_id")
     n_switches = switches.count()
-    if n_switches <= settings.block_rows(requests.sparkSession):
+    if n_switches <= MAX_SEARCHED_RELOADS:
         assigned = _search_switches(requests, switches, n_switches)
     else:
         assigned = _carry_switches(requests, switches)
@@ -63,13 +63,12 @@ def with_active_model(requests: DataFrame, reloads: DataFrame, startup_id: int)
 
 def score_by_model(requests: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     """Add the ``prediction`` of the model that each row's ``model_id`` names, in one pass."""
-    scored = requests.withColumn("prediction", F.lit(None).cast("double"))
-    for model_id, forest in forests.items():
-        chosen = F.when(F.col("model_id") == model_id, F.col("candidate"))
-        scored = with_prediction(scored, forest, "candidate").withColumn(
-            "prediction", chosen.otherwise(F.col("prediction"))
-        )
-    return scored.drop("candidate")
+    scored, prediction = requests, F.raise_error("an active model is no longer in the catalog")
+    for index, (model_id, forest) in enumerate(forests.items()):
+        scored = with_prediction(scored, forest, f"answer_{index}")
+        own_answer = F.when(F.col("model_id") == model_id, F.col(f"answer_{index}"))
+        prediction = own_answer.otherwise(prediction)
+    return scored.select(*requests.columns, prediction.alias("prediction"))
 
 
 def _search_switches(requests: DataFrame, switches: DataFrame, n_switches: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.models.catalog import load_forests
+from barcast.models.catalog import newest_forest
 from barcast.models.scoring import with_explanation, with_prediction
 from barcast.models.store import load_metrics
 from barcast.operators import requests, traffic
@@ -52,11 +52,11 @@ def export_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the oldest and of the newest model to every valid request."""
-    forests = load_forests(load(spark, data_dir, "forest_nodes"))
+    newest = newest_forest(load(spark, data_dir, "forest_nodes"))
     return scoring.rescore(
         inputs.request_log(spark, data_dir),
-        inputs.deployed(spark, forests[min(forests)], "oldest"),
-        inputs.deployed(spark, forests[max(forests)], "newest"),
+        inputs.startup_model_path(spark, data_dir),
+        inputs.deployed(spark, newest, "newest"),
         inputs.new_path(spark, "rescored"),
     )
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast import settings
 from barcast.models import registry
 from barcast.operators.updates import as_updatable
 from barcast.plans.restore import restore_files
@@ -93,7 +94,10 @@ def monitor_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, output = _feed_and_output(spark)
     model = inputs.startup_model_path(spark, data_dir)
     start = partial(serving.monitor_requests, spark, feed, model, output)
-    replay(inputs.request_log(spark, data_dir), "request_id", feed, start)
+    # State stores are not coalesced as shuffles are, and a replay needs no more than one per core.
+    n_cores = str(spark.sparkContext.defaultParallelism)
+    with settings.unless_set(spark, "spark.sql.shuffle.partitions", n_cores):
+        replay(inputs.request_log(spark, data_dir), "request_id", feed, start)
     return read_table(spark, f"{output}/hourly")
 
 

@@ -172,7 +172,9 @@ def test_features_can_be_built_from_loaded_prices_but_not_from_other_tables(spar
         etl.build_features(wrong, str(tmp_path / "features"))
 
 
-def test_a_run_follows_file_order_and_a_rerun_forgets_removed_files(spark, tmp_path, capsys):
+def test_a_run_follows_file_order_and_a_rerun_forgets_removed_files(
+    spark, tmp_path, capsys, stop_before_rename
+):
     newest_first = [HEADER, line(2, "10"), line(1, "x"), "soon,1,2,3,4,5,30", line(0, "50")]
     files = {"stocks/A.csv": newest_first, "etfs/GONE.csv": [HEADER, line(0)]}
     output = str(tmp_path / "out")
@@ -180,7 +182,11 @@ def test_a_run_follows_file_order_and_a_rerun_forgets_removed_files(spark, tmp_p
     assert "GONE" in capsys.readouterr().out
 
     del files["etfs/GONE.csv"]
-    features = etl.run_archive_etl(spark, write_archive(tmp_path / "2", files), output, 2)
+    folders = write_archive(tmp_path / "2", files)
+    stop_before_rename("out/prices")
+    with pytest.raises(OSError, match="on purpose"):
+        etl.run_archive_etl(spark, folders, output, 2)
+    features = etl.run_archive_etl(spark, folders, output, 2)
     assert_same_rows(
         features.select("row_no", "trade_date", "vol_moving_avg"),
         [(1, day(2), None), (2, None, 20), (3, day(0), 40)],

@@ -8,7 +8,7 @@ import pytest
 
 from barcast.models.forest import ModelError
 from barcast.models.store import save_model
-from barcast.operators import traffic
+from barcast.operators import reloads, traffic
 from barcast.operators.requests import parse_requests, valid_requests
 from barcast.plans import scoring
 from barcast.schemas import FEATURES
@@ -109,20 +109,22 @@ def test_json_lines_carry_the_inputs_without_loss(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("block_rows", "reload_share"), [(5, 0.15), (1000, 0.15), (1000, 0)])
+@pytest.mark.parametrize(("most_searched", "reload_share"), [(5, 0.15), (1000, 0.15), (1000, 0)])
 def test_each_request_gets_the_model_active_at_its_time(
-    spark, configure, tmp_path, block_rows, reload_share
+    spark, configure, monkeypatch, tmp_path, most_searched, reload_share
 ):
-    configure(BLOCK_ROWS, block_rows)
+    configure(BLOCK_ROWS, 5)
+    monkeypatch.setattr(reloads, "MAX_SEARCHED_RELOADS", most_searched)
     forests = {model_id: random_forest(model_id) for model_id in (1, 2, 3)}
     models = {
         "first": ("{", forests[1]),
         "second": ('{"numTrees":3}', forests[2]),
         "partial": ('{"numTrees":4}', forests[3]),
         "bare": ('{"numTrees":3}', None),
+        "torn": ('{"numTrees":3}', forests[3]),
     }
     outcomes = {"": 1, "second": 2, "first": "bad_metadata", "partial": "wrong_tree_count"}
-    outcomes |= {"bare": "no_trees", "Second": "unknown_model"}
+    outcomes |= {"bare": "no_trees", "torn": "broken_trees", "Second": "unknown_model"}
 
     rng, log, answers, refusals, active = random.Random(0), [], [], [], 1
     for minute, request_id in sorted((rng.randrange(40), n) for n in range(300)):
@@ -139,7 +141,9 @@ def test_each_request_gets_the_model_active_at_its_time(
             answers.append((request_id, active, prediction))
 
     table = requests_table(spark, log[::-1] + log[::3])
-    result = scoring.replay_service_log(table, *catalog_tables(spark, models), str(tmp_path))
+    saved, nodes = catalog_tables(spark, models)
+    nodes = nodes.where("NOT (model_id = 5 AND node_no = 3)")
+    result = scoring.replay_service_log(table, saved, nodes, str(tmp_path))
     assert_same_rows(result.select("request_id", "model_id", "prediction"), answers)
     refused = spark.read.parquet(str(tmp_path / "reloads")).where("refusal IS NOT NULL")
     assert_same_rows(refused.select("request_id", "refusal"), refusals)

@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,12 @@ def test_scratch_data_lives_in_the_shared_folder_until_its_scope_ends(spark):
     assert SharedPath(spark, root).exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.fixture
 def odd_bars():
     names = ["NA", "NULL", "TRUE", "007", "a", "A"]
