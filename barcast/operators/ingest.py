@@ -129,6 +129,6 @@ def accepted_bars(classified: DataFrame) -> DataFrame:
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The rejected lines as they were read, with ``reason`` and ``bad_column``."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        *LINES.names, "reason", "bad_column"
-    )
+    rejected = classified.where(F.col("reason").isNotNull())
+    # They are few and scattered, and would otherwise be written as one tiny file per task.
+    return rejected.select(*LINES.names, "reason", "bad_column").hint("rebalance")

@@ -20,28 +20,24 @@ from barcast.sources.paths import SharedPath
 from barcast.sources.raw_files import archive_folders, part_path
 
 
-def restore_files(lines: DataFrame, root: str, in_parts: bool = True) -> dict[str, str]:
+def restore_files(lines: DataFrame, root: str) -> dict[str, str]:
     """Write each file of the asset class folders below ``root``, and return those folders.
 
-    With ``in_parts``, a very large file is written by many tasks, in the parts that ``read_lines``
-    joins again. Streams need whole files.
+    A very large file is written by many tasks, in the parts that the readers join again.
     """
     spark = lines.sparkSession
     folders = archive_folders(root)
     for folder in folders.values():
         SharedPath(spark, folder).make_folder()
 
-    piece, part_no = ["file_name", "folder"], F.lit(0)
-    if in_parts:
-        blocks = Blocks(lines, piece, ["line_id"])
-        lines, piece, part_no = blocks.rows, blocks.partition, F.col(BLOCK)
+    blocks = Blocks(lines, ["file_name", "folder"], ["line_id"])
     name = F.col("file_name")
     stray = F.raise_error(F.concat(F.lit("not a file name: "), name))
-    path = F.when(name.contains("/"), stray).otherwise(part_path(name, part_no))
+    path = F.when(name.contains("/"), stray).otherwise(part_path(name, F.col(BLOCK)))
     (
-        lines.where(F.col("folder").isin(*ASSET_CLASSES))
-        .repartition(*piece)
-        .sortWithinPartitions(*piece, "line_id")
+        blocks.rows.where(F.col("folder").isin(*ASSET_CLASSES))
+        .repartition(*blocks.partition)
+        .sortWithinPartitions(*blocks.partition, "line_id")
         .select(F.concat_ws("/", "folder", path).alias("path"), "line_text")
         .mapInArrow(_file_writer(SharedPath(spark, root)), "path string")
         .write.format("noop")

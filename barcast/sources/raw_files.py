@@ -5,8 +5,8 @@ Raw files differ in layout and their order matters, so they are read as text, wh
 splits across tasks, and typed by ``barcast.operators.ingest``.
 
 A file that is too large for one writer may go on in ``parts/<number>-<URL-encoded name>`` within
-its folder, numbered from 1. Part 0 stands in for a file that Spark would not list, which is one
-whose name starts with ``_`` or ``.`` or holds a colon.
+its folder, numbered from 1; for a stream these must land before the file itself. Part 0 stands in
+for a file that Spark would not list: one whose name starts with ``_`` or ``.`` or holds a colon.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from functools import reduce
+from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +47,28 @@ def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     have come or gone.
     """
     with packing_small_files(spark):
-        return materialize(number_lines(_scan(spark, spark.read, folders)))
+        return materialize(_number_lines(_scan(spark, spark.read, folders)))
 
 
 def stream_lines(
     spark: SparkSession, folders: Mapping[str, str], options: Mapping[str, object]
 ) -> DataFrame:
-    """The lines of whole CSV files as they land; ``number_lines`` orders each micro-batch."""
-    is_whole = F.assert_true(F.col("part_no") == 0, "a stream cannot load a file in parts")
-    return _scan(spark, spark.readStream.options(**options), folders).where(is_whole.isNull())
+    """The lines of CSV files as they land; pass each micro-batch to ``complete_files``."""
+    return _scan(spark, spark.readStream.options(**options), folders).where(F.col("part_no") == 0)
+
+
+def complete_files(batch: DataFrame, folders: Mapping[str, str]) -> DataFrame:
+    """What ``read_lines`` gives for the files of a micro-batch, their later parts included."""
+    spark = batch.sparkSession
+    listings = (SharedPath(spark, f"{folder}/{PARTS}").child_names() for folder in folders.values())
+    in_parts = {unquote_plus(name.partition("-")[2]) for names in listings for name in names}
+    file = F.concat_ws("/", *FILE)
+    continued = batch.where(F.col("file_name").isin(in_parts)).select(file).distinct().collect()
+    if not continued:
+        return _number_lines(batch)
+    is_wanted = (F.col("part_no") > 0) & file.isin([row[0] for row in continued])
+    later_parts = _scan(spark, spark.read, folders).where(is_wanted)
+    return _number_lines(batch).unionByName(materialize(_number_lines(later_parts)))
 
 
 def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -66,7 +80,14 @@ def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return settings.unless_set(spark, "spark.sql.files.openCostInBytes", "32k")
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def part_path(file_name: Column, part_no: Column) -> Column:
+    """Where, within its folder, a part of a file belongs."""
+    is_listed = ~file_name.rlike(r"\A[_.]|:")
+    as_part = F.format_string(f"{PARTS}/%05d-%s", part_no, F.url_encode(file_name))
+    return F.when((part_no == 0) & is_listed, file_name).otherwise(as_part)
+
+
+def _number_lines(scanned: DataFrame) -> DataFrame:
     """Give freshly scanned lines a ``line_id`` that ascends within each file.
 
     It combines the part, the byte offset of the split and the line's position in its task, so it
@@ -77,13 +98,6 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return scanned.select(line_id.alias("line_id"), "security_name", *FILE, "line_text")
 
 
-def part_path(file_name: Column, part_no: Column) -> Column:
-    """Where, within its folder, a part of a file belongs."""
-    is_listed = ~file_name.rlike(r"\A[_.]|:")
-    as_part = F.format_string(f"{PARTS}/%05d-%s", part_no, F.url_encode(file_name))
-    return F.when((part_no == 0) & is_listed, file_name).otherwise(as_part)
-
-
 def _scan(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folders: Mapping[str, str]
 ) -> DataFrame:

@@ -104,7 +104,7 @@ def upsert_table(
         rows.withColumn(_CHANGE_NO, F.lit(change_no)).write.parquet(f"{staging}/rows")
         if removed is not None:
             numbered = removed.select(*keys, F.lit(change_no).alias(_CHANGE_NO))
-            numbered.write.parquet(f"{staging}/removed")
+            numbered.hint("rebalance").write.parquet(f"{staging}/removed")
         keys_in = "rows" if removed is None else "removed"
         (staging / _NOTE).write_json({"id": change_id, "keys": list(keys), "keys_in": keys_in})
 

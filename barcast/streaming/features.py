@@ -39,7 +39,10 @@ STREAMED_FEATURES = struct_of(BARS, FEATURE_VALUES, batch_no=LongType())
 def rolling_features(
     spark: SparkSession, feed: str, output: str, window: int = WINDOW, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Keep the table ``features`` in ``output`` equal to a full build over all bars so far."""
+    """Keep the table ``features`` in ``output`` equal to a full build over all bars so far.
+
+    The feed carries each ``bar_id`` once; corrections are the work of ``refresh_features``.
+    """
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
         _absorb_bars(batch, batch_no, output, window)

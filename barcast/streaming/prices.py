@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barcast.operators import ingest
 from barcast.plans.maintenance import upsert_prices
 from barcast.schemas import UPDATES
-from barcast.sources.raw_files import number_lines, packing_small_files, stream_lines
+from barcast.sources.raw_files import complete_files, packing_small_files, stream_lines
 from barcast.sources.scratch import materialize
 from barcast.sources.tables import append_batch
 from barcast.streaming.feeds import UNTIL_DRAINED, Pace, for_each_batch, read_feed
@@ -22,7 +22,7 @@ def ingest_files(
     """Append each CSV file that lands, once, to ``prices`` and ``quarantine`` in ``output``."""
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        classified = materialize(ingest.classify_lines(number_lines(batch)))
+        classified = materialize(ingest.classify_lines(complete_files(batch, folders)))
         append_batch(ingest.rejected_lines(classified), f"{output}/quarantine", batch_no)
         append_batch(ingest.accepted_bars(classified), f"{output}/prices", batch_no)
 

@@ -92,7 +92,7 @@ def answer_with_reloads(
         assigned = reloads.with_active_model(pending, history, catalog.startup_id)
         changed = assigned.where(~F.equal_null("model_id", "answered_by")).drop("answered_by")
         scored = reloads.score_by_model(changed, catalog.servable)
-        tables.upsert_table(scored, responses_path, ["request_id"])
+        tables.upsert_table(scored, responses_path, reloads.LOG_ORDER)
 
     return for_each_batch(read_feed(spark, feed, REQUESTS, pace), answer, output, pace)
 

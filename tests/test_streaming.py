@@ -83,10 +83,12 @@ def test_each_landing_file_is_loaded_once(spark, tmp_path, output, stop_before_r
     assert rows_of(spark.read.parquet(f"{output}/quarantine").select("line_text")) == [(",junk",)]
 
 
-def test_a_file_in_parts_is_not_loaded_in_part(spark, tmp_path, output):
-    files = {"etfs/A.csv": [HEADER, ",1"], "etfs/parts/00001-A.csv": [",2"]}
-    with pytest.raises(StreamingQueryException, match="cannot load a file in parts"):
+def test_a_file_in_parts_is_loaded_whole_when_its_first_part_lands(spark, tmp_path, output):
+    parts = {"etfs/parts/00001-A+B.csv": [",2"], "stocks/parts/00001-A+B.csv": [",9"]}
+    for files in (parts, {"etfs/A B.csv": [HEADER, ",1"], "etfs/parts/00002-A+B.csv": [",3"]}):
         prices.ingest_files(spark, write_archive(tmp_path, files), output).awaitTermination()
+    loaded = spark.read.parquet(f"{output}/prices").select("series", "open_price")
+    assert_same_rows(loaded, [("A B", 1.0), ("A B", 2.0), ("A B", 3.0)])
 
 
 def test_an_older_message_never_undoes_a_newer_one(spark, run, feed, output):
