@@ -1,4 +1,4 @@
-"""The results of ``barcast.queries.training`` that involve no fitting, in DuckDB's SQL."""
+"""The results of ``barcast.queries.training`` that involve no chance, in DuckDB's SQL."""
 
 from __future__ import annotations
 

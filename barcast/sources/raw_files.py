@@ -30,7 +30,6 @@ TEXT_SCHEMA = "line_text string"
 PARTS = "parts"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
-_PART = rf"\A{PARTS}/([0-9]+)-([^/]*)\z"
 _POSITION_IN_TASK = (1 << 33) - 1
 
 
@@ -104,32 +103,28 @@ def _scan(
     """One scan per folder, however many files it holds; other subfolders are ignored."""
     reader = reader.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS)
     scans = [
-        reader.text(str(folder)).select(
-            F.lit(asset_class).alias("security_name"),
-            F.lit(str(folder)).alias("folder"),
-            _path_within(SharedPath(spark, folder)).alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            "line_text",
+        _name_files(reader.text(str(folder)), SharedPath(spark, folder).depth).withColumns(
+            {"security_name": F.lit(asset_class), "folder": F.lit(str(folder))}
         )
         for asset_class, folder in folders.items()
     ]
-    path = F.col("path")
-    is_file = ~path.contains("/")
-    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    name_of_part = F.url_decode(F.regexp_extract(decoded, _PART, 2))
-    number_of_part = F.regexp_extract(path, _PART, 1).try_cast("bigint")
-    return (
-        reduce(DataFrame.unionByName, scans)
-        .where(is_file | path.rlike(_PART))
-        .withColumn("file_name", F.when(is_file, decoded).otherwise(name_of_part))
-        .withColumn("part_no", F.when(is_file, 0).otherwise(number_of_part))
-        .drop("path")
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _name_files(scan: DataFrame, folder_depth: int) -> DataFrame:
+    # The URI is ``file:/path`` or ``scheme://host/path``, percent-encoded except for plus signs.
+    uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    n_slashes = folder_depth + F.when(uri.contains("://"), 3).otherwise(1)
+    child = F.call_function("substring_index", uri, F.lit("/"), n_slashes + 1)
+    is_file = child == uri
+    is_in_parts = child.endswith(f"/{PARTS}") & (F.concat_ws("/", child, name) == uri)
+    part_no = F.substring_index(name, "-", 1).try_cast("bigint")
+
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    name_of_part = F.url_decode(F.substr(decoded, F.instr(name, "-") + 1))
+    return scan.where(is_file | (is_in_parts & part_no.isNotNull())).select(
+        F.when(is_file, decoded).otherwise(name_of_part).alias("file_name"),
+        F.when(is_file, 0).otherwise(part_no).alias("part_no"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "line_text",
     )
-
-
-def _path_within(folder: SharedPath) -> Column:
-    """The scanned file's path below ``folder``, from ``file:/path`` or ``scheme://host/path``."""
-    uri = F.col("_metadata.file_path")
-    n_before = F.when(uri.contains("://"), folder.depth + 3).otherwise(folder.depth + 1)
-    return F.element_at(F.split(uri, "/", n_before + 1), -1)

@@ -107,7 +107,7 @@ def test_each_rejected_line_has_the_first_reason_that_applies(spark):
 
 def test_odd_file_names_survive_real_files(spark, tmp_path):
     names = ["BRK.A", "UTX#", "AGM$A", "A B", "A+B", "A%20B", "Q, P", "X=F", "^GS", "NA", "007"]
-    names += ["brk.a", "a.csv.b", "_hidden", ".dot", "", "NY:A", "[a]*", "{b}"]
+    names += ["brk.a", "a.csv.b", "_hidden", ".dot", "", "NY:A", "[a]*", "{b}", "süd"]
     files = {f"stocks/{name}.csv": [HEADER, line(0)] for name in names}
     files |= {"etfs/NA.csv": [HEADER, line(0)], "etfs/NA.csv.tmp": [HEADER, line(0)]}
     folders = restore_files(lines_table(spark, files), str(tmp_path / "raw files"))
