@@ -43,22 +43,29 @@ def draw_examples(
 
 
 def term_statistics(examples: DataFrame, terms_of: Callable[[pa.Array], Terms]) -> DataFrame:
-    """For each ``label`` and ``term``, the number ``n_docs`` of examples that have both."""
+    """Per ``label`` and ``term``: ``n_docs`` examples have both, and use it ``n_uses`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _COUNTING_BYTES):
                 terms = terms_of(batch["text"][part])
                 labels = batch["label"][part].dictionary_encode()
-                rows, codes, _ = terms.counted()
-                label_nos = labels.indices.to_numpy().astype(np.int64)[rows]
-                label_nos, codes, n_docs = Terms(label_nos, codes, terms.vocabulary).counted()
-                columns = [labels.dictionary.take(label_nos), terms.vocabulary.take(codes), n_docs]
-                yield pa.record_batch(columns, ["label", "term", "n_docs"])
-
-    schema = f"label {dict(examples.dtypes)['label']}, term string, n_docs long"
-    counts = examples.mapInArrow(count, schema)
-    return counts.groupBy("label", "term").agg(F.sum("n_docs").alias("n_docs"))
+                rows, codes, uses = terms.counted()
+                cells = pa.table({"label": labels.indices.take(rows), "term": codes, "n": uses})
+                groups = cells.group_by(["label", "term"], use_threads=False)
+                sums = groups.aggregate([("n", "count"), ("n", "sum")])
+                yield from pa.table(
+                    {
+                        "label": labels.dictionary.take(sums["label"]),
+                        "term": terms.vocabulary.take(sums["term"]),
+                        "n_docs": sums["n_count"],
+                        "n_uses": sums["n_sum"],
+                    }
+                ).to_batches()
+
+    schema = f"label {dict(examples.dtypes)['label']}, term string, n_docs long, n_uses long"
+    counts = examples.mapInArrow(count, schema).groupBy("label", "term")
+    return counts.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_uses").alias("n_uses"))
 
 
 def _draw_ids(labels: DataFrame, limit: int, per_label: bool) -> DataFrame:

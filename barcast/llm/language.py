@@ -28,8 +28,10 @@ MIN_MARGIN = 0.02
 # A long text is compressed piece by piece, or it would soon be its own dictionary.
 _PIECE_BYTES = 2048
 _MAX_WORD_BYTES = 32
-# Short pieces are cheap and have few matches to find, so they get a more thorough search.
-_SHORT_BYTES, _SHORT_LEVEL, _LEVEL = 256, 13, 3
+# Zstandard stores a short piece as it is unless it shrinks; this tail makes sure that it does.
+_TAIL = b" " * 32
+# The stock fast levels look only for matches longer than most words.
+_SEARCH = {"min_match": 4, "search_log": 2, "window_log": 18, "hash_log": 17, "chain_log": 16}
 # The bytes that a dictionary must save to be e times as likely.
 _TEMPERATURE = 2.0
 
@@ -73,7 +75,7 @@ def identify_language(
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[n] for n in names[:-1]])
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_Compressor(content) for content in contents.value]
+        compressors = [_compressor(content) for content in contents.value]
         for texts in batches:
             for rows in text_slices(texts):
                 best, score, margin = _compare(texts[rows], compressors)
@@ -85,32 +87,23 @@ def identify_language(
     return docs.withColumns({name: result[name] for name in _RESULT})
 
 
-class _Compressor:
-    """Measures texts against one dictionary."""
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    search = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, **_SEARCH)
+    padded = _TAIL + content + b" "
+    dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=search)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
 
-    def __init__(self, content: bytes):
-        self._short, self._long = (self._at(level, content) for level in (_SHORT_LEVEL, _LEVEL))
 
-    def size(self, text: bytes) -> int:
-        pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
-        compressor = self._short if len(text) < _SHORT_BYTES else self._long
-        return sum(len(compressor.compress(piece)) for piece in pieces)
-
-    @staticmethod
-    def _at(level: int, content: bytes) -> zstandard.ZstdCompressor:
-        padded = b" %b " % content.center(8)
-        dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level)
-        return zstandard.ZstdCompressor(level, dictionary, write_content_size=False)
-
-
-def _compare(texts: pa.Array, compressors: list[_Compressor]) -> tuple[np.ndarray, ...]:
+def _compare(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> tuple:
     """For each text the number of the best dictionary, or -1, with its score and margin."""
     best, (score, margin) = np.full(len(texts), -1), np.zeros((2, len(texts)))
     for row, text in enumerate(without_punctuation(pc.utf8_lower(texts)).to_pylist()):
         if compressors and _LETTER.search(text):
             words = b" %b " % b" ".join(text.encode().split())
-            sizes = np.array([compressor.size(words) for compressor in compressors])
+            starts = range(0, len(words), _PIECE_BYTES)
+            pieces = [words[start : start + _PIECE_BYTES] + _TAIL for start in starts]
+            sizes = np.array([sum(map(len, map(each.compress, pieces))) for each in compressors])
             smallest, runner_up = np.sort(np.r_[sizes, np.inf])[:2]
             best[row], margin[row] = sizes.argmin(), 1 - smallest / runner_up
             score[row] = 1 / np.exp((smallest - sizes) / _TEMPERATURE).sum()

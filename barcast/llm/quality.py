@@ -26,16 +26,18 @@ N_NEIGHBOURS = 7
 # Cosines this close count as equal, so that rounding never decides who is a neighbour.
 _TIE = 1e-9
 _BLOCK_ROWS = 64
+_PROSE_MARKS = ".,;:!?'\"()-"
 
 
-def _shape_of(byte: int) -> int:
-    character = chr(byte)
-    if byte > 127 or character.islower():
-        return ord("a")
-    return ord("A" if character.isupper() else "9" if character.isdigit() else character)
+def _shape_of(character: str) -> str:
+    if not character.isascii() or character.islower():
+        return "a"
+    if character.isalnum():
+        return "9" if character.isdigit() else "A"
+    return character if character.isspace() or character in _PROSE_MARKS else "#"
 
 
-_SHAPES = np.array([_shape_of(byte) for byte in range(256)], np.uint8)
+_SHAPES = np.array([ord(_shape_of(chr(byte))) for byte in range(256)], np.uint8)
 
 
 class QualityModel(NamedTuple):
@@ -142,10 +144,10 @@ def _repetitions(words: Terms) -> Terms:
 
 
 def _common_terms(examples: DataFrame, n_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that most examples have, and their inverse document frequencies."""
+    """The terms that the examples use most, and their inverse document frequencies."""
     counts = term_statistics(examples, quality_terms).groupBy("term")
-    ranked = counts.agg(F.sum("n_docs").alias("n_docs")).orderBy(F.desc("n_docs"), "term")
-    common = ranked.limit(n_terms).toArrow()
+    totals = counts.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_uses").alias("n_uses"))
+    common = totals.orderBy(F.desc("n_uses"), "term").limit(n_terms).toArrow()
     idf = 1 + np.log(examples.count() / common["n_docs"].to_numpy())
     return common["term"].combine_chunks(), idf
 
@@ -153,7 +155,7 @@ def _common_terms(examples: DataFrame, n_terms: int) -> tuple[pa.Array, np.ndarr
 def _tf_idf(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> np.ndarray:
     terms = quality_terms(texts).among(vocabulary)
     counts = np.bincount(terms.rows * len(idf) + terms.codes, minlength=len(texts) * len(idf))
-    return _unit(np.sqrt(counts.reshape(len(texts), len(idf))) * idf).astype(np.float32)
+    return _unit(counts.reshape(len(texts), len(idf)) * idf).astype(np.float32)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
