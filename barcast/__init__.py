@@ -1,3 +1,10 @@
 """Spark jobs for daily market data: raw price files to features, volume models and predictions."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The package's functions travel with their tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

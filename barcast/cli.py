@@ -39,12 +39,15 @@ JOBS = (
     etl.build_features,
     etl.run_archive_etl,
     etl.reload_resent_files,
+    etl.run_archive_upkeep,
     exports.export_series_csv,
     exports.export_merged_csv,
     exports.csv_to_parquet,
+    maintenance.import_bars,
     maintenance.upsert_prices,
     maintenance.refresh_features,
     maintenance.backfill_features,
+    maintenance.reconcile_features,
     tables.compact_table,
     training.train_volume_model,
     training.train_per_asset_class,
@@ -66,6 +69,7 @@ JOBS = (
     end_to_end.raw_files_to_responses,
     prices.ingest_files,
     prices.upsert_feed,
+    prices.merge_files_and_feed,
     features.rolling_features,
     features.monitor_errors,
     features.latest_predictions,

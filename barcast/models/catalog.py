@@ -2,65 +2,54 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.models.forest import Forest, ModelError
+from barcast.models.forest import LEAF, Forest, ModelError
 from barcast.models.store import collect_nodes
+from barcast.schemas import FEATURES
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The saved models' ids, paths and statuses, and the forests of those that have trees."""
-
-    entries: list[dict[str, Any]]
-    forests: dict[int, Forest]
+    """Saved models are validated in Spark; only those that are used are ever loaded."""
+
+    def __init__(self, saved_models: DataFrame, forest_nodes: DataFrame):
+        self._nodes = forest_nodes
+        is_broken = (F.col("status") == "ok") & ~F.col("is_whole")
+        status = F.when(is_broken, "broken_trees").otherwise(F.col("status"))
+        self.entries = _with_status(saved_models, forest_nodes).select(
+            "model_id", "model_path", status.alias("status")
+        )
 
-    @property
+    @cached_property
     def startup_id(self) -> int:
         """The model that is served until another is asked for: the oldest that has trees."""
-        if not self.forests:
+        model_id = self._nodes.agg(F.min("model_id")).first()[0]
+        if model_id is None:
             raise ModelError("the catalog holds no trees")
-        return min(self.forests)
+        return model_id
 
     @property
     def loadable(self) -> dict[int, Forest]:
         """The models that passed validation."""
-        passed = sorted(entry["model_id"] for entry in self.entries if entry["status"] == "ok")
-        return {model_id: self.forests[model_id] for model_id in passed}
-
-    @property
-    def servable(self) -> dict[int, Forest]:
-        """The models that can become active."""
-        return {self.startup_id: self.forests[self.startup_id]} | self.loadable
+        return self.forests(self.entries.where(F.col("status") == "ok"))
 
-
-def load_catalog(saved_models: DataFrame, forest_nodes: DataFrame) -> Catalog:
-    """Validate and load every saved model; one whose trees do not load is marked, not fatal."""
-    statuses = _with_status(saved_models, forest_nodes).select("model_id", "model_path", "status")
-    entries = {entry["model_id"]: entry for entry in statuses.toArrow().to_pylist()}
-    forests = {}
-    for model_id, nodes in collect_nodes(forest_nodes).groupby("model_id"):
-        try:
-            forests[int(model_id)] = Forest(nodes)
-        except ModelError:
-            entries.get(model_id, {})["status"] = "broken_trees"
-    return Catalog(list(entries.values()), forests)
+    def forests(self, users: DataFrame) -> dict[int, Forest]:
+        """The models that the column ``model_id`` of ``users`` names."""
+        model_ids = sorted(users.agg(F.collect_set("model_id")).first()[0])
+        return {model_id: _forest(self._nodes, F.lit(model_id)) for model_id in model_ids}
 
 
 def startup_forest(forest_nodes: DataFrame) -> Forest:
     """The forest with the lowest ``model_id``."""
-    nodes = collect_nodes(forest_nodes)
-    return Forest(nodes[nodes["model_id"] == nodes["model_id"].min()])
+    return _forest(forest_nodes, forest_nodes.agg(F.min("model_id")).scalar())
 
 
 def newest_forest(forest_nodes: DataFrame) -> Forest:
     """The forest with the highest ``model_id``."""
-    nodes = collect_nodes(forest_nodes)
-    return Forest(nodes[nodes["model_id"] == nodes["model_id"].max()])
+    return _forest(forest_nodes, forest_nodes.agg(F.max("model_id")).scalar())
 
 
 def validate_models(saved_models: DataFrame, forest_nodes: DataFrame) -> DataFrame:
@@ -80,19 +69,33 @@ def validate_models(saved_models: DataFrame, forest_nodes: DataFrame) -> DataFra
     )
 
 
+def _forest(forest_nodes: DataFrame, model_id: Column) -> Forest:
+    return Forest(collect_nodes(forest_nodes.where(F.col("model_id") == model_id)))
+
+
 def _with_status(saved_models: DataFrame, forest_nodes: DataFrame) -> DataFrame:
     def weight_of(feature_no: int) -> Column:
         weight = F.col("gain") * F.col("n_samples")
         return F.sum(F.when(F.col("feature_no") == feature_no, weight).otherwise(0.0))
 
+    is_split = F.col("feature_no") != LEAF
+    children = (F.collect_list(F.when(is_split, F.col(side))) for side in ("left_no", "right_no"))
+    absent = F.array_except(F.concat(F.array(F.lit(0)), *children), F.collect_list("node_no"))
+    is_whole = (F.size(absent) == 0) & (F.max("feature_no") < len(FEATURES))
     total = F.col("volume") + F.col("price")
     models = (
         forest_nodes.groupBy("model_id", "tree_no")
-        .agg(F.count("*").alias("n"), weight_of(0).alias("volume"), weight_of(1).alias("price"))
+        .agg(
+            F.count("*").alias("n"),
+            is_whole.alias("is_whole"),
+            weight_of(0).alias("volume"),
+            weight_of(1).alias("price"),
+        )
         .groupBy("model_id")
         .agg(
             F.count("*").cast("int").alias("n_trees"),
             F.sum("n").alias("n_nodes"),
+            F.bool_and("is_whole").alias("is_whole"),
             F.avg(F.try_divide("volume", total)).alias("volume_importance"),
             F.avg(F.try_divide("price", total)).alias("price_importance"),
         )

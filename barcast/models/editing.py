@@ -7,17 +7,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from barcast.models.forest import LEAF, Forest
-from barcast.models.grid import squared_errors
+from barcast.models.grid import add_up
 
 
 def refresh_leaves(forest: Forest, examples: DataFrame) -> tuple[Forest, pd.DataFrame]:
     """The forest with each reached leaf set to the mean label there, and a report per leaf."""
-    cells = forest.grid.summarise(examples)
-    leaves = forest.leaves(forest.grid.points(cells["cell"]))
-    counts, sums = np.zeros(len(forest.nodes), dtype=np.int64), np.zeros(len(forest.nodes))
-    np.add.at(counts, leaves, cells[["n"]].to_numpy())
-    np.add.at(sums, leaves, cells[["n"]].to_numpy() * cells[["mean"]].to_numpy())
+    n_nodes = len(forest.nodes)
 
+    def per_leaf(cells: pd.DataFrame) -> np.ndarray:
+        leaves = forest.leaves(forest.grid.points(cells["cell"]))
+        amounts = (np.repeat(x, leaves.shape[1]) for x in (cells["n"], cells["n"] * cells["mean"]))
+        return np.concatenate([np.bincount(leaves.ravel(), x, n_nodes) for x in amounts])
+
+    counts, sums = add_up(forest.grid.cells(examples), per_leaf, 2 * n_nodes).reshape(2, -1)
+    counts = counts.astype(np.int64)
     old_values = forest.nodes["node_value"]
     new_values = np.where(counts > 0, sums / counts.clip(1), old_values)
     report = forest.nodes.assign(n_examples=counts, old_value=old_values, new_value=new_values)
@@ -25,19 +28,29 @@ def refresh_leaves(forest: Forest, examples: DataFrame) -> tuple[Forest, pd.Data
 
 
 def rank_trees(forest: Forest, examples: DataFrame) -> list[dict]:
-    """The trees in the order that lowers the squared error most, with the error after each."""
-    cells = forest.grid.summarise(examples)
-    if cells.empty:
+    """The trees in the order that lowers the squared error most, with the error after each.
+
+    The squared error of any set of trees is the mean product of the errors of two of them, so one
+    matrix of those products is all that the search needs.
+    """
+    n_trees = len(forest.tree_nos)
+
+    def error_products(cells: pd.DataFrame) -> np.ndarray:
+        n, mean, variance = (cells[[name]].to_numpy() for name in ("n", "mean", "variance"))
+        errors = forest.tree_predictions(forest.grid.points(cells["cell"])) - mean
+        return np.r_[n.sum(), (errors.T @ (n * errors) + (n * variance).sum()).ravel()]
+
+    totals = add_up(forest.grid.cells(examples), error_products, 1 + n_trees**2)
+    if totals[0] == 0:
         return []
-    by_tree = forest.tree_predictions(forest.grid.points(cells["cell"]))
-    unused = list(range(len(forest.tree_nos)))
-    chosen_sum = np.zeros((len(cells), 1))
-    steps = []
-    for step_no in range(1, len(unused) + 1):
-        errors = squared_errors(cells, (chosen_sum + by_tree[:, unused]) / step_no)
-        best = unused.pop(errors.index(min(errors)))
-        chosen_sum += by_tree[:, [best]]
-        steps.append({"step_no": step_no, "tree_no": forest.tree_nos[best], "mse": min(errors)})
+    products = totals[1:].reshape(n_trees, n_trees) / totals[0]
+    chosen, steps = [], []
+    for step_no in range(1, n_trees + 1):
+        among_chosen = products[np.ix_(chosen, chosen)].sum()
+        errors = (among_chosen + 2 * products[chosen].sum(axis=0) + products.diagonal()) / step_no**2
+        errors[chosen] = np.inf
+        chosen.append(errors.argmin())
+        steps.append({"step_no": step_no, "tree_no": forest.tree_nos[chosen[-1]], "mse": errors.min()})
     return steps
 
 

@@ -57,6 +57,19 @@ class Forest:
     def predict(self, points: np.ndarray) -> np.ndarray:
         return self.tree_predictions(points).mean(axis=1)
 
+    def section(self, feature_no: int, other_bin: int) -> np.ndarray:
+        """The prediction in every bin of one feature, while the other stays in ``other_bin``."""
+        firsts, ends = self._boxes
+        other = 1 - feature_no
+        crossed = (firsts[:, other] <= other_bin) & (other_bin < ends[:, other])
+        leaves = np.flatnonzero(crossed & (self._feature == LEAF))
+        size = self.grid.shape[feature_no] + 1
+        rises, falls = (
+            np.bincount(edges[leaves, feature_no], self._value[leaves], size)
+            for edges in (firsts, ends)
+        )
+        return np.cumsum(rises - falls)[:-1] / len(self._roots)
+
     def explain(self, points: np.ndarray) -> dict[str, np.ndarray]:
         """Each prediction as a base value plus an effect per feature, and the range of the trees.
 
@@ -89,6 +102,23 @@ class Forest:
         )
         return Forest(pd.concat([self.nodes.iloc[above], leaves]))
 
+    @cached_property
+    def _boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per node and feature, the first bin that reaches the node and the one after the last."""
+        firsts, ends = np.zeros((2, len(self.nodes), len(FEATURES)), dtype=np.int64)
+        ends[self._roots], level = self.grid.shape, self._roots
+        for _ in range(len(self.nodes)):
+            splits = level[self._feature[level] != LEAF]
+            if not len(splits):
+                return firsts, ends
+            left, right, tested = self._left[splits], self._right[splits], self._feature[splits]
+            level, parents = np.r_[left, right], np.r_[splits, splits]
+            firsts[level], ends[level] = firsts[parents], ends[parents]
+            cuts = [np.searchsorted(x, self._threshold[splits], "right") for x in self.grid.limits]
+            cut = np.choose(tested, cuts).clip(firsts[splits, tested], ends[splits, tested])
+            ends[left, tested] = firsts[right, tested] = cut
+        raise ModelError("a tree contains a cycle")
+
     def _child_rows(self, side: str) -> np.ndarray:
         """The row of each node's child; a leaf is its own child."""
         child_no = self.nodes[side].where(self._feature != LEAF, self.nodes["node_no"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from barcast.operators.rows import with_bin
 from barcast.schemas import FEATURES
 
-MAX_SUMMARY_CELLS = 1 << 20
-
 _BINS = ["_volume_bin", "_price_bin"]
 
 
@@ -44,13 +42,12 @@ class Grid:
         """Add the number of each row's cell; null unless both features are finite."""
         for feature, limits, bin_name in zip(FEATURES, self.limits, _BINS):
             df = with_bin(df, F.col(feature), limits, bin_name)
-        return df.withColumn(name, F.col(_BINS[0]) * self.shape[1] + F.col(_BINS[1])).drop(*_BINS)
+        cell = F.col(_BINS[0]).cast("long") * self.shape[1] + F.col(_BINS[1])
+        return df.withColumn(name, cell).drop(*_BINS)
 
-    def summarise(self, examples: DataFrame, by: Sequence[str] = ()) -> pd.DataFrame:
+    def cells(self, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per occupied ``cell``: the count ``n``, ``mean`` and ``variance`` of its labels."""
-        if self.size > MAX_SUMMARY_CELLS:
-            raise ValueError(f"a grid of {self.size} cells is too fine to summarise examples by")
-        cells = (
+        return (
             self.with_cell(examples)
             .groupBy(*by, "cell")
             .agg(
@@ -59,7 +56,23 @@ class Grid:
                 F.var_pop("label").alias("variance"),
             )
         )
-        return cells.toArrow().to_pandas().sort_values([*by, "cell"], ignore_index=True)
+
+    def summarise(self, examples: DataFrame, by: Sequence[str] = ()) -> pd.DataFrame:
+        """``cells`` in memory, for the grid of a fit, which its number of bins keeps small."""
+        cells = self.cells(examples, by).toArrow().to_pandas()
+        return cells.sort_values([*by, "cell"], ignore_index=True)
+
+
+def add_up(rows: DataFrame, measure: Callable[[pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
+    """The total of the ``size`` numbers that ``measure`` gives for any batch of the rows."""
+
+    def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(map(measure, batches), np.zeros(size))
+        yield pd.DataFrame({"place": np.flatnonzero(total), "amount": total[total != 0]})
+
+    partial = rows.mapInPandas(task_total, "place long, amount double")
+    places, amounts = partial.groupBy("place").sum("amount").toArrow().columns
+    return np.bincount(places.to_numpy(), amounts.to_numpy(), size)
 
 
 def squared_errors(cells: pd.DataFrame, predictions: np.ndarray) -> list[float | None]:

@@ -34,7 +34,8 @@ def _with_outputs(df: DataFrame, forest: Forest, outputs: Outputs) -> DataFrame:
     if grid.size > MAX_LOOKUP_CELLS:
         return _walk_trees(df, outputs)
     per_cell = outputs(grid.points(np.arange(grid.size)))
-    looked_up = {name: F.get(constant_array(values), "_cell") for name, values in per_cell.items()}
+    cell = F.col("_cell").cast("int")
+    looked_up = {name: F.get(constant_array(values), cell) for name, values in per_cell.items()}
     return grid.with_cell(df, "_cell").withColumns(looked_up).drop("_cell")
 
 

@@ -45,10 +45,10 @@ class Blocks:
         self.keys = list(keys)
         self.partition = [*keys, BLOCK]
         self.window = Window.partitionBy(*self.partition).orderBy(*order)
-        edges, most_edges = _choose_edges(df, keys, order, lookback)
+        self._edges, most_edges = _choose_edges(df, keys, order, lookback)
         self.is_split = most_edges > 0
         if self.is_split:
-            self.rows = _assign_blocks(df, edges, most_edges, keys, order)
+            self.rows = _assign_blocks(df, self._edges, most_edges, keys, order)
         else:
             self.rows = df.withColumns({BLOCK: F.lit(0), IS_COPY: F.lit(False)})
 
@@ -70,6 +70,13 @@ class Blocks:
         joined = self.rows.join(F.broadcast(carried), self.partition, "left")
         return joined.select(*self.rows.columns, name)
 
+    def with_split_mark(self, name: str) -> DataFrame:
+        """``rows`` plus ``name``: true if the row's key is cut into blocks, and null otherwise."""
+        if not self.is_split:
+            return self.rows.withColumn(name, F.lit(None).cast("boolean"))
+        split_keys = self._edges.select(*self.keys, F.lit(True).alias(name))
+        return self.rows.join(F.broadcast(split_keys), self.keys, "left")
+
     def finish(self, rows: DataFrame) -> DataFrame:
         """Drop the copied rows and the helper columns."""
         return rows.where(~F.col(IS_COPY)).drop(BLOCK, IS_COPY)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.errors import absolute_error, mae, mse
 from barcast.models.forest import Forest
-from barcast.models.grid import Grid
+from barcast.models.grid import add_up
 from barcast.models.scoring import with_prediction
 from barcast.operators.rows import one_row_each
 from barcast.schemas import FEATURES, INSTRUMENT
@@ -26,6 +26,7 @@ _COMPARISON = (
     "model_id bigint, n_examples bigint, mae double, mse double, "
     "moving_avg_mae double, moving_avg_mse double"
 )
+_IMPORTANCE = "feature_name string, n_examples bigint, mae double, shuffled_mae double"
 
 
 def compare_models(examples: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
@@ -106,39 +107,44 @@ def calibration(scored: DataFrame, n_bands: int = 10) -> DataFrame:
 def permutation_importance(examples: DataFrame, forest: Forest) -> DataFrame:
     """Per feature, the model's error and its expected error if that feature were shuffled.
 
-    A forest only sees which of its bins a value is in. So instead of shuffling the table, each
-    example is scored in every bin of the feature, weighted by the share of all examples in that
-    bin. The result is the exact expectation, without sampling noise.
+    A forest only sees which of its bins a value is in. So instead of shuffling the table, a label
+    is compared with the predictions in all bins of the feature, weighted by the number of examples
+    in each. With those sorted and summed up that is one binary search, and the result is the exact
+    expectation, without sampling noise.
     """
-    values = materialize(examples.select(*FEATURES, "label"))
-    as_it_is = {"swapped": None, "value": None, "share": 1.0}
-    swaps = F.from_json(
-        F.lit(json.dumps([as_it_is, *_bin_shares(values, forest.grid)])),
-        "array<struct<swapped: string, value: double, share: double>>",
-    )
-    swapped = F.col("swapped")
-    varied = values.select("*", F.inline(swaps)).withColumns(
-        {name: F.when(swapped == name, F.col("value")).otherwise(F.col(name)) for name in FEATURES}
-    )
-    n_examples = F.count_if(swapped.isNull())
-    weighted = absolute_error() * F.col("share")
-    report = {
-        name: {
-            "n_examples": n_examples,
-            "mae": F.try_divide(F.sum(F.when(swapped.isNull(), weighted)), n_examples),
-            "shuffled_mae": F.try_divide(F.sum(F.when(swapped == name, weighted)), n_examples),
-        }
-        for name in FEATURES
-    }
-    return one_row_each(with_prediction(varied, forest), "feature_name", report)
-
-
-def _bin_shares(examples: DataFrame, grid: Grid) -> list[dict[str, Any]]:
-    """Per feature and occupied bin, a value in that bin and the bin's share of the examples."""
-    cells = grid.summarise(examples)
-    shares, points = cells["n"] / cells["n"].sum(), grid.points(cells["cell"])
-    return [
-        {"swapped": name, "value": value, "share": share}
-        for index, name in enumerate(FEATURES)
-        for value, share in shares.groupby(points[:, index]).sum().items()
+    shape = forest.grid.shape
+    binned = materialize(forest.grid.with_cell(examples).select("cell", "label"))
+
+    def occupancy(rows: pd.DataFrame) -> np.ndarray:
+        bins = np.unravel_index(rows["cell"], shape)
+        return np.concatenate([np.bincount(at, minlength=size) for at, size in zip(bins, shape)])
+
+    counts = np.split(add_up(binned.select("cell"), occupancy, sum(shape)), shape[:1])
+
+    def errors(rows: pd.DataFrame) -> np.ndarray:
+        bins, labels = np.unravel_index(rows["cell"], shape), rows["label"].to_numpy()
+        totals = np.zeros((len(FEATURES), 2))
+        for index, weights in enumerate(counts):
+            for other_bin, members in rows.groupby(bins[1 - index]).indices.items():
+                predictions, own = forest.section(index, other_bin), labels[members]
+                plain = np.abs(predictions[bins[index][members]] - own).sum()
+                totals[index] += plain, _expected_distances(own, predictions, weights).sum()
+        return totals.ravel()
+
+    n_examples = int(counts[0].sum())
+    totals = add_up(binned, errors, 2 * len(FEATURES)).reshape(-1, 2)
+    report = [
+        {"feature_name": name, "n_examples": n_examples}
+        | (dict(zip(("mae", "shuffled_mae"), pair / n_examples)) if n_examples else {})
+        for name, pair in zip(FEATURES, totals)
     ]
+    return small_table(examples.sparkSession, report, _IMPORTANCE)
+
+
+def _expected_distances(labels: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each label, its weighted mean distance from the values."""
+    order = np.argsort(values)
+    values, shares = values[order], weights[order] / weights.sum()
+    share_below, sum_below = np.r_[0, np.cumsum(shares)], np.r_[0, np.cumsum(shares * values)]
+    at = np.searchsorted(values, labels)
+    return labels * (2 * share_below[at] - 1) + sum_below[-1] - 2 * sum_below[at]

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import finite_or_null
 from barcast.operators.rolling import Trailing, rolling, rolling_mean, rolling_within
 from barcast.operators.rows import first_per_key
-from barcast.schemas import INSTRUMENT, SESSION, WINDOW, sequence_column
+from barcast.schemas import (
+    FEATURE_VALUES,
+    FEATURES,
+    INSTRUMENT,
+    SESSION,
+    WINDOW,
+    SchemaError,
+    require_columns,
+    sequence_column,
+)
 
 # Sorting is quicker when the column with many values comes first.
 _BY_INSTRUMENT = ("series", "security_name")
@@ -36,13 +45,36 @@ def dated(bars: DataFrame) -> DataFrame:
 
 def with_features(bars: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add both features over each instrument's last ``window`` bars; undated bars get nulls."""
-    return rolling(bars, feature_windows(window), _BY_INSTRUMENT, bar_order(bars))
+    featured = rolling(bars, feature_windows(window), _BY_INSTRUMENT, bar_order(bars))
+    return _noting_windows(featured, window, by_date=True)
 
 
 def with_file_order_features(bars: DataFrame, window: int = WINDOW) -> DataFrame:
     """Replace ``line_id`` by ``row_no`` and add both features in that order, whatever the dates."""
     windows = feature_windows(window)
-    return rolling(bars, windows, _BY_INSTRUMENT, ["line_id"], row_number="row_no").drop("line_id")
+    featured = rolling(bars, windows, _BY_INSTRUMENT, ["line_id"], row_number="row_no")
+    return _noting_windows(featured.drop("line_id"), window, by_date=False)
+
+
+def stored_windows(features: DataFrame, window: int | None, what: str) -> tuple[int, bool]:
+    """A features table's window length, which ``window`` must match, and whether it is by date.
+
+    Both are noted in the metadata of the feature columns, which Parquet files keep.
+    """
+    require_columns(features, FEATURE_VALUES, what)
+    notes = features.schema[FEATURES[0]].metadata | features.schema[FEATURES[1]].metadata
+    length = notes.get("window", window or WINDOW)
+    if window not in (None, length):
+        raise SchemaError(f"{what}: its windows have {length} bars, not {window}")
+    return length, notes.get("by_date", True)
+
+
+def require_date_windows(features: DataFrame, window: int | None, what: str) -> int:
+    """The window length of a features table that is to be revised by date."""
+    length, by_date = stored_windows(features, window, what)
+    if not by_date:
+        raise SchemaError(f"{what}: its windows follow file order; build it by date to update it")
+    return length
 
 
 def with_multi_window_features(bars: DataFrame, windows: Sequence[int] = (5, 63, 252)) -> DataFrame:
@@ -90,6 +122,12 @@ def unusual_volume(bars: DataFrame, top: int = 10, window: int = WINDOW) -> Data
     return first_per_key(per_instrument, ["trade_date"], best_first, top, "place")
 
 
+def _noting_windows(features: DataFrame, window: int, by_date: bool) -> DataFrame:
+    for name in FEATURES:
+        features = features.withMetadata(name, {"window": window, "by_date": by_date})
+    return features
+
+
 def _last_bar_per_session(bars: DataFrame, *columns: str) -> DataFrame:
     sequence = sequence_column(bars)
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from barcast.operators.features import bar_order, dated, with_features
 from barcast.operators.joins import join_lookup
 from barcast.operators.rows import first_per_key
-from barcast.schemas import FEATURES, INSTRUMENT, SESSION, WINDOW, sequence_column
+from barcast.schemas import FEATURES, INSTRUMENT, SESSION, WINDOW, YEAR, sequence_column
 from barcast.sources.scratch import materialize
+from barcast.sources.tables import might_match
 
 IS_NEW = "is_new"
 
@@ -21,6 +23,13 @@ DAYS_PER_BAR = 2
 _MONTH = [*INSTRUMENT, "month"]
 
 
+def between_dates(bars: DataFrame, first: date | None, last: date) -> DataFrame:
+    """The bars from ``first``, if given, to ``last``; a partitioned table opens only those years."""
+    year = F.col(YEAR) if YEAR in bars.columns else F.year("trade_date")
+    until = bars.where((year <= last.year) & (F.col("trade_date") <= last))
+    return until.where((year >= first.year) & (F.col("trade_date") >= first)) if first else until
+
+
 def features_between(bars: DataFrame, first: date, last: date, window: int = WINDOW) -> DataFrame:
     """The bars dated from ``first`` to ``last`` with the features a full build would give them.
 
@@ -29,36 +38,29 @@ def features_between(bars: DataFrame, first: date, last: date, window: int = WIN
     """
     trade_date = F.col("trade_date")
     horizon = first - timedelta(days=DAYS_PER_BAR * window)
-    recent = bars.where(trade_date.between(horizon, last))
+    recent = between_dates(bars, horizon, last)
     short = materialize(
         recent.groupBy(*INSTRUMENT)
         .agg(F.count_if(trade_date < first).alias("n_before"), F.max(trade_date).alias("latest"))
         .where((F.col("n_before") < window - 1) & (F.col("latest") >= first))
     )
-    older = join_lookup(bars.where(trade_date < horizon), short, INSTRUMENT, "left_semi")
+    before = between_dates(bars, None, horizon - timedelta(days=1))
+    older = _of_instruments(before, short)
     latest_first = [F.desc(name) for name in bar_order(bars)]
     lead_in = materialize(first_per_key(older, INSTRUMENT, latest_first, window - 1))
     return with_features(recent.unionByName(lead_in), window).where(trade_date >= first)
 
 
-def count_by_month(bars: DataFrame) -> DataFrame:
-    """``n_bars`` per instrument and ``month``: an index of how far back a window reaches."""
-    return _with_month(dated(bars)).groupBy(*_MONTH).agg(F.count("*").alias("n_bars"))
-
-
-def rows_in_reach(
-    stored: DataFrame, stored_counts: DataFrame, arrived_counts: DataFrame, window: int = WINDOW
-) -> DataFrame:
-    """A stored copy of the part of a features table that matters to newly arrived bars.
+def rows_in_reach(stored: DataFrame, arrived: DataFrame, window: int = WINDOW) -> DataFrame:
+    """A stored copy of the part of a partitioned features table that matters to arrived bars.
 
     That is the months whose windows those bars can enter, marked ``is_affected``, and the months
-    that these windows reach back into. The counts are those of ``count_by_month``. The table's may
-    come in several parts per month, and may or may not include the arrived bars.
+    that these windows reach back into. Only their years are read, and only their instruments.
     """
-    months = materialize(_months_in_reach(stored_counts, arrived_counts, window - 1))
-    earliest = months.agg(F.min("month")).first()[0] or date.max
-    since = _with_month(stored.where(F.col("trade_date") >= earliest))
-    return materialize(join_lookup(since, months, _MONTH).select(*stored.columns, "is_affected"))
+    months = materialize(_months_in_reach(_counts_around(stored, arrived, window), window - 1))
+    candidates = _with_month(stored.where(might_match(months, [YEAR, *INSTRUMENT])))
+    found = join_lookup(candidates, months.drop(YEAR), _MONTH)
+    return materialize(found.select(*stored.columns, "is_affected"))
 
 
 def revise_features(in_reach: DataFrame, arrived: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -88,14 +90,50 @@ def _with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.trunc("trade_date", "month"))
 
 
-def _months_in_reach(stored_counts: DataFrame, arrived_counts: DataFrame, reach: int) -> DataFrame:
-    instruments = arrived_counts.select(*INSTRUMENT).distinct()
-    months = (
-        join_lookup(stored_counts, instruments, INSTRUMENT, "left_semi")
-        .select(*_MONTH, "n_bars", F.lit(False).alias("is_touched"))
-        .union(arrived_counts.select(*_MONTH, "n_bars", F.lit(True)))
-        .groupBy(*_MONTH)
-        .agg(F.sum("n_bars").alias("n_bars"), F.bool_or("is_touched").alias("is_touched"))
+def _of_instruments(bars: DataFrame, others: DataFrame) -> DataFrame:
+    """The bars of the instruments that occur in the stored table ``others``."""
+    instruments = others.select(*INSTRUMENT).distinct()
+    candidates = bars.where(might_match(others, INSTRUMENT))
+    return join_lookup(candidates, instruments, INSTRUMENT, "left_semi")
+
+
+def _count_by_month(bars: DataFrame, is_touched: bool) -> DataFrame:
+    counted = _with_month(dated(bars)).groupBy(*_MONTH).agg(F.count("*").alias("n_bars"))
+    return counted.withColumn("is_touched", F.lit(is_touched))
+
+
+def _counts_around(stored: DataFrame, arrived: DataFrame, window: int) -> DataFrame:
+    """Bars per instrument and month, as far to both sides of the arrived ones as a window goes.
+
+    The years within a few months of them are counted first. Earlier or later years are opened only
+    for instruments that are short of a full window on that side.
+    """
+    margin = math.ceil(DAYS_PER_BAR * window / 30)
+    span = F.sequence(*(F.year(F.add_months("trade_date", step)) for step in (-margin, margin)))
+    near_years = dated(arrived).select(F.explode(span)).agg(F.collect_set("col")).first()[0]
+    is_near = F.col(YEAR).isin(near_years)
+    near = _count_by_month(_of_instruments(stored.where(is_near), arrived), False)
+    counts = materialize(near.union(_count_by_month(arrived, True)))
+
+    by_month = Window.partitionBy(*INSTRUMENT).orderBy(12 * F.year("month") + F.month("month"))
+    sides = {"back": by_month.rangeBetween(-margin, -1), "ahead": by_month.rangeBetween(1, margin)}
+    is_short = {k: F.coalesce(F.sum("n_bars").over(v), F.lit(0)) < window - 1 for k, v in sides.items()}
+    touched = counts.withColumns(is_short).where("is_touched")
+    back, ahead = (F.when(F.col(side), F.year("month")) for side in sides)
+    last_back, first_ahead = touched.agg(F.max(back), F.min(ahead)).first()
+    if last_back is not None:
+        earlier = stored.where(~is_near & (F.col(YEAR) < last_back))
+        counts = counts.union(_count_by_month(_of_instruments(earlier, touched.where("back")), False))
+    if first_ahead is not None:
+        later = stored.where(~is_near & (F.col(YEAR) > first_ahead))
+        counts = counts.union(_count_by_month(_of_instruments(later, touched.where("ahead")), False))
+    return counts
+
+
+def _months_in_reach(counts: DataFrame, reach: int) -> DataFrame:
+    # A month may have been counted twice. How many bars a touched one has does not matter.
+    months = counts.groupBy(*_MONTH).agg(
+        F.max("n_bars").alias("n_bars"), F.bool_or("is_touched").alias("is_touched")
     )
     forwards = Window.partitionBy(*INSTRUMENT).orderBy("month")
     backwards = Window.partitionBy(*INSTRUMENT).orderBy(F.desc("month"))
@@ -108,5 +146,5 @@ def _months_in_reach(stored_counts: DataFrame, arrived_counts: DataFrame, reach:
         .withColumn("is_affected", F.coalesce(start - last_touched_end < reach, F.lit(False)))
         .withColumn("is_needed", next_affected_start - end < reach)
         .where(F.col("is_needed"))
-        .select(*_MONTH, "is_affected")
+        .select(*_MONTH, F.year("month").alias(YEAR), "is_affected")
     )

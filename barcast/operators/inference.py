@@ -13,6 +13,7 @@ from barcast.functions import csv_text
 from barcast.functions.numbers import DECIMAL, INFINITY, INTEGER, is_spelled_as
 from barcast.operators import ingest
 from barcast.schemas import FILE
+from barcast.sources.scratch import materialize
 
 _INTEGER, _DOUBLE, _DATE = 1, 2, 4
 
@@ -29,7 +30,7 @@ _SAFE_DIGITS = 18
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """Per price file and header field: its name, its type and how often it has a value."""
-    files = ingest.describe_files(lines)
+    files = materialize(ingest.with_first_line(ingest.describe_files(lines), lines))
     values = (
         ingest.data_lines(lines, files)
         .select(*FILE, F.posexplode(F.slice("fields", 1, "n_fields")).alias("index", "value"))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions import csv_text
+from barcast.operators.blocks import Blocks
 from barcast.operators.joins import join_lookup
 from barcast.operators.rows import with_columns_once
-from barcast.schemas import ASSET_CLASSES, BAR_VALUES, FILE, LINES, NUMBERS, RAW_COLUMNS
+from barcast.schemas import ASSET_CLASSES, BAR_VALUES, FILE, INSTRUMENT, LINES, NUMBERS, RAW_COLUMNS
 from barcast.sources.scratch import materialize
 
 
@@ -37,28 +38,40 @@ def is_price_file() -> Column:
 def describe_files(lines: DataFrame) -> DataFrame:
     """One stored row per file.
 
-    ``header`` holds the fields of the first line that is not blank, and ``header_id`` that line's
-    id. ``positions`` says where each required column is, and ``has_header`` whether all are there.
-    ``n_lines`` counts all lines, ``n_data_lines`` those after the header that are not blank.
+    ``header_id`` is the id of the first line that is not blank. ``header`` holds its fields, unless
+    it cannot be a header for want of the word ``Volume``. ``positions`` says where each required
+    column is, and ``has_header`` whether all are there. ``n_lines`` counts all lines, and
+    ``n_data_lines`` those after the header that are not blank.
     """
-    filled_id = F.when(~csv_text.is_blank(F.col("line_text")), F.col("line_id"))
-    files = (
-        lines.withColumn("filled_id", filled_id)
-        .groupBy("file_name", "folder", "security_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.greatest(F.count("filled_id") - 1, F.lit(0)).alias("n_data_lines"),
-            F.min("filled_id").alias("header_id"),
-            F.min_by("line_text", "filled_id").alias("header"),
-        )
-        .withColumn("header", csv_text.split_fields(csv_text.clean_line(F.col("header"))))
+    text, file = F.col("line_text"), ("file_name", "folder", "security_name")
+    filled_id = F.when(~csv_text.is_blank(text), F.col("line_id"))
+    # Picking a text in an aggregate would sort all lines. As part of the key, the few that may be
+    # headers are found by hashing.
+    kinds = lines.groupBy(*file, F.when(text.contains("Volume"), text).alias("header")).agg(
+        F.count("*").alias("n"), F.count(filled_id).alias("n_filled"), F.min(filled_id).alias("id")
+    )
+    files = kinds.groupBy(*file).agg(
+        F.sum("n").alias("n_lines"),
+        F.greatest(F.sum("n_filled") - 1, F.lit(0)).alias("n_data_lines"),
+        F.min("id").alias("header_id"),
+        F.min_by("header", "id").alias("header"),
     )
+    files = files.withColumn("header", csv_text.split_fields(csv_text.clean_line(F.col("header"))))
     positions = [(F.array_position("header", name) - 1).cast("int") for name in RAW_COLUMNS]
     files = files.withColumn("positions", F.array(*positions))
     has_header = F.coalesce(F.array_min("positions") >= 0, F.lit(False))
     return materialize(files.withColumn("has_header", has_header))
 
 
+def with_first_line(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Described files with the fields of their first line as ``header``, whatever it holds."""
+    ids = files.select(*FILE, F.col("header_id").alias("line_id"))
+    firsts = join_lookup(lines, ids, ids.columns, "left_semi").select(
+        *FILE, csv_text.split_fields(csv_text.clean_line(F.col("line_text"))).alias("header")
+    )
+    return files.drop("header").join(firsts, list(FILE), "left")
+
+
 def loadable_files(files: DataFrame) -> DataFrame:
     """The described files that are price files with a complete header, with their instrument."""
     return tag_instrument(files.where(is_price_file() & F.col("has_header")))
@@ -127,6 +140,14 @@ def accepted_bars(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*BAR_VALUES.names, "line_id")
 
 
+def numbered(bars: DataFrame) -> DataFrame:
+    """Stored ``accepted_bars`` with ``row_no``, from 1 within each file, for their ``line_id``."""
+    blocks = Blocks(bars, INSTRUMENT, ["line_id"])
+    row_no = F.coalesce("row_no", F.lit(0)) + F.row_number().over(blocks.window)
+    counted = blocks.with_earlier("row_no", F.count("*")).withColumn("row_no", row_no)
+    return blocks.finish(counted).drop("line_id")
+
+
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The rejected lines as they were read, with ``reason`` and ``bad_column``."""
     rejected = classified.where(F.col("reason").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +24,16 @@ def join_lookup(
     ``lookup`` is measured first, so it should be stored data. If it is small it is broadcast.
     Otherwise each frequent key is spread over as many tasks as its share of the rows calls for.
     """
-    limit = settings.broadcast_bytes(rows.sparkSession)
+    return lookup_joiner(lookup, keys)(rows, how)
+
+
+def lookup_joiner(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """``join_lookup`` as a function of ``rows`` and ``how``, to measure a lookup table only once."""
+    limit = settings.broadcast_bytes(lookup.sparkSession)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+        return lambda rows, how: rows.join(F.broadcast(lookup), list(keys), how)
+    return lambda rows, how: _salted_join(rows, lookup, list(keys), how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -38,8 +43,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     share = F.col("_n") / top.agg(F.sum("_n")).scalar()
     frequent = F.broadcast(top.select(*keys, F.ceil(share * 4 * n_tasks).alias("_n_salts")))
     n_salts = F.coalesce("_n_salts", F.lit(1))
+    # Spark refuses to hash maps.
+    hashable = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
     salted = rows.join(frequent, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(*hashable), n_salts).alias("_salt")
     )
     copies = lookup.join(frequent, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")

@@ -11,8 +11,9 @@ from barcast.models.catalog import Catalog
 from barcast.models.forest import Forest
 from barcast.models.scoring import with_prediction
 from barcast.operators.blocks import Blocks, with_count_at_most
+from barcast.operators.joins import join_lookup
 from barcast.operators.requests import parse_requests
-from barcast.sources.local import small_table
+from barcast.operators.rows import first_per_key
 from barcast.sources.scratch import materialize
 
 LOG_ORDER = ("received_at", "request_id")
@@ -24,27 +25,26 @@ def judge_reloads(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
     A reload that names no model goes back to the start-up model.
     """
-    saved = small_table(
-        requests.sparkSession, catalog.entries, "model_path string, model_id bigint, status string"
-    )
-    names_none, status = F.isnull("model_path"), F.coalesce("status", F.lit("unknown_model"))
-    model_id = F.when(names_none, catalog.startup_id).when(status == "ok", F.col("model_id"))
-    return (
-        parse_requests(requests)
-        .where(F.col("route") == "reload")
-        .select(*LOG_ORDER, "model_path")
-        .distinct()
-        .join(saved, "model_path", "left")
-        .select(
-            "request_id",
-            "received_at",
-            "model_path",
-            model_id.alias("model_id"),
-            F.when(model_id.isNull(), status).alias("refusal"),
-        )
+    status = F.col("status")
+    model_id = F.when(F.isnull("model_path"), catalog.startup_id)
+    model_id = model_id.when(status == "ok", F.col("model_id"))
+    return _with_named_model(requests, catalog).select(
+        "request_id",
+        "received_at",
+        "model_path",
+        model_id.alias("model_id"),
+        F.when(model_id.isNull(), F.coalesce(status, F.lit("unknown_model"))).alias("refusal"),
     )
 
 
+def refused_reloads(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each refused reload once, with the ``model_id`` that it names, if any, and the ``reason``."""
+    named = _with_named_model(requests, catalog).where(F.isnotnull("model_path"))
+    reason = F.coalesce("status", F.lit("unknown_path"))
+    refused = named.where(reason != "ok")
+    return refused.select("request_id", "received_at", "model_path", "model_id", reason.alias("reason"))
+
+
 def with_active_model(requests: DataFrame, reloads: DataFrame, startup_id: int) -> DataFrame:
     """Add ``model_id``: that of the last successful reload before the request.
 
@@ -63,7 +63,8 @@ def with_active_model(requests: DataFrame, reloads: DataFrame, startup_id: int)
 
 def score_by_model(requests: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     """Add the ``prediction`` of the model that each row's ``model_id`` names, in one pass."""
-    scored, prediction = requests, F.raise_error("an active model is no longer in the catalog")
+    scored = requests
+    prediction = F.raise_error("an active model is no longer in the catalog").cast("double")
     for index, (model_id, forest) in enumerate(forests.items()):
         scored = with_prediction(scored, forest, f"answer_{index}")
         own_answer = F.when(F.col("model_id") == model_id, F.col(f"answer_{index}"))
@@ -71,6 +72,13 @@ def score_by_model(requests: DataFrame, forests: Mapping[int, Forest]) -> DataFr
     return scored.select(*requests.columns, prediction.alias("prediction"))
 
 
+def _with_named_model(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each reload once, with the ``model_id`` and ``status`` of the newest model at its path."""
+    newest = materialize(first_per_key(catalog.entries, ["model_path"], [F.desc("model_id")]))
+    reloads = parse_requests(requests).where(F.col("route") == "reload")
+    return join_lookup(reloads.select(*LOG_ORDER, "model_path").distinct(), newest, ["model_path"], "left")
+
+
 def _search_switches(requests: DataFrame, switches: DataFrame, n_switches: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*LOG_ORDER, "model_id")))
     timed = requests.withColumn("timeline", switches.agg(in_order).scalar())

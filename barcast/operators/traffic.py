@@ -37,6 +37,18 @@ def input_drift(valid: DataFrame, examples: DataFrame, n_bins: int = 10) -> Data
     return one_row_each(by_day, "feature_name", report, per=["request_date"])
 
 
+def hourly_traffic(requests: DataFrame) -> DataFrame:
+    """Per ``hour_start``, the counts of scored requests by kind and the level of the predictions."""
+    return requests.groupBy("hour_start").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(F.col("route") == "health").alias("n_health"),
+        F.count("prediction").alias("n_scored"),
+        F.count_if((F.col("route") == "predict") & F.isnull("prediction")).alias("n_rejected"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.max("prediction").alias("max_prediction"),
+    )
+
+
 def frequent_inputs(valid: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The input pairs in at least ``min_share`` of the valid requests, with exact counts."""
     counts = materialize(valid.groupBy(*FEATURES).agg(F.count("*").alias("n_requests")))

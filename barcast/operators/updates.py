@@ -1,7 +1,6 @@
 """The feed of new and corrected bars: which messages take effect in a stored table.
 
-A table that takes updates identifies each row by ``origin`` (``bar`` or ``update``) and ``row_id``.
-It also keeps ``received_at``, so that a message that arrives late cannot undo a newer one.
+The table keeps each update's ``received_at``, so a message that comes late cannot undo a newer one.
 """
 
 from __future__ import annotations
@@ -12,19 +11,28 @@ from pyspark.sql import functions as F
 from barcast.operators.features import dated
 from barcast.operators.joins import join_lookup
 from barcast.operators.rows import first_per_key
-from barcast.schemas import BAR_VALUES, INSTRUMENT, SESSION, sequence_column
+from barcast.schemas import BAR_VALUES, FEATURES, INSTRUMENT, SESSION, YEAR, sequence_column
+from barcast.sources.tables import might_match
 
 ROW_KEY = (*INSTRUMENT, "origin", "row_id")
 
 
-def as_updatable(bars: DataFrame) -> DataFrame:
-    """Loaded bars, with or without features, in the layout of a table that takes updates."""
-    sequence = sequence_column(bars)
-    return bars.select(
-        F.lit("bar").alias("origin"),
-        F.col(sequence).alias("row_id"),
-        *(name for name in bars.columns if name != sequence),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+def with_year(bars: DataFrame) -> DataFrame:
+    """Add the column that stored bars are partitioned by."""
+    return bars.withColumn(YEAR, F.coalesce(F.year("trade_date"), F.lit(0)))
+
+
+def as_stored(bars: DataFrame, origin: str = "bar", delivery: int | None = None) -> DataFrame:
+    """Loaded bars, with or without features, in the layout ``STORED_BARS``."""
+    return with_year(
+        bars.select(
+            F.lit(origin).alias("origin"),
+            F.col(sequence_column(bars)).alias("row_id"),
+            *BAR_VALUES.names,
+            *(name for name in FEATURES if name in bars.columns),
+            F.lit(None).cast("timestamp_ntz").alias("received_at"),
+            F.lit(delivery).cast("int").alias("delivery"),
+        )
     )
 
 
@@ -37,13 +45,16 @@ def undated_updates(updates: DataFrame) -> DataFrame:
 def effective_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Per session the latest message, as a table row, unless ``stored`` has it or a later one."""
     latest_first = [F.desc("received_at"), F.desc("update_id")]
-    latest = first_per_key(dated(updates), SESSION, latest_first).select(
+    messages = with_year(dated(updates))
+    latest = first_per_key(messages, SESSION, latest_first).select(
         F.lit("update").alias("origin"),
         F.col("update_id").alias("row_id"),
         *BAR_VALUES.names,
         "received_at",
+        F.lit(None).cast("int").alias("delivery"),
+        YEAR,
     )
-    applied = stored.where(F.col("origin") == "update")
+    applied = stored.where((F.col("origin") == "update") & might_match(messages, [YEAR, *SESSION]))
     same_session = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in SESSION]
     not_newer = F.struct("new.received_at", "new.row_id") <= F.struct(
         "old.received_at", "old.row_id"
@@ -51,6 +62,12 @@ def effective_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.alias("new").join(applied.alias("old"), [*same_session, not_newer], "left_anti")
 
 
+def not_yet_updated(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of sessions for which ``stored`` holds no update."""
+    updated = stored.where(F.col("origin") == "update").select(*SESSION)
+    return join_lookup(rows, updated, SESSION, "left_anti").select(*rows.columns)
+
+
 def mark_replaced(stored: DataFrame, effective: DataFrame) -> DataFrame:
     """Add ``is_replaced``: whether one of the ``effective_updates`` takes the row's place."""
     sessions = effective.select(*SESSION, F.lit(True).alias("is_replaced"))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import ingest
-from barcast.operators.features import with_features, with_file_order_features
+from barcast.operators.features import stored_windows, with_features, with_file_order_features
 from barcast.operators.rows import preview
-from barcast.schemas import BAR_VALUES, FEATURES, FILE, INSTRUMENT, WINDOW, require_columns
+from barcast.operators.updates import as_stored
+from barcast.plans import maintenance
+from barcast.schemas import BAR_VALUES, FEATURES, FILE, INSTRUMENT, UPDATES, WINDOW, require_columns
 from barcast.sources import csv_files
 from barcast.sources.publishing import published
 from barcast.sources.raw_files import read_lines
 from barcast.sources.scratch import materialize, scratch_scope
-from barcast.sources.tables import read_table, upsert_table, write_table
+from barcast.sources.tables import read_table, table_exists, upsert_table, write_table
 
 FIRST_DELIVERY = 1
 
@@ -35,9 +37,9 @@ def build_prices(
     """Load the CSV files of ``folders``, one folder per asset class, into the table ``output``.
 
     Rejected lines go to the table ``quarantine``, by default beside ``output``. With ``strict``,
-    any rejected line fails the job before anything is published.
+    any rejected line fails the job before anything is published. Each line is written only once.
     """
-    classified = materialize(ingest.classify_lines(read_lines(spark, folders)))
+    classified = ingest.classify_lines(read_lines(spark, folders))
     rejected = ingest.rejected_lines(classified)
     if strict and (example := rejected.first()) is not None:
         raise RejectedLinesError(
@@ -45,7 +47,8 @@ def build_prices(
             f"{example.folder}/{example.file_name} for {example.reason}"
         )
     write_table(rejected, quarantine or f"{output.rstrip('/')}_quarantine")
-    return write_table(ingest.accepted_bars(classified), output)
+    prices = write_table(as_stored(ingest.accepted_bars(classified), "archive"), output)
+    return read_table(spark, output, prices.schema)
 
 
 @scratch_scope()
@@ -68,6 +71,7 @@ def run_archive_etl(
     window: int = WINDOW,
     series_csv: bool = False,
     single_file: bool = False,
+    by_date: bool = False,
 ) -> DataFrame:
     """Rebuild everything in the folder ``output`` from the raw files, and return the features.
 
@@ -76,27 +80,29 @@ def run_archive_etl(
     ``prices_by_series`` and ``features_by_series``. Each output is replaced whole, so a stopped run
     is simply started again.
     """
-    prices, features = publish_archive(read_lines(spark, folders), output, window)
+    prices, features = publish_archive(read_lines(spark, folders), output, window, by_date)
     for name, table in {"prices": prices, "features": features}.items():
         by_series = f"{output}/{name}_by_series"
         if series_csv or published(spark, by_series).exists():
-            csv_files.write_series_csv(table, by_series, ["row_no"])
+            csv_files.write_series_csv(table, by_series, ["row_id"])
         csv_files.write_csv(csv_files.to_merged_layout(table), f"{output}/{name}_csv", single_file)
-    preview(prices, [*INSTRUMENT, "row_no"]).show(truncate=False)
-    return features
+    preview(prices, [*INSTRUMENT, "row_id"]).show(truncate=False)
+    return read_table(spark, f"{output}/features", features.schema)
 
 
 @scratch_scope()
 def publish_archive(
-    lines: DataFrame, output: str, window: int = WINDOW
+    lines: DataFrame, output: str, window: int = WINDOW, by_date: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Publish the tables ``quarantine``, ``features`` and, last, ``prices`` in ``output``.
 
-    Windows follow the order of each file. Returns the stored prices and features.
+    Windows follow the order of each file, or with ``by_date`` that of the dates, which features
+    need if they are to take updates. Returns the stored prices and features.
     """
     classified = materialize(ingest.classify_lines(lines))
     write_table(ingest.rejected_lines(classified), f"{output}/quarantine")
-    features = write_table(_delivered(classified, FIRST_DELIVERY, window), f"{output}/features")
+    delivered = _delivered(classified, FIRST_DELIVERY, window, by_date)
+    features = write_table(delivered, f"{output}/features")
     return write_table(features.drop(*FEATURES), f"{output}/prices"), features
 
 
@@ -106,28 +112,62 @@ def reload_resent_files(
     folders: Mapping[str, str],
     output: str,
     delivery: int,
-    window: int = WINDOW,
+    window: int | None = None,
 ) -> DataFrame:
     """Replace the instruments of a later delivery in the tables of ``publish_archive``.
 
-    A file with a complete header replaces its instrument, even by nothing. Any other file changes
-    nothing and is listed, with the rejected lines, under ``deliveries/<delivery>``. The work
-    depends on the size of the delivery alone, and repeating it changes nothing more.
+    A file with a complete header replaces its instrument, updates included, even by nothing. Any
+    other file changes nothing and is listed, with the rejected lines, under
+    ``deliveries/<delivery>``. Windows keep the table's length and order. Both tables are checked
+    before either is changed, and repeating the job changes nothing more.
     """
+    prices_table, features_table = f"{output}/prices", f"{output}/features"
+    maintenance.open_prices(spark, prices_table)
+    stored = maintenance.open_features(spark, features_table)
+    window, by_date = stored_windows(stored, window, features_table)
+
     lines = read_lines(spark, folders)
     files = ingest.describe_files(lines)
     classified = materialize(ingest.classify_lines(lines, files))
-    broken = files.where(~F.col("has_header")).select(*FILE, "header", "n_lines")
-    write_table(broken, f"{output}/deliveries/{delivery}/broken_files")
-    write_table(ingest.rejected_lines(classified), f"{output}/deliveries/{delivery}/quarantine")
+    broken = ingest.with_first_line(files.where(~F.col("has_header")), lines)
+    report = f"{output}/deliveries/{delivery}"
+    write_table(broken.select(*FILE, "header", "n_lines"), f"{report}/broken_files")
+    write_table(ingest.rejected_lines(classified), f"{report}/quarantine")
 
     resent = ingest.loadable_files(files)
-    features = materialize(_delivered(classified, delivery, window))
-    upsert_table(features.drop(*FEATURES), f"{output}/prices", INSTRUMENT, removed=resent)
-    upsert_table(features, f"{output}/features", INSTRUMENT, removed=resent)
-    return read_table(spark, f"{output}/features", features.schema)
+    features = materialize(_delivered(classified, delivery, window, by_date))
+    upsert_table(features.drop(*FEATURES), prices_table, INSTRUMENT, removed=resent)
+    upsert_table(features, features_table, INSTRUMENT, removed=resent)
+    return read_table(spark, features_table, stored.schema)
 
 
-def _delivered(classified: DataFrame, delivery: int, window: int) -> DataFrame:
-    features = with_file_order_features(ingest.accepted_bars(classified), window)
-    return features.withColumn("delivery", F.lit(delivery))
+@scratch_scope()
+def run_archive_upkeep(
+    folders: Mapping[str, str],
+    updates: DataFrame,
+    resent_folders: Mapping[str, str],
+    output: str,
+    window: int = WINDOW,
+) -> DataFrame:
+    """Load an archive, merge the updates and apply resent files, all on one pair of tables.
+
+    Windows follow the dates. The folder ``output`` belongs to one archive: after a stop, calling
+    this again keeps a finished load and repeats the later stages, which gives the same tables.
+    """
+    spark = updates.sparkSession
+    require_columns(updates, UPDATES, "the updates")
+    if not table_exists(spark, f"{output}/prices"):
+        publish_archive(read_lines(spark, folders), output, window, by_date=True)
+    maintenance.open_prices(spark, f"{output}/prices")
+    maintenance.refresh_features(updates, f"{output}/features", f"{output}/undated", window)
+    maintenance.upsert_prices(updates.dropna(subset="trade_date"), f"{output}/prices")
+    return reload_resent_files(spark, resent_folders, output, FIRST_DELIVERY + 1)
+
+
+def _delivered(classified: DataFrame, delivery: int, window: int, by_date: bool) -> DataFrame:
+    bars = ingest.accepted_bars(classified)
+    if by_date:
+        features = with_features(materialize(ingest.numbered(bars)), window)
+    else:
+        features = with_file_order_features(bars, window)
+    return as_stored(features, "archive" if delivery == FIRST_DELIVERY else "resent", delivery)

@@ -1,6 +1,7 @@
 """Keeping stored prices and features current without rebuilding them.
 
-Each job makes one atomic change to its table and writes only the rows that differ.
+Each job checks its input and its table before it writes anything, and then makes one change that
+rewrites only the files with rows that differ.
 """
 
 from __future__ import annotations
@@ -12,12 +13,38 @@ from pyspark.sql import functions as F
 
 from barcast.operators import incremental
 from barcast.operators import updates as feed
+from barcast.operators.features import require_date_windows, with_features
 from barcast.operators.incremental import IS_NEW
-from barcast.schemas import BAR_VALUES, FEATURE_VALUES, SESSION, UPDATES, WINDOW, require_columns
+from barcast.operators.reconciliation import discrepancies
+from barcast.schemas import (
+    BAR_VALUES,
+    FEATURE_VALUES,
+    SESSION,
+    STORED_BARS,
+    UPDATES,
+    WINDOW,
+    YEAR,
+    require_columns,
+    require_layout,
+    struct_of,
+)
 from barcast.sources.scratch import materialize, scratch_scope
-from barcast.sources.tables import read_for_update, read_table, upsert_table, write_table
+from barcast.sources.tables import (
+    read_for_update,
+    read_table,
+    table_exists,
+    upsert_table,
+    write_table,
+)
 
 
+def import_bars(bars: DataFrame, output: str) -> DataFrame:
+    """Publish bars that were loaded elsewhere, with or without features, as a table to update."""
+    require_columns(bars, BAR_VALUES, "the bars")
+    return write_table(feed.as_stored(bars), output)
+
+
+@scratch_scope()
 def upsert_prices(updates: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
     """Merge new and corrected bars into the prices table, and return the table.
 
@@ -25,57 +52,88 @@ def upsert_prices(updates: DataFrame, table: str, quarantine: str | None = None)
     ``quarantine``, by default beside ``table``. Merging the same messages again changes nothing.
     """
     spark = updates.sparkSession
+    require_columns(updates, UPDATES, "the updates")
+    stored = open_prices(spark, table)
     _set_aside_undated(updates, table, quarantine)
-    stored = _open_for_updates(spark, table)
-    upsert_table(feed.effective_updates(updates, stored), table, SESSION)
+    upsert_table(feed.effective_updates(updates, stored), table, [YEAR, *SESSION])
     return read_table(spark, table, stored.schema)
 
 
 @scratch_scope()
 def refresh_features(
-    updates: DataFrame, table: str, quarantine: str | None = None, window: int = WINDOW
+    updates: DataFrame, table: str, quarantine: str | None = None, window: int | None = None
 ) -> DataFrame:
-    """Like ``upsert_prices`` for the features table; also revises the windows the updates enter."""
+    """Like ``upsert_prices`` for the features table; also revises the windows the updates enter.
+
+    The table knows its window. One in file order, or of another length than ``window``, is refused.
+    """
     spark = updates.sparkSession
+    require_columns(updates, UPDATES, "the updates")
+    stored = open_features(spark, table)
+    window = require_date_windows(stored, window, table)
     _set_aside_undated(updates, table, quarantine)
-    stored = _open_for_updates(spark, table)
-    require_columns(stored, FEATURE_VALUES, "the features table")
     effective = materialize(feed.effective_updates(updates, stored))
 
-    counts = incremental.count_by_month(stored), incremental.count_by_month(effective)
-    nearby = incremental.rows_in_reach(stored, *counts, window)
-    marked = feed.mark_replaced(nearby, effective)
+    marked = feed.mark_replaced(incremental.rows_in_reach(stored, effective, window), effective)
     kept = marked.where(~F.col("is_replaced")).drop("is_replaced")
     revised = materialize(incremental.revise_features(kept, effective, window))
-    outdated = revised.unionByName(marked.where(F.col("is_replaced")), allowMissingColumns=True)
-    upsert_table(revised.drop(IS_NEW), table, feed.ROW_KEY, removed=outdated)
+    outdated = revised.where(~F.col(IS_NEW)).unionByName(
+        marked.where(F.col("is_replaced")), allowMissingColumns=True
+    )
+    upsert_table(revised, table, [YEAR, *feed.ROW_KEY], removed=outdated)
     return read_table(spark, table, stored.schema)
 
 
 @scratch_scope()
 def backfill_features(
-    prices: DataFrame, table: str, first: date, last: date, window: int = WINDOW
+    prices: DataFrame, table: str, first: date, last: date, window: int | None = None
 ) -> DataFrame:
-    """Replace the dates ``first`` to ``last`` in the features table, and return that range."""
+    """Replace the dates ``first`` to ``last`` in the features table, and return that range.
+
+    ``window`` is needed only for a new table; an existing one must agree with it.
+    """
     if first > last:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     require_columns(prices, BAR_VALUES, "the prices table")
     spark = prices.sparkSession
-    features = incremental.features_between(prices, first, last, window)
+    if table_exists(spark, table):
+        window = require_date_windows(read_for_update(spark, table), window, table)
+
+    features = incremental.features_between(prices, first, last, window or WINDOW)
     days = spark.tvf.explode(F.sequence(F.lit(first), F.lit(last))).toDF("trade_date")
-    upsert_table(features, table, ["trade_date"], removed=days)
-    return read_table(spark, table, features.schema).where(F.col("trade_date").between(first, last))
+    keys = [name for name in (YEAR, "trade_date") if name in features.columns]
+    upsert_table(features, table, keys, removed=feed.with_year(days))
+    return incremental.between_dates(read_table(spark, table), first, last)
+
+
+def reconcile_features(
+    spark: SparkSession, prices_table: str, features_table: str, window: int = WINDOW
+) -> DataFrame:
+    """List each row of a features table that is missing, left over or stale; change nothing.
+
+    The features are computed afresh from the prices table, with windows in date order.
+    """
+    prices, features = read_table(spark, prices_table), read_table(spark, features_table)
+    require_columns(prices, STORED_BARS, prices_table)
+    require_columns(features, struct_of(STORED_BARS, FEATURE_VALUES), features_table)
+    return discrepancies(features, with_features(prices, window))
+
+
+def open_prices(spark: SparkSession, table: str) -> DataFrame:
+    """A prices table that is about to be changed; one in another layout is refused."""
+    stored = read_for_update(spark, table)
+    require_layout(stored, STORED_BARS, table)
+    return stored
+
+
+def open_features(spark: SparkSession, table: str) -> DataFrame:
+    """A features table that is about to be changed; one in another layout is refused."""
+    stored = read_for_update(spark, table)
+    require_layout(stored, struct_of(STORED_BARS, FEATURE_VALUES), table)
+    return stored
 
 
 def _set_aside_undated(updates: DataFrame, table: str, quarantine: str | None) -> None:
-    require_columns(updates, UPDATES, "the updates")
     undated = feed.undated_updates(updates)
     if not undated.isEmpty():
         upsert_table(undated, quarantine or f"{table.rstrip('/')}_undated", ["update_id"])
-
-
-def _open_for_updates(spark: SparkSession, table: str) -> DataFrame:
-    """The stored table; one that has never taken updates is first given the columns for them."""
-    stored = read_for_update(spark, table)
-    require_columns(stored, BAR_VALUES, table)
-    return stored if "origin" in stored.columns else write_table(feed.as_updatable(stored), table)

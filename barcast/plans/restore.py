@@ -23,7 +23,8 @@ from barcast.sources.raw_files import archive_folders, part_path
 def restore_files(lines: DataFrame, root: str) -> dict[str, str]:
     """Write each file of the asset class folders below ``root``, and return those folders.
 
-    A very large file is written by many tasks, in the parts that the readers join again.
+    A very large file is written by many tasks, as the numbered parts that the readers join again.
+    A file under its own name is always whole.
     """
     spark = lines.sparkSession
     folders = archive_folders(root)
@@ -33,9 +34,12 @@ def restore_files(lines: DataFrame, root: str) -> dict[str, str]:
     blocks = Blocks(lines, ["file_name", "folder"], ["line_id"])
     name = F.col("file_name")
     stray = F.raise_error(F.concat(F.lit("not a file name: "), name))
-    path = F.when(name.contains("/"), stray).otherwise(part_path(name, F.col(BLOCK)))
+    is_whole = F.isnull("is_split")
+    path = F.when(name.contains("/"), stray).when(is_whole, name)
+    path = path.otherwise(part_path(name, F.col(BLOCK)))
     (
-        blocks.rows.where(F.col("folder").isin(*ASSET_CLASSES))
+        blocks.with_split_mark("is_split")
+        .where(F.col("folder").isin(*ASSET_CLASSES))
         .repartition(*blocks.partition)
         .sortWithinPartitions(*blocks.partition, "line_id")
         .select(F.concat_ws("/", "folder", path).alias("path"), "line_text")

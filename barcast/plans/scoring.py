@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barcast.models.catalog import load_catalog
+from barcast.models.catalog import Catalog, startup_forest
 from barcast.models.scoring import with_prediction
 from barcast.models.store import load_model
 from barcast.operators import reloads
@@ -52,10 +52,11 @@ def replay_service_log(
     Publishes two tables in ``output``: ``reloads``, with the reason for each refusal, and
     ``responses``, which is returned.
     """
-    valid, catalog = valid_requests(requests), load_catalog(saved_models, forest_nodes)
+    valid, catalog = valid_requests(requests), Catalog(saved_models, forest_nodes)
     judged = write_table(reloads.judge_reloads(requests, catalog), f"{output}/reloads")
     assigned = reloads.with_active_model(valid, judged, catalog.startup_id)
-    return write_table(reloads.score_by_model(assigned, catalog.servable), f"{output}/responses")
+    forests = {catalog.startup_id: startup_forest(forest_nodes)} | catalog.forests(judged)
+    return write_table(reloads.score_by_model(assigned, forests), f"{output}/responses")
 
 
 def predict_history(features: DataFrame, model_path: str, output: str) -> DataFrame:

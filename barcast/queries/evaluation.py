@@ -53,7 +53,7 @@ def mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every loadable model on the same examples."""
-    forests = catalog.load_catalog(*inputs.catalog_tables(spark, data_dir)).loadable
+    forests = catalog.Catalog(*inputs.catalog_tables(spark, data_dir)).loadable
     return evaluation.compare_models(inputs.examples(spark, data_dir), forests)
 
 

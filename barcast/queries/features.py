@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators import calendar_windows, features, profiles, quality
+from barcast.operators.point_in_time import features_as_known
 from barcast.operators.rolling import rolling_mean, rolling_median
-from barcast.operators.updates import as_updatable
 from barcast.plans import etl, maintenance
 from barcast.queries import inputs
-from barcast.schemas import BAR_VALUES, FEATURES, INSTRUMENT, SESSION, WINDOW
-from barcast.sources.dataset import load, table_path
-from barcast.sources.tables import read_table, write_table
+from barcast.schemas import BAR_VALUES, BOOKKEEPING, FEATURES, INSTRUMENT, SESSION, WINDOW
+from barcast.sources.dataset import table_path
+from barcast.sources.tables import read_table
 
 _ORDER = ["trade_date", "bar_id"]
 
@@ -50,10 +50,22 @@ def features_for_date_range(
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features table after all updates, with only the touched windows recomputed."""
-    table = inputs.new_path(spark, "features")
-    write_table(as_updatable(inputs.features(spark, data_dir)), table)
-    refreshed = maintenance.refresh_features(load(spark, data_dir, "bar_updates"), table)
-    return refreshed.drop("received_at")
+    table = inputs.imported(inputs.features(spark, data_dir), "features")
+    return maintenance.refresh_features(inputs.updates(spark, data_dir), table).drop(*BOOKKEEPING)
+
+
+def reconcile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with a features table that was not refreshed when its prices took updates."""
+    prices_table = inputs.imported(inputs.bars(spark, data_dir), "prices")
+    features_table = inputs.new_path(spark, "features")
+    etl.build_features(read_table(spark, prices_table), features_table)
+    maintenance.upsert_prices(inputs.updates(spark, data_dir), prices_table)
+    return maintenance.reconcile_features(spark, prices_table, features_table)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument's latest features as they were known at the end of every day of the feed."""
+    return features_as_known(inputs.bars(spark, data_dir), inputs.updates(spark, data_dir))
 
 
 def multi_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

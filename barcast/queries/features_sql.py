@@ -37,6 +37,49 @@ UPDATED_FEATURES = statement(
     MERGED, f"SELECT *, {feature_columns('trade_date, row_id')} FROM merged"
 )
 
+_FEATURES_DIFFER = " OR ".join(
+    f"""(have.{c} IS NULL) <> (want.{c} IS NULL)
+    OR abs(have.{c} - want.{c}) > 1e-9 * greatest(1, abs(have.{c}), abs(want.{c}))"""
+    for c in ("vol_moving_avg", "adj_close_rolling_med")
+)
+
+FEATURE_DISCREPANCIES = statement(
+    FEATURES,
+    MERGED,
+    "have AS (SELECT 'bar' AS origin, bar_id AS row_id, * FROM features)",
+    f"want AS (SELECT *, {feature_columns('trade_date, row_id')} FROM merged)",
+    f"""SELECT origin, row_id, security_name, series,
+           coalesce(want.trade_date, have.trade_date) AS trade_date,
+           CASE WHEN have.symbol IS NULL THEN 'missing' WHEN want.symbol IS NULL THEN 'left_over'
+                WHEN {_FEATURES_DIFFER} THEN 'stale' END AS finding,
+           have.vol_moving_avg AS stored_avg, want.vol_moving_avg AS expected_avg,
+           have.adj_close_rolling_med AS stored_med, want.adj_close_rolling_med AS expected_med
+    FROM have FULL JOIN want USING (origin, row_id, security_name, series)
+    WHERE finding IS NOT NULL""",
+)
+
+FEATURES_AS_KNOWN = statement(
+    "days AS (SELECT DISTINCT received_at::DATE AS known_on FROM bar_updates)",
+    """winners AS (
+        SELECT known_on, security_name, series, trade_date, update_id AS row_id, adj_close, volume
+        FROM days JOIN bar_updates ON received_at::DATE <= known_on WHERE trade_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY known_on, security_name, series, trade_date
+                                   ORDER BY received_at DESC, update_id DESC) = 1
+    )""",
+    """known AS (
+        FROM winners UNION ALL
+        SELECT known_on, security_name, series, trade_date, bar_id, adj_close, volume
+        FROM (FROM days, price_bars WHERE trade_date IS NOT NULL)
+        ANTI JOIN winners USING (known_on, security_name, series, trade_date)
+    )""",
+    """SELECT known_on, security_name, series, max(trade_date) AS trade_date,
+           if(count_if(isfinite(volume)) = 30, avg(volume), NULL) AS vol_moving_avg,
+           if(count_if(isfinite(adj_close)) = 30, median(adj_close), NULL) AS adj_close_rolling_med
+    FROM (FROM known QUALIFY row_number() OVER (PARTITION BY known_on, security_name, series
+                                                ORDER BY trade_date DESC, row_id DESC) <= 30)
+    GROUP BY known_on, security_name, series""",
+)
+
 _WINDOW_COLUMNS = ", ".join(
     f"{trailing('avg', 'volume', 'trade_date, bar_id', rows)} AS vol_avg_{rows}, "
     f"{trailing('median', 'adj_close', 'trade_date, bar_id', rows)} AS adj_med_{rows}"

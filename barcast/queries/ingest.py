@@ -9,22 +9,27 @@ from barcast.operators import file_reports, inference, ingest
 from barcast.operators.rows import first_per_key
 from barcast.plans import etl
 from barcast.queries import inputs
-from barcast.schemas import BAR_VALUES, FILE, NUMBERS
+from barcast.schemas import BAR_VALUES, BOOKKEEPING, FEATURES, FILE, NUMBERS
 from barcast.sources.raw_files import read_lines
+from barcast.sources.tables import read_table, write_table
 
 PREVIEW_LINES = 10
 
+_DELIVERIES = ("price_lines", "resent_lines")
+
 
 def run_archive_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features table that the whole ETL run publishes from the raw folders."""
     folders = inputs.raw_folders(spark, data_dir)
-    return etl.run_archive_etl(spark, folders, inputs.new_path(spark, "archive")).drop("delivery")
+    features = etl.run_archive_etl(spark, folders, inputs.new_path(spark, "archive"))
+    return _in_file_terms(features).drop("delivery")
 
 
 def build_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed prices table loaded from the raw folders."""
     folders = inputs.raw_folders(spark, data_dir)
-    return etl.build_prices(spark, folders, inputs.new_path(spark, "prices")).drop("line_id")
+    prices = etl.build_prices(spark, folders, inputs.new_path(spark, "prices"))
+    return prices.select(*BAR_VALUES.names)
 
 
 def reload_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,15 @@ def reload_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output = inputs.new_path(spark, "archive")
     etl.publish_archive(inputs.lines(spark, data_dir), output)
     resent = inputs.raw_folders(spark, data_dir, "resent_lines")
-    return etl.reload_resent_files(spark, resent, output, delivery=etl.FIRST_DELIVERY + 1)
+    return _in_file_terms(etl.reload_resent_files(spark, resent, output, etl.FIRST_DELIVERY + 1))
+
+
+def run_archive_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features table, read as plain Parquet, after the load, the feed and the resent files."""
+    output = inputs.new_path(spark, "archive")
+    loaded, resent = (inputs.raw_folders(spark, data_dir, table) for table in _DELIVERIES)
+    etl.run_archive_upkeep(loaded, inputs.updates(spark, data_dir), resent, output)
+    return spark.read.parquet(f"{output}/features").drop(*BOOKKEEPING)
 
 
 def quarantine_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +73,9 @@ def scan_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven fields of every data line in the raw folders, as text, bound by header."""
     lines = read_lines(spark, inputs.raw_folders(spark, data_dir))
     bound = ingest.bind_fields(ingest.data_lines(lines, ingest.describe_files(lines)))
-    return bound.select("security_name", "file_name", "trade_date", *NUMBERS)
+    output = inputs.new_path(spark, "fields")
+    write_table(bound.select("security_name", "file_name", "trade_date", *NUMBERS), output)
+    return read_table(spark, output)
 
 
 def cast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +101,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.accepted_bars(ingest.classify_lines(inputs.lines(spark, data_dir, table))).select(
             F.lit(delivery).alias("delivery"), *BAR_VALUES.names
         )
-        for delivery, table in enumerate(("price_lines", "resent_lines"), etl.FIRST_DELIVERY)
+        for delivery, table in enumerate(_DELIVERIES, etl.FIRST_DELIVERY)
     )
     return first.unionByName(second)
 
@@ -96,3 +111,7 @@ def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.lines(spark, data_dir)
     heads = first_per_key(lines, FILE, ["line_id"], PREVIEW_LINES, "line_no")
     return heads.select(*FILE, "line_no", "line_text")
+
+
+def _in_file_terms(features: DataFrame) -> DataFrame:
+    return features.select(*BAR_VALUES.names, F.col("row_id").alias("row_no"), *FEATURES, "delivery")

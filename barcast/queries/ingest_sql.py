@@ -5,6 +5,7 @@ from __future__ import annotations
 from barcast.queries.inputs_sql import (
     BAR_COLUMNS,
     ISO_DATE,
+    MERGED,
     MISSING,
     NUMBER,
     feature_columns,
@@ -40,6 +41,31 @@ RELOADED_FEATURES = statement(
     f"SELECT {_FILE_FEATURES}, delivery FROM in_force WHERE reason IS NULL",
 )
 
+_NUMBERED = f"""row_number() OVER (PARTITION BY security_name, series ORDER BY line_id) AS row_id,
+    {BAR_COLUMNS}"""
+_CORRECTED = f"""corrected AS (
+    FROM (SELECT 'archive' AS origin, {_NUMBERED} FROM price_lines_typed WHERE reason IS NULL)
+    ANTI JOIN winners USING (security_name, series, trade_date)
+    UNION ALL
+    SELECT 'update', update_id, {BAR_COLUMNS} FROM winners
+)"""
+
+CORRECTED_ARCHIVE = statement(_LOADED, MERGED, _CORRECTED, "SELECT * FROM corrected")
+
+MAINTAINED_FEATURES = statement(
+    _LOADED,
+    _RESENT,
+    MERGED,
+    _CORRECTED,
+    f"""in_force AS (
+        FROM corrected
+        ANTI JOIN (FROM resent_lines_headers WHERE is_complete) USING (security_name, series)
+        UNION ALL
+        SELECT 'resent', {_NUMBERED} FROM resent_lines_typed WHERE reason IS NULL
+    )""",
+    f"SELECT *, {feature_columns('trade_date, row_id')} FROM in_force",
+)
+
 REJECTED_LINES = statement(
     _LOADED,
     """SELECT line_id, folder, file_name, line_text, reason,

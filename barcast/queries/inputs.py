@@ -10,6 +10,7 @@ from barcast.operators import requests
 from barcast.operators.examples import examples_of
 from barcast.operators.features import with_features
 from barcast.operators.ingest import tag_asset_class
+from barcast.plans.maintenance import import_bars
 from barcast.plans.restore import restore_files
 from barcast.sources.dataset import load
 from barcast.sources.scratch import new_folder
@@ -34,6 +35,17 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "price_bars")
 
 
+def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "bar_updates")
+
+
+def imported(bars: DataFrame, name: str) -> str:
+    """The path of a new table that holds ``bars`` and can take updates."""
+    path = new_path(bars.sparkSession, name)
+    import_bars(bars, path)
+    return path
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(bars(spark, data_dir))
 

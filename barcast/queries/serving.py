@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.models.catalog import newest_forest
+from barcast.models.catalog import Catalog, newest_forest
 from barcast.models.scoring import with_explanation, with_prediction
 from barcast.models.store import load_metrics
-from barcast.operators import requests, traffic
+from barcast.operators import reloads, requests, traffic
 from barcast.plans import end_to_end, scoring
 from barcast.queries import inputs
 from barcast.schemas import FEATURES
@@ -67,6 +67,12 @@ def score_with_model_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.replay_service_log(log, *catalog, inputs.new_path(spark, "service"))
 
 
+def list_refused_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reload request that the service refuses, with its reason."""
+    catalog = Catalog(*inputs.catalog_tables(spark, data_dir))
+    return reloads.refused_reloads(inputs.request_log(spark, data_dir), catalog)
+
+
 def raw_files_to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to all requests from a model that is newly trained on the raw files."""
     output = inputs.new_path(spark, "run")

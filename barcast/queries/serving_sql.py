@@ -24,6 +24,17 @@ OLD_AND_NEW_PREDICTIONS = statement(
     FROM scored GROUP BY ALL""",
 )
 
+REFUSED_RELOADS = statement(
+    REQUESTS,
+    MODELS,
+    """SELECT DISTINCT request_id, received_at, model_path, model_id,
+           coalesce(status, 'unknown_path') AS reason
+    FROM parsed
+    LEFT JOIN (FROM models QUALIFY model_id = max(model_id) OVER (PARTITION BY model_path))
+        USING (model_path)
+    WHERE model_path IS NOT NULL AND reason <> 'ok'""",
+)
+
 ACTIVE_MODEL_PREDICTIONS = statement(
     REQUESTS,
     MODELS,

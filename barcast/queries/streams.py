@@ -10,15 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast import settings
 from barcast.models import registry
-from barcast.operators.updates import as_updatable
+from barcast.plans.maintenance import import_bars
+from barcast.plans.restore import restore_files
 from barcast.queries import inputs
-from barcast.schemas import BAR_VALUES, FEATURES, SESSION
+from barcast.schemas import BAR_VALUES, BOOKKEEPING, FEATURES, SESSION
 from barcast.sources.dataset import load, table_path
 from barcast.sources.paths import SharedPath
 from barcast.sources.scratch import new_folder
-from barcast.sources.tables import read_table, read_table_or_empty, write_table
+from barcast.sources.tables import read_table, read_table_or_empty
 from barcast.streaming import features, prices, retraining, serving
 from barcast.streaming.feeds import Pace
 from barcast.streaming.replay import DELIVERIES, deliver, replay
@@ -37,10 +37,21 @@ def upsert_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices table after the whole feed of updates has streamed into it."""
     feed, output = _feed_and_output(spark)
     table = f"{output}/prices"
-    write_table(as_updatable(inputs.bars(spark, data_dir)), table)
+    import_bars(inputs.bars(spark, data_dir), table)
     start = partial(prices.upsert_feed, spark, feed, table, output)
-    replay(load(spark, data_dir, "bar_updates"), "update_id", feed, start)
-    return read_table(spark, table).drop("received_at")
+    replay(inputs.updates(spark, data_dir), "update_id", feed, start)
+    return read_table(spark, table).drop(*BOOKKEEPING)
+
+
+def merge_files_and_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices table, read as plain Parquet, after files and updates have landed by turns."""
+    feed, output = _feed_and_output(spark)
+    lines, root = load(spark, data_dir, "price_lines"), inputs.new_path(spark, "archive")
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES))
+    for number in deliver(inputs.updates(spark, data_dir), "update_id", feed):
+        folders = restore_files(lines.where(delivery == number), root)
+        prices.merge_files_and_feed(spark, folders, feed, output).awaitTermination()
+    return spark.read.parquet(f"{output}/prices").drop(*BOOKKEEPING)
 
 
 def rolling_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +76,7 @@ def latest_prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, output = _feed_and_output(spark)
     history, model = inputs.bars(spark, data_dir), inputs.startup_model_path(spark, data_dir)
     start = partial(features.latest_predictions, history, feed, model, output)
-    replay(load(spark, data_dir, "bar_updates"), "update_id", feed, start)
+    replay(inputs.updates(spark, data_dir), "update_id", feed, start)
     return read_table(spark, f"{output}/latest")
 
 
@@ -92,10 +103,7 @@ def monitor_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, output = _feed_and_output(spark)
     model = inputs.startup_model_path(spark, data_dir)
     start = partial(serving.monitor_requests, spark, feed, model, output)
-    # State stores are not coalesced as shuffles are, and a replay needs no more than one per core.
-    n_cores = str(spark.sparkContext.defaultParallelism)
-    with settings.unless_set(spark, "spark.sql.shuffle.partitions", n_cores):
-        replay(inputs.request_log(spark, data_dir), "request_id", feed, start)
+    replay(inputs.request_log(spark, data_dir), "request_id", feed, start)
     return read_table(spark, f"{output}/hourly")
 
 
@@ -108,7 +116,7 @@ def retrain_on_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     bar_feed, trained = _feed_and_output(spark)
     request_feed, answered = _feed_and_output(spark)
     table, served = f"{trained}/features", f"{trained}/registry"
-    write_table(as_updatable(inputs.features(spark, data_dir)), table)
+    import_bars(inputs.features(spark, data_dir), table)
     registry.promote(spark, served, inputs.startup_model_path(spark, data_dir))
 
     requests = deliver(inputs.request_log(spark, data_dir), "request_id", request_feed)
@@ -116,7 +124,7 @@ def retrain_on_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, request_feed, served, answered, Pace(interval="200 milliseconds")
     )
     try:
-        for _ in deliver(load(spark, data_dir, "bar_updates"), "update_id", bar_feed):
+        for _ in deliver(inputs.updates(spark, data_dir), "update_id", bar_feed):
             training = retraining.retrain_periodically(spark, bar_feed, table, served, trained)
             training.awaitTermination()
             next(requests)

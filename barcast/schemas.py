@@ -19,6 +19,11 @@ FILE = ("folder", "file_name")
 INSTRUMENT = ("security_name", "series")
 SESSION = (*INSTRUMENT, "trade_date")
 
+# Tables are partitioned by these numbers, if they have them. An undated bar's year is 0.
+YEAR = "bar_year"
+DAY = "log_day"
+PARTITION_COLUMNS = (YEAR, DAY)
+
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
 NUMBERS = (*PRICES, "volume")
 
@@ -62,6 +67,18 @@ BAR_VALUES = struct_of(
 )
 BARS = struct_of(struct_of(bar_id=LongType()), BAR_VALUES)
 UPDATES = struct_of(struct_of(update_id=LongType(), received_at=TimestampNTZType()), BAR_VALUES)
+# The layout in which every job stores prices and features. ``origin`` is ``archive`` or ``resent``
+# for a line of a file, ``bar`` for an imported bar and ``update`` for a message; with the instrument
+# and ``row_id`` it identifies the row. Only updates have ``received_at``, and only lines of a
+# numbered delivery of files have ``delivery``.
+STORED_BARS = struct_of(
+    struct_of(origin=StringType(), row_id=LongType()),
+    BAR_VALUES,
+    received_at=TimestampNTZType(),
+    delivery=IntegerType(),
+    **{YEAR: IntegerType()},
+)
+BOOKKEEPING = ("received_at", "delivery", YEAR)
 FEATURE_VALUES = struct_of(**dict.fromkeys(FEATURES, DoubleType()))
 REQUESTS = struct_of(request_id=LongType(), received_at=TimestampNTZType(), url=StringType())
 SAVED_MODELS = struct_of(
@@ -103,6 +120,13 @@ def require_columns(df: DataFrame, expected: StructType, what: str) -> None:
         raise SchemaError(f"{what}: {'; '.join(faults)}")
 
 
+def require_layout(table: DataFrame, layout: StructType, path: str) -> None:
+    """Raise a ``SchemaError`` unless a table has the layout's columns and no others."""
+    require_columns(table, layout, f"{path} was not stored by a load job or by import_bars")
+    if others := [name for name in table.columns if name not in layout.names]:
+        raise SchemaError(f"{path}: this job could not keep {', '.join(others)} current")
+
+
 def sequence_column(bars: DataFrame) -> str:
     """The column that orders the bars of one session and tells repeated bars apart."""
     for name in SEQUENCE_COLUMNS:

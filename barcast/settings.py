@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -26,6 +26,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def copy_of(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session that keeps the settings ``spark`` has now, and ``defaults`` for those it lacks."""
+    copy = spark.newSession()
+    for key, value in (dict(defaults) | spark.conf.getAll).items():
+        if copy.conf.get(key, None) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Use ``value`` within the block, unless the session has its own.

@@ -13,7 +13,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        location = self._hadoop("Path")(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(location)
 
@@ -43,11 +43,20 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def child_names(self) -> list[str]:
-        """The sorted names in a small folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def child_names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match a glob; none if it does not exist."""
+        return sorted(status.getPath().getName() for status in self._list(pattern))
+
+    def files(self, pattern: str) -> list[SharedPath]:
+        """The files in the folder whose names match a glob; none if it does not exist."""
+        matches = (status for status in self._list(pattern) if status.isFile())
+        return [SharedPath(self.spark, status.getPath().toString()) for status in matches]
+
+    def copy(self, target: SharedPath) -> None:
+        """Copy a file of any name; Hadoop's local checksum files cannot cope with a colon."""
+        source = self._fs.getRawFileSystem() if str(self).startswith("file:") else self._fs
+        settings = self.spark._jsc.hadoopConfiguration()
+        self._hadoop("FileUtil").copy(source, self._path, target._fs, target._path, False, settings)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -82,3 +91,11 @@ class SharedPath:
             stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
+
+    def _list(self, pattern: str) -> Any:
+        if not self.exists():
+            return []
+        return self._fs.listStatus(self._path, self._hadoop("GlobFilter")(pattern))
+
+    def _hadoop(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")

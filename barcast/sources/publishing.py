@@ -4,6 +4,9 @@ Spark's overwrite mode deletes the old output before the new one exists. Here ou
 ``_staging`` beside its destination and renamed into place once it is complete. What it replaces is
 never deleted: it moves to ``_replaced``, where it can be restored or left to a retention rule.
 
+Some files of a folder can be exchanged in the same way. That takes several renames, so it starts
+only when the new files and a list of the old ones are staged, and whoever comes next finishes it.
+
 This relies on atomic folder renames, as in HDFS, and on one writer per path at a time.
 """
 
@@ -11,16 +14,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from barcast.sources.paths import SharedPath
 
 logger = logging.getLogger(__name__)
 
+_PLAN = "_exchange.json"
+
 
 @contextmanager
 def publishing(spark: SparkSession, path: object, overwrite: bool = True) -> Iterator[SharedPath]:
@@ -28,36 +34,99 @@ def publishing(spark: SparkSession, path: object, overwrite: bool = True) -> Ite
     target = settle(spark, path)
     if not overwrite and target.exists():
         raise FileExistsError(f"{target} exists; ask for it to be overwritten or choose a new path")
-    staging = target.parent / f"_staging/{uuid.uuid4().hex}"
-    try:
+    with _staging(target) as staging:
         yield staging
-    except BaseException:
-        staging.remove()
-        raise
     staging.rename(_ready(target) if target.exists() else target)
     settle(spark, path)
     logger.info("published %s", target)
 
 
+@contextmanager
+def exchanging(target: SharedPath, retired: Sequence[str]) -> Iterator[SharedPath]:
+    """Yield a path to write a folder to; its files take the place of ``retired`` in ``target``.
+
+    ``retired`` holds paths relative to ``target``. If a rename fails, the exchange is still
+    finished before the error is passed on, so that other readers do not find half of it.
+    """
+    with _staging(target) as staging:
+        yield staging
+        plan = {"added": _data_files(staging), "retired": list(retired)}
+        (staging / _PLAN).write_json(plan)
+    staging.rename(_exchange(target))
+    try:
+        _finish_exchange(target)
+    finally:
+        _finish_exchange(target)
+    logger.info("exchanged %d files of %s for %d", len(retired), target, len(plan["added"]))
+
+
 def published(spark: SparkSession, path: object) -> SharedPath:
-    """Where to read ``path`` from, even if a writer stopped between its two renames."""
+    """Where to read ``path`` from, even if a writer stopped between its renames."""
     target = SharedPath(spark, path)
     if not target.exists() and _ready(target).exists():
         return _ready(target)
+    _finish_exchange(target)
     return target
 
 
 def settle(spark: SparkSession, path: object) -> SharedPath:
     """Move complete output that is still waiting for ``path`` into place, and return the path."""
     target = SharedPath(spark, path)
+    _finish_exchange(target)
     ready = _ready(target)
     if ready.exists():
         if target.exists():
-            now = datetime.now(timezone.utc)
-            target.rename(target.parent / f"_replaced/{target.name}-{now:%Y%m%dT%H%M%S%f}")
+            target.rename(_replaced(target))
         ready.rename(target)
     return target
 
 
+@contextmanager
+def _staging(target: SharedPath) -> Iterator[SharedPath]:
+    staging = target.parent / f"_staging/{uuid.uuid4().hex}"
+    try:
+        yield staging
+    except BaseException:
+        staging.remove()
+        raise
+
+
+def _finish_exchange(target: SharedPath) -> None:
+    """Swap the planned files between ``target`` and the staged folder, then file that away."""
+    staged = _exchange(target)
+    if not staged.exists():
+        return
+    plan = (staged / _PLAN).read_json()
+    for name in plan["added"]:
+        _move(staged / name, target / name)
+    for name in plan["retired"]:
+        _move(target / name, staged / name)
+    _move(staged, _replaced(target))
+
+
+def _move(source: SharedPath, destination: SharedPath) -> None:
+    """Rename, unless an earlier or a simultaneous attempt has done so."""
+    try:
+        source.rename(destination)
+    except (OSError, Py4JJavaError):
+        if source.exists():
+            raise
+
+
+def _data_files(folder: SharedPath) -> list[str]:
+    """The relative paths of the files that Spark wrote to a folder and its partitions."""
+    partitions = folder.child_names("*=*")
+    below = [f"{name}/{file}" for name in partitions for file in _data_files(folder / name)]
+    return below or folder.child_names("part-*")
+
+
 def _ready(target: SharedPath) -> SharedPath:
     return target.parent / f"_staging/{target.name}.ready"
+
+
+def _exchange(target: SharedPath) -> SharedPath:
+    return target.parent / f"_staging/{target.name}.exchange"
+
+
+def _replaced(target: SharedPath) -> SharedPath:
+    return target.parent / f"_replaced/{target.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"

@@ -4,17 +4,23 @@ Spark's CSV reader binds the columns of all files by position and forgets the or
 Raw files differ in layout and their order matters, so they are read as text, which Spark still
 splits across tasks, and typed by ``barcast.operators.ingest``.
 
-A file that is too large for one writer may go on in ``parts/<number>-<URL-encoded name>`` within
-its folder, numbered from 1; for a stream these must land before the file itself. Part 0 stands in
-for a file that Spark would not list: one whose name starts with ``_`` or ``.`` or holds a colon.
+A file that is too large for one writer may come as ``parts/<number>-<URL-encoded name>`` within its
+folder, numbered from 00000 without gaps. Part 0 may instead bear the file's own name; on a stream it
+must land last.
+
+Spark does not list a file whose name starts with ``_`` or ``.``, and cannot open one with a colon.
+Such a file is read from a *stand-in*: a copy named as its part 0, in a folder of the job's own.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import reduce
-from urllib.parse import unquote_plus
+from itertools import count, takewhile
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +30,14 @@ from barcast import settings
 from barcast.functions.csv_text import SUFFIX
 from barcast.schemas import ASSET_CLASSES, FILE
 from barcast.sources.paths import SharedPath
-from barcast.sources.scratch import materialize
+from barcast.sources.scratch import materialize, new_folder
 
 TEXT_SCHEMA = "line_text string"
 PARTS = "parts"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+_UNLISTED_NAMES = "{_*,.*,*:*}"
+_PARALLEL_COPIES = 16
 _POSITION_IN_TASK = (1 << 33) - 1
 
 
@@ -41,33 +49,61 @@ def archive_folders(root: str) -> dict[str, str]:
 def read_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Every line of the CSV files in ``folders``, which maps an asset class to its folder.
 
-    Returns ``line_id``, ``security_name``, ``folder``, ``file_name`` and ``line_text``. The lines
-    are numbered once and stored, because a second scan may be split differently after executors
-    have come or gone.
+    Returns ``line_id``, ``security_name``, ``folder``, ``file_name`` and ``line_text``. The ids
+    depend on how the files are split, which Spark decides by the number of cores. The frame has a
+    session of its own in which that number is fixed, so that every scan gives the same ids.
     """
+    n_cores = str(spark.sparkContext.defaultParallelism)
     with packing_small_files(spark):
-        return materialize(_number_lines(_scan(spark, spark.read, folders)))
+        pinned = settings.copy_of(spark, {"spark.sql.files.minPartitionNum": n_cores})
+    scans = _scan(pinned, pinned.read, folders)
+    if any(_unlisted_files(SharedPath(spark, folder)) for folder in folders.values()):
+        stand_ins = new_folder(spark, "stand-ins")
+        copy_unlisted(spark, folders, stand_ins)
+        scans = scans.unionByName(_scan(pinned, pinned.read, folders, stand_ins))
+    return _number_lines(scans)
 
 
 def stream_lines(
-    spark: SparkSession, folders: Mapping[str, str], options: Mapping[str, object]
+    spark: SparkSession, folders: Mapping[str, str], stand_ins: str, options: Mapping[str, object]
 ) -> DataFrame:
-    """The lines of CSV files as they land; pass each micro-batch to ``complete_files``."""
-    return _scan(spark, spark.readStream.options(**options), folders).where(F.col("part_no") == 0)
+    """The lines of CSV files as they land; pass each micro-batch to ``complete_files``.
+
+    While the stream runs, call ``copy_unlisted`` from time to time to keep ``stand_ins`` current.
+    """
+    copy_unlisted(spark, folders, stand_ins)
+    reader = spark.readStream.options(**options)
+    scans = _scan(spark, reader, folders).unionByName(_scan(spark, reader, folders, stand_ins))
+    return scans.where(F.col("part_no") == 0)
+
+
+def copy_unlisted(spark: SparkSession, folders: Mapping[str, str], stand_ins: str) -> None:
+    """Give each file that needs a stand-in, and has none yet, one below the folder ``stand_ins``."""
+
+    def copy(source: SharedPath, target: SharedPath) -> None:
+        if not target.exists():
+            unfinished = target.parent / f".{uuid.uuid4().hex}"
+            source.copy(unfinished)
+            unfinished.rename(target)
+
+    for asset_class, folder in folders.items():
+        parts = SharedPath(spark, f"{_stand_in_folder(stand_ins, asset_class)}/{PARTS}")
+        parts.make_folder()
+        files = _unlisted_files(SharedPath(spark, folder))
+        with ThreadPoolExecutor(_PARALLEL_COPIES) as pool:
+            list(pool.map(copy, files, (parts / f"00000-{quote_plus(f.name)}" for f in files)))
 
 
 def complete_files(batch: DataFrame, folders: Mapping[str, str]) -> DataFrame:
     """What ``read_lines`` gives for the files of a micro-batch, their later parts included."""
-    spark = batch.sparkSession
-    listings = (SharedPath(spark, f"{folder}/{PARTS}").child_names() for folder in folders.values())
-    in_parts = {unquote_plus(name.partition("-")[2]) for names in listings for name in names}
-    file = F.concat_ws("/", *FILE)
-    continued = batch.where(F.col("file_name").isin(in_parts)).select(file).distinct().collect()
-    if not continued:
-        return _number_lines(batch)
-    is_wanted = (F.col("part_no") > 0) & file.isin([row[0] for row in continued])
-    later_parts = _scan(spark, spark.read, folders).where(is_wanted)
-    return _number_lines(batch).unionByName(materialize(_number_lines(later_parts)))
+    spark, lines = batch.sparkSession, _number_lines(batch)
+    for asset_class, folder in folders.items():
+        own = batch.where(F.col("security_name") == asset_class)
+        if parts := _later_parts(own, SharedPath(spark, folder)):
+            scan = _text_reader(spark.read).text([part.replace("*", "[*]") for part in parts])
+            later = _tag(_name_files(scan, SharedPath(spark, folder).depth), asset_class, folder)
+            lines = lines.unionByName(materialize(_number_lines(later)))
+    return lines
 
 
 def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -81,9 +117,26 @@ def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 def part_path(file_name: Column, part_no: Column) -> Column:
     """Where, within its folder, a part of a file belongs."""
-    is_listed = ~file_name.rlike(r"\A[_.]|:")
-    as_part = F.format_string(f"{PARTS}/%05d-%s", part_no, F.url_encode(file_name))
-    return F.when((part_no == 0) & is_listed, file_name).otherwise(as_part)
+    return F.format_string(f"{PARTS}/%05d-%s", part_no, F.url_encode(file_name))
+
+
+def _later_parts(lines: DataFrame, folder: SharedPath) -> list[str]:
+    """The parts that continue the files of ``lines``, asked for by name rather than listed."""
+    parts = folder / PARTS
+    if not parts.exists():
+        return []
+    found = []
+    for (name,) in lines.select("file_name").distinct().select(F.url_encode("file_name")).collect():
+        found += takewhile(SharedPath.exists, (parts / f"{n:05d}-{name}" for n in count(1)))
+    return [str(part) for part in found]
+
+
+def _unlisted_files(folder: SharedPath) -> list[SharedPath]:
+    return [file for file in folder.files(_UNLISTED_NAMES) if file.name.endswith(SUFFIX)]
+
+
+def _stand_in_folder(stand_ins: str, asset_class: str) -> str:
+    return f"{stand_ins}/class-{quote_plus(asset_class)}"
 
 
 def _number_lines(scanned: DataFrame) -> DataFrame:
@@ -98,19 +151,28 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def _scan(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folders: Mapping[str, str]
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folders: Mapping[str, str],
+    stand_ins: str | None = None,
 ) -> DataFrame:
-    """One scan per folder, however many files it holds; other subfolders are ignored."""
-    reader = reader.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS)
-    scans = [
-        _name_files(reader.text(str(folder)), SharedPath(spark, folder).depth).withColumns(
-            {"security_name": F.lit(asset_class), "folder": F.lit(str(folder))}
-        )
-        for asset_class, folder in folders.items()
-    ]
+    """One scan per folder, or per folder of its stand-ins; other subfolders are ignored."""
+    scans = []
+    for asset_class, folder in folders.items():
+        source = _stand_in_folder(stand_ins, asset_class) if stand_ins else str(folder)
+        lines = _name_files(_text_reader(reader).text(source), SharedPath(spark, source).depth)
+        scans.append(_tag(lines, asset_class, folder))
     return reduce(DataFrame.unionByName, scans)
 
 
+def _text_reader(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.schema(TEXT_SCHEMA).options(**_TEXT_OPTIONS)
+
+
+def _tag(lines: DataFrame, asset_class: str, folder: str) -> DataFrame:
+    return lines.withColumns({"security_name": F.lit(asset_class), "folder": F.lit(str(folder))})
+
+
 def _name_files(scan: DataFrame, folder_depth: int) -> DataFrame:
     # The URI is ``file:/path`` or ``scheme://host/path``, percent-encoded except for plus signs.
     uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
@@ -122,7 +184,7 @@ def _name_files(scan: DataFrame, folder_depth: int) -> DataFrame:
 
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     name_of_part = F.url_decode(F.substr(decoded, F.instr(name, "-") + 1))
-    return scan.where(is_file | (is_in_parts & part_no.isNotNull())).select(
+    return scan.where((is_file & ~name.contains(":")) | (is_in_parts & part_no.isNotNull())).select(
         F.when(is_file, decoded).otherwise(name_of_part).alias("file_name"),
         F.when(is_file, 0).otherwise(part_no).alias("part_no"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -1,33 +1,29 @@
-"""Parquet tables that can be replaced whole or changed by key, in one atomic step either way.
+"""Plain Parquet tables that can be replaced whole or changed by key.
 
-Corrections are scattered over the whole history, so rewriting the files they touch would rewrite
-most of a table. A change is therefore stored beside the table's files, under ``_changes``, as the
-rows it adds and the keys it removes. ``read_table`` applies the changes with a union and an anti
-join. Other Parquet readers see them once ``compact_table`` has folded them in.
+A change rewrites just the files that hold a changed key, so any Parquet reader sees the current rows
+as soon as it returns. Tables of bars have a folder per year and are sorted by instrument within
+their files; a change searches only the folders and row groups that its keys can be in.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from barcast.schemas import require_columns, struct_of
+from barcast.operators.joins import lookup_joiner
+from barcast.schemas import PARTITION_COLUMNS, SESSION, require_columns
 from barcast.sources.local import small_table
 from barcast.sources.paths import SharedPath
-from barcast.sources.publishing import published, publishing, settle
+from barcast.sources.publishing import exchanging, published, publishing, settle
+from barcast.sources.scratch import materialize, scratch_scope
 
-# A table compacts itself once it has many changes that make up much of it, or very many.
-COMPACT_CHANGES = 16
-COMPACT_SHARE = 0.25
-MAX_CHANGES = 500
-
-_CHANGES = "_changes"
-_CHANGE_NO = "_change_no"
-_NOTE = "_change.json"
+SMALL_FILE_BYTES = 32 << 20
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -35,26 +31,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current rows of a Parquet file, a Parquet folder or a table with changes."""
-    table = published(spark, path)
+    """The rows of a Parquet file or folder, also if its writer stopped while publishing it."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    base = reader.parquet(str(table))
-    changes = _changes(table)
-    if not changes:
-        return base
-
-    numbered = struct_of(base.schema, **{_CHANGE_NO: IntegerType()})
-    added = spark.read.schema(numbered).parquet(*(f"{change}/rows" for change in changes))
-    rows = base.withColumn(_CHANGE_NO, F.lit(0)).unionByName(added)
-    removals = defaultdict(list)
-    for change in changes:
-        note = (change / _NOTE).read_json()
-        removals[tuple(note["keys"])].append(f"{change}/{note['keys_in']}")
-    for keys, folders in removals.items():
-        removed = spark.read.schema(numbered).parquet(*folders).select(*keys, _CHANGE_NO)
-        same_key = [rows[key] == removed[key] for key in keys]
-        rows = rows.join(removed, [*same_key, rows[_CHANGE_NO] < removed[_CHANGE_NO]], "left_anti")
-    return rows.drop(_CHANGE_NO)
+    return reader.parquet(str(published(spark, path)))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -66,67 +45,62 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
 
 def read_for_update(spark: SparkSession, path: str) -> DataFrame:
     """``read_table`` for the table's writer: the files it reads stay put until its next change."""
-    settle(spark, path)
-    return read_table(spark, path)
+    return spark.read.parquet(str(settle(spark, path)))
+
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the whole table and return the stored rows.
 
-def write_table(df: DataFrame, path: str, change_id: str | None = None) -> DataFrame:
-    """Publish ``df`` as the whole table and return the stored rows."""
+    If it has one of the ``PARTITION_COLUMNS`` it is partitioned by that.
+    """
     spark = df.sparkSession
     with publishing(spark, path) as staging:
-        df.write.parquet(str(staging))
-        if change_id is not None:
-            (staging / _NOTE).write_json({"id": change_id})
+        if _partition_column(df):
+            _write_arranged(df, staging, _partition_column(df))
+        else:
+            df.write.parquet(str(staging))
     return spark.read.schema(df.schema).parquet(path)
 
 
+@scratch_scope()
 def upsert_table(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    removed: DataFrame | None = None,
-    change_id: str | None = None,
+    rows: DataFrame, path: str, keys: Sequence[str], removed: DataFrame | None = None
 ) -> None:
     """Remove the stored rows with certain keys and add ``rows``; an absent table is created.
 
-    The keys to remove are those of ``rows`` unless ``removed`` lists them. ``change_id`` is stored
-    with the change so that a restarted job can tell from ``last_change_id`` that it was made.
+    The keys to remove are those of ``rows``, unless ``removed`` lists them; that is read several
+    times, so it should be stored data. A change that is empty or lacks a column touches nothing.
     """
     spark = rows.sparkSession
     table = settle(spark, path)
     if not table.exists():
-        write_table(rows, path, change_id)
+        write_table(rows, path)
         return
-
-    require_columns(rows, spark.read.parquet(path).schema, f"rows for {path}")
-    change_no = len(_changes(table)) + 1
-    with publishing(spark, table / f"{_CHANGES}/{change_no:06d}", overwrite=False) as staging:
-        rows.withColumn(_CHANGE_NO, F.lit(change_no)).write.parquet(f"{staging}/rows")
-        if removed is not None:
-            numbered = removed.select(*keys, F.lit(change_no).alias(_CHANGE_NO))
-            numbered.hint("rebalance").write.parquet(f"{staging}/removed")
-        keys_in = "rows" if removed is None else "removed"
-        (staging / _NOTE).write_json({"id": change_id, "keys": list(keys), "keys_in": keys_in})
-
-    if change_no >= MAX_CHANGES or (
-        change_no >= COMPACT_CHANGES and (table / _CHANGES).size() >= COMPACT_SHARE * table.size()
-    ):
-        compact_table(spark, path)
-
-
-def last_change_id(spark: SparkSession, path: str) -> str | None:
-    """The id given to the table's latest write, if any."""
-    table = published(spark, path)
-    note = [table, *_changes(table)][-1] / _NOTE
-    return note.read_json()["id"] if note.exists() else None
-
-
-def compact_table(spark: SparkSession, path: str) -> DataFrame:
-    """Rewrite the table as plain Parquet files that include all its changes."""
-    rows = read_table(spark, path)
-    if not _changes(published(spark, path)):
-        return rows
-    return write_table(rows, path, last_change_id(spark, path))
+    stored = spark.read.parquet(path)
+    require_columns(rows, stored.schema, f"rows for {path}")
+    if removed is None:
+        rows = removed = materialize(rows)
+
+    removed = removed.select(*keys)
+    candidates = stored.where(might_match(removed, keys)).select(*keys, "_metadata.file_path")
+    join_removed = lookup_joiner(removed, keys)
+    files = _files_of(join_removed(candidates, "left_semi"))
+    if files:
+        kept = join_removed(_read_files(table, stored.schema, files), "left_anti")
+        rows = kept.unionByName(rows.select(*stored.columns))
+    if files or not rows.isEmpty():
+        _replace_files(table, files, rows.to(stored.schema))
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to a table without looking at those it has; an absent table is created."""
+    table = settle(rows.sparkSession, path)
+    if table.exists():
+        schema = rows.sparkSession.read.parquet(path).schema
+        require_columns(rows, schema, f"rows for {path}")
+        _replace_files(table, [], rows.to(schema))
+    else:
+        write_table(rows, path)
 
 
 def append_batch(rows: DataFrame, path: str, batch_no: int) -> None:
@@ -137,6 +111,69 @@ def append_batch(rows: DataFrame, path: str, batch_no: int) -> None:
         write_table(rows, partition)
 
 
-def _changes(table: SharedPath) -> list[SharedPath]:
-    folder = table / _CHANGES
-    return [folder / name for name in folder.child_names() if name.isdigit()]
+def compact_table(spark: SparkSession, path: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Merge the small files that changes have left in each folder of a table; rows stay the same."""
+    stored = read_for_update(spark, path)
+    listed = stored.select("_metadata.file_path").where(F.col("_metadata.file_size") < small_bytes)
+    by_folder: dict[str, list[str]] = {}
+    for file in _files_of(listed):
+        by_folder.setdefault(file.rpartition("/")[0], []).append(file)
+    if crowded := [file for files in by_folder.values() if len(files) > 1 for file in files]:
+        table = SharedPath(spark, path)
+        _replace_files(table, crowded, _read_files(table, stored.schema, crowded))
+    return read_table(spark, path, stored.schema)
+
+
+def might_match(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A condition that all of ``rows`` with values meet, and that a scan can skip folders by.
+
+    A partition column is tested against its values, and any other against their range. The ends
+    of a range travel as text, which no time zone alters.
+    """
+
+    def summary(name: str) -> Column:
+        ends = F.array(F.min(name), F.max(name)).cast("array<string>")
+        return F.collect_set(name) if name in PARTITION_COLUMNS else ends
+
+    def condition(name: str, values: list) -> Column:
+        if name in PARTITION_COLUMNS:
+            return F.col(name).isin(values)
+        return F.col(name).between(*(F.lit(end).cast(rows.schema[name].dataType) for end in values))
+
+    return reduce(and_, map(condition, columns, rows.agg(*map(summary, columns)).first()))
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    """There are no more of them than Spark lists on the driver in order to scan the table."""
+    return [unquote(uri) for (uri,) in rows.select("file_path").distinct().collect()]
+
+
+def _read_files(table: SharedPath, schema: StructType, files: list[str]) -> DataFrame:
+    return table.spark.read.schema(schema).option("basePath", str(table)).parquet(*files)
+
+
+def _replace_files(table: SharedPath, files: list[str], rows: DataFrame) -> None:
+    """Put ``rows`` in the place of some files, partitioned as the table's folders are."""
+    partition, folder = [], table
+    while names := folder.child_names("*=*"):
+        partition.append(names[0].partition("=")[0])
+        folder /= names[0]
+    retired = ["/".join(file.split("/")[-1 - len(partition) :]) for file in files]
+    with exchanging(table, retired) as staging:
+        _write_arranged(rows, staging, partition)
+
+
+def _write_arranged(rows: DataFrame, folder: SharedPath, partition: list[str]) -> None:
+    """Write few, sorted files; a large partition is shared among tasks."""
+    order = [*partition, *(name for name in (*SESSION, "hour_start") if name in rows.columns)]
+    balanced = rows.hint("rebalance", *partition)
+    arranged = balanced.sortWithinPartitions(*order) if order else balanced
+    arranged.write.partitionBy(*partition).parquet(str(folder))
+    if partition and not folder.child_names("*=*"):
+        # Without any file, readers could not tell the table's columns.
+        empty = small_table(rows.sparkSession, [], rows.drop(*partition).schema)
+        empty.write.parquet("/".join([str(folder), *(f"{name}=0" for name in partition)]))
+
+
+def _partition_column(rows: DataFrame) -> list[str]:
+    return [name for name in PARTITION_COLUMNS if name in rows.columns][:1]

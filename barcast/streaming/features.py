@@ -5,10 +5,12 @@ A bar may be years late, so the state is a table and not a watermarked state sto
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from barcast.models.scoring import with_prediction
 from barcast.models.store import load_model
@@ -26,14 +28,15 @@ from barcast.schemas import (
     SESSION,
     UPDATES,
     WINDOW,
+    YEAR,
     struct_of,
 )
 from barcast.sources import tables
 from barcast.sources.scratch import materialize
-from barcast.streaming.feeds import UNTIL_DRAINED, Pace, for_each_batch, read_feed
+from barcast.streaming.feeds import UNTIL_DRAINED, Pace, first_then_not, for_each_batch, read_feed
 
 # ``batch_no`` is the micro-batch that added or last revised the row.
-STREAMED_FEATURES = struct_of(BARS, FEATURE_VALUES, batch_no=LongType())
+STREAMED_FEATURES = struct_of(BARS, FEATURE_VALUES, batch_no=LongType(), **{YEAR: IntegerType()})
 
 
 def rolling_features(
@@ -43,10 +46,7 @@ def rolling_features(
 
     The feed carries each ``bar_id`` once; corrections are the work of ``refresh_features``.
     """
-
-    def absorb(batch: DataFrame, batch_no: int) -> None:
-        _absorb_bars(batch, batch_no, output, window)
-
+    absorb = _absorber(f"{output}/features", window)
     return for_each_batch(read_feed(spark, feed, BARS, pace), absorb, output, pace)
 
 
@@ -62,16 +62,15 @@ def monitor_errors(
 
     Only the sessions in which a batch added or revised a row are aggregated again.
     """
-    forest = load_model(spark, model_path)
+    forest, table = load_model(spark, model_path), f"{output}/features"
+    absorb = _absorber(table, window)
 
     def track(batch: DataFrame, batch_no: int) -> None:
-        features = _absorb_bars(batch, batch_no, output, window)
-        revised = features.where(F.col("batch_no") == batch_no)
-        first, last = revised.agg(F.min("trade_date"), F.max("trade_date")).first()
-        dates = revised.select("trade_date").distinct()
-        in_range = features.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
+        dates = materialize(absorb(batch, batch_no).select(YEAR, "trade_date").distinct())
+        features = tables.read_table(batch.sparkSession, table, STREAMED_FEATURES)
+        nearby = features.where(tables.might_match(dates, dates.columns))
         # At most one row per calendar day is broadcast.
-        sessions = in_range.join(F.broadcast(dates), "trade_date", "left_semi")
+        sessions = nearby.join(F.broadcast(dates), "trade_date", "left_semi")
         errors = errors_by_session(with_prediction(examples_of(sessions), forest))
         tables.upsert_table(errors, f"{output}/errors", ["trade_date"], removed=dates)
 
@@ -100,35 +99,38 @@ def latest_predictions(
 
     def update(batch: DataFrame, _: int) -> None:
         touched = batch.select(*INSTRUMENT).distinct()
-        stored = tables.read_table(batch.sparkSession, recent_path)
+        stored = updates.with_year(tables.read_table(batch.sparkSession, recent_path))
         before = join_lookup(stored, touched, INSTRUMENT, "left_semi").select(*stored.columns)
         merged = updates.replace_sessions(before, updates.effective_updates(batch, before))
         recent = materialize(incremental.recent_rows(merged, window))
-        tables.upsert_table(recent, recent_path, INSTRUMENT)
-        tables.upsert_table(predict(recent), latest_path, INSTRUMENT)
+        tables.upsert_table(recent, recent_path, INSTRUMENT, removed=touched)
+        tables.upsert_table(predict(recent), latest_path, INSTRUMENT, removed=touched)
 
     if not tables.table_exists(spark, latest_path):
-        seed = incremental.recent_rows(updates.as_updatable(history), window)
+        seed = incremental.recent_rows(updates.as_stored(history), window).drop(YEAR)
         tables.write_table(predict(tables.write_table(seed, recent_path)), latest_path)
     return for_each_batch(read_feed(spark, feed, UPDATES, pace), update, output, pace)
 
 
-def _absorb_bars(bars: DataFrame, batch_no: int, output: str, window: int) -> DataFrame:
-    """Add a micro-batch to the features table exactly once, and return the table."""
-    spark = bars.sparkSession
-    table, counts_table = f"{output}/features", f"{output}/month_counts"
-    change_id, stamp = f"batch {batch_no}", F.lit(batch_no).cast("bigint").alias("batch_no")
-    counts = incremental.count_by_month(bars).select("*", stamp)
-    tables.upsert_table(counts, counts_table, ["batch_no"], spark.range(1).select(stamp))
-
-    if not tables.table_exists(spark, table):
-        tables.write_table(with_features(bars, window).select("*", stamp), table, change_id)
-    elif tables.last_change_id(spark, table) != change_id:
-        stored = tables.read_table(spark, table, STREAMED_FEATURES)
-        all_counts = tables.read_table(spark, counts_table, counts.schema)
-        own_counts = all_counts.where(F.col("batch_no") == batch_no)
-        nearby = incremental.rows_in_reach(stored, all_counts, own_counts, window)
+def _absorber(table: str, window: int) -> Callable[[DataFrame, int], DataFrame]:
+    """Adds each micro-batch to a features table exactly once, and gives the rows that it wrote."""
+    may_be_repeated = first_then_not()
+
+    def absorb(batch: DataFrame, batch_no: int) -> DataFrame:
+        bars, stamp = updates.with_year(batch), F.lit(batch_no).cast("bigint")
+        is_first = next(may_be_repeated)
+        if not tables.table_exists(batch.sparkSession, table):
+            features = with_features(bars, window).withColumn("batch_no", stamp)
+            return tables.write_table(features, table)
+
+        stored = tables.read_table(batch.sparkSession, table, STREAMED_FEATURES)
+        if is_first and not (written := stored.where(F.col("batch_no") == batch_no)).isEmpty():
+            return written
+        nearby = incremental.rows_in_reach(stored, bars, window)
         revised = materialize(incremental.revise_features(nearby, bars, window))
-        current = revised.drop(IS_NEW).withColumn("batch_no", stamp)
-        tables.upsert_table(current, table, ["bar_id"], revised.where(~F.col(IS_NEW)), change_id)
-    return tables.read_table(spark, table, STREAMED_FEATURES)
+        outdated = revised.where(~F.col(IS_NEW))
+        keys = [YEAR, *INSTRUMENT, "bar_id"]
+        tables.upsert_table(revised.withColumn("batch_no", stamp), table, keys, outdated)
+        return revised
+
+    return absorb

@@ -6,8 +6,9 @@ output folder, and carries on where it stopped when it is started again on that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,6 +51,11 @@ def stream_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWrite
     return writer.trigger(processingTime=pace.interval)
 
 
+def first_then_not() -> Iterator[bool]:
+    """Per micro-batch of a run, whether an earlier run may have seen it: only the first may."""
+    return chain([True], repeat(False))
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],

@@ -1,34 +1,39 @@
-"""Streams that keep a prices table current: from landing CSV files, and from the bar feed."""
+"""Streams that keep a prices table current: from landing CSV files, the bar feed, or both."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+import time
+from collections.abc import Callable, Mapping
+from threading import Thread
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barcast.operators import ingest
+from barcast.operators import ingest, updates
 from barcast.plans.maintenance import upsert_prices
-from barcast.schemas import UPDATES
-from barcast.sources.raw_files import complete_files, packing_small_files, stream_lines
+from barcast.schemas import INSTRUMENT, STORED_BARS, UPDATES, YEAR
+from barcast.sources import raw_files, tables
 from barcast.sources.scratch import materialize
-from barcast.sources.tables import append_batch
-from barcast.streaming.feeds import UNTIL_DRAINED, Pace, for_each_batch, read_feed
+from barcast.streaming.feeds import UNTIL_DRAINED, Pace, first_then_not, for_each_batch, read_feed
+
+# How often a running stream looks for files that Spark itself would not list.
+LOOK_SECONDS = 2
+
+logger = logging.getLogger(__name__)
 
 
 def ingest_files(
     spark: SparkSession, folders: Mapping[str, str], output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Append each CSV file that lands, once, to ``prices`` and ``quarantine`` in ``output``."""
-
-    def load(batch: DataFrame, batch_no: int) -> None:
-        classified = materialize(ingest.classify_lines(complete_files(batch, folders)))
-        append_batch(ingest.rejected_lines(classified), f"{output}/quarantine", batch_no)
-        append_batch(ingest.accepted_bars(classified), f"{output}/prices", batch_no)
+    """Append each CSV file that lands, once, to ``prices`` and ``quarantine`` in ``output``.
 
-    lines = stream_lines(spark, folders, pace.source_options())
-    with packing_small_files(spark):
-        return for_each_batch(lines, load, output, pace)
+    Lines of a session that an update has already replaced in the table are left out.
+    """
+    lines = raw_files.stream_lines(spark, folders, f"{output}/stand_ins", pace.source_options())
+    return _watch_folders(lines, _file_loader(folders, output), folders, output, pace)
 
 
 def upsert_feed(
@@ -43,3 +48,69 @@ def upsert_feed(
         upsert_prices(batch, table, f"{output}/quarantine")
 
     return for_each_batch(read_feed(spark, feed, UPDATES, pace), merge, output, pace)
+
+
+def merge_files_and_feed(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    feed: str,
+    output: str,
+    pace: Pace = UNTIL_DRAINED,
+) -> StreamingQuery:
+    """Keep ``prices`` in ``output`` current from both landing files and the feed of updates.
+
+    Both sources are one stream, so the table has one writer. An update replaces the lines of its
+    session whether they land before or after it. Undated updates go to ``prices_undated``.
+    """
+    load_files = _file_loader(folders, output)
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        load_files(batch.where(F.isnotnull("file_name")), batch_no)
+        upsert_prices(batch.where(F.isnull("file_name")).select(*UPDATES.names), f"{output}/prices")
+
+    lines = raw_files.stream_lines(spark, folders, f"{output}/stand_ins", pace.source_options())
+    both = lines.unionByName(read_feed(spark, feed, UPDATES, pace), allowMissingColumns=True)
+    return _watch_folders(both, merge, folders, output, pace)
+
+
+def _file_loader(folders: Mapping[str, str], output: str) -> Callable[[DataFrame, int], None]:
+    table, may_be_repeated = f"{output}/prices", first_then_not()
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        classified = materialize(ingest.classify_lines(raw_files.complete_files(batch, folders)))
+        tables.append_batch(ingest.rejected_lines(classified), f"{output}/quarantine", batch_no)
+        bars = updates.with_year(ingest.accepted_bars(classified))
+        stored = tables.read_table_or_empty(batch.sparkSession, table, STORED_BARS)
+        nearby = stored.where(tables.might_match(bars, [YEAR, *INSTRUMENT]))
+        rows = updates.not_yet_updated(updates.as_stored(ingest.numbered(bars), "archive"), nearby)
+        if next(may_be_repeated):
+            tables.upsert_table(rows, table, [YEAR, *updates.ROW_KEY])
+        else:
+            tables.append_rows(rows, table)
+
+    return load
+
+
+def _watch_folders(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folders: Mapping[str, str],
+    output: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """Start the stream and, while it keeps watching, make stand-ins for the files it cannot see."""
+    spark = stream.sparkSession
+    with raw_files.packing_small_files(spark):
+        query = for_each_batch(stream, handle, output, pace)
+
+    def keep_looking() -> None:
+        while query.isActive:
+            try:
+                raw_files.copy_unlisted(spark, folders, f"{output}/stand_ins")
+            except (OSError, Py4JJavaError):
+                logger.exception("could not copy a landed file; trying again")
+            time.sleep(LOOK_SECONDS)
+
+    if pace.interval is not None:
+        Thread(target=keep_looking, name="barcast-stand-ins", daemon=True).start()
+    return query

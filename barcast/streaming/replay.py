@@ -14,13 +14,18 @@ from barcast.sources.tables import write_table
 DELIVERIES = 2
 
 
+def in_ranges(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All ``rows``, as so many consecutive ranges of the number ``order`` of about equal size."""
+    limits = rows.approxQuantile(order, [k / count for k in range(1, count)], 0.01)
+    range_no = sum(((F.col(order) > limit).cast("int") for limit in limits), F.lit(0))
+    return [rows.where(F.coalesce(range_no, F.lit(0)) == number) for number in range(count)]
+
+
 def deliver(rows: DataFrame, order: str, feed: str, deliveries: int = DELIVERIES) -> Iterator[int]:
     """Land all ``rows`` in ``feed`` as consecutive ranges of ``order``, pausing after each."""
     SharedPath(rows.sparkSession, feed).make_folder()
-    limits = rows.approxQuantile(order, [k / deliveries for k in range(1, deliveries)], 0.01)
-    delivery = sum(((F.col(order) > limit).cast("int") for limit in limits), F.lit(0))
-    for number in range(deliveries):
-        write_table(rows.where(F.coalesce(delivery, F.lit(0)) == number), f"{feed}/{number:04d}")
+    for number, delivery in enumerate(in_ranges(rows, order, deliveries)):
+        write_table(delivery, f"{feed}/{number:04d}")
         yield number
 
 

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barcast import settings
 from barcast.functions.times import hour_start
-from barcast.models.catalog import load_catalog
+from barcast.models.catalog import Catalog
 from barcast.models.registry import served_model_path
 from barcast.models.scoring import with_prediction
 from barcast.models.store import load_model
 from barcast.operators import reloads
+from barcast.operators.joins import join_lookup
 from barcast.operators.requests import (
     format_responses,
     parse_requests,
     score_requests,
     valid_requests,
 )
-from barcast.schemas import FEATURES, FOREST_NODES, REQUESTS, SAVED_MODELS
+from barcast.operators.traffic import hourly_traffic
+from barcast.schemas import DAY, FEATURES, FOREST_NODES, REQUESTS, SAVED_MODELS
 from barcast.sources import tables
+from barcast.sources.scratch import materialize
 from barcast.streaming.feeds import UNTIL_DRAINED, Pace, for_each_batch, read_feed, stream_writer
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def answer_requests(
     spark: SparkSession, feed: str, model_path: str, output: str, pace: Pace = UNTIL_DRAINED
@@ -69,7 +67,7 @@ def answer_with_reloads(
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         session = batch.sparkSession
-        catalog = load_catalog(
+        catalog = Catalog(
             tables.read_table(session, saved_models, SAVED_MODELS),
             tables.read_table(session, forest_nodes, FOREST_NODES),
         )
@@ -90,64 +88,39 @@ def answer_with_reloads(
             pending = pending.unionByName(answered).dropDuplicates(["request_id"])
 
         assigned = reloads.with_active_model(pending, history, catalog.startup_id)
-        changed = assigned.where(~F.equal_null("model_id", "answered_by")).drop("answered_by")
-        scored = reloads.score_by_model(changed, catalog.servable)
-        tables.upsert_table(scored, responses_path, reloads.LOG_ORDER)
+        changed = materialize(assigned.where(~F.equal_null("model_id", "answered_by")))
+        scored = reloads.score_by_model(changed.drop("answered_by"), catalog.forests(changed))
+        tables.upsert_table(scored, responses_path, reloads.LOG_ORDER, removed=changed)
 
     return for_each_batch(read_feed(spark, feed, REQUESTS, pace), answer, output, pace)
 
 
 def monitor_requests(
-    spark: SparkSession,
-    feed: str,
-    model_path: str,
-    output: str,
-    max_lateness: str | None = None,
-    pace: Pace = UNTIL_DRAINED,
+    spark: SparkSession, feed: str, model_path: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep the table ``hourly`` current: traffic, rejections and the level of the predictions.
 
-    A request counts once however late its copy comes, so the ids seen are never forgotten. They are
-    kept in RocksDB, on disk and off the heap, unless the session names another state store. A
-    ``max_lateness`` such as ``"30 days"`` bounds that state, and ignores requests later than that.
+    A request counts once however late its copy comes. Copies share their time, so the table
+    ``requests`` keeps each one in a folder per day, and a batch reads only the hours it touches.
     """
-    parsed = parse_requests(read_feed(spark, feed, REQUESTS, pace))
-    hour = hour_start(F.col("received_at")).alias("hour_start")
-    distinct = _once_each(parsed.select("request_id", hour, "route", *FEATURES), max_lateness)
-    hourly = (
-        with_prediction(distinct, load_model(spark, model_path))
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if(F.col("route") == "health").alias("n_health"),
-            F.count("prediction").alias("n_scored"),
-            F.count_if((F.col("route") == "predict") & F.isnull("prediction")).alias("n_rejected"),
-            F.avg("prediction").alias("mean_prediction"),
-            F.max("prediction").alias("max_prediction"),
-        )
-    )
-
-    def store(changed_hours: DataFrame, _: int) -> None:
-        tables.upsert_table(changed_hours, f"{output}/hourly", ["hour_start"])
-
-    with settings.unless_set(spark, _STATE_STORE_SETTING, _ROCKSDB):
-        return for_each_batch(hourly, store, output, pace, "update")
-
-
-def _once_each(requests: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Drop repeated requests from a stream.
-
-    A stream's ``dropDuplicates`` has no step before the shuffle, so a much-repeated request would
-    swamp one task. Each task therefore thins out its own copies first.
-    """
-
-    def thin_out(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
-
-    thinned = requests.mapInArrow(thin_out, requests.schema)
-    if max_lateness is None:
-        return thinned.dropDuplicates(["request_id"])
-    hour_end = F.timestamp_add("HOUR", F.lit(1), "hour_start").cast("timestamp")
-    timed = thinned.withColumn("hour_end", hour_end).withWatermark("hour_end", max_lateness)
-    return timed.dropDuplicates(["request_id", "hour_end"])
+    forest, seen_path = load_model(spark, model_path), f"{output}/requests"
+
+    def count(batch: DataFrame, _: int) -> None:
+        times = {
+            "hour_start": hour_start(F.col("received_at")),
+            DAY: F.coalesce(F.unix_date(F.col("received_at").cast("date")), F.lit(0)),
+        }
+        parsed = parse_requests(batch).withColumns(times)
+        distinct = parsed.select("request_id", "route", *FEATURES, *times).distinct()
+        arrived = materialize(with_prediction(distinct, forest).drop(*FEATURES))
+        hours = materialize(arrived.select(*times).distinct())
+        in_hours = tables.might_match(hours, list(times))
+
+        def seen() -> DataFrame:
+            stored = tables.read_table_or_empty(batch.sparkSession, seen_path, arrived.schema)
+            return join_lookup(stored.where(in_hours), hours, list(times), "left_semi")
+
+        tables.append_rows(arrived.join(seen(), "request_id", "left_anti"), seen_path)
+        tables.upsert_table(hourly_traffic(seen()), f"{output}/hourly", ["hour_start"], hours)
+
+    return for_each_batch(read_feed(spark, feed, REQUESTS, pace), count, output, pace)

@@ -1,7 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +11,7 @@ from tests.support import AS_IF_LARGE
 
 @pytest.fixture(scope="session")
 def spark():
+    """Its Python workers cannot import the package from the working folder, as on a cluster."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -21,7 +21,7 @@ def spark():
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,13 +30,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture

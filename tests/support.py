@@ -1,6 +1,9 @@
 """Comparing results, and building small inputs."""
 
+import contextlib
+import io
 import math
+import re
 from datetime import date, datetime, timedelta
 
 import duckdb
@@ -57,6 +60,16 @@ def assert_matches_sql(df, sql, data_dir):
     assert_same_rows(actual, expected)
 
 
+def plan_of(df, mode="simple"):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def shuffles(plan):
+    return len(re.findall(r"\bExchange ", plan))
+
+
 def day(number):
     return None if number is None else FIRST_DAY + timedelta(days=number)
 

@@ -7,6 +7,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barcast.functions.csv_text import split_fields
 from barcast.operators import file_reports, inference, ingest
@@ -111,7 +112,8 @@ def test_odd_file_names_survive_real_files(spark, tmp_path):
     files = {f"stocks/{name}.csv": [HEADER, line(0)] for name in names}
     files |= {"etfs/NA.csv": [HEADER, line(0)], "etfs/NA.csv.tmp": [HEADER, line(0)]}
     folders = restore_files(lines_table(spark, files), str(tmp_path / "raw files"))
-    prices = etl.build_prices(spark, folders, str(tmp_path / "prices"))
+    assert all((tmp_path / "raw files" / path).is_file() for path in files)
+    prices = etl.build_prices(spark, folders, str(tmp_path / "prices"), strict=True)
     ingest_files(spark, folders, str(tmp_path / "stream")).awaitTermination()
     for table in (prices, read_table(spark, str(tmp_path / "stream/prices"))):
         assert_same_rows(
@@ -133,6 +135,7 @@ def test_line_order_survives_parts_and_splits(spark, configure, tmp_path):
     folders = restore_files(lines_table(spark, {"etfs/A B.csv": texts}), str(tmp_path))
     lines = read_lines(spark, folders)
     assert len(list((tmp_path / "etfs/parts").iterdir())) > 1
+    assert not (tmp_path / "etfs/A B.csv").exists()
     assert lines.rdd.getNumPartitions() > 10
     assert rows_of(lines.orderBy("line_id").select("file_name", "line_text")) == [
         ("A B.csv", text) for text in texts
@@ -147,6 +150,19 @@ def test_headers_stay_put_when_the_cluster_shrinks_during_a_load(spark, configur
     assert rows_of(ingest.classify_lines(lines, described).select("reason")) == [(None,)] * 190
 
 
+def test_a_load_keeps_no_scratch_copy_of_its_lines(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def counting(self, path, **options):
+        write(self, path, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    files = {"stocks/A.csv": [HEADER, *map(line, range(500)), line(0, "x")]}
+    etl.build_prices(spark, write_archive(tmp_path, files), str(tmp_path / "prices"))
+    assert sorted(written) == [1, 1, 500]
+
+
 def test_a_strict_load_publishes_nothing_and_a_lenient_one_quarantines(spark, tmp_path):
     folders = write_archive(tmp_path, {"stocks/A.csv": [HEADER, line(0), line(0), line(1, "x")]})
     output = tmp_path / "out/prices"
@@ -188,7 +204,7 @@ def test_a_run_follows_file_order_and_a_rerun_forgets_removed_files(
         etl.run_archive_etl(spark, folders, output, 2)
     features = etl.run_archive_etl(spark, folders, output, 2)
     assert_same_rows(
-        features.select("row_no", "trade_date", "vol_moving_avg"),
+        features.select("row_id", "trade_date", "vol_moving_avg"),
         [(1, day(2), None), (2, None, 20), (3, day(0), 40)],
     )
     for name in ("prices", "features"):

@@ -1,18 +1,39 @@
 """Updates, refreshes and backfills give what a rebuild gives, and write little."""
 
 import math
+import re
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from barcast.operators import quality
 from barcast.operators.features import with_features
+from barcast.operators.point_in_time import features_as_known
+from barcast.operators.updates import as_stored, with_year
 from barcast.plans import etl, maintenance
-from barcast.schemas import FEATURES, SchemaError
-from barcast.sources.tables import read_table, write_table
+from barcast.plans.training import train_volume_model
+from barcast.schemas import FEATURES, SESSION, SchemaError
+from barcast.sources.tables import might_match, read_table, write_table
 from tests import brute_force
 from tests.brute_force import pick, random_bars, random_updates
-from tests.support import assert_same_rows, bar, bars_table, day, rows_of, update, updates_table
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    bar,
+    bars_table,
+    day,
+    plan_of,
+    rows_of,
+    update,
+    updates_table,
+    write_archive,
+)
+
+
+def snapshot(folder):
+    return {file: file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
 
 
 @pytest.fixture
@@ -22,7 +43,7 @@ def table(tmp_path):
 
 def test_the_latest_message_replaces_its_session_whenever_it_is_merged(spark, table):
     bars = [bar(1, 0), bar(2, 0), bar(3, 1), bar(4, 1), bar(5, None)]
-    write_table(bars_table(spark, bars), table)
+    maintenance.import_bars(bars_table(spark, bars), table)
     first = [update(2, 9, 0, volume=None), update(1, 9, 0), update(8, 1, 0), update(6, 1, None)] * 2
     second = [update(9, 5, 0, volume=9.0), update(3, 0, 7, volume=3.0), update(6, 1, None)]
     for messages in (first, second, first):
@@ -35,16 +56,19 @@ def test_the_latest_message_replaces_its_session_whenever_it_is_merged(spark, ta
     assert rows_of(undated.select("update_id", "reason")) == [(6, "undated")]
 
 
-@pytest.mark.parametrize("stopped_before", ["_replaced", "table/_changes/0"])
+@pytest.mark.parametrize(
+    ("stopped_before", "volume"),
+    [("table.exchange", 1.0), ("table/bar_year", 5.0), ("exchange/bar_year", 5.0), ("_replaced", 5.0)],
+)
 def test_a_stopped_merge_leaves_the_table_whole_and_can_be_rerun(
-    spark, table, stop_before_rename, stopped_before
+    spark, table, stop_before_rename, stopped_before, volume
 ):
-    write_table(bars_table(spark, [bar(1, 0), bar(2, 1)]), table)
+    maintenance.import_bars(bars_table(spark, [bar(1, 0), bar(2, 1)]), table)
     updates = updates_table(spark, [update(1, 0, 1, volume=5.0)])
     stop_before_rename(stopped_before)
     with pytest.raises(OSError, match="on purpose"):
         maintenance.upsert_prices(updates, table)
-    assert rows_of(read_table(spark, table).select("volume")) == [(1,), (1,)]
+    assert_same_rows(spark.read.parquet(table).select("volume"), [(1.0,), (volume,)])
     assert_same_rows(maintenance.upsert_prices(updates, table).select("volume"), [(1.0,), (5.0,)])
 
 
@@ -58,10 +82,10 @@ def test_a_stopped_and_repeated_refresh_equals_a_rebuild(
     spark, table, stop_before_rename, window, n_days
 ):
     bars, messages = random_bars(window, 400, n_days), random_updates(7, 25, n_days)
-    etl.build_features(bars_table(spark, bars), table, window)
+    etl.build_features(as_stored(bars_table(spark, bars)), table, window)
     updates = updates_table(spark, messages)
 
-    stop_before_rename("table/_changes/0")
+    stop_before_rename("table.exchange")
     with pytest.raises(OSError, match="on purpose"):
         maintenance.refresh_features(updates, table, window=window)
     untouched = pick(brute_force.features(bars, window), "bar_id", *FEATURES)
@@ -69,27 +93,103 @@ def test_a_stopped_and_repeated_refresh_equals_a_rebuild(
 
     rebuilt = brute_force.features(brute_force.merged(bars, messages), window)
     for _ in range(2):
-        refreshed = maintenance.refresh_features(updates, table, window=window)
+        refreshed = maintenance.refresh_features(updates, table)
         assert_same_rows(refreshed.select("row_id", *FEATURES), pick(rebuilt, "bar_id", *FEATURES))
 
 
 def test_a_refresh_writes_only_the_windows_that_an_update_enters(spark, table):
     features = with_features(bars_table(spark, [bar(n, n, float(n)) for n in range(400)]))
     marked = F.when(F.col("bar_id") == 350, -1.0).otherwise(F.col("vol_moving_avg"))
-    write_table(features.withColumn("vol_moving_avg", marked), table)
+    maintenance.import_bars(features.withColumn("vol_moving_avg", marked), table)
     refreshed = maintenance.refresh_features(updates_table(spark, [update(1, 0, 100)]), table)
 
-    written = spark.read.parquet(f"{table}/_changes/000001/rows")
-    assert_same_rows(written.select("trade_date"), [(day(n),) for n in range(100, 130)])
+    columns = ["trade_date", *FEATURES]
+    changed = refreshed.select(*columns).subtract(features.select(*columns)).select("trade_date")
+    assert_same_rows(changed, [(day(n),) for n in (*range(100, 130), 350)])
     assert refreshed.where("row_id = 350").first().vol_moving_avg == -1
 
 
+def test_one_update_opens_only_the_years_that_its_windows_reach(spark, table, configure):
+    bars = [bar(n, n, float(n)) for n in range(5 * 365)]
+    etl.build_features(as_stored(bars_table(spark, bars)), table)
+    message = update(9999, 0, 3 * 365 - 5)
+    # Damaged on purpose for the test: a job that opened one of these files would fail.
+    others = {f: f.read_bytes() for f in Path(table).glob("bar_year=202[14]/*.parquet")}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    untouched = snapshot(f"{table}/bar_year=2020")
+    maintenance.refresh_features(updates_table(spark, [message]), table)
+
+    assert len(others) == 2 and snapshot(f"{table}/bar_year=2020") == untouched
+    for file, content in others.items():
+        file.write_bytes(content)
+    rebuilt = brute_force.features(brute_force.merged(bars, [message]), 30)
+    stored = spark.read.parquet(table)
+    assert_same_rows(stored.select("row_id", *FEATURES), pick(rebuilt, "bar_id", *FEATURES))
+
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    keys = with_year(updates_table(spark, [message]))
+    plan = plan_of(stored.where(might_match(keys, ["bar_year", "series"])))
+    assert re.search(r"PartitionFilters: \[[^]]*2022.*PushedFilters: \[[^]]*series,A", plan)
+
+
+def test_a_refused_change_leaves_every_file_untouched(spark, tmp_path):
+    bars = bars_table(spark, [bar(1, 0)])
+    plain, prices, features = (str(tmp_path / name) for name in ("plain", "prices", "features"))
+    write_table(bars, plain)
+    etl.run_archive_etl(spark, write_archive(tmp_path, {"stocks/A.csv": [HEADER]}), str(tmp_path))
+    etl.build_features(as_stored(bars), f"{features} by date", 5)
+    updates, before = updates_table(spark, [update(1, 0, 0), update(2, 0, None)]), snapshot(tmp_path)
+    refusals = {
+        "origin is missing": partial(maintenance.upsert_prices, updates, plain),
+        "could not keep vol_moving_avg": partial(maintenance.upsert_prices, updates, features),
+        "vol_moving_avg is missing": partial(maintenance.refresh_features, updates, prices),
+        "file order": partial(maintenance.refresh_features, updates, features),
+        "follow file": partial(maintenance.backfill_features, bars, features, day(0), day(1)),
+        "5 bars, not 6": partial(
+            maintenance.refresh_features, updates, f"{features} by date", window=6
+        ),
+    }
+    for reason, job in refusals.items():
+        with pytest.raises(SchemaError, match=reason):
+            job()
+    assert snapshot(tmp_path) == before
+
+
+def test_every_job_takes_the_tables_that_the_one_before_left(spark, tmp_path):
+    def history(scale):
+        return [HEADER, *(f"{day(9 * n)},1,1,1,1,{n % 7},{scale * n}" for n in range(60, 0, -1))]
+
+    def assert_current(n_rows):
+        assert spark.read.parquet(prices).count() == spark.read.parquet(features).count() == n_rows
+        assert maintenance.reconcile_features(spark, prices, features, 3).isEmpty()
+
+    output = str(tmp_path / "out")
+    prices, features = f"{output}/prices", f"{output}/features"
+    loaded = write_archive(tmp_path / "1", {"stocks/_A.csv": history(1), "etfs/N:B.csv": history(2)})
+    etl.run_archive_etl(spark, loaded, output, 3, by_date=True)
+    messages = [update(1, 0, 90, series="_A"), update(2, 0, 91, series="_A")]
+    messages += [update(3, 0, 5, series="N:B", security_name="ETFs")]
+
+    maintenance.upsert_prices(updates_table(spark, messages), prices)
+    findings = maintenance.reconcile_features(spark, prices, features, 3).groupBy("finding").count()
+    assert_same_rows(findings, [("missing", 3), ("left_over", 1), ("stale", 3)])
+    maintenance.refresh_features(updates_table(spark, messages), features)
+    assert_current(122)
+
+    resent = write_archive(tmp_path / "2", {"stocks/_A.csv": history(5)[:41]})
+    etl.reload_resent_files(spark, resent, output, 2)
+    maintenance.backfill_features(spark.read.parquet(prices), features, day(300), day(400))
+    assert_current(101)
+    assert train_volume_model(spark, features, f"{output}/model").first().n_examples == 97
+
+
 def test_a_backfill_reaches_back_over_any_gap_and_replaces_only_its_range(spark, table):
     bars = random_bars(1, 300, n_days=100)
     bars += [bar(9000 + n, n - 5000, series="IDLE") for n in range(9)]
     bars += [bar(9999, 55, series="IDLE")]
     stale = [bar(-1, 49), bar(-2, 50), bar(-3, 60), bar(-4, 61), bar(-5, None)]
-    etl.build_features(bars_table(spark, stale), table)
+    etl.build_features(bars_table(spark, stale), table, 5)
 
     result = maintenance.backfill_features(bars_table(spark, bars), table, day(50), day(60), 5)
     dates = {day(n) for n in range(50, 61)}
@@ -100,6 +200,20 @@ def test_a_backfill_reaches_back_over_any_gap_and_replaces_only_its_range(spark,
     assert_same_rows(kept, [(-1,), (-4,), (-5,)])
 
 
+def test_features_as_known_equal_a_rebuild_for_every_day(spark):
+    bars = random_bars(8, 200, n_days=12)
+    messages = random_updates(9, 40, n_days=25) + [update(7, 0, 3, series="NEW")]
+    messages = [m | {"received_at": update(0, m["update_id"] % 7 * 999, 0)["received_at"]} for m in messages]
+    expected = []
+    for known_on in {message["received_at"].date() for message in messages}:
+        known = brute_force.merged(bars, [m for m in messages if m["received_at"].date() <= known_on])
+        latest = [rows[-1] for rows in brute_force.histories(brute_force.features(known, 4)).values()]
+        expected += [(known_on, *row) for row in pick(latest, *SESSION, *FEATURES)]
+    found = features_as_known(bars_table(spark, bars), updates_table(spark, messages), 4)
+    assert_same_rows(found, expected)
+    assert features_as_known(bars_table(spark, bars), updates_table(spark, [])).isEmpty()
+
+
 def test_each_broken_rule_is_reported_once(spark):
     bars = [
         bar(1, 0),

@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 
 from barcast.functions.errors import mae, mse
 from barcast.models import editing, registry, store
-from barcast.models.catalog import validate_models
+from barcast.models.catalog import Catalog, startup_forest, validate_models
 from barcast.models.fitting import ForestSettings, fit_forest, trees_of
 from barcast.models.forest import Forest, ModelError
 from barcast.models.scoring import MAX_LOOKUP_CELLS, with_explanation, with_prediction
@@ -146,6 +146,32 @@ def test_only_valid_json_with_a_whole_number_declares_trees(spark):
     assert {row.volume_importance for row in report} == {None}
 
 
+def test_a_large_forest_with_unbinned_thresholds_can_be_edited_and_permuted(spark, rows):
+    forest = random_forest(5, 100, 7, lambda rng, feature: rng.uniform(0, 100 if feature else 5e4))
+    assert forest.grid.size > 10**7
+    examples, (*columns, labels) = examples_table(spark, rows), np.array(rows).T
+    points = np.column_stack(columns)
+
+    _, report = editing.refresh_leaves(forest, examples)
+    assert report["n_examples"].sum() == 100 * len(rows)
+    assert report["n_examples"] @ report["new_value"] == pytest.approx(100 * labels.sum())
+    last_step = editing.rank_trees(forest, examples)[99]
+    assert last_step["mse"] == pytest.approx(np.mean((forest.predict(points) - labels) ** 2))
+    swapped = np.column_stack([np.repeat(columns[0], len(rows)), np.tile(columns[1], len(rows))])
+    expected = np.abs(forest.predict(swapped) - np.tile(labels, len(rows))).mean()
+    shuffled = evaluation.permutation_importance(examples, forest).first().shuffled_mae
+    assert shuffled == pytest.approx(expected)
+
+
+def test_only_the_wanted_model_of_a_catalog_is_collected(spark, monkeypatch):
+    forests = [random_forest(seed) for seed in range(3)]
+    monkeypatch.setattr(store, "MAX_NODES", len(forests[0].nodes))
+    models = {str(n): ('{"numTrees":3}', forest) for n, forest in enumerate(forests)}
+    saved, nodes = catalog_tables(spark, models)
+    assert list(startup_forest(nodes).nodes["node_value"]) == list(forests[0].nodes["node_value"])
+    assert list(Catalog(saved, nodes).forests(saved.where("model_id = 2"))) == [2]
+
+
 def test_refreshed_leaves_hold_the_mean_label_or_keep_their_value(spark, rows):
     forest = random_forest(2)
     refreshed, report = editing.refresh_leaves(forest, examples_table(spark, rows))

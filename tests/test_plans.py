@@ -1,7 +1,5 @@
 """The physical plans keep the shape that lets them scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -12,26 +10,16 @@ from barcast.operators.joins import join_lookup
 from barcast.queries import evaluation, ingest, inputs, serving
 from barcast.settings import BLOCK_ROWS, BROADCAST_BYTES
 from barcast.sources.scratch import materialize
-from tests.support import assert_same_rows, bar, bars_table
+from tests.support import assert_same_rows, bar, bars_table, plan_of, shuffles
 
 # The JVM does not compile longer methods, and runs them many times slower.
 JIT_LIMIT = 8000
 
 
-def plan_of(df, mode="simple"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain(mode)
-    return text.getvalue()
-
-
 def longest_method(df):
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))))
 
 
-def shuffles(plan):
-    return len(re.findall(r"\bExchange ", plan))
-
-
 @pytest.mark.parametrize("block_rows", [100, 1_000_000])
 def test_features_take_one_shuffle_and_one_sort_of_each_frame(
     spark, small_dir, configure, block_rows

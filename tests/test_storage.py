@@ -1,5 +1,6 @@
 """Publishing, changing and exporting tables, also when a writer stops half-way."""
 
+import contextlib
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.operators.updates import as_stored
 from barcast.plans import exports
+from barcast.plans.maintenance import import_bars
 from barcast.schemas import BARS, SchemaError
 from barcast.sources import scratch, tables
 from barcast.sources.paths import SharedPath
@@ -57,28 +60,63 @@ def test_replaced_output_is_kept(spark, path, tmp_path):
     assert [note.read_text() for note in tmp_path.glob("_replaced/table-*/notes.txt")] == ["mine"]
 
 
-def test_changes_apply_in_order_without_rewriting_stored_files(spark, path):
-    tables.upsert_table(keyed(spark, [1, 2, 3], "a"), path, ["id"], change_id="first")
-    files = sorted(Path(path).glob("*.parquet"))
-    assert tables.last_change_id(spark, path) == "first"
+def files_of(path):
+    return set(Path(path).rglob("*.parquet"))
 
-    tables.upsert_table(keyed(spark, [2, 4], "b"), path, ["id"])
-    tables.upsert_table(keyed(spark, [5], "c"), path, ["id"], removed=keyed(spark, [3, 4], ""))
-    tables.upsert_table(keyed(spark, [6], "c"), path, ["text"], change_id="last")
-    expected = [(1, "a"), (2, "b"), (6, "c")]
-    assert_same_rows(tables.read_table(spark, path), expected)
-    assert sorted(Path(path).glob("*.parquet")) == files
 
-    tables.compact_table(spark, path)
-    assert_same_rows(spark.read.parquet(path), expected)
-    assert tables.last_change_id(spark, path) == "last"
+def test_a_plain_reader_sees_each_change_at_once(spark, path):
+    steps = [
+        (keyed(spark, [1, 2, 3], "a"), ["id"], None, "1a 2a 3a"),
+        (keyed(spark, [2, 4], "b"), ["id"], None, "1a 2b 3a 4b"),
+        (keyed(spark, [5], "c"), ["id"], keyed(spark, [3, 4], ""), "1a 2b 5c"),
+        (keyed(spark, [6], "c"), ["text"], None, "1a 2b 6c"),
+        (keyed(spark, [-1], ""), ["id"], spark.range(50), ""),
+    ]
+    for rows, keys, removed, expected in steps:
+        tables.upsert_table(rows, path, keys, removed)
+        assert_same_rows(spark.read.parquet(path), [(int(n), text) for n, text in expected.split()])
+
+
+def test_a_change_rewrites_only_the_files_with_its_keys(spark, path):
+    tables.write_table(spark.range(40, numPartitions=4).withColumn("text", F.lit("a")), path)
+    before = files_of(path)
+    tables.upsert_table(keyed(spark, [-1], "b"), path, ["id"])
+    assert files_of(path) == before
+    tables.upsert_table(keyed(spark, [1, 39], "b"), path, ["id"])
+    assert len(before) == 4 and len(before & files_of(path)) == 2
+
+
+@pytest.mark.parametrize("n_renames", range(6))
+def test_a_writer_killed_at_any_rename_leaves_a_whole_table(spark, path, monkeypatch, n_renames):
+    tables.write_table(spark.range(4, numPartitions=2).withColumn("text", F.lit("a")), path)
+    rename, allowed = SharedPath.rename, iter(range(n_renames))
+
+    def dying(self, target):
+        if next(allowed, None) is None:
+            raise SystemExit
+        rename(self, target)
 
+    with monkeypatch.context() as patch, contextlib.suppress(SystemExit):
+        patch.setattr(SharedPath, "rename", dying)
+        tables.upsert_table(keyed(spark, [0, 3], "b"), path, ["id"])
+    assert_same_rows(tables.read_table(spark, path), [*enumerate("baab" if n_renames else "aaaa")])
 
-def test_many_changes_are_compacted_by_themselves(spark, path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_CHANGES", 2)
-    for text in "abc":
-        tables.upsert_table(keyed(spark, [1], text), path, ["id"])
-    assert rows_of(spark.read.parquet(path)) == [(1, "c")]
+
+def test_compaction_merges_small_files_and_changes_no_row(spark, path, stop_before_rename):
+    bars = [bar(n, day_no) for n, day_no in enumerate([0, 1, 400, None, 2, None])]
+    import_bars(bars_table(spark, []), path)
+    assert spark.read.parquet(path).isEmpty()
+    for part in (bars[:4], bars[4:]):
+        tables.append_rows(as_stored(bars_table(spark, part)), path)
+    before = files_of(path)
+
+    stop_before_rename("bar_year=2020")
+    with pytest.raises(OSError, match="on purpose"):
+        tables.compact_table(spark, path)
+    for table in (spark.read.parquet(path), tables.compact_table(spark, path)):
+        assert_same_rows(table.select("row_id", "trade_date"), pick(bars, "bar_id", "trade_date"))
+    assert len(files_of(f"{path}/bar_year=2020")) == 1
+    assert files_of(f"{path}/bar_year=2021") < before
 
 
 def test_a_change_must_have_the_tables_columns(spark, path):
@@ -136,6 +174,13 @@ def test_series_export_is_an_exact_round_trip_in_date_order(spark, path, odd_bar
     assert [int(line.split(",")[0]) for line in lines] == [39, 26, 13, 0]
 
 
+@pytest.mark.parametrize("name", ["A\nB", "A\rB"])
+def test_a_name_with_a_line_break_is_refused_before_anything_is_published(spark, path, name):
+    with pytest.raises(Exception, match="cannot export a line break"):
+        exports.export_series_csv(bars_table(spark, [bar(1, 0, series=name)]), path)
+    assert not Path(path).exists()
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_merged_export_has_one_header_per_file(spark, path, odd_bars, single_file):
     bars = bars_table(spark, odd_bars).repartition(3)

@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, and after a stop mid-batch."""
 
+import re
+import time
 from collections import defaultdict
 from datetime import datetime
 from functools import partial
@@ -10,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from barcast.models import registry
 from barcast.models.store import save_model
-from barcast.plans.etl import build_features
+from barcast.operators.features import with_features
+from barcast.plans.maintenance import import_bars, upsert_prices
 from barcast.queries import streams
 from barcast.schemas import FEATURES, SESSION
 from barcast.sources.tables import read_table, write_table
 from barcast.streaming import features, prices, retraining, serving
+from barcast.streaming.feeds import Pace
 from tests import brute_force
 from tests.brute_force import pick, predictor, random_bars, random_forest, random_updates
 from tests.support import (
@@ -23,6 +27,7 @@ from tests.support import (
     bar,
     bars_table,
     catalog_tables,
+    day,
     predict_call,
     request,
     requests_table,
@@ -60,8 +65,10 @@ def run(feed, stop_before_rename):
             delivery.coalesce(1).write.mode("append").parquet(feed)
             for stop in stops if number == len(deliveries) else ():
                 stop_before_rename(stop)
-                with pytest.raises(StreamingQueryException, match="on purpose"):
+                with pytest.raises(StreamingQueryException) as failure:
                     start().awaitTermination()
+                errors = re.findall(r"^\w+Error: .*", str(failure.value), re.MULTILINE)
+                assert errors[-1] == "OSError: stopped on purpose"
             start().awaitTermination()
 
     return deliver_all
@@ -74,7 +81,7 @@ def test_each_landing_file_is_loaded_once(spark, tmp_path, output, stop_before_r
     later |= {"etfs/C.csv.tmp": [HEADER, ",3"], "etfs/parts/00000-_D.csv": [HEADER, ",4"]}
     write_archive(tmp_path, later | {"etfs/old/E.csv": [HEADER, ",5"]})
 
-    stop_before_rename("prices/batch_no=1")
+    stop_before_rename("prices/bar_year")
     with pytest.raises(StreamingQueryException, match="on purpose"):
         prices.ingest_files(spark, folders, output).awaitTermination()
     prices.ingest_files(spark, folders, output).awaitTermination()
@@ -91,12 +98,41 @@ def test_a_file_in_parts_is_loaded_whole_when_its_first_part_lands(spark, tmp_pa
     assert_same_rows(loaded, [("A B", 1.0), ("A B", 2.0), ("A B", 3.0)])
 
 
+def test_an_upsert_between_landings_loses_no_row_and_is_not_undone(spark, tmp_path, output):
+    history = [HEADER, *(f"{day(n)},1,1,1,1,1,{n}" for n in (1, 2, 2))]
+    folders = write_archive(tmp_path, {"stocks/A.csv": history})
+    prices.ingest_files(spark, folders, output).awaitTermination()
+    messages = [update(1, 0, 1, volume=91.0), update(2, 0, 2, volume=92.0, series="B")]
+    upsert_prices(updates_table(spark, messages), f"{output}/prices")
+    write_archive(tmp_path, {"stocks/B.csv": history})
+    prices.ingest_files(spark, folders, output).awaitTermination()
+    assert_same_rows(
+        spark.read.parquet(f"{output}/prices").select("series", "volume"),
+        [("A", 91.0), ("A", 2.0), ("A", 2.0), ("B", 1.0), ("B", 92.0)],
+    )
+
+
+def test_a_running_stream_finds_a_file_that_spark_does_not_list(spark, tmp_path, output):
+    folders = write_archive(tmp_path, {"stocks/A.csv": [HEADER, ",1"], "etfs/B.tmp": [HEADER, ",2"]})
+    query = prices.ingest_files(spark, folders, output, Pace(interval="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        (tmp_path / "etfs/B.tmp").rename(tmp_path / "etfs/.B.csv")
+        deadline = time.monotonic() + 120
+        while spark.read.parquet(f"{output}/prices").count() < 2 and time.monotonic() < deadline:
+            time.sleep(prices.LOOK_SECONDS)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.parquet(f"{output}/prices").select("series"), [("A",), (".B",)])
+
+
 def test_an_older_message_never_undoes_a_newer_one(spark, run, feed, output):
     bars, messages = random_bars(1, 100, n_days=12), random_updates(2, 40, n_days=15)
     table = f"{output}/prices"
-    write_table(bars_table(spark, bars), table)
+    import_bars(bars_table(spark, bars), table)
     deliveries = [updates_table(spark, messages[k::3]) for k in range(3)]
-    run(partial(prices.upsert_feed, spark, feed, table, output), deliveries, ["prices/_changes/0"])
+    run(partial(prices.upsert_feed, spark, feed, table, output), deliveries, ["prices.exchange"])
     expected = pick(brute_force.merged(bars, messages), "bar_id", *SESSION, "volume")
     assert_same_rows(read_table(spark, table).select("row_id", *SESSION, "volume"), expected)
 
@@ -108,7 +144,7 @@ def test_late_bars_revise_features_and_errors(spark, run, feed, output, model):
     run(
         partial(features.monitor_errors, spark, feed, model, output, 4),
         [bars_table(spark, delivery) for delivery in deliveries],
-        ["features/_changes/0", "errors/_changes/0"],
+        ["features.exchange", "errors.exchange"],
     )
 
     expected = brute_force.features(sum(deliveries, []), 4)
@@ -133,7 +169,7 @@ def test_a_correction_of_a_busy_session_pulls_older_bars_into_the_window(
     run(
         partial(features.latest_predictions, bars_table(spark, bars), feed, model, output, 5),
         [updates_table(spark, messages[k::2]) for k in range(2)],
-        ["latest/_changes/0"],
+        ["latest.exchange"],
     )
     histories = brute_force.histories(brute_force.features(brute_force.merged(bars, messages), 5))
     latest = pick([history[-1] for history in histories.values()], *SESSION, *FEATURES)
@@ -170,7 +206,7 @@ def test_a_late_reload_of_a_newly_saved_model_revises_answers(spark, tmp_path, r
     run(start, [requests_table(spark, [*calls, reload(35, "")])])
     save(1, 2)
     late = [reload(15, "m2"), reload(25, "unknown"), calls[0], calls[1]]
-    run(start, [requests_table(spark, late)], ["responses/_changes/0"])
+    run(start, [requests_table(spark, late)], ["responses.exchange"])
 
     active = {10: 1, 20: 2, 30: 2, 40: 1}
     assert_same_rows(
@@ -191,7 +227,7 @@ def test_hours_count_each_request_once_in_any_time_zone(spark, configure, run, f
     run(
         partial(serving.monitor_requests, spark, feed, model, output),
         [requests_table(spark, rows) for rows in ([*early[:2], much_later], early)],
-        ["hourly/_changes/0"],
+        ["hourly.exchange"],
     )
     prediction = predictor(FOREST)(1, 2)
     assert_same_rows(
@@ -203,24 +239,35 @@ def test_hours_count_each_request_once_in_any_time_zone(spark, configure, run, f
     )
 
 
-def test_a_lateness_limit_bounds_the_ids_that_are_remembered(spark, run, feed, output, model):
+def test_the_request_monitor_keeps_no_state_store_and_drops_nothing(spark, run, feed, output, model):
     runs = []
 
     def start():
-        runs.append(serving.monitor_requests(spark, feed, model, output, max_lateness="1 day"))
+        runs.append(serving.monitor_requests(spark, feed, model, output))
         return runs[-1]
 
-    old, new = request(1, 0, "/"), request(2, 7 * 24 * 60, "/")
-    run(start, [requests_table(spark, [old, old, new])] * 2)
-    state = {operator.operatorName: operator for operator in runs[-1].lastProgress.stateOperators}
-    assert state["dedupe"].numRowsTotal == 1
-    assert "rocksdbSstFileSize" in state["dedupe"].customMetrics
-    assert rows_of(read_table(spark, f"{output}/hourly").select("n_requests")) == [(1,), (1,)]
+    old, new, late = request(1, 0, "/"), request(2, 900 * 24 * 60, "/"), request(3, 1, "/")
+    run(start, [requests_table(spark, rows) for rows in ([old, old, new], [old, late, new])])
+    assert not runs[-1].lastProgress.stateOperators
+    assert_same_rows(spark.read.parquet(f"{output}/hourly").select("n_requests"), [(2,), (1,)])
+
+
+def test_retraining_waits_for_a_table_that_is_warming_up(spark, run, feed, output, model):
+    table, served = f"{output}/features", f"{output}/registry"
+    import_bars(with_features(bars_table(spark, [bar(n, n, 5.0) for n in range(20)])), table)
+    registry.promote(spark, served, model)
+    start = partial(retraining.retrain_periodically, spark, feed, table, served, output)
+    messages = [update(n, 0, n, volume=5.0) for n in range(20, 60)]
+
+    run(start, [updates_table(spark, messages[:2])])
+    assert registry.served_model_path(spark, served).endswith(model)
+    run(start, [updates_table(spark, messages[2:])])
+    assert registry.served_model_path(spark, served).endswith("batch-1")
 
 
 def test_a_retraining_that_stopped_before_promotion_is_completed(spark, run, feed, output, model):
     table, served = f"{output}/features", f"{output}/registry"
-    build_features(bars_table(spark, [bar(n, n, 5.0) for n in range(80)]), table)
+    import_bars(with_features(bars_table(spark, [bar(n, n, 5.0) for n in range(80)])), table)
     registry.promote(spark, served, model)
     run(
         partial(retraining.retrain_periodically, spark, feed, table, served, output, every=2),
