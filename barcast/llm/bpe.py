@@ -19,6 +19,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -29,6 +30,17 @@ from barcast.llm.batches import from_bytes, map_text, offsets_of, slices, to_byt
 # The usual split of byte-level vocabularies: no token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or numbers after Unicode 16. They count as neither, so that tokens
+# do not change with the version of the ``regex`` package, and agree with those of ``tiktoken``.
+NEWER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
 MAX_RANK = 1 << 20
 
 _MEMO_ENTRIES = 340_000
@@ -124,10 +136,10 @@ class Codec:
         self.known_pieces = tables["known_pieces"]
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.Array:
-        split, recall, pack = regex.compile(pattern).findall, self.known_pieces.get, self._pack
+        recall, pack = self.known_pieces.get, self._pack
         packed = [
-            b"".join([recall(piece) or pack(piece) for piece in split(text, concurrent=False)])
-            for text in texts.to_pylist()
+            b"".join([recall(piece) or pack(piece) for piece in pieces])
+            for pieces in _split(texts, pattern)
         ]
         offsets = offsets_of(np.array([len(ids) // 4 for ids in packed])).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
@@ -180,6 +192,16 @@ class Codec:
         return compatible
 
 
+def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """Each text's pieces. Only a text with a newer character needs the slower form of the pattern."""
+    spans = [[chr(int(end, 16)) for end in span.split("-")] for span in NEWER_CHARACTERS]
+    newer = f"[{''.join('-'.join(span) for span in spans)}]"
+    pinned = regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{newer}]", pattern)
+    forms = regex.compile(pattern), regex.compile(pinned, regex.VERSION1)
+    for text, is_new in zip(texts.to_pylist(), pc.match_substring_regex(texts, newer).to_pylist()):
+        yield forms[is_new].findall(text, concurrent=False)
+
+
 def _merge(text: str, rank_of: Callable[[str, int], int]) -> list[str]:
     """Merging by rank, as defined. It is only ever given two tokens' worth of bytes."""
     parts = list(text)
