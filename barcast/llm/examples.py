@@ -16,8 +16,8 @@ from barcast.sources.scratch import materialize
 
 MAX_CLASSES = 1000
 
-# Two examples count as copies if they share one of their few smallest hashes of five words.
-_MARKS, _MARK_WORDS = 4, 5
+# An example is a copy if earlier ones have half of its few smallest hashes of five words.
+_MARKS, _MARK_WORDS = 16, 5
 _COUNTING_BYTES = 4 << 20
 
 
@@ -88,7 +88,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     claim = F.struct("doc_id", F.size("marks").alias("n_marks"))
     claims = marked.select(claim.alias("claim"), F.explode("marks").alias("mark"))
     won = claims.groupBy("mark").agg(F.min("claim").alias("claim")).groupBy("claim").count()
-    originals = won.where(F.col("count") == F.col("claim.n_marks")).select("claim.doc_id")
+    originals = won.where(2 * F.col("count") > F.col("claim.n_marks")).select("claim.doc_id")
     return marked.join(F.broadcast(materialize(originals)), "doc_id", "semi")
 
 

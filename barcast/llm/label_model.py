@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-N_STEPS = 50
+MAX_STEPS = 1000
+TOLERANCE = 1e-5
 
 # Imagined counts of [label, vote], which say that voters do better than chance.
 _PRIOR_COUNTS = np.array([[0.99, 0.01], [0.7, 0.3]])
@@ -70,12 +71,14 @@ def fit_label_model(
         weights[~known] *= weights[known].sum() / weights[~known].sum()
 
     votes = _votes(ballots, n_voters)
-    beliefs = np.minimum(votes.sum(axis=1) / 2, 1)
-    for _ in range(N_STEPS):
-        beliefs = np.where(known, labels, beliefs)
+    # The first guess is never certain, or two voters that echo each other would settle the matter.
+    beliefs = np.where(known, labels, 1 - 0.7 ** votes.sum(axis=1))
+    for _ in range(MAX_STEPS):
         joint = _joint(votes, np.stack([1 - beliefs, beliefs]) * weights)
         model = LabelModel(joint, _strongest_tree(joint))
-        beliefs = model.posterior(ballots)
+        earlier, beliefs = beliefs, np.where(known, labels, model.posterior(ballots))
+        if np.allclose(beliefs, earlier, atol=TOLERANCE):
+            break
     return model
 
 
