@@ -3,12 +3,4 @@
 Documents are rows with an integer ``doc_id`` and a ``text``; other columns ride along. An operator
 that adds a column replaces an input column of that name and leaves every other one alone. A null
 text counts as an empty one, and bytes that are not UTF-8 count as U+FFFD.
-
-The functions of this package travel with their tasks, so executors need not have it installed.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,6 @@ other; repeated rows are reduced to one; an empty table stays empty. The operato
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barcast.llm import bpe, decontamination, pii, simhash, toxicity
 from barcast.llm.dataset import load, training_labels, vocabulary
