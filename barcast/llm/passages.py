@@ -99,14 +99,21 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
 
 
 def _peaks(heights: np.ndarray, radius: int) -> np.ndarray:
-    """Where a height exceeds the ``radius`` before it and is not exceeded by as many after it."""
+    """Where a positive height is not exceeded within ``radius`` to either side.
+
+    Text with a short period has equal peaks close together; only every few of those count.
+    """
     highest, covered = heights, 1
     while covered < radius:
         step = min(covered, radius - covered)
         highest, covered = np.maximum(highest[:-step], highest[step:]), covered + step
     inner = heights[radius:-radius]
-    is_peak = (inner > highest[: len(inner)]) & (inner >= highest[radius + 1 :])
-    return np.flatnonzero(is_peak) + radius
+    around = np.maximum(highest[: len(inner)], highest[radius + 1 :])
+    peaks = np.flatnonzero((inner >= around) & (inner > 0)) + radius
+
+    gaps, numbers = np.diff(peaks, prepend=-radius), np.arange(len(peaks))
+    periods = numbers - np.maximum.accumulate(np.where(gaps > radius, numbers, 0))
+    return peaks[periods % (2 * radius // gaps + 1) == 0]
 
 
 def _repeated_spans(docs: DataFrame, radius: int, min_chars: int) -> DataFrame:

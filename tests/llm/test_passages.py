@@ -53,6 +53,12 @@ def test_an_insertion_disturbs_only_the_chunks_around_it():
     assert len(set(chunks_of(text)) - set(chunks_of(changed))) <= 6 < len(chunks_of(text)) / 20
 
 
+def test_a_stutter_is_cut_alike_wherever_it_starts():
+    first, second = f"{Prose(1)(9)} {'again ' * 60}", f"{Prose(2)(14)} {'again ' * 90}end"
+    assert len(cleaned_one_by_one([first, second])[1]) < len(second) - 400
+    assert all(20 < len(chunk) < 50 for chunk in chunks_of("a" * 5000)[1:-1])
+
+
 def test_planted_passages_are_caught_and_clean_texts_left_alone(spark):
     prose = Prose(2, "bb")
     shared, notice = [prose(51) for _ in range(100)], f"\n{prose(40)[:90]}\n"
@@ -65,7 +71,8 @@ def test_planted_passages_are_caught_and_clean_texts_left_alone(spark):
     assert found == cleaned_one_by_one(texts)
     assert found[:100] == clean and found[-100:] == [""] * 100
     assert not any(passage in text for passage, text in zip(shared, found[100:]))
-    assert column(result, "n_removed") == [len(a or "") - len(b or "") for a, b in zip(texts, found)]
+    losses = [len(old or "") - len(new or "") for old, new in zip(texts, found)]
+    assert column(result, "n_removed") == losses
 
 
 def test_rows_that_share_an_id_or_lack_one(spark, as_if_large):
