@@ -152,11 +152,19 @@ RECOGNIZERS = (
         context=_PHONE_CONTEXT,
         fallback=True,
     ),
-    # A card's account number that runs into other figures, such as its expiry date.
+    # A phone or card number that runs into other figures, such as an extension or an expiry date.
+    Recognizer(
+        "dialled_number",
+        r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![\w-])",
+        trigger=r"\+[0-9]",
+        score=0.55,
+        context=_PHONE_CONTEXT,
+        fallback=True,
+    ),
     Recognizer(
         "pan",
-        r"(?<![\w-])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\w-])",
-        trigger="[0-9][0-9]{3}",
+        r"(?<![\w-])[0-9]{4}(?:[0-9]{9,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![\w-])",
+        trigger="[0-9]{4}",
         score=0.55,
         context=_CARD_CONTEXT,
         confirm=_is_card_number,

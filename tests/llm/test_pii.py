@@ -76,17 +76,19 @@ def test_masks_replace_spans_and_nothing_else(spark):
     cases = {
         "😀 a@b.cd﻿ é 10.0.0.1": "😀 [EMAIL]﻿ é [IP]",
         f"{CARD}@1.2.3.4!": "[EMAIL]!",
+        "+1 (555) 010-2030 170.106.47.218": "[DIALLED_NUMBER] [IP]",
         "CC BY-NC 4.0": "CC BY-NC 4.0",
         "": "",
         None: None,
     }
     masked = redact_pii(documents(spark, list(cases)), length_column="n_chars")
     assert column(masked, "text") == list(cases.values())
-    assert column(masked, "n_chars") == [17, 8, 12, 0, None]
+    assert column(masked, "n_chars") == [17, 8, 21, 12, 0, None]
 
 
 def test_long_runs_and_long_lists_take_no_quadratic_time(spark):
-    texts = ["a" * 300_000 + " @", "7" * 300_000 + ".1", "x@y" + ".z" * 100_000, "é a@b.cd " * 20_000]
+    texts = ["a" * 300_000 + " @", "7" * 300_000 + ".1", "x@y" + ".z" * 100_000]
+    texts += ["é a@b.cd " * 20_000]
     masked = column(redact_pii(documents(spark, texts)), "text")
     assert masked == [*texts[:2], "[EMAIL]", "é [EMAIL] " * 20_000]
 
