@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.batches import offsets_of, plain_text, ranges
-from barcast.llm.frames import in_blocks, row_key, without
+from barcast.llm.frames import in_blocks, result_only, row_key, without
 from barcast.llm.postings import DIRECTORY_TERM, NO_TERM, Segment, build_index, indexed_documents
 from barcast.llm.words import Terms, split_words
-from barcast.sources.scratch import materialize, new_folder
+from barcast.sources.scratch import new_folder
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 2 << 20
@@ -61,10 +61,13 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows, with all their columns, in whose own text ``find_matches`` hits no word."""
-    index = build_index(docs)
-    hits = _search(index, items, window_words, slop, BLOCK_BYTES)
-    quoting = indexed_documents(index).join(hits, ["segment", "row"], "semi")
-    return without(docs, row_key(), materialize(quoting.select("key").distinct()))
+
+    def quoting() -> DataFrame:
+        index = build_index(docs)
+        hits = _search(index, items, window_words, slop, BLOCK_BYTES)
+        return indexed_documents(index).join(hits, ["segment", "row"]).select("key").distinct()
+
+    return without(docs, row_key(), result_only(docs.sparkSession, quoting))
 
 
 def _search(

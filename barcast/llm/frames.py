@@ -1,16 +1,16 @@
-"""Putting results back beside their rows, and taking a query set in blocks of bounded size."""
+"""Storing results, putting them back beside their rows, and taking queries in bounded blocks."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.joins import join_lookup
-from barcast.sources.scratch import materialize
+from barcast.sources.scratch import materialize, new_folder, scratch_scope
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
@@ -41,6 +41,15 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return join_lookup(keyed(rows, key), unwanted.select("key"), ["key"], "anti").select("row.*")
 
 
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free at once the scratch data that it needed."""
+    folder = new_folder(spark, "result")
+    with scratch_scope():
+        result = compute()
+        result.write.mode("append").parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 def in_blocks(rows: DataFrame, size: Column, block_size: int) -> Iterator[pa.Table]:
     """The distinct rows, dealt by hash into blocks whose sizes add up to about ``block_size``."""
     stored = materialize(rows.distinct())

@@ -9,13 +9,15 @@ other; repeated rows are reduced to one; an empty table stays empty. The operato
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.llm import bpe, decontamination, pii, simhash, toxicity
 from barcast.llm.dataset import load, training_labels, vocabulary
 from barcast.llm.examples import is_held_out
+from barcast.llm.frames import result_only
 from barcast.llm.queries import THRESHOLD, TOXICITY_FOLD, token_digests
-from barcast.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the stored result of the last."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = result_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
