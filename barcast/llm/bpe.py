@@ -193,7 +193,7 @@ class Codec:
 
 
 def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
-    """Each text's pieces. Only a text with a newer character needs the slower form of the pattern."""
+    """Each text's pieces. Only a text with a newer character needs the slower pattern."""
     spans = [[chr(int(end, 16)) for end in span.split("-")] for span in NEWER_CHARACTERS]
     newer = f"[{''.join('-'.join(span) for span in spans)}]"
     pinned = regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{newer}]", pattern)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.batches import map_text, plain_text, text_slices
 from barcast.llm.shingles import shingle_hashes
-from barcast.llm.words import Terms
+from barcast.llm.words import Cells
 from barcast.sources.scratch import materialize
 
 MAX_CLASSES = 1000
@@ -29,7 +29,7 @@ def is_held_out(n_folds: int, fold: int) -> Column:
 def draw_examples(
     docs: DataFrame, labels: DataFrame, limit: int, per_label: bool = False
 ) -> DataFrame:
-    """The whole ``text`` and the ``label`` of at most ``limit`` documents.
+    """The ``doc_id``, ``label`` and whole ``text`` of at most ``limit`` documents.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. With
     ``per_label`` every label gets a share of ``limit`` documents. The draw is by hash, so it does
@@ -39,33 +39,35 @@ def draw_examples(
     chosen = _draw_ids(labels.select("doc_id", "label").dropna(), limit, per_label)
     texts = docs.select("doc_id", plain_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return _without_copies(examples).select("text", "label")
-
-
-def term_statistics(examples: DataFrame, terms_of: Callable[[pa.Array], Terms]) -> DataFrame:
-    """Per ``label`` and ``term``: ``n_docs`` examples have both, and use it ``n_uses`` times."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _without_copies(examples).drop("marks")
+
+
+def term_statistics(examples: DataFrame, cells_of: Callable[[pa.Array], Cells]) -> DataFrame:
+    """Per ``label`` and ``term``: the ``n_docs`` examples with both, and their ``total`` value."""
+
+    def add_up(part: pa.RecordBatch) -> pa.Table:
+        rows, codes, values, vocabulary = cells_of(part["text"])
+        labels = part["label"].dictionary_encode()
+        cells = pa.table({"label": labels.indices.take(rows), "code": codes, "value": values})
+        groups = cells.group_by(["label", "code"], use_threads=False)
+        sums = groups.aggregate([("value", "count"), ("value", "sum")])
+        return pa.table(
+            {
+                "label": labels.dictionary.take(sums["label"]),
+                "term": vocabulary.take(sums["code"]),
+                "n_docs": sums["value_count"],
+                "total": sums["value_sum"].cast(pa.float64()),
+            }
+        )
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], _COUNTING_BYTES):
-                terms = terms_of(batch["text"][part])
-                labels = batch["label"][part].dictionary_encode()
-                rows, codes, uses = terms.counted()
-                cells = pa.table({"label": labels.indices.take(rows), "term": codes, "n": uses})
-                groups = cells.group_by(["label", "term"], use_threads=False)
-                sums = groups.aggregate([("n", "count"), ("n", "sum")])
-                yield from pa.table(
-                    {
-                        "label": labels.dictionary.take(sums["label"]),
-                        "term": terms.vocabulary.take(sums["term"]),
-                        "n_docs": sums["n_count"],
-                        "n_uses": sums["n_sum"],
-                    }
-                ).to_batches()
-
-    schema = f"label {dict(examples.dtypes)['label']}, term string, n_docs long, n_uses long"
-    counts = examples.mapInArrow(count, schema).groupBy("label", "term")
-    return counts.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_uses").alias("n_uses"))
+            for rows in text_slices(batch["text"], _COUNTING_BYTES):
+                yield from add_up(batch[rows]).to_batches()
+
+    schema = f"label {dict(examples.dtypes)['label']}, term string, n_docs long, total double"
+    partial = examples.select("text", "label").mapInArrow(partial_sums, schema)
+    return partial.groupBy("label", "term").agg(*(F.sum(c).alias(c) for c in ("n_docs", "total")))
 
 
 def _draw_ids(labels: DataFrame, limit: int, per_label: bool) -> DataFrame:

@@ -6,6 +6,7 @@ every dictionary, and the smallest result names its language, unless the next is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.batches import plain_text, text_slices
 from barcast.llm.examples import draw_examples, term_statistics
-from barcast.llm.words import folded_words, without_punctuation
+from barcast.llm.words import Cells, folded_words, without_punctuation
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2000
@@ -27,7 +28,10 @@ MIN_MARGIN = 0.02
 
 # A long text is compressed piece by piece, or it would soon be its own dictionary.
 _PIECE_BYTES = 2048
-_MAX_WORD_BYTES = 32
+# Scripts without spaces have whole paragraphs for words; a dictionary takes those in pieces.
+_MAX_WORD_CHARS = 16
+# A language's words are ranked in this many random shares, so that no task has to sort them all.
+_SHARES = 64
 # Zstandard stores a short piece as it is unless it shrinks; this tail makes sure that it does.
 _TAIL = b" " * 32
 # The stock fast levels look only for matches longer than most words.
@@ -44,19 +48,21 @@ def fit_dictionaries(
     examples_per_language: int = EXAMPLES_PER_LANGUAGE,
     n_words: int = DICTIONARY_WORDS,
 ) -> dict[str, bytes]:
-    """For each non-null ``lang``, the ``n_words`` words that most of its examples have.
+    """For each non-null ``lang``, about ``n_words`` words that many of its examples have.
 
     The examples are about ``examples_per_language`` whole texts. The commonest words come last,
     where references to them are cheapest.
     """
     labels = labelled.select("doc_id", F.col("lang").alias("label"))
     examples = draw_examples(labelled, labels, examples_per_language, per_label=True)
-    words = term_statistics(examples, folded_words)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n_docs"), "term"))
-    entry = F.struct("place", F.substring(F.col("term").cast("binary"), 1, _MAX_WORD_BYTES))
-    common = words.withColumn("place", place).where(F.col("place") <= n_words)
-    listed = common.groupBy("label").agg(F.sort_array(F.collect_list(entry), asc=False))
-    return {lang: b" ".join(word for _, word in entries) for lang, entries in listed.collect()}
+    words = term_statistics(examples, _word_counts)
+    share = Window.partitionBy("label", F.pmod(F.hash("term"), F.lit(_SHARES)))
+    place = F.row_number().over(share.orderBy(F.desc("n_docs"), "term"))
+    ranked = words.withColumn("place", place)
+    common = ranked.where(F.col("place") <= math.ceil(n_words / _SHARES)).toArrow()
+    ordered = common.sort_by([("n_docs", "ascending"), ("term", "ascending")])
+    lists = ordered.group_by("label", use_threads=False).aggregate([("term", "list")])
+    return {row["label"]: " ".join(row["term_list"]).encode() for row in lists.to_pylist()}
 
 
 def identify_language(
@@ -65,11 +71,11 @@ def identify_language(
     """Add ``best_language``, its ``score`` and ``margin``, and the accepted ``language``.
 
     ``margin`` is the share of bytes that the best dictionary saves over the next; below
-    ``min_margin`` the answer is rejected and ``language`` is ``und``. ``score``, from 0 to 1, is the
-    best language's share of a softmax over the sizes. Ties go to the first name. Texts of any
-    length count whole. If a text is null or has no letter, or there is no dictionary, both
-    languages are ``und`` and both numbers 0. Each row is treated alone, repeated or not, and only
-    its text is read. An empty table stays empty, and earlier columns of these names are replaced.
+    ``min_margin`` the answer is rejected and ``language`` is ``und``. ``score`` is the best
+    language's share of a softmax over the sizes. Ties go to the first name. Texts of any length
+    count whole. If a text is null or has no letter, or there is no dictionary, both languages are
+    ``und`` and both numbers 0. Each row is treated alone, repeated or not, and only its text is
+    read. An empty table stays empty, and earlier columns of these names are replaced.
     """
     names = np.array([*sorted(dictionaries), UNDETERMINED], dtype=object)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[n] for n in names[:-1]])
@@ -87,6 +93,11 @@ def identify_language(
     return docs.withColumns({name: result[name] for name in _RESULT})
 
 
+def _word_counts(texts: pa.Array) -> Cells:
+    cut = pc.replace_substring_regex(texts, rf"\S{{{_MAX_WORD_CHARS}}}", r"\0 ")
+    return folded_words(cut).counted()
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     search = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, **_SEARCH)
     padded = _TAIL + content + b" "

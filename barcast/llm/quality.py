@@ -145,8 +145,8 @@ def _repetitions(words: Terms) -> Terms:
 
 def _common_terms(examples: DataFrame, n_terms: int) -> tuple[pa.Array, np.ndarray]:
     """The terms that the examples use most, and their inverse document frequencies."""
-    counts = term_statistics(examples, quality_terms).groupBy("term")
-    totals = counts.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_uses").alias("n_uses"))
+    counts = term_statistics(examples, lambda texts: quality_terms(texts).counted()).groupBy("term")
+    totals = counts.agg(F.sum("n_docs").alias("n_docs"), F.sum("total").alias("n_uses"))
     common = totals.orderBy(F.desc("n_uses"), "term").limit(n_terms).toArrow()
     idf = 1 + np.log(examples.count() / common["n_docs"].to_numpy())
     return common["term"].combine_chunks(), idf

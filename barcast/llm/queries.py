@@ -1,6 +1,6 @@
 """Each operator, ready to run on the whole tables of a data folder.
 
-Long results such as spans and token ids are reported as counts and SHA-256 digests, so that two runs
+Long results such as spans and token ids are reported as counts and SHA-256 digests, so that runs
 are easy to compare. The classifiers learn from all but one fold, and mark that one as ``held_out``.
 """
 

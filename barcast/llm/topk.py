@@ -126,7 +126,8 @@ def _select(candidates: DataFrame, block: Broadcast, kth: _Bracket, k: int) -> D
             ties = scores == kth.low[part, None]
             first_ties = ties & (ties.cumsum(axis=1, dtype=np.int32) <= kth.needed[part, None])
             slots, rows = np.nonzero((scores > kth.low[part, None]) | first_ties)
-            found = [slots + part.start, block.value[0][part][slots], ids[rows], scores[slots, rows]]
+            query_ids = block.value[0][part]
+            found = [slots + part.start, query_ids[slots], ids[rows], scores[slots, rows]]
             yield pa.record_batch(found, ["slot", "query_id", "vec_id", "score"])
 
     found = candidates.mapInArrow(finalists, "slot long, query_id long, vec_id long, score long")

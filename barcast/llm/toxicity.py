@@ -3,8 +3,9 @@
 1. Lexicons mined from labelled examples join the built-in lexicon and pattern voters.
 2. Every document of the corpus is put to the vote, and a label model learns from the tally how
    accurate the voters are and which of them echo each other.
-3. Its posteriors label a sample of the corpus, on which a logistic regression over words and stems
-   is fitted. That generalises to terms which no voter knows, and is all that scoring needs.
+3. Its posteriors, which are certain where the label is known, label a sample of the corpus. A
+   logistic regression over words and stems is fitted on that. It generalises to terms which no
+   voter knows, and is all that scoring needs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from barcast.llm.batches import map_text, offsets_of
 from barcast.llm.examples import draw_examples, term_statistics
 from barcast.llm.label_model import LabelModel, fit_label_model
 from barcast.llm.voters import SEED_VOTERS, LexiconVoter, Sample, Voter, cast_votes
+from barcast.llm.words import Cells
 from barcast.sources.scratch import materialize
 
 MAX_LABELLED = 20_000
@@ -31,8 +33,11 @@ N_TERMS = 1024
 MAX_VOTERS = 20
 
 _MINED_LEXICONS = 6
-_MIN_PRECISION = 0.6
+# How much of a term's use must be toxic for a voter to list it, and for the classifier to weigh it.
+_VOTER_PRECISION, _FEATURE_PRECISION = 0.6, 0.3
 _MIN_EVIDENCE = 6.0
+# A text full of a term says more about it than one that has it once, but never enough by itself.
+_WEIGHT_PER_USE, _MAX_WEIGHT = 1.5, 2.5
 _L1, _L2, _FITTING_STEPS = 0.05, 0.01, 1000
 
 
@@ -45,7 +50,7 @@ class LinearClassifier:
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        rows, codes, values = _features(texts, self.vocabulary)
+        rows, codes, values, _ = _features(texts, self.vocabulary)
         margins = np.bincount(rows, values * self.weights[codes], len(texts))
         return pa.array(_sigmoid(margins + self.bias).round(9))
 
@@ -77,7 +82,8 @@ def fit_toxicity_model(
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS} voters can take part, the mined ones included")
 
-    texts = docs.select("text", F.lit(None).cast("double").alias("label")).union(labelled)
+    unlabelled = docs.select("text", F.lit(None).cast("double").alias("label"))
+    texts = unlabelled.union(labelled.select("text", "label"))
     ballot = map_text(lambda part: pa.array(cast_votes(part, voters)), "long")
     tally = texts.select(ballot.alias("ballot"), "label").groupBy("ballot", "label").count()
     tally = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
@@ -88,7 +94,9 @@ def fit_toxicity_model(
         return pa.array(label_model.posterior(cast_votes(part, voters)).round(2))
 
     sample = draw_examples(docs, docs.select("doc_id", F.lit(0).alias("label")), max_examples)
-    examples = materialize(sample.withColumn("label", map_text(posterior, "double")))
+    known = sample.drop("label").join(F.broadcast(labelled.drop("text")), "doc_id", "left")
+    label = F.coalesce("label", map_text(posterior, "double"))
+    examples = materialize(known.select("text", label.alias("label")))
     return ToxicityModel(_fit_classifier(examples, n_terms), voters, label_model)
 
 
@@ -109,7 +117,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 def _mined_voters(labelled: DataFrame, n_terms: int) -> list[Voter]:
     """Telling terms, dealt into several lexicons that err apart, and one that wants many hits."""
-    terms = _telling_terms(labelled, n_terms).to_pylist()
+    terms = _telling_terms(labelled, _VOTER_PRECISION, n_terms).to_pylist()
     words = [term for term in terms if ":" not in term]
     stems = [term for term in terms if ":" in term]
     return [
@@ -119,35 +127,39 @@ def _mined_voters(labelled: DataFrame, n_terms: int) -> list[Voter]:
     ]
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
+def _telling_terms(examples: DataFrame, min_precision: float, limit: int) -> pa.Array:
     """The terms whose examples are mostly toxic, by their log-likelihood ratio against chance."""
 
     def evidence(count: Column, expected: Column) -> Column:
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
+    def weigh(texts: pa.Array) -> Cells:
+        cells = _features(texts)
+        return cells._replace(values=np.minimum(_WEIGHT_PER_USE * cells.values, _MAX_WEIGHT))
+
     n_toxic, n_all = examples.agg(F.sum("label"), F.count("*")).first()
     rate = ((n_toxic or 0) + 1) / (n_all + 2)
-    counts = term_statistics(examples, lambda texts: Sample(texts).terms).groupBy("term")
-    toxic, total = F.sum(F.col("label") * F.col("n_docs")), F.sum("n_docs")
+    counts = term_statistics(examples, weigh).groupBy("term")
+    toxic, total = F.sum(F.col("label") * F.col("total")), F.sum("total")
     ratio = evidence(toxic, total * rate) + evidence(total - toxic, total * (1 - rate))
     terms = counts.agg((toxic / total).alias("precision"), F.round(ratio, 6).alias("ratio"))
-    telling = terms.where(F.col("precision") >= max(_MIN_PRECISION, rate))
+    telling = terms.where(F.col("precision") >= max(min_precision, rate))
     best = telling.where(F.col("ratio") >= _MIN_EVIDENCE).orderBy(F.desc("ratio"), "term")
     return best.limit(limit).toArrow()["term"].combine_chunks()
 
 
-def _features(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """Sparse rows. One rude word marks a short text; a book needs more, though not in proportion."""
+def _features(texts: pa.Array, vocabulary: pa.Array | None = None) -> Cells:
+    """Damped counts. One rude word marks a short text; a book needs more, if not in proportion."""
     sample = Sample(texts)
-    rows, codes, counts = sample.terms.among(vocabulary).counted()
-    return rows, codes, counts / np.sqrt(1 + sample.n_words[rows] / 100)
+    cells = (sample.terms if vocabulary is None else sample.terms.among(vocabulary)).counted()
+    return cells._replace(values=cells.values / np.sqrt(1 + sample.n_words[cells.rows] / 100))
 
 
 def _fit_classifier(examples: DataFrame, n_terms: int) -> LinearClassifier:
-    vocabulary = _telling_terms(examples, n_terms)
+    vocabulary = _telling_terms(examples, _FEATURE_PRECISION, n_terms)
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
-        rows, codes, values = _features(texts, vocabulary)
+        rows, codes, values, _ = _features(texts, vocabulary)
         cells = pa.StructArray.from_arrays([codes, values], ["code", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), cells)
 

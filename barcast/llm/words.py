@@ -14,6 +14,15 @@ from barcast.llm.batches import from_bytes, to_bytes
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
+class Cells(NamedTuple):
+    """A sparse matrix: text ``rows[i]`` has ``values[i]`` of the term ``vocabulary[codes[i]]``."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+    vocabulary: pa.Array
+
+
 class Terms(NamedTuple):
     """Occurrences of terms: the ``i``-th is ``vocabulary[codes[i]]``, in text ``rows[i]``."""
 
@@ -27,10 +36,10 @@ class Terms(NamedTuple):
         known = codes >= 0
         return Terms(self.rows[known], codes[known], vocabulary)
 
-    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, code and number of occurrences of each term of each text."""
+    def counted(self) -> Cells:
+        """How often each text has each term."""
         cells, counts = np.unique(self.rows << 32 | self.codes, return_counts=True)
-        return cells >> 32, cells & 0xFFFFFFFF, counts
+        return Cells(cells >> 32, cells & 0xFFFFFFFF, counts, self.vocabulary)
 
 
 def split_on_space(texts: pa.Array) -> Terms:

@@ -51,7 +51,8 @@ def test_one_huge_piece_takes_linear_time(ranks):
     letters = "".join(random.Random(0).choices("etaoinshr", k=20_000))
     assert_same_tokens(ranks, [letters, "a" * 20_001, " " * 5000, "日本語" * 2000])
     codec, huge = bpe.Codec(bpe.build_tables(ranks)), letters * 25
-    assert codec.decode(codec.encode(pa.array([huge]), bpe.SPLIT_PATTERN))[0].as_py() == huge.encode()
+    ids = codec.encode(pa.array([huge]), bpe.SPLIT_PATTERN)
+    assert codec.decode(ids).to_pylist() == [huge.encode()]
 
 
 def test_full_memos_are_emptied_without_harm(ranks, monkeypatch):

@@ -1,4 +1,4 @@
-"""The three classifiers on held-out texts. All texts, the rude and garbled ones too, are made up."""
+"""The classifiers on held-out texts. All texts, the rude and garbled ones too, are made up."""
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ def test_a_sample_is_bounded_repeatable_and_free_of_copies(spark):
 def test_quality_is_learned_and_equals_a_plain_neighbour_vote(spark):
     prose = Prose(1)
     truth = [int(n % 4 > 0) for n in range(400)]
-    texts = [(" ".join if good else SPOILERS[n % 3])(prose.draw(80)) for n, good in enumerate(truth)]
+    texts = [(" ".join if ok else SPOILERS[n % 3])(prose.draw(80)) for n, ok in enumerate(truth)]
     docs = documents(spark, texts + ODD_TEXTS)
     model = quality.fit_quality_model(docs, labels(spark, enumerate(truth[:300])))
     scores = np.array(column(quality.score_quality(docs, model, 5), "score"))
@@ -111,7 +111,7 @@ def test_languages_are_told_apart_and_close_calls_rejected(spark):
     langs = [*SYLLABLES] * 40
     known = documents(spark, [writers[lang](100) for lang in langs] + ["x"], langs=[*langs, None])
     dictionaries = language.fit_dictionaries(known)
-    assert list(sorted(dictionaries)) == [*SYLLABLES]
+    assert sorted(dictionaries) == [*SYLLABLES]
 
     sizes = [5, 30, 300, 20_000]
     texts = [writers[lang](size).upper() for size in sizes for lang in SYLLABLES]
@@ -121,3 +121,10 @@ def test_languages_are_told_apart_and_close_calls_rejected(spark):
     assert column(result, "best_language")[-4:] == ["aa", "und", "und", "und"]
     assert min(column(result, "score")[:12]) > 0.8
     assert column(result, "score")[-4:] == pytest.approx([1 / 3, 0, 0, 0])
+
+
+def test_languages_without_spaces_are_learned_too(spark):
+    writers, langs = {lang: Prose(5, lang) for lang in SYLLABLES}, [*SYLLABLES] * 20
+    docs = documents(spark, ["".join(writers[lang].draw(200)) for lang in langs], langs=langs)
+    result = language.identify_language(docs, language.fit_dictionaries(docs.where("doc_id < 45")))
+    assert column(result, "language") == langs

@@ -46,7 +46,8 @@ def test_query_matches_its_statement(spark, data_dir, query, sql):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         expected = connection.sql(sql).to_arrow_table()
     result = query(spark, data_dir).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
 
 

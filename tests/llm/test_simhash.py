@@ -35,7 +35,7 @@ def test_gray_rank_inverts_the_gray_code(spark):
 
 
 @pytest.mark.parametrize(("distance", "segment_codes"), [(2, 3), (3, 50), (0, 50), (2, 10_000)])
-def test_the_spanning_links_connect_exactly_what_close_pairs_do(spark, configure, distance, segment_codes):
+def test_links_connect_exactly_what_close_pairs_do(spark, configure, distance, segment_codes):
     configure("spark.sql.adaptive.coalescePartitions.enabled", segment_codes > 50)
     rng = random.Random(distance)
     codes = [0, ALL_BITS, 1 << 63, *(rng.getrandbits(64) for _ in range(150))]
