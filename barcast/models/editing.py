@@ -47,10 +47,11 @@ def rank_trees(forest: Forest, examples: DataFrame) -> list[dict]:
     chosen, steps = [], []
     for step_no in range(1, n_trees + 1):
         among_chosen = products[np.ix_(chosen, chosen)].sum()
-        errors = (among_chosen + 2 * products[chosen].sum(axis=0) + products.diagonal()) / step_no**2
+        with_chosen = 2 * products[chosen].sum(axis=0)
+        errors = (among_chosen + with_chosen + products.diagonal()) / step_no**2
         errors[chosen] = np.inf
-        chosen.append(errors.argmin())
-        steps.append({"step_no": step_no, "tree_no": forest.tree_nos[chosen[-1]], "mse": errors.min()})
+        chosen.append(best := errors.argmin())
+        steps.append({"step_no": step_no, "tree_no": forest.tree_nos[best], "mse": errors[best]})
     return steps
 
 

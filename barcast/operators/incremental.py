@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -24,7 +25,7 @@ _MONTH = [*INSTRUMENT, "month"]
 
 
 def between_dates(bars: DataFrame, first: date | None, last: date) -> DataFrame:
-    """The bars from ``first``, if given, to ``last``; a partitioned table opens only those years."""
+    """The bars from ``first``, if given, to ``last``; only those years are opened."""
     year = F.col(YEAR) if YEAR in bars.columns else F.year("trade_date")
     until = bars.where((year <= last.year) & (F.col("trade_date") <= last))
     return until.where((year >= first.year) & (F.col("trade_date") >= first)) if first else until
@@ -116,17 +117,16 @@ def _counts_around(stored: DataFrame, arrived: DataFrame, window: int) -> DataFr
     counts = materialize(near.union(_count_by_month(arrived, True)))
 
     by_month = Window.partitionBy(*INSTRUMENT).orderBy(12 * F.year("month") + F.month("month"))
-    sides = {"back": by_month.rangeBetween(-margin, -1), "ahead": by_month.rangeBetween(1, margin)}
-    is_short = {k: F.coalesce(F.sum("n_bars").over(v), F.lit(0)) < window - 1 for k, v in sides.items()}
+    before = F.coalesce(F.sum("n_bars").over(by_month.rangeBetween(-margin, -1)), F.lit(0))
+    after = F.coalesce(F.sum("n_bars").over(by_month.rangeBetween(1, margin)), F.lit(0))
+    is_short = {"back": before < window - 1, "ahead": after < window - 1}
     touched = counts.withColumns(is_short).where("is_touched")
-    back, ahead = (F.when(F.col(side), F.year("month")) for side in sides)
-    last_back, first_ahead = touched.agg(F.max(back), F.min(ahead)).first()
-    if last_back is not None:
-        earlier = stored.where(~is_near & (F.col(YEAR) < last_back))
-        counts = counts.union(_count_by_month(_of_instruments(earlier, touched.where("back")), False))
-    if first_ahead is not None:
-        later = stored.where(~is_near & (F.col(YEAR) > first_ahead))
-        counts = counts.union(_count_by_month(_of_instruments(later, touched.where("ahead")), False))
+    back, ahead = (F.when(F.col(side), F.year("month")) for side in is_short)
+    limits = touched.agg(F.max(back), F.min(ahead)).first()
+    for side, is_beyond, year in zip(is_short, (operator.lt, operator.gt), limits):
+        if year is not None:
+            far = stored.where(~is_near & is_beyond(F.col(YEAR), year))
+            counts = counts.union(_count_by_month(_of_instruments(far, touched.where(side)), False))
     return counts
 
 

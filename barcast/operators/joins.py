@@ -28,7 +28,7 @@ def join_lookup(
 
 
 def lookup_joiner(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
-    """``join_lookup`` as a function of ``rows`` and ``how``, to measure a lookup table only once."""
+    """``join_lookup`` as a function of ``rows`` and ``how``, to measure the lookup only once."""
     limit = settings.broadcast_bytes(lookup.sparkSession)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
@@ -44,7 +44,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     frequent = F.broadcast(top.select(*keys, F.ceil(share * 4 * n_tasks).alias("_n_salts")))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # Spark refuses to hash maps.
-    hashable = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    hashable = [F.col(c).cast("string") if "map<" in kind else c for c, kind in rows.dtypes]
     salted = rows.join(frequent, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*hashable), n_salts).alias("_salt")
     )

@@ -37,7 +37,8 @@ def features_as_known(bars: DataFrame, updates: DataFrame, window: int = WINDOW)
     winners = first_per_key(
         dated(updates).withColumn("day_no", day_no), [*SESSION, "day_no"], latest_first
     ).select(*_INPUTS, F.col("update_id").alias("row_id"), "day_no")
-    loaded = recent_rows(bars.select(*_INPUTS, F.col(sequence_column(bars)).alias("row_id")), window)
+    row_id = F.col(sequence_column(bars)).alias("row_id")
+    loaded = recent_rows(bars.select(*_INPUTS, row_id), window)
     versions = materialize(winners.unionByName(loaded.withColumn("day_no", F.lit(-1))))
 
     changes = _features_on_change(versions, len(days), window)

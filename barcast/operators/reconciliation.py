@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.numbers import is_finite
 from barcast.operators.updates import ROW_KEY
-from barcast.schemas import BAR_VALUES, FEATURES, INSTRUMENT
+from barcast.schemas import FEATURES, INSTRUMENT, NUMBERS
 
 TOLERANCE = 1e-9
 
@@ -18,7 +18,7 @@ def discrepancies(stored: DataFrame, expected: DataFrame) -> DataFrame:
     A row is ``missing`` if only expected, ``left_over`` if only stored, and ``stale`` if a value
     differs. Null equals null and NaN equals NaN; features may differ by a relative ``TOLERANCE``.
     """
-    values = F.struct(*(name for name in BAR_VALUES.names if name not in INSTRUMENT)).alias("values")
+    values = F.struct("symbol", "trade_date", *NUMBERS).alias("values")
     have, want = F.col("have"), F.col("want")
     paired = stored.select(*ROW_KEY, F.struct(values, *FEATURES).alias("have")).join(
         expected.select(*ROW_KEY, F.struct(values, *FEATURES).alias("want")), list(ROW_KEY), "full"

@@ -41,8 +41,8 @@ def refused_reloads(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Each refused reload once, with the ``model_id`` that it names, if any, and the ``reason``."""
     named = _with_named_model(requests, catalog).where(F.isnotnull("model_path"))
     reason = F.coalesce("status", F.lit("unknown_path"))
-    refused = named.where(reason != "ok")
-    return refused.select("request_id", "received_at", "model_path", "model_id", reason.alias("reason"))
+    refused = named.withColumn("reason", reason).where(reason != "ok")
+    return refused.select("request_id", "received_at", "model_path", "model_id", "reason")
 
 
 def with_active_model(requests: DataFrame, reloads: DataFrame, startup_id: int) -> DataFrame:
@@ -76,7 +76,8 @@ def _with_named_model(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Each reload once, with the ``model_id`` and ``status`` of the newest model at its path."""
     newest = materialize(first_per_key(catalog.entries, ["model_path"], [F.desc("model_id")]))
     reloads = parse_requests(requests).where(F.col("route") == "reload")
-    return join_lookup(reloads.select(*LOG_ORDER, "model_path").distinct(), newest, ["model_path"], "left")
+    once_each = reloads.select(*LOG_ORDER, "model_path").distinct()
+    return join_lookup(once_each, newest, ["model_path"], "left")
 
 
 def _search_switches(requests: DataFrame, switches: DataFrame, n_switches: int) -> DataFrame:

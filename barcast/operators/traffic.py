@@ -38,7 +38,7 @@ def input_drift(valid: DataFrame, examples: DataFrame, n_bins: int = 10) -> Data
 
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
-    """Per ``hour_start``, the counts of scored requests by kind and the level of the predictions."""
+    """Per ``hour_start``, the counts of requests by kind and the level of the predictions."""
     return requests.groupBy("hour_start").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("route") == "health").alias("n_health"),

@@ -114,4 +114,5 @@ def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_file_terms(features: DataFrame) -> DataFrame:
-    return features.select(*BAR_VALUES.names, F.col("row_id").alias("row_no"), *FEATURES, "delivery")
+    row_no = F.col("row_id").alias("row_no")
+    return features.select(*BAR_VALUES.names, row_no, *FEATURES, "delivery")

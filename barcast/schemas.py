@@ -68,8 +68,8 @@ BAR_VALUES = struct_of(
 BARS = struct_of(struct_of(bar_id=LongType()), BAR_VALUES)
 UPDATES = struct_of(struct_of(update_id=LongType(), received_at=TimestampNTZType()), BAR_VALUES)
 # The layout in which every job stores prices and features. ``origin`` is ``archive`` or ``resent``
-# for a line of a file, ``bar`` for an imported bar and ``update`` for a message; with the instrument
-# and ``row_id`` it identifies the row. Only updates have ``received_at``, and only lines of a
+# for a line of a file, ``bar`` for an imported bar and ``update`` for a message; with ``row_id``
+# and the instrument it identifies the row. Only updates have ``received_at``, and only lines of a
 # numbered delivery of files have ``delivery``.
 STORED_BARS = struct_of(
     struct_of(origin=StringType(), row_id=LongType()),

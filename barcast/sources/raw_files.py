@@ -5,8 +5,8 @@ Raw files differ in layout and their order matters, so they are read as text, wh
 splits across tasks, and typed by ``barcast.operators.ingest``.
 
 A file that is too large for one writer may come as ``parts/<number>-<URL-encoded name>`` within its
-folder, numbered from 00000 without gaps. Part 0 may instead bear the file's own name; on a stream it
-must land last.
+folder, numbered from 00000 without gaps. Part 0 may instead bear the file's own name; on a stream
+it must land last.
 
 Spark does not list a file whose name starts with ``_`` or ``.``, and cannot open one with a colon.
 Such a file is read from a *stand-in*: a copy named as its part 0, in a folder of the job's own.
@@ -78,7 +78,7 @@ def stream_lines(
 
 
 def copy_unlisted(spark: SparkSession, folders: Mapping[str, str], stand_ins: str) -> None:
-    """Give each file that needs a stand-in, and has none yet, one below the folder ``stand_ins``."""
+    """Give each file that needs a stand-in, and has none yet, one below ``stand_ins``."""
 
     def copy(source: SharedPath, target: SharedPath) -> None:
         if not target.exists():

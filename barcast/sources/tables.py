@@ -1,8 +1,8 @@
 """Plain Parquet tables that can be replaced whole or changed by key.
 
-A change rewrites just the files that hold a changed key, so any Parquet reader sees the current rows
-as soon as it returns. Tables of bars have a folder per year and are sorted by instrument within
-their files; a change searches only the folders and row groups that its keys can be in.
+A change rewrites just the files that hold a changed key, so any Parquet reader sees the current
+rows as soon as it returns. Tables of bars have a folder per year and are sorted by instrument
+within their files; a change searches only the folders and row groups that its keys can be in.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def append_batch(rows: DataFrame, path: str, batch_no: int) -> None:
 
 
 def compact_table(spark: SparkSession, path: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Merge the small files that changes have left in each folder of a table; rows stay the same."""
+    """Merge the small files that changes have left in each folder of a table; no row changes."""
     stored = read_for_update(spark, path)
     listed = stored.select("_metadata.file_path").where(F.col("_metadata.file_size") < small_bytes)
     by_folder: dict[str, list[str]] = {}

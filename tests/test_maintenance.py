@@ -2,6 +2,7 @@
 
 import math
 import re
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from tests import brute_force
 from tests.brute_force import pick, random_bars, random_updates
 from tests.support import (
     HEADER,
+    NOON,
     assert_same_rows,
     bar,
     bars_table,
@@ -58,7 +60,7 @@ def test_the_latest_message_replaces_its_session_whenever_it_is_merged(spark, ta
 
 @pytest.mark.parametrize(
     ("stopped_before", "volume"),
-    [("table.exchange", 1.0), ("table/bar_year", 5.0), ("exchange/bar_year", 5.0), ("_replaced", 5.0)],
+    [("table.exchange", 1.0), ("table/bar_", 5.0), ("exchange/bar_", 5.0), ("_replaced", 5.0)],
 )
 def test_a_stopped_merge_leaves_the_table_whole_and_can_be_rerun(
     spark, table, stop_before_rename, stopped_before, volume
@@ -139,7 +141,8 @@ def test_a_refused_change_leaves_every_file_untouched(spark, tmp_path):
     write_table(bars, plain)
     etl.run_archive_etl(spark, write_archive(tmp_path, {"stocks/A.csv": [HEADER]}), str(tmp_path))
     etl.build_features(as_stored(bars), f"{features} by date", 5)
-    updates, before = updates_table(spark, [update(1, 0, 0), update(2, 0, None)]), snapshot(tmp_path)
+    updates = updates_table(spark, [update(1, 0, 0), update(2, 0, None)])
+    before = snapshot(tmp_path)
     refusals = {
         "origin is missing": partial(maintenance.upsert_prices, updates, plain),
         "could not keep vol_moving_avg": partial(maintenance.upsert_prices, updates, features),
@@ -166,8 +169,8 @@ def test_every_job_takes_the_tables_that_the_one_before_left(spark, tmp_path):
 
     output = str(tmp_path / "out")
     prices, features = f"{output}/prices", f"{output}/features"
-    loaded = write_archive(tmp_path / "1", {"stocks/_A.csv": history(1), "etfs/N:B.csv": history(2)})
-    etl.run_archive_etl(spark, loaded, output, 3, by_date=True)
+    files = {"stocks/_A.csv": history(1), "etfs/N:B.csv": history(2)}
+    etl.run_archive_etl(spark, write_archive(tmp_path / "1", files), output, 3, by_date=True)
     messages = [update(1, 0, 90, series="_A"), update(2, 0, 91, series="_A")]
     messages += [update(3, 0, 5, series="N:B", security_name="ETFs")]
 
@@ -203,11 +206,12 @@ def test_a_backfill_reaches_back_over_any_gap_and_replaces_only_its_range(spark,
 def test_features_as_known_equal_a_rebuild_for_every_day(spark):
     bars = random_bars(8, 200, n_days=12)
     messages = random_updates(9, 40, n_days=25) + [update(7, 0, 3, series="NEW")]
-    messages = [m | {"received_at": update(0, m["update_id"] % 7 * 999, 0)["received_at"]} for m in messages]
+    messages = [m | {"received_at": NOON + timedelta(m["update_id"] % 7 * 0.7)} for m in messages]
     expected = []
     for known_on in {message["received_at"].date() for message in messages}:
-        known = brute_force.merged(bars, [m for m in messages if m["received_at"].date() <= known_on])
-        latest = [rows[-1] for rows in brute_force.histories(brute_force.features(known, 4)).values()]
+        received = [m for m in messages if m["received_at"].date() <= known_on]
+        known = brute_force.features(brute_force.merged(bars, received), 4)
+        latest = [rows[-1] for rows in brute_force.histories(known).values()]
         expected += [(known_on, *row) for row in pick(latest, *SESSION, *FEATURES)]
     found = features_as_known(bars_table(spark, bars), updates_table(spark, messages), 4)
     assert_same_rows(found, expected)

@@ -113,7 +113,7 @@ def test_an_upsert_between_landings_loses_no_row_and_is_not_undone(spark, tmp_pa
 
 
 def test_a_running_stream_finds_a_file_that_spark_does_not_list(spark, tmp_path, output):
-    folders = write_archive(tmp_path, {"stocks/A.csv": [HEADER, ",1"], "etfs/B.tmp": [HEADER, ",2"]})
+    folders = write_archive(tmp_path, {"etfs/A.csv": [HEADER, ",1"], "etfs/B.tmp": [HEADER, ",2"]})
     query = prices.ingest_files(spark, folders, output, Pace(interval="100 milliseconds"))
     try:
         query.processAllAvailable()
@@ -239,7 +239,7 @@ def test_hours_count_each_request_once_in_any_time_zone(spark, configure, run, f
     )
 
 
-def test_the_request_monitor_keeps_no_state_store_and_drops_nothing(spark, run, feed, output, model):
+def test_the_monitor_keeps_no_state_store_and_drops_nothing(spark, run, feed, output, model):
     runs = []
 
     def start():

@@ -36,8 +36,8 @@ from tests.support import (
 )
 
 
-def split(tree_no, node_no, feature_no, threshold, left_no, value, gain, n_samples):
-    return tree_no, node_no, feature_no, threshold, left_no, left_no + 1, value, 0.0, gain, n_samples
+def split(tree_no, node_no, feature_no, threshold, left_no, value, gain, samples):
+    return tree_no, node_no, feature_no, threshold, left_no, left_no + 1, value, 0.0, gain, samples
 
 
 def leaf(tree_no, node_no, value):
@@ -51,12 +51,12 @@ def forest_of(*nodes):
 # Predicts 15 up to volume 10 and price 5, 25 for a higher price, 30 for a higher volume, and 60 for
 # both.
 FOREST = forest_of(
-    split(0, 0, 0, 10.0, 1, 30.0, gain=3.0, n_samples=10),
+    split(0, 0, 0, 10.0, 1, 30.0, gain=3.0, samples=10),
     leaf(0, 1, 10.0),
-    split(0, 2, 1, 5.0, 3, 50.0, gain=2.0, n_samples=5),
+    split(0, 2, 1, 5.0, 3, 50.0, gain=2.0, samples=5),
     leaf(0, 3, 40.0),
     leaf(0, 4, 80.0),
-    split(1, 0, 1, 5.0, 1, 26.0, gain=1.0, n_samples=10),
+    split(1, 0, 1, 5.0, 1, 26.0, gain=1.0, samples=10),
     leaf(1, 1, 20.0),
     leaf(1, 2, 40.0),
 )
@@ -114,7 +114,8 @@ def test_one_missing_value_blanks_a_window_of_bars(spark):
 def test_a_profile_describes_the_finite_values(spark):
     volumes = [2.0, 4.0, 4.0, 4.0, 5.0, 5.0, 7.0, 9.0, None, math.nan, -math.inf]
     rows = [example(n, None, 1.0, volume) for n, volume in enumerate(volumes)]
-    found = {row[1]: row[2:] for row in rows_of(profiles.profile_numbers(features_table(spark, rows)))}
+    profile = profiles.profile_numbers(features_table(spark, rows))
+    found = {row[1]: row[2:] for row in rows_of(profile)}
     assert found["volume"] == pytest.approx((2, 1, 8, 2, 9, 5, 2))
     assert found["vol_moving_avg"] == (11, 0, 0, None, None, None, None)
 
@@ -156,8 +157,8 @@ def test_a_request_on_an_edge_falls_in_the_bin_below(spark):
 
 
 def test_errors_per_year_and_per_model(spark):
-    rows = [example(0, 10.0, 5.0, 12.0), example(365, 20.0, 9.0, 65.0), example(366, 4.0, 6.0, 25.0)]
-    examples = examples_table(spark, rows)
+    rows = [example(0, 10.0, 5.0, 12.0), example(365, 20.0, 9.0, 65.0)]
+    examples = examples_table(spark, [*rows, example(366, 4.0, 6.0, 25.0)])
     assert_same_rows(
         evaluation.errors_by_instrument(with_prediction(examples, FOREST)).drop("security_name"),
         [("A", 2020, 2, 38.5, 37.5, 4.0, 17.0, 23.5), ("A", 2021, 1, 25.0, 25.0, 0.0, 0.0, 21.0)],
