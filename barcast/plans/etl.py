@@ -12,7 +12,16 @@ from barcast.operators.features import stored_windows, with_features, with_file_
 from barcast.operators.rows import preview
 from barcast.operators.updates import as_stored
 from barcast.plans import maintenance
-from barcast.schemas import BAR_VALUES, FEATURES, FILE, INSTRUMENT, UPDATES, WINDOW, require_columns
+from barcast.schemas import (
+    BAR_VALUES,
+    BOOKKEEPING,
+    FEATURES,
+    FILE,
+    INSTRUMENT,
+    UPDATES,
+    WINDOW,
+    require_columns,
+)
 from barcast.sources import csv_files
 from barcast.sources.publishing import published
 from barcast.sources.raw_files import read_lines
@@ -84,7 +93,7 @@ def run_archive_etl(
     for name, table in {"prices": prices, "features": features}.items():
         by_series = f"{output}/{name}_by_series"
         if series_csv or published(spark, by_series).exists():
-            csv_files.write_series_csv(table, by_series, ["row_id"])
+            csv_files.write_series_csv(table.drop(*BOOKKEEPING), by_series, ["row_id"])
         csv_files.write_csv(csv_files.to_merged_layout(table), f"{output}/{name}_csv", single_file)
     preview(prices, [*INSTRUMENT, "row_id"]).show(truncate=False)
     return read_table(spark, f"{output}/features", features.schema)

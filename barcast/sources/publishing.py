@@ -96,20 +96,23 @@ def _finish_exchange(target: SharedPath) -> None:
     staged = _exchange(target)
     if not staged.exists():
         return
-    plan = (staged / _PLAN).read_json()
-    for name in plan["added"]:
-        _move(staged / name, target / name)
-    for name in plan["retired"]:
-        _move(target / name, staged / name)
-    _move(staged, _replaced(target))
+    with _unless_gone(staged):
+        plan = (staged / _PLAN).read_json()
+        moves = [(staged / name, target / name) for name in plan["added"]]
+        moves += [(target / name, staged / name) for name in plan["retired"]]
+        for source, destination in [*moves, (staged, _replaced(target))]:
+            with _unless_gone(source):
+                if source.exists():
+                    source.rename(destination)
 
 
-def _move(source: SharedPath, destination: SharedPath) -> None:
-    """Rename, unless an earlier or a simultaneous attempt has done so."""
+@contextmanager
+def _unless_gone(path: SharedPath) -> Iterator[None]:
+    """Forgive a failure if ``path`` is gone: another reader or the writer has moved it first."""
     try:
-        source.rename(destination)
+        yield
     except (OSError, Py4JJavaError):
-        if source.exists():
+        if path.exists():
             raise
 
 

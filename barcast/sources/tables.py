@@ -55,8 +55,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     spark = df.sparkSession
     with publishing(spark, path) as staging:
-        if _partition_column(df):
-            _write_arranged(df, staging, _partition_column(df))
+        if partition := [name for name in PARTITION_COLUMNS if name in df.columns]:
+            _write_arranged(df, staging, partition)
+            _keep_columns_known(df, staging, partition)
         else:
             df.write.parquet(str(staging))
     return spark.read.schema(df.schema).parquet(path)
@@ -161,6 +162,8 @@ def _replace_files(table: SharedPath, files: list[str], rows: DataFrame) -> None
     retired = ["/".join(file.split("/")[-1 - len(partition) :]) for file in files]
     with exchanging(table, retired) as staging:
         _write_arranged(rows, staging, partition)
+        if retired:
+            _keep_columns_known(rows, staging, partition)
 
 
 def _write_arranged(rows: DataFrame, folder: SharedPath, partition: list[str]) -> None:
@@ -169,11 +172,10 @@ def _write_arranged(rows: DataFrame, folder: SharedPath, partition: list[str]) -
     balanced = rows.hint("rebalance", *partition)
     arranged = balanced.sortWithinPartitions(*order) if order else balanced
     arranged.write.partitionBy(*partition).parquet(str(folder))
+
+
+def _keep_columns_known(rows: DataFrame, folder: SharedPath, partition: list[str]) -> None:
+    """Add an empty file if no partition was written; readers get the columns from a file."""
     if partition and not folder.child_names("*=*"):
-        # Without any file, readers could not tell the table's columns.
         empty = small_table(rows.sparkSession, [], rows.drop(*partition).schema)
         empty.write.parquet("/".join([str(folder), *(f"{name}=0" for name in partition)]))
-
-
-def _partition_column(rows: DataFrame) -> list[str]:
-    return [name for name in PARTITION_COLUMNS if name in rows.columns][:1]

@@ -78,6 +78,8 @@ def _file_loader(folders: Mapping[str, str], output: str) -> Callable[[DataFrame
 
     def load(batch: DataFrame, batch_no: int) -> None:
         classified = materialize(ingest.classify_lines(raw_files.complete_files(batch, folders)))
+        if classified.isEmpty() and tables.table_exists(batch.sparkSession, table):
+            return
         tables.append_batch(ingest.rejected_lines(classified), f"{output}/quarantine", batch_no)
         bars = updates.with_year(ingest.accepted_bars(classified))
         stored = tables.read_table_or_empty(batch.sparkSession, table, STORED_BARS)
