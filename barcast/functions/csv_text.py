@@ -34,6 +34,7 @@ MISSING_MARKS = (
 
 _COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_PLAIN_BAR = r"\A[0-9-]*+(?:,[0-9]++(?:\.[0-9]++)?){6}\r?\z"
 
 
 def series_from_file_name(file_name: Column) -> Column:
@@ -56,6 +57,11 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike("[^ \t\r\ufeff]")
 
 
+def is_plain_bar(line: Column) -> Column:
+    """Whether the line is a date and six unsigned decimals, as nearly all lines are."""
+    return line.rlike(_PLAIN_BAR)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one line; commas inside quotes do not separate.
 

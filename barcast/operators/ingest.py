@@ -104,7 +104,8 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
 
     A line is rejected under an incomplete header, for having more fields than its header, or for
     other text where a number belongs. Bad dates, absent fields and missing marks become null.
-    ``line_text`` is kept only for rejected lines.
+    ``line_text`` is kept only for rejected lines. ``is_plain`` marks lines that are acceptable at a
+    glance, so that a search for the rejected ones need not parse them.
     """
     bound = bind_fields(data_lines(lines, describe_files(lines) if files is None else files))
     typed = with_columns_once(
@@ -125,6 +126,7 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
     judged = typed.withColumn("bad_column", first_bad_number).withColumn("reason", reason)
+    has_usual_header = F.col("positions").eqNullSafe(F.lit(list(range(len(RAW_COLUMNS)))))
     return tag_instrument(judged).select(
         "line_id",
         *FILE,
@@ -132,6 +134,7 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
         "reason",
         F.when(F.col("reason") == "bad_number", F.col("bad_column")).alias("bad_column"),
+        (has_usual_header & csv_text.is_plain_bar(F.col("line_text"))).alias("is_plain"),
     )
 
 
@@ -150,6 +153,6 @@ def numbered(bars: DataFrame) -> DataFrame:
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The rejected lines as they were read, with ``reason`` and ``bad_column``."""
-    rejected = classified.where(F.col("reason").isNotNull())
+    rejected = classified.where(~F.col("is_plain") & F.col("reason").isNotNull())
     # They are few and scattered, and would otherwise be written as one tiny file per task.
     return rejected.select(*LINES.names, "reason", "bad_column").hint("rebalance")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.operators.features import with_features
+from barcast.operators.ingest import classify_lines, rejected_lines
 from barcast.operators.joins import join_lookup
 from barcast.queries import evaluation, ingest, inputs, serving
 from barcast.settings import BLOCK_ROWS, BROADCAST_BYTES
@@ -45,6 +46,11 @@ def test_scoring_and_parsing_are_compiled_and_need_no_shuffle(spark, small_dir,
     assert longest_method(result) < JIT_LIMIT
 
 
+def test_plain_lines_are_passed_over_before_they_are_parsed(spark, small_dir):
+    plan = plan_of(rejected_lines(classify_lines(inputs.lines(spark, small_dir))))
+    assert "{6}" in plan.rpartition("Generate")[2]
+
+
 def test_the_search_among_very_many_blocks_is_compiled(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
     configure(BLOCK_ROWS, 2)
