@@ -214,8 +214,10 @@ def _merge(text: str, rank_of: Callable[[str, int], int]) -> list[str]:
 
 
 def _remember(memo: dict, key: Hashable, value: object) -> None:
+    """A full memo forgets its newest quarter: what is frequent was met early."""
     if len(memo) >= _MEMO_ENTRIES:
-        memo.clear()
+        for _ in range(len(memo) // 4):
+            memo.popitem()
     memo[key] = value
 
 

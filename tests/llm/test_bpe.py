@@ -55,7 +55,7 @@ def test_one_huge_piece_takes_linear_time(ranks):
     assert codec.decode(ids).to_pylist() == [huge.encode()]
 
 
-def test_full_memos_are_emptied_without_harm(ranks, monkeypatch):
+def test_full_memos_forget_without_harm(ranks, monkeypatch):
     monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 5)
     assert_same_tokens(ranks, [Prose(0)(500)])
 
