@@ -73,7 +73,8 @@ def test_near_duplicates(spark, small_dir, texts):
 
 
 def test_token_round_trip(spark, small_dir, texts):
-    encoded = zip(texts.items(), map(merging_encoder(vocabulary()), texts.values()))
+    filled = {doc_id: text or "" for doc_id, text in texts.items()}
+    encoded = zip(filled.items(), map(merging_encoder(vocabulary()), filled.values()))
     expected = [(n, len(ids), digest(ids), digest([text])) for (n, text), ids in encoded]
     assert_same_rows(queries.token_round_trip(spark, small_dir), expected)
 
