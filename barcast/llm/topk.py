@@ -3,7 +3,8 @@
 Tasks score their share of the candidates against a block of queries and report only histograms of
 the scores. Summed, these show which bin holds each query's k-th score; the next pass looks inside
 that bin, until it is one value wide. A last pass keeps the scores that reach it. Scores are
-recomputed in every pass rather than stored, and no vector is shuffled.
+recomputed in every pass rather than stored, and no vector is shuffled. A task stops counting the
+bins below its own k-th score, so nearly all scores cost one comparison beyond their product.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.llm.batches import offsets_of
 from barcast.llm.frames import in_blocks
 from barcast.sources.scratch import materialize, new_folder
 
@@ -25,7 +27,6 @@ BIN_BITS = 9
 
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _TILE_QUERIES, _TILE_ROWS = 128, 2048
-_NO_SCORE = np.iinfo(np.int64).min
 
 
 class _Bracket(NamedTuple):
@@ -74,7 +75,7 @@ def top_k(
         bits = int(1.001 * longest * np.linalg.norm(vectors, axis=1).max() + 1).bit_length()
         if bits > 61:
             raise ValueError("the vectors are too large for their scores to fit in 64 bits")
-        exact_type = np.float64 if bits <= 53 else np.int64
+        exact_type = np.float32 if bits <= 24 else np.float64 if bits <= 53 else np.int64
         block = spark.sparkContext.broadcast(
             (table["vec_id"].to_numpy(), vectors.astype(exact_type))
         )
@@ -98,47 +99,58 @@ def _narrow(candidates: DataFrame, block: Broadcast, bracket: _Bracket, bin_bits
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(bracket.low), n_bins), np.int64)
-        for part, _, scores in _score_tiles(batches, *block.value):
-            low = bracket.low[part, None]
-            cells = ((scores - low) >> shift) + np.arange(len(low))[:, None] * n_bins
-            inside = cells[(scores >= low) & (scores < low + (1 << bracket.bits))]
-            counts[part] += np.bincount(inside, minlength=len(low) * n_bins).reshape(-1, n_bins)
-        # Bins below this task's own k-th score cannot hold the global one.
-        higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        slots, bins = np.nonzero((counts > 0) & (higher < bracket.needed[:, None]))
+        floors = bracket.low.copy()
+        for part, slots, _, scores in _scores_from(floors, batches, *block.value):
+            bins = (scores - bracket.low[slots]) >> shift
+            np.add.at(counts.ravel(), (slots * n_bins + bins)[bins < n_bins], 1)
+            if len(slots) > _TILE_ROWS:
+                lowest = _open_bins(counts[part], bracket.needed[part]).argmax(axis=1)
+                floors[part] = bracket.low[part] + (lowest << shift)
+        slots, bins = np.nonzero((counts > 0) & _open_bins(counts, bracket.needed))
         yield pa.record_batch({"slot": slots, "bin": bins, "n": counts[slots, bins]})
 
     partial = candidates.mapInArrow(histograms, "slot long, bin long, n long")
     summed = partial.groupBy("slot", "bin").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(bracket.low), n_bins), np.int64)
     counts[summed["slot"].to_numpy(), summed["bin"].to_numpy()] = summed["n"].to_numpy()
-    higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    bins = np.argmax((counts > 0) & (higher < bracket.needed[:, None]), axis=1)
-    passed = higher[np.arange(len(bins)), bins]
+    bins = np.argmax((counts > 0) & _open_bins(counts, bracket.needed), axis=1)
+    passed = counts.sum(axis=1, where=np.arange(n_bins) > bins[:, None])
     return _Bracket(bracket.low + (bins << shift), bracket.needed - passed, shift)
 
 
+def _open_bins(counts: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """The bins with fewer than ``needed`` scores above; more scores never reopen the others."""
+    return counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1) < needed[:, None]
+
+
 def _select(candidates: DataFrame, block: Broadcast, kth: _Bracket, k: int) -> DataFrame:
     """Rank the scores above the k-th, and as many of those equal to it as are needed."""
 
     def finalists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids, scores in _score_tiles(batches, *block.value):
-            ties = scores == kth.low[part, None]
-            first_ties = ties & (ties.cumsum(axis=1, dtype=np.int32) <= kth.needed[part, None])
-            slots, rows = np.nonzero((scores > kth.low[part, None]) | first_ties)
-            query_ids = block.value[0][part]
-            found = [slots + part.start, query_ids[slots], ids[rows], scores[slots, rows]]
-            yield pa.record_batch(found, ["slot", "query_id", "vec_id", "score"])
+        for _, slots, ids, scores in _scores_from(kth.low, batches, *block.value):
+            if len(slots):
+                ties = scores == kth.low[slots]
+                n_ties = offsets_of(ties)
+                earlier_ties = n_ties[:-1] - n_ties[np.searchsorted(slots, slots)]
+                found = [slots, block.value[0][slots], ids, scores]
+                rows = pa.record_batch(found, ["slot", "query_id", "vec_id", "score"])
+                yield rows.filter(~ties | (earlier_ties < kth.needed[slots]))
 
     found = candidates.mapInArrow(finalists, "slot long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _score_tiles(
-    batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Some of the queries, ascending ids of some candidates, and the scores between them."""
+def _scores_from(
+    floors: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per tile its queries, and the slot, id and score of each pair that reaches the slot's floor.
+
+    Pairs come in the order of slot and id. The caller may raise ``floors`` between tiles.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, _TILE_ROWS):
             rows = batch.slice(start, _TILE_ROWS).sort_by("vec_id")
@@ -146,9 +158,11 @@ def _score_tiles(
             vectors = _matrix(rows["vector"], queries.shape[1]).astype(queries.dtype)
             for first in range(0, len(queries), _TILE_QUERIES):
                 part = slice(first, first + _TILE_QUERIES)
-                scores = (queries[part] @ vectors.T).astype(np.int64)
-                scores[query_ids[part, None] == ids] = _NO_SCORE
-                yield part, ids, scores
+                scores = queries[part] @ vectors.T
+                cells = np.flatnonzero(scores >= floors[part, None].astype(scores.dtype))
+                slots, found = first + cells // len(ids), ids[cells % len(ids)]
+                other = query_ids[slots] != found
+                yield part, slots[other], found[other], scores.take(cells[other]).astype(np.int64)
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:

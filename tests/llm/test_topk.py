@@ -42,6 +42,16 @@ def test_equal_to_sorting(spark, size, options):
     assert_same_rows(found, by_sorting(queries, candidates, 5))
 
 
+@pytest.mark.parametrize("size", [3, 2000, 2**20], ids=["ties", "exact floats", "exact doubles"])
+def test_a_task_with_many_tiles_passes_over_low_scores_only(spark, size):
+    rng = random.Random(size)
+    rows = [(n, [rng.randint(-size, size) for _ in range(4)]) for n in range(5000)]
+    rows += [(n, [size] * 4) for n in range(5000, 7500)]
+    queries, candidates = rows[::250], rng.sample(rows, len(rows))
+    found = top_k(vectors_table(spark, queries), vectors_table(spark, candidates).coalesce(1), 5)
+    assert_same_rows(found, by_sorting(queries, candidates, 5))
+
+
 @pytest.mark.parametrize(("n_queries", "n_candidates"), [(3, 3), (1, 1), (2, 0), (0, 2)])
 def test_fewer_candidates_than_wanted(spark, n_queries, n_candidates):
     rows = [(1, [-3, 1]), (2, [4, 0]), (3, [0, 0])]
