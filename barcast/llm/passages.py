@@ -5,7 +5,11 @@ either side. A cut depends on nothing but the text around it, so a passage is cu
 wherever it stands, and an insertion disturbs only the chunks next to it. Peaks give far more even
 chunks than a test of the hash's low bits, which makes short passages hard to miss.
 
-Chunks are compared by digest. Only digests and offsets are shuffled, once.
+A line feed restarts the hash and outranks all other bytes. A passage of whole lines is therefore
+cut alike from its first byte to its last, and goes without leaving scraps at its ends.
+
+Chunks are compared by digest, less the line feeds around them. Only digests and offsets are
+shuffled, once.
 """
 
 from __future__ import annotations
@@ -15,32 +19,43 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.batches import offsets_of, plain_text, text_slices
 from barcast.llm.frames import attach, row_key
-from barcast.llm.spans import replace_spans
+from barcast.llm.spans import excerpt, let, replace_spans, seekable
 from barcast.sources.scratch import materialize
 
 # Chunks average twice the radius. These values find a shared passage of fifty words all but surely,
 # and spare a shared phrase or licence line.
 RADIUS = 20
 MIN_PASSAGE_CHARS = 100
+MIN_PASSAGE_WORDS = 25
+
+# So many bytes count as a word where blanks are rarer, as in scripts without them.
+_WORD_BYTES = 10
 
 # A random number per byte value. The hash has 16 bits, so it forgets a byte after 16 more.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) & 0xFFFF for b in range(256)], np.uint16)
-_GEAR_BYTES = 16
+
+# The top two bits of a height rank the byte before a cut: blank, line feed, or beyond the text.
+_BLANK, _LINE_END, _OUTSIDE = 1 << 14, 2 << 14, 3 << 14
+_LINE_FEED = ord("\n")
+_RANKS = np.array([_LINE_END if b == _LINE_FEED else _BLANK * (b <= 32) for b in range(256)], "u2")
 
 _CHUNKS = "doc_id long, text_hash int, start int, end int, digest long, seen boolean"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, radius: int = RADIUS, min_chars: int = MIN_PASSAGE_CHARS
+    docs: DataFrame,
+    radius: int = RADIUS,
+    min_chars: int = MIN_PASSAGE_CHARS,
+    min_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
     """Cut from ``text`` what a document with a smaller id has too, and say what was cut.
 
-    A run of consecutive repeated chunks goes if it has ``min_chars`` characters or more. Adds
+    A run of repeated chunks goes if it has ``min_chars`` characters and ``min_words`` words. Adds
     ``removed_spans`` (``start`` and ``end`` in code points of the original) and ``n_removed``, in
     place of earlier columns of those names. Every row is returned. Texts of any length are chunked
     whole; null and empty texts stay as they are, and so do rows with a null id, which take no part.
@@ -48,12 +63,12 @@ def remove_repeated_passages(
     table stays empty.
     """
     found = attach(docs, row_key(), materialize(_repeated_spans(docs, radius, min_chars)))
-    spans = F.coalesce("removed_spans", F.array())
+    spans = F.col("removed_spans")
+    found = found.withColumn("removed_spans", _with_enough_words(spans, min_words))
     n_removed = F.aggregate(spans, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return found.withColumns(
         {
             "text": replace_spans(F.col("text"), spans, lambda _: F.lit("")),
-            "removed_spans": spans,
             "n_removed": n_removed.cast("long"),
         }
     )
@@ -61,25 +76,24 @@ def remove_repeated_passages(
 
 def chunk_texts(texts: list[bytes], radius: int = RADIUS) -> dict[str, np.ndarray]:
     """The ``row``, ``start`` and ``end`` in code points, and ``digest`` of the texts' chunks."""
-    # Enough zeros stand between two texts that neither sees the other.
-    gap = bytes(max(radius, _GEAR_BYTES))
+    # Enough line feeds stand between two texts that neither sees the other.
+    gap = b"\n" * (radius + 1)
     joined = gap.join([b"", *texts, b""])
     data = np.frombuffer(joined, np.uint8)
     sizes = np.array([len(text) for text in texts])
     firsts = offsets_of(sizes + len(gap))[:-1] + len(gap)
 
-    # Cuts fall between characters, and at the start of a word if one is within reach.
+    # Cuts fall between characters, and after a line or else a word if one ends within reach.
     starts_character = data & 0xC0 != 0x80
-    heights = np.zeros(len(data), np.uint16)
-    heights[1:] = (gear_hash(data) >> 1 | (data <= 32).astype(np.uint16) << 15)[:-1]
-    heights *= starts_character
-    heights[np.r_[0, firsts + sizes][:, None] + np.arange(len(gap))] = 0
-    heights[firsts] = 0
-    starts = np.sort(np.r_[firsts[sizes > 0], _peaks(heights, radius)])
+    heights = gear_hash(data) >> 2 | _RANKS.take(data)
+    heights[:-1] *= starts_character[1:]
+    heights[np.r_[0, firsts + sizes][:, None] + np.arange(len(gap))] = _OUTSIDE
+    peaks = _peaks(heights, radius)
+    starts = np.sort(np.r_[firsts[sizes > 0], peaks[heights[peaks] < _OUTSIDE] + 1])
 
     rows = np.searchsorted(firsts, starts, "right") - 1
     ends = np.minimum(np.r_[starts, len(data)][1:], (firsts + sizes)[rows])
-    chunks = (joined[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    chunks = (joined[start:end].strip(b"\n") for start, end in zip(starts.tolist(), ends.tolist()))
     inner_bytes = np.flatnonzero(~starts_character)
     origins = (firsts - np.searchsorted(inner_bytes, firsts))[rows]
     return {
@@ -91,10 +105,11 @@ def chunk_texts(texts: list[bytes], radius: int = RADIUS) -> dict[str, np.ndarra
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
-    """``hash = (hash << 1) + GEAR[byte]`` after every byte, by doubling the bytes covered."""
-    hashes = GEAR[data]
+    """``hash = (hash << 1) + GEAR[byte]`` after every byte, from 0 again at each line feed."""
+    hashes, in_line = GEAR.take(data), data != _LINE_FEED
     for covered in (1, 2, 4, 8):
-        hashes[covered:] += hashes[:-covered] << covered
+        hashes[covered:] += (hashes[:-covered] << covered) * in_line[covered:]
+        in_line[covered:] &= in_line[:-covered]
     return hashes
 
 
@@ -116,6 +131,17 @@ def _peaks(heights: np.ndarray, radius: int) -> np.ndarray:
     return peaks[periods % (2 * radius // gaps + 1) == 0]
 
 
+def _with_enough_words(spans: Column, min_words: int) -> Column:
+    def is_enough(passage: Column) -> Column:
+        is_long = F.octet_length(passage) >= min_words * _WORD_BYTES
+        return is_long | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
+
+    def among(source: Column) -> Column:
+        return F.filter(spans, lambda s: let(excerpt(source, s["start"], s["end"]), is_enough))
+
+    return F.when(spans.isNotNull(), let(seekable(F.col("text")), among)).otherwise(F.array())
+
+
 def _repeated_spans(docs: DataFrame, radius: int, min_chars: int) -> DataFrame:
     if radius < 1:
         raise ValueError("the radius must be positive")

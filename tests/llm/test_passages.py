@@ -13,30 +13,36 @@ def chunks_of(text):
     return [text[start:end] for start, end in zip(chunks["start"], chunks["end"])]
 
 
+def is_too_short(run):
+    n_words = max(len(run.split()), len(run.encode()) // 10)
+    return len(run) < passages.MIN_PASSAGE_CHARS or n_words < passages.MIN_PASSAGE_WORDS
+
+
 def cleaned_one_by_one(texts):
     seen, result = set(), []
     for text in texts:
         kept, run = "", ""
         for chunk in [*chunks_of(text), ""]:
-            if chunk in seen:
+            if chunk and chunk.strip("\n") in seen:
                 run += chunk
             else:
-                kept, run = kept + run * (len(run) < passages.MIN_PASSAGE_CHARS) + chunk, ""
-        seen.update(chunks_of(text))
+                kept, run = kept + run * is_too_short(run) + chunk, ""
+        seen.update(chunk.strip("\n") for chunk in chunks_of(text))
         result.append(text and kept)
     return result
 
 
 def test_doubling_gives_the_rolling_hash():
-    data, state, rolled = Prose(0)(50).encode(), 0, []
+    data, state, rolled = f"{Prose(0)(50)}\n\nab\n{Prose(1)(9)}".encode(), 0, []
     for byte in data:
-        state = (state << 1) + int(passages.GEAR[byte]) & 0xFFFF
+        state = (0 if byte == ord("\n") else state << 1) + int(passages.GEAR[byte]) & 0xFFFF
         rolled.append(state)
     assert passages.gear_hash(np.frombuffer(data, np.uint8)).tolist() == rolled
 
 
 def test_chunks_make_up_each_text_whatever_its_neighbours():
     texts = [text or "" for text in ODD_TEXTS] + [Prose(n, "cc")(n) for n in range(60)]
+    texts += ["\n" * 90, Prose(5)(80).replace(" ", "\n"), f"\n{Prose(6)(30)}\n"]
     texts += [Prose(1, "cc")(300).replace(" ", "")]
     together = chunk_texts([text.encode() for text in texts])
     for row, text in enumerate(texts):
@@ -75,6 +81,31 @@ def test_planted_passages_are_caught_and_clean_texts_left_alone(spark):
     assert column(result, "n_removed") == losses
 
 
+def test_a_passage_of_whole_lines_goes_without_a_trace(spark):
+    prose, texts, expected = Prose(7, "bb"), [], []
+    for _ in range(30):
+        passage, lines = f"{prose(31)}\n{prose(20)}", [prose(15) for _ in range(6)]
+        original = "\n\n".join([lines[0], passage, lines[1]])
+        texts += [original, f"{lines[2]}\n{passage}\n{lines[3]}"]
+        texts += [f"{passage}\n{lines[4]}", f"{lines[5]}\n{passage}", passage]
+        expected += [original, f"{lines[2]}\n{lines[3]}", lines[4], f"{lines[5]}\n", ""]
+    assert column(remove_repeated_passages(documents(spark, texts)), "text") == expected
+
+
+def test_a_footer_stays_but_a_passage_without_blanks_goes(spark):
+    prose, unspaced = Prose(8), Prose(9, "cc")(60).replace(" ", "")
+    footer = " ".join(f"clause{number}" for number in range(18))
+    texts = [f"{prose(20)}\n{shared}" for shared in (footer, footer, unspaced, unspaced)]
+    expected = [*texts[:3], texts[3].removesuffix(unspaced)]
+    assert column(remove_repeated_passages(documents(spark, texts)), "text") == expected
+
+
+def test_short_lines_count_only_in_their_order():
+    lines = [f"entry {number}" for number in range(60)]
+    listed, reordered = "\n".join(lines), "\n".join(reversed(lines))
+    assert cleaned_one_by_one([listed, reordered, listed]) == [listed, reordered, ""]
+
+
 def test_rows_that_share_an_id_or_lack_one(spark, as_if_large):
     text, other = Prose(3)(100), Prose(4)(100)
     docs = documents(spark, [text, text, text, text, other], [None, 1, 1, 2, 2])
