@@ -7,6 +7,8 @@ encoder tries it first and backtracks to shorter ones when neighbours clash. A p
 a dead end is never entered again, which keeps the time linear in the length of a piece.
 
 The automaton works on strings, so bytes are handled as the Latin-1 characters of the same value.
+Texts are first cut wherever the usual pattern surely would, so that Python meets each distinct word
+of a slice once, and array code puts the ids together.
 """
 
 from __future__ import annotations
@@ -48,6 +50,12 @@ _MEMO_PIECE_CHARS = 64
 _IDS_AT_ONCE = 1 << 20
 _NONE = -1
 
+# Latin and Cyrillic words, which the usual split leaves whole.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-žА-я]+$"
+# Per byte: whether it is an ASCII letter, and whether it starts a character that is no white space.
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The vocabulary in a local file whose lines hold a token in Base64 and its rank."""
@@ -136,13 +144,23 @@ class Codec:
         self.known_pieces = tables["known_pieces"]
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.Array:
-        recall, pack = self.known_pieces.get, self._pack
-        packed = [
+        data, offsets = to_bytes(texts)
+        is_usual = pattern == SPLIT_PATTERN
+        cuts = _sure_cuts(data, offsets) if is_usual else offsets
+        coded = from_bytes(data, cuts, pa.string()).dictionary_encode()
+        parts = coded.dictionary
+        is_piece = np.array(pc.match_substring_regex(parts, _ONE_PIECE)) & is_usual
+
+        recall, pack, packed = self.known_pieces.get, self._pack, np.empty(len(parts), object)
+        words = np.array(parts.filter(is_piece))
+        packed[is_piece] = [recall(word) or pack(word) for word in words]
+        packed[~is_piece] = [
             b"".join([recall(piece) or pack(piece) for piece in pieces])
-            for pieces in _split(texts, pattern)
+            for pieces in _split(parts.filter(~is_piece), pattern)
         ]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed])).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        ids, starts = to_bytes(pa.array(packed, pa.binary()).take(coded.indices))
+        firsts = starts[np.searchsorted(cuts, offsets)] // 4
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids.view(np.int32))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(_NONE).to_numpy()
@@ -192,6 +210,21 @@ class Codec:
         return compatible
 
 
+def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts' offsets, and others at which a cut changes no match of ``SPLIT_PATTERN``."""
+    padded = np.pad(data, 2)
+    letter, visible = _IS_LETTER.take(padded), _IS_VISIBLE.take(padded)
+    earlier, last, first, second = (slice(i, i + len(data) + 1) for i in range(4))
+    ends_word = letter[last] & ~letter[first] & (padded[first] < 128)
+    starts_word = (padded[first] == ord(" ")) & visible[second]
+    starts_line = visible[earlier] & (padded[last] == ord("\n")) & visible[first]
+    # A text's last space does not belong to the next text's first word.
+    starts_word[offsets - 1] = False
+    is_cut = ends_word | starts_word | starts_line
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
     """Each text's pieces. Only a text with a newer character needs the slower pattern."""
     spans = [[chr(int(end, 16)) for end in span.split("-")] for span in NEWER_CHARACTERS]

@@ -1,6 +1,7 @@
 """Backtracking gives exactly the tokens that merging by rank gives, and they decode to the text."""
 
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -16,14 +17,20 @@ from tests.llm.support import ODD_TEXTS, Prose, column, documents
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def merging_encoder(ranks):
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+def merging_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
+    options = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
-def assert_same_tokens(ranks, texts):
-    found = bpe.Codec(bpe.build_tables(ranks)).encode(pa.array(texts), bpe.SPLIT_PATTERN)
-    expected = map(merging_encoder(ranks), texts)
+def with_every_pair(texts):
+    """A vocabulary in which any two neighbouring bytes merge, so that a wrong split shows."""
+    pairs = sorted({bytes(pair) for text in texts for pair in pairwise(text.encode())})
+    return BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+
+
+def assert_same_tokens(ranks, texts, pattern=bpe.SPLIT_PATTERN):
+    found = bpe.Codec(bpe.build_tables(ranks)).encode(pa.array(texts), pattern)
+    expected = map(merging_encoder(ranks, pattern), texts)
     assert [text for text, a, b in zip(texts, found.to_pylist(), expected) if a != b] == []
 
 
@@ -41,6 +48,17 @@ def test_any_ranking_of_any_tokens_encodes_as_merging_does(tokens, texts):
     assert_same_tokens(BYTES | {token.encode(): n for n, token in enumerate(tokens, 256)}, texts)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("sl'1. \n\t\x1c\xa0\u3000é×я日", max_size=12), min_size=1, max_size=20))
+def test_cutting_texts_in_advance_changes_no_piece(texts):
+    assert_same_tokens(with_every_pair(texts), texts)
+
+
+def test_another_pattern_is_followed_across_words():
+    texts = ["one, two and three", "", "onetwo", "one"]
+    assert_same_tokens(with_every_pair(texts), texts, ".{1,5}")
+
+
 def test_every_script_and_every_kind_of_space(ranks):
     points = [*range(0x800), *range(0x1E00, 0x2B00), *range(0x3000, 0x3100), 0x1680, 0x180E]
     points += [0xFEFF, 0x10FFFF, *range(0xE000, 0x40000, 37)]
