@@ -6,7 +6,9 @@ wherever it stands, and an insertion disturbs only the chunks next to it. Peaks
 chunks than a test of the hash's low bits, which makes short passages hard to miss.
 
 A line feed restarts the hash and outranks all other bytes. A passage of whole lines is therefore
-cut alike from its first byte to its last, and goes without leaving scraps at its ends.
+cut alike from its first byte to its last, and goes without leaving scraps at its ends. Among short
+lines, their content decides which ends are cuts, so where other short lines adjoin a passage, the
+few lines that share a chunk with them stay.
 
 Chunks are compared by digest, less the line feeds around them. Only digests and offsets are
 shuffled, once.
@@ -86,21 +88,24 @@ def chunk_texts(texts: list[bytes], radius: int = RADIUS) -> dict[str, np.ndarra
     # Cuts fall between characters, and after a line or else a word if one ends within reach.
     starts_character = data & 0xC0 != 0x80
     heights = gear_hash(data) >> 2 | _RANKS.take(data)
+    is_feed = data == _LINE_FEED
+    heights[is_feed] = _feed_heights(joined, is_feed, radius)
     heights[:-1] *= starts_character[1:]
     heights[np.r_[0, firsts + sizes][:, None] + np.arange(len(gap))] = _OUTSIDE
     peaks = _peaks(heights, radius)
-    starts = np.sort(np.r_[firsts[sizes > 0], peaks[heights[peaks] < _OUTSIDE] + 1])
+    is_blank_line = is_feed[peaks] & (np.diff(peaks, prepend=0) == 1)
+    cuts = _break_ties(joined, peaks[(heights[peaks] < _OUTSIDE) & ~is_blank_line], radius)
+    starts = np.sort(np.r_[firsts[sizes > 0], cuts + 1])
 
     rows = np.searchsorted(firsts, starts, "right") - 1
     ends = np.minimum(np.r_[starts, len(data)][1:], (firsts + sizes)[rows])
-    chunks = (joined[start:end].strip(b"\n") for start, end in zip(starts.tolist(), ends.tolist()))
     inner_bytes = np.flatnonzero(~starts_character)
     origins = (firsts - np.searchsorted(inner_bytes, firsts))[rows]
     return {
         "row": rows,
         "start": (starts - np.searchsorted(inner_bytes, starts) - origins).astype(np.int32),
         "end": (ends - np.searchsorted(inner_bytes, ends) - origins).astype(np.int32),
-        "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64).view(np.int64),
+        "digest": _digests(joined, starts, ends).view(np.int64),
     }
 
 
@@ -113,18 +118,49 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _peaks(heights: np.ndarray, radius: int) -> np.ndarray:
-    """Where a positive height is not exceeded within ``radius`` to either side.
+def _digests(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    pieces = (joined[start:end].strip(b"\n") for start, end in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
+
+
+def _feed_heights(joined: bytes, is_feed: np.ndarray, radius: int) -> np.ndarray:
+    """A height per line feed: highest after a long line, then before one, else by its line's hash.
 
-    Text with a short period has equal peaks close together; only every few of those count.
+    Blank lines count as part of the line before them.
     """
+    ends, nexts = np.flatnonzero(np.diff(is_feed, prepend=False, append=False)).reshape(-1, 2).T
+    starts = np.r_[0, nexts[:-1]]
+    is_long = nexts - starts > radius
+    heights = np.where(is_long, _OUTSIDE - 1, _OUTSIDE - 2)
+    amid_short = ~is_long & np.r_[(ends - starts)[1:] < radius, False]
+    hashes = _digests(joined, starts[amid_short], ends[amid_short])
+    heights[amid_short] = _LINE_END + hashes % (_OUTSIDE - 2 - _LINE_END)
+    return np.repeat(heights, nexts - ends)
+
+
+def _peaks(heights: np.ndarray, radius: int) -> np.ndarray:
+    """Where a positive height is not exceeded within ``radius`` to either side."""
     highest, covered = heights, 1
     while covered < radius:
         step = min(covered, radius - covered)
         highest, covered = np.maximum(highest[:-step], highest[step:]), covered + step
     inner = heights[radius:-radius]
     around = np.maximum(highest[: len(inner)], highest[radius + 1 :])
-    peaks = np.flatnonzero((inner >= around) & (inner > 0)) + radius
+    return np.flatnonzero((inner >= around) & (inner > 0)) + radius
+
+
+def _break_ties(joined: bytes, peaks: np.ndarray, radius: int) -> np.ndarray:
+    """Choose among equal peaks within ``radius`` of each other by a hash of the text around them.
+
+    Only text with a short period ties again. There every few peaks count, which gives the same
+    chunks wherever the count starts.
+    """
+    close = np.flatnonzero(np.diff(peaks) <= radius)
+    tied = peaks[np.union1d(close, close + 1)]
+    heights = np.zeros(len(joined), np.uint32)
+    heights[peaks] = 1
+    heights[tied] |= _digests(joined, tied - radius, tied + radius + 1).astype(np.uint32)
+    peaks = _peaks(heights, radius)
 
     gaps, numbers = np.diff(peaks, prepend=-radius), np.arange(len(peaks))
     periods = numbers - np.maximum.accumulate(np.where(gaps > radius, numbers, 0))

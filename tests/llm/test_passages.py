@@ -1,6 +1,7 @@
 """Chunks depend on content alone, and shared passages go while everything else stays."""
 
 import numpy as np
+import pytest
 
 from barcast.llm import passages
 from barcast.llm.passages import chunk_texts, remove_repeated_passages
@@ -106,6 +107,28 @@ def test_short_lines_count_only_in_their_order():
     assert cleaned_one_by_one([listed, reordered, listed]) == [listed, reordered, ""]
 
 
+@pytest.mark.parametrize(
+    "entry",
+    ["entry {}\n", "entry {}\n\n", "{} is on the menu\n", "dish {}\n*\n", "{}:on_the_menu_today"],
+)
+def test_a_list_goes_whatever_short_lines_precede_it(entry):
+    prose, entries = Prose(10), [entry.format(number) for number in range(60)]
+    leads = [line * n for line in ("\n", "note\n", entry.format(99)) for n in range(3)]
+    original, *copies = (f"{prose(15)}\n{lead}{''.join(entries)}" for lead in ["", *leads])
+    for copy in copies:
+        kept, cleaned = cleaned_one_by_one([original, copy])
+        assert kept == original and cleaned.startswith(copy.partition("\n")[0])
+        assert len(cleaned) <= len(copy) - len("".join(entries[8:]))
+
+
+def test_a_list_between_paragraphs_goes_without_a_trace(spark):
+    prose, listed = Prose(11), "".join(f"entry {number}\n" for number in range(60))
+    around = [(f"{prose(15)}\n", prose(15)) for _ in range(3)]
+    texts = [before + "\n" * n + listed + after for n, (before, after) in enumerate(around)]
+    result = remove_repeated_passages(documents(spark, [*texts, listed]))
+    assert column(result, "text") == [texts[0], *map("".join, around[1:]), ""]
+
+
 def test_rows_that_share_an_id_or_lack_one(spark, as_if_large):
     text, other = Prose(3)(100), Prose(4)(100)
     docs = documents(spark, [text, text, text, text, other], [None, 1, 1, 2, 2])
