@@ -14,9 +14,7 @@ Such a file is read from a *stand-in*: a copy named as its part 0, in a folder o
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import count, takewhile
@@ -29,6 +27,7 @@ from pyspark.sql.streaming import DataStreamReader
 from barcast import settings
 from barcast.functions.csv_text import SUFFIX
 from barcast.schemas import ASSET_CLASSES, FILE
+from barcast.sources.copying import copy_missing
 from barcast.sources.paths import SharedPath
 from barcast.sources.scratch import materialize, new_folder
 
@@ -37,7 +36,6 @@ PARTS = "parts"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
 _UNLISTED_NAMES = "{_*,.*,*:*}"
-_PARALLEL_COPIES = 16
 _POSITION_IN_TASK = (1 << 33) - 1
 
 
@@ -79,19 +77,13 @@ def stream_lines(
 
 def copy_unlisted(spark: SparkSession, folders: Mapping[str, str], stand_ins: str) -> None:
     """Give each file that needs a stand-in, and has none yet, one below ``stand_ins``."""
-
-    def copy(source: SharedPath, target: SharedPath) -> None:
-        if not target.exists():
-            unfinished = target.parent / f".{uuid.uuid4().hex}"
-            source.copy(unfinished)
-            unfinished.rename(target)
-
+    pairs = []
     for asset_class, folder in folders.items():
         parts = SharedPath(spark, f"{_stand_in_folder(stand_ins, asset_class)}/{PARTS}")
         parts.make_folder()
         files = _unlisted_files(SharedPath(spark, folder))
-        with ThreadPoolExecutor(_PARALLEL_COPIES) as pool:
-            list(pool.map(copy, files, (parts / f"00000-{quote_plus(f.name)}" for f in files)))
+        pairs += [(file, parts / f"00000-{quote_plus(file.name)}") for file in files]
+    copy_missing(spark, pairs)
 
 
 def complete_files(batch: DataFrame, folders: Mapping[str, str]) -> DataFrame:

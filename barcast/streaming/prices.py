@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from threading import Thread
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,7 +110,7 @@ def _watch_folders(
         while query.isActive:
             try:
                 raw_files.copy_unlisted(spark, folders, f"{output}/stand_ins")
-            except (OSError, Py4JJavaError):
+            except (OSError, Py4JJavaError, PySparkException):
                 logger.exception("could not copy a landed file; trying again")
             time.sleep(LOOK_SECONDS)
 

@@ -17,7 +17,8 @@ from barcast.schemas import LINES, NUMBERS, SchemaError
 from barcast.settings import BLOCK_ROWS
 from barcast.sources.csv_files import read_csv
 from barcast.sources.local import small_table
-from barcast.sources.raw_files import read_lines
+from barcast.sources.paths import SharedPath
+from barcast.sources.raw_files import copy_unlisted, read_lines
 from barcast.sources.tables import read_table
 from barcast.streaming.prices import ingest_files
 from tests.support import HEADER, assert_same_rows, bar, bars_table, day, rows_of, write_archive
@@ -122,6 +123,31 @@ def test_odd_file_names_survive_real_files(spark, tmp_path):
         )
 
 
+def test_stand_ins_are_copied_by_tasks_and_only_once(spark, tmp_path, monkeypatch):
+    names = {".DJI.csv": ".DJI.csv", "N:A.csv": "N%3AA.csv"}
+    names |= {"_a %20#ü.csv": "_a+%2520%23%C3%BC.csv"}
+    files = {f"stocks/{name}": [HEADER, *[line(0, name)] * 50_000] for name in names}
+    folders = write_archive(tmp_path / "raw files", files)
+    monkeypatch.setattr(SharedPath, "copy", lambda *_: pytest.fail("copied outside a task"))
+    copy_unlisted(spark, folders, str(tmp_path / "stand ins"))
+    copies = (tmp_path / "stand ins/class-stocks/parts").iterdir()
+    assert {copy.name: copy.read_bytes() for copy in copies} == {
+        f"00000-{encoded}": (tmp_path / "raw files/stocks" / name).read_bytes()
+        for name, encoded in names.items()
+    }
+
+    monkeypatch.setattr(spark, "createDataFrame", lambda *_: pytest.fail("nothing is left to copy"))
+    copy_unlisted(spark, folders, str(tmp_path / "stand ins"))
+
+
+def test_unlisted_files_are_read_from_a_store_that_only_hadoop_knows(spark, tmp_path, caplog):
+    write_archive(tmp_path, {"stocks/.DJI.csv": [HEADER, line(0)]})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.raw.link./in", tmp_path.as_uri())
+    lines = read_lines(spark, {"stocks": "viewfs://raw/in/stocks"}).orderBy("line_id")
+    assert rows_of(lines.select("line_text")) == [(HEADER,), (line(0),)]
+    assert "tasks could not copy" in caplog.text
+
+
 def test_a_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="not a file name"):
         restore_files(lines_table(spark, {"stocks/../A.csv": [HEADER]}), str(tmp_path / "raw"))
