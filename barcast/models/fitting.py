@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -11,11 +12,14 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.models.forest import Forest
 from barcast.models.store import read_mllib_nodes
 from barcast.operators.examples import SEED, assemble_features
-from barcast.sources.scratch import new_folder, scratch_scope
+from barcast.schemas import FEATURES
+from barcast.settings import fit_rows
+from barcast.sources.scratch import materialize_in_parts, new_folder, scratch_scope
 
 PARALLEL_FITS = 4
 
@@ -41,12 +45,12 @@ class ForestSettings:
 DEFAULT_SETTINGS = ForestSettings()
 
 
+@scratch_scope()
 def fit_forest(
     examples: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> RandomForestRegressionModel:
     """One forest over all ``examples``. MLlib reads them several times, so pass stored rows."""
-    if examples.isEmpty():
-        raise NoExamplesError("no training example has a date, a volume and both features")
+    shared = _in_bounded_tasks(examples.select(*FEATURES, "label"))
     regressor = RandomForestRegressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -54,7 +58,7 @@ def fit_forest(
         featureSubsetStrategy=str(settings.features_per_node),
         seed=settings.seed,
     )
-    return regressor.fit(assemble_features(examples).select("features", "label"))
+    return regressor.fit(assemble_features(shared).select("features", "label"))
 
 
 def trees_of(spark: SparkSession, model: MLWritable) -> Forest:
@@ -72,3 +76,20 @@ def in_parallel(
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
         return [future.result() for future in started]
+
+
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """All ``examples``, with partitions cut up that have more than a task of the fit should take.
+
+    MLlib caches each partition as one block, of some 200 bytes per example for 20 trees, and reads
+    it for every level. A split of a compact Parquet file can so become gigabytes.
+    """
+    sizes = examples.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        raise NoExamplesError("no training example has a date, a volume and both features")
+    limit = fit_rows(examples.sparkSession)
+    if largest <= limit:
+        return examples
+    n_parts = math.ceil(largest / limit)
+    return materialize_in_parts(examples, math.ceil(largest / n_parts))
