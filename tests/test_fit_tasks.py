@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barcast.models.fitting import fit_forest
 from barcast.operators.examples import examples_of
 from barcast.operators.features import with_features
-from barcast.plans import training
+from barcast.plans import model_selection, training
 from barcast.sources.scratch import materialize
 from tests.support import bar, bars_table
 
@@ -60,3 +60,10 @@ def test_partitions_within_the_limit_stay_as_they_are(features, fits, configure)
 def test_a_saved_model_is_fitted_in_bounded_tasks(tmp_path, features, fits):
     training.fit_final_model(features, str(tmp_path / "model"))
     assert_bounded(fits, [N_EXAMPLES])
+
+
+def test_every_fold_and_the_refit_have_bounded_tasks(tmp_path, features, fits):
+    folds = model_selection.tune_forest(
+        features, str(tmp_path / "model"), depths=[2], features_per_node=[1], n_folds=2
+    )
+    assert_bounded(fits, [N_EXAMPLES, *(N_EXAMPLES - fold.n_test for fold in folds.collect())])
