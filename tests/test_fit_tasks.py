@@ -67,3 +67,9 @@ def test_every_fold_and_the_refit_have_bounded_tasks(tmp_path, features, fits):
         features, str(tmp_path / "model"), depths=[2], features_per_node=[1], n_folds=2
     )
     assert_bounded(fits, [N_EXAMPLES, *(N_EXAMPLES - fold.n_test for fold in folds.collect())])
+
+
+def test_every_quarter_is_fitted_in_bounded_tasks(features, fits):
+    quarters = model_selection.walk_forward_backtest(features, n_quarters=2).collect()
+    assert len(quarters) == 2
+    assert_bounded(fits, [quarter.n_train for quarter in quarters])
