@@ -73,3 +73,13 @@ def test_every_quarter_is_fitted_in_bounded_tasks(features, fits):
     quarters = model_selection.walk_forward_backtest(features, n_quarters=2).collect()
     assert len(quarters) == 2
     assert_bounded(fits, [quarter.n_train for quarter in quarters])
+
+
+def test_a_session_that_packs_files_tightly_keeps_tasks_bounded(
+    tmp_path, features, fits, configure
+):
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.files.maxPartitionNum", 1)
+    nodes = training.fit_final_model(features, str(tmp_path / "model"))
+    assert nodes.select("tree_no").distinct().count() == 20
+    assert_bounded(fits, [N_EXAMPLES])
