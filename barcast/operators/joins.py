@@ -24,14 +24,21 @@ def join_lookup(
     ``lookup`` is measured first, so it should be stored data. If it is small it is broadcast.
     Otherwise each frequent key is spread over as many tasks as its share of the rows calls for.
     """
-    return lookup_joiner(lookup, keys)(rows, how)
+    return lookup_joiner(lookup, keys, fits_broadcast(lookup))(rows, how)
 
 
-def lookup_joiner(lookup: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
-    """``join_lookup`` as a function of ``rows`` and ``how``, to measure the lookup only once."""
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the rows, by their measured size, can be sent to every executor."""
     limit = settings.broadcast_bytes(lookup.sparkSession)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def lookup_joiner(
+    lookup: DataFrame, keys: Sequence[str], broadcast: bool
+) -> Callable[[DataFrame, str], DataFrame]:
+    """``join_lookup`` as a function of ``rows`` and ``how``, for a lookup that was measured."""
+    if broadcast:
         return lambda rows, how: rows.join(F.broadcast(lookup), list(keys), how)
     return lambda rows, how: _salted_join(rows, lookup, list(keys), how)
 

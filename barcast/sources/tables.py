@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barcast.operators.joins import lookup_joiner
+from barcast.operators.joins import fits_broadcast, lookup_joiner
 from barcast.schemas import PARTITION_COLUMNS, SESSION, require_columns
 from barcast.sources.local import small_table
 from barcast.sources.paths import SharedPath
@@ -24,6 +24,10 @@ from barcast.sources.publishing import exchanging, published, publishing, settle
 from barcast.sources.scratch import materialize, scratch_scope
 
 SMALL_FILE_BYTES = 32 << 20
+# A change merges the files below this size with its new rows, and rewrites larger ones as they lie.
+MERGED_FILE_BYTES = 1 << 20
+
+_FILE_FACTS = ("_metadata.file_path", "_metadata.file_size")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -56,7 +60,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     with publishing(spark, path) as staging:
         if partition := [name for name in PARTITION_COLUMNS if name in df.columns]:
-            _write_arranged(df, staging, partition)
+            _write_sorted(_grouped(df, partition), staging, partition)
             _keep_columns_known(df, staging, partition)
         else:
             df.write.parquet(str(staging))
@@ -83,14 +87,21 @@ def upsert_table(
         rows = removed = materialize(rows)
 
     removed = removed.select(*keys)
-    candidates = stored.where(might_match(removed, keys)).select(*keys, "_metadata.file_path")
-    join_removed = lookup_joiner(removed, keys)
+    candidates = stored.where(might_match(removed, keys)).select(*keys, *_FILE_FACTS)
+    broadcast = fits_broadcast(removed)
+    join_removed = lookup_joiner(removed, keys, broadcast)
     files = _files_of(join_removed(candidates, "left_semi"))
-    if files:
-        kept = join_removed(_read_files(table, stored.schema, files), "left_anti")
-        rows = kept.unionByName(rows.select(*stored.columns))
+
+    def kept_of(some: list[str]) -> DataFrame:
+        return join_removed(_read_files(table, stored.schema, some), "left_anti").to(stored.schema)
+
+    # Only a broadcast join leaves the rows of a file together.
+    large = {file for file, size in files.items() if broadcast and size >= MERGED_FILE_BYTES}
+    if merged := [file for file in files if file not in large]:
+        rows = kept_of(merged).unionByName(rows.select(*stored.columns))
     if files or not rows.isEmpty():
-        _replace_files(table, files, rows.to(stored.schema))
+        in_place = kept_of(sorted(large)) if large else None
+        _replace_files(table, list(files), rows.to(stored.schema), in_place)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
@@ -115,7 +126,7 @@ def append_batch(rows: DataFrame, path: str, batch_no: int) -> None:
 def compact_table(spark: SparkSession, path: str, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Merge the small files that changes have left in each folder of a table; no row changes."""
     stored = read_for_update(spark, path)
-    listed = stored.select("_metadata.file_path").where(F.col("_metadata.file_size") < small_bytes)
+    listed = stored.select(*_FILE_FACTS).where(F.col("file_size") < small_bytes)
     by_folder: dict[str, list[str]] = {}
     for file in _files_of(listed):
         by_folder.setdefault(file.rpartition("/")[0], []).append(file)
@@ -144,33 +155,44 @@ def might_match(rows: DataFrame, columns: Sequence[str]) -> Column:
     return reduce(and_, map(condition, columns, rows.agg(*map(summary, columns)).first()))
 
 
-def _files_of(rows: DataFrame) -> list[str]:
-    """There are no more of them than Spark lists on the driver in order to scan the table."""
-    return [unquote(uri) for (uri,) in rows.select("file_path").distinct().collect()]
+def _files_of(rows: DataFrame) -> dict[str, int]:
+    """Sizes by path; there are no more of them than Spark lists in order to scan the table."""
+    files = rows.select("file_path", "file_size").distinct()
+    return {unquote(uri): size for uri, size in files.collect()}
 
 
 def _read_files(table: SharedPath, schema: StructType, files: list[str]) -> DataFrame:
     return table.spark.read.schema(schema).option("basePath", str(table)).parquet(*files)
 
 
-def _replace_files(table: SharedPath, files: list[str], rows: DataFrame) -> None:
-    """Put ``rows`` in the place of some files, partitioned as the table's folders are."""
+def _replace_files(
+    table: SharedPath, files: list[str], rows: DataFrame, in_place: DataFrame | None = None
+) -> None:
+    """Put ``rows`` in the place of some files, partitioned as the table's folders are.
+
+    ``in_place`` holds further rows that come straight from the table's files and need no shuffle.
+    """
     partition, folder = [], table
     while names := folder.child_names("*=*"):
         partition.append(names[0].partition("=")[0])
         folder /= names[0]
     retired = ["/".join(file.split("/")[-1 - len(partition) :]) for file in files]
+    grouped = _grouped(rows, partition)
     with exchanging(table, retired) as staging:
-        _write_arranged(rows, staging, partition)
+        _write_sorted(grouped if in_place is None else grouped.union(in_place), staging, partition)
         if retired:
             _keep_columns_known(rows, staging, partition)
 
 
-def _write_arranged(rows: DataFrame, folder: SharedPath, partition: list[str]) -> None:
-    """Write few, sorted files; a large partition is shared among tasks."""
+def _grouped(rows: DataFrame, partition: list[str]) -> DataFrame:
+    """The rows brought together for few files; a large partition is shared among tasks."""
+    return rows.hint("rebalance", *partition)
+
+
+def _write_sorted(rows: DataFrame, folder: SharedPath, partition: list[str]) -> None:
+    """Write one sorted file per task and partition."""
     order = [*partition, *(name for name in (*SESSION, "hour_start") if name in rows.columns)]
-    balanced = rows.hint("rebalance", *partition)
-    arranged = balanced.sortWithinPartitions(*order) if order else balanced
+    arranged = rows.sortWithinPartitions(*order) if order else rows
     arranged.write.partitionBy(*partition).parquet(str(folder))
 
 
