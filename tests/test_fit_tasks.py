@@ -83,3 +83,9 @@ def test_a_session_that_packs_files_tightly_keeps_tasks_bounded(
     nodes = training.fit_final_model(features, str(tmp_path / "model"))
     assert nodes.select("tree_no").distinct().count() == 20
     assert_bounded(fits, [N_EXAMPLES])
+
+
+def test_the_training_side_alone_is_fitted_in_bounded_tasks(tmp_path, features, fits):
+    scored = training.predict_holdout(features, str(tmp_path / "model"))
+    assert scored.dropna().count() == N_EXAMPLES
+    assert_bounded(fits, [scored.where(F.col("side") == "train").count()])
