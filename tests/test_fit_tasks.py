@@ -4,11 +4,13 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from barcast.models import registry, store
 from barcast.models.fitting import fit_forest
 from barcast.operators.examples import examples_of
 from barcast.operators.features import with_features
 from barcast.plans import model_selection, training
 from barcast.sources.scratch import materialize
+from tests.brute_force import random_forest
 from tests.support import bar, bars_table
 
 N_EXAMPLES = 400
@@ -89,3 +91,11 @@ def test_the_training_side_alone_is_fitted_in_bounded_tasks(tmp_path, features,
     scored = training.predict_holdout(features, str(tmp_path / "model"))
     assert scored.dropna().count() == N_EXAMPLES
     assert_bounded(fits, [scored.where(F.col("side") == "train").count()])
+
+
+def test_a_challenger_is_fitted_in_bounded_tasks(spark, tmp_path, features, fits):
+    served, old, new = (str(tmp_path / name) for name in ("registry", "old", "new"))
+    store.save_model(spark, random_forest(1), old)
+    registry.promote(spark, served, old)
+    report = model_selection.retrain_and_promote(features, served, new).first()
+    assert_bounded(fits, [report.n_train])
