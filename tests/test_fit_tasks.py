@@ -99,3 +99,8 @@ def test_a_challenger_is_fitted_in_bounded_tasks(spark, tmp_path, features, fits
     registry.promote(spark, served, old)
     report = model_selection.retrain_and_promote(features, served, new).first()
     assert_bounded(fits, [report.n_train])
+
+
+def test_a_forecast_is_fitted_in_bounded_tasks(tmp_path, bars, fits):
+    later = training.train_forecast_model(bars, str(tmp_path / "model"))
+    assert_bounded(fits, [N_EXAMPLES - 1 - later.count()])
