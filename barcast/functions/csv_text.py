@@ -78,9 +78,13 @@ def is_missing_field(field: Column) -> Column:
     return field.isNull() | field.isin(*MISSING_MARKS)
 
 
-def parse_number(field: Column) -> Column:
-    """The field as a double if it is a decimal or an infinity, otherwise null."""
-    return F.when(is_spelled_as(field, DECIMAL, INFINITY), field.try_cast("double"))
+def parse_number(field: Column, is_checked: Column | bool = False) -> Column:
+    """The field as a double if it is a decimal or an infinity, otherwise null.
+
+    Where ``is_checked``, the field is known to be a decimal and is not matched again.
+    """
+    is_number = F.lit(is_checked) | is_spelled_as(field, DECIMAL, INFINITY)
+    return F.when(is_number, field.try_cast("double"))
 
 
 def parse_date(field: Column) -> Column:

@@ -107,11 +107,14 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
     ``line_text`` is kept only for rejected lines. ``is_plain`` marks lines that are acceptable at a
     glance, so that a search for the rejected ones need not parse them.
     """
-    bound = bind_fields(data_lines(lines, describe_files(lines) if files is None else files))
+    split = data_lines(lines, describe_files(lines) if files is None else files)
+    has_usual_header = F.col("positions").eqNullSafe(F.lit(list(range(len(RAW_COLUMNS)))))
+    is_plain = has_usual_header & csv_text.is_plain_bar(F.col("line_text"))
+    bound = bind_fields(split.withColumn("is_plain", is_plain))
     typed = with_columns_once(
         bound.withColumns({f"{name}_text": F.col(name) for name in NUMBERS}),
         {"trade_date": csv_text.parse_date(F.col("trade_date"))}
-        | {name: csv_text.parse_number(F.col(name)) for name in NUMBERS},
+        | {name: csv_text.parse_number(F.col(name), F.col("is_plain")) for name in NUMBERS},
     )
     first_bad_number = F.coalesce(
         *(
@@ -126,7 +129,6 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
     judged = typed.withColumn("bad_column", first_bad_number).withColumn("reason", reason)
-    has_usual_header = F.col("positions").eqNullSafe(F.lit(list(range(len(RAW_COLUMNS)))))
     return tag_instrument(judged).select(
         "line_id",
         *FILE,
@@ -134,7 +136,7 @@ def classify_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFram
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
         "reason",
         F.when(F.col("reason") == "bad_number", F.col("bad_column")).alias("bad_column"),
-        (has_usual_header & csv_text.is_plain_bar(F.col("line_text"))).alias("is_plain"),
+        "is_plain",
     )
 
 

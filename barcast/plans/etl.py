@@ -112,7 +112,7 @@ def publish_archive(
     write_table(ingest.rejected_lines(classified), f"{output}/quarantine")
     delivered = _delivered(classified, FIRST_DELIVERY, window, by_date)
     features = write_table(delivered, f"{output}/features")
-    return write_table(features.drop(*FEATURES), f"{output}/prices"), features
+    return write_table(features.drop(*FEATURES), f"{output}/prices", is_grouped=True), features
 
 
 @scratch_scope()

@@ -93,7 +93,7 @@ def complete_files(batch: DataFrame, folders: Mapping[str, str]) -> DataFrame:
         own = batch.where(F.col("security_name") == asset_class)
         if parts := _later_parts(own, SharedPath(spark, folder)):
             scan = _text_reader(spark.read).text([part.replace("*", "[*]") for part in parts])
-            later = _tag(_name_files(scan, SharedPath(spark, folder).depth), asset_class, folder)
+            later = _tag(_name_files(scan, SharedPath(spark, folder)), asset_class, folder)
             lines = lines.unionByName(materialize(_number_lines(later)))
     return lines
 
@@ -152,7 +152,7 @@ def _scan(
     scans = []
     for asset_class, folder in folders.items():
         source = _stand_in_folder(stand_ins, asset_class) if stand_ins else str(folder)
-        lines = _name_files(_text_reader(reader).text(source), SharedPath(spark, source).depth)
+        lines = _name_files(_text_reader(reader).text(source), SharedPath(spark, source))
         scans.append(_tag(lines, asset_class, folder))
     return reduce(DataFrame.unionByName, scans)
 
@@ -165,16 +165,18 @@ def _tag(lines: DataFrame, asset_class: str, folder: str) -> DataFrame:
     return lines.withColumns({"security_name": F.lit(asset_class), "folder": F.lit(str(folder))})
 
 
-def _name_files(scan: DataFrame, folder_depth: int) -> DataFrame:
+def _name_files(scan: DataFrame, folder: SharedPath) -> DataFrame:
+    """This is evaluated for every line, so a path is taken apart or decoded only if need be."""
     # The URI is ``file:/path`` or ``scheme://host/path``, percent-encoded except for plus signs.
     uri, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    n_slashes = folder_depth + F.when(uri.contains("://"), 3).otherwise(1)
+    n_slashes = folder.depth + F.when(uri.contains("://"), 3).otherwise(1)
     child = F.call_function("substring_index", uri, F.lit("/"), n_slashes + 1)
-    is_file = child == uri
+    is_file = F.when(uri == F.concat(F.lit(f"{folder}/"), name), True).otherwise(child == uri)
     is_in_parts = child.endswith(f"/{PARTS}") & (F.concat_ws("/", child, name) == uri)
     part_no = F.substring_index(name, "-", 1).try_cast("bigint")
 
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    decoded = F.when(name.contains("%"), unescaped).otherwise(name)
     name_of_part = F.url_decode(F.substr(decoded, F.instr(name, "-") + 1))
     return scan.where((is_file & ~name.contains(":")) | (is_in_parts & part_no.isNotNull())).select(
         F.when(is_file, decoded).otherwise(name_of_part).alias("file_name"),

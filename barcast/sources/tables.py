@@ -52,15 +52,16 @@ def read_for_update(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(settle(spark, path)))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, is_grouped: bool = False) -> DataFrame:
     """Publish ``df`` as the whole table and return the stored rows.
 
-    If it has one of the ``PARTITION_COLUMNS`` it is partitioned by that.
+    If it has one of the ``PARTITION_COLUMNS`` it is partitioned by that. ``is_grouped`` spares the
+    shuffle for rows that come straight from the files of a table with the same partitions.
     """
     spark = df.sparkSession
     with publishing(spark, path) as staging:
         if partition := [name for name in PARTITION_COLUMNS if name in df.columns]:
-            _write_sorted(_grouped(df, partition), staging, partition)
+            _write_sorted(df if is_grouped else _grouped(df, partition), staging, partition)
             _keep_columns_known(df, staging, partition)
         else:
             df.write.parquet(str(staging))
